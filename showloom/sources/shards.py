@@ -1,0 +1,52 @@
+"""Tables cut into shards by a hash of show_id, so that a merge rewrites only the shards it touches."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from showloom.sources.warehouse import Warehouse
+
+SHARD = "id_shard"
+_SHARDS_PROPERTY = "showloom.shards"
+
+# About 1 GB per shard with Spark's default scan size, and no more partitions than a metastore takes well.
+_SCAN_TASKS_PER_SHARD = 8
+_MOST_SHARDS = 16_384
+
+
+def suggest_shards(rows: DataFrame) -> int:
+    """A number of shards that suits the size of a stored table."""
+    return min(rows.rdd.getNumPartitions() // _SCAN_TASKS_PER_SHARD + 2, _MOST_SHARDS)
+
+
+def write_sharded(warehouse: Warehouse, name: str, rows: DataFrame, shards: int) -> None:
+    """Create or replace a table, laid out for later calls of `replace_titles`."""
+    properties = {_SHARDS_PROPERTY: str(shards)}
+    warehouse.replace(name, _gathered(rows, shards), partition_by=SHARD, properties=properties)
+
+
+def replace_titles(warehouse: Warehouse, name: str, ids: DataFrame, rows: DataFrame) -> None:
+    """Remove all rows whose show_id is in `ids` from a table, and add `rows`, which must have such ids.
+
+    The remaining rows of a touched shard are copied; other shards are not even read. A table without shards
+    is copied whole. A title lies in one shard, so readers see either all its old rows or all its new ones.
+    """
+    table = warehouse.read(name)
+    ids = ids.select("show_id")
+    shards = int(warehouse.properties(name).get(_SHARDS_PROPERTY, 0))
+    if not shards:
+        warehouse.replace(name, table.join(ids, "show_id", "left_anti").unionByName(rows))
+        return
+
+    touched = [shard for (shard,) in _with_shard(ids, shards).select(SHARD).distinct().collect()]
+    if touched:
+        kept = table.where(F.col(SHARD).isin(touched)).drop(SHARD).join(ids, "show_id", "left_anti")
+        warehouse.replace_partitions(name, _gathered(kept.unionByName(rows), shards), touched)
+
+
+def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
+    return rows.withColumn(SHARD, F.pmod(F.xxhash64("show_id"), F.lit(shards)))
+
+
+def _gathered(rows: DataFrame, shards: int) -> DataFrame:
+    """Bring each shard's rows together, for few files; Spark splits a shard that is too large for a task."""
+    return _with_shard(rows, shards).hint("rebalance", SHARD)
