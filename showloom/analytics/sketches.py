@@ -20,7 +20,7 @@ _QUANTILE_ACCURACY = 1000
 
 def people_counts(raw: DataFrame) -> DataFrame:
     """Per year added: its titles, and the estimated distinct directors and cast members in and up to it."""
-    dated = raw.withColumn("year_added", titles.year_added()).where(F.col("year_added").isNotNull())
+    dated = titles.with_year_added(raw).where(F.col("year_added").isNotNull())
     credits = dated.withColumn("directors", merge_lists(titles.directors())).select(
         "year_added",
         F.size("directors").alias("directing"),
@@ -48,7 +48,7 @@ def people_counts(raw: DataFrame) -> DataFrame:
 def gap_runtime_quantiles(raw: DataFrame) -> DataFrame:
     """Per genre: estimated QUANTILES of the years from release to catalogue and of movies' minutes."""
     measures = {
-        "gap_years": titles.release_gap(titles.year_added()),
+        "gap_years": titles.release_gap(F.col("year_added")),
         "minutes": F.when(F.col("show_type") == MOVIE, first_number("duration")),
     }
     summaries = [
@@ -60,7 +60,8 @@ def gap_runtime_quantiles(raw: DataFrame) -> DataFrame:
         for measure in measures
     ]
     return (
-        raw.withColumns(measures)
+        titles.with_year_added(raw)
+        .withColumns(measures)
         .withColumn("genre", F.explode(titles.genres()))
         .groupBy("genre")
         .agg(F.array(*summaries).alias("summaries"))

@@ -5,23 +5,21 @@ depend on the rows it finds, so batches may come in any order, and a stopped mer
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from showloom.changes.feed import admit_changes, surviving_titles
-from showloom.model.star import STAR_TABLES, Star
-from showloom.schema import RAW_TABLE, TITLE_COLUMNS
-from showloom.session import run_concurrently, summary_frame
-from showloom.sources.shards import replace_titles
+from showloom.changes.patches import replace_titles
+from showloom.model.star import STAR_TABLES, RawStar
+from showloom.operators.counting import merge_counts, row_counts
+from showloom.schema import RAW_TABLE
+from showloom.session import run_concurrently
 from showloom.sources.warehouse import Warehouse
 
-_REPORT_COLUMNS = "table_name string, rows_before long, rows_removed long, rows_added long, row_count long"
-
 
 def merge_into_raw(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Apply a batch of changes to the raw table, and return its rows."""
     winners = admit_changes(warehouse, changes)
-    replace_titles(warehouse, RAW_TABLE, winners, surviving_titles(winners))
-    return warehouse.read(RAW_TABLE).select(*TITLE_COLUMNS)
+    _, merged = replace_titles(warehouse, RAW_TABLE, winners, surviving_titles(winners))
+    return merged
 
 
 def merge_into_star(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -30,14 +28,17 @@ def merge_into_star(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     Only the changed titles are modelled again. The result equals a full rebuild from the merged raw table.
     """
     winners = admit_changes(warehouse, changes)
-    touched = winners.select("show_id", F.lit(True).alias("touched"))
-    additions = Star.from_raw(surviving_titles(winners)).tables()
-
-    def merge(name: str) -> tuple[str, int, int, int, int]:
-        marked = warehouse.read(name).join(touched, "show_id", "left")
-        before, removed = marked.agg(F.count("*"), F.count("touched")).first()
-        replace_titles(warehouse, name, winners, additions[name])
-        return name, before, removed, additions[name].count(), warehouse.read(name).count()
-
-    reports = run_concurrently(warehouse.spark, merge, STAR_TABLES)
-    return summary_frame(warehouse.spark, list(reports.values()), _REPORT_COLUMNS)
+    additions = RawStar(surviving_titles(winners))
+
+    def merge(name: str) -> dict[str, DataFrame]:
+        added = additions[name]
+        before, after = replace_titles(warehouse, name, winners, added)
+        removed = before.join(winners, "show_id", "left_semi")
+        return {"rows_before": before, "rows_removed": removed, "rows_added": added, "row_count": after}
+
+    merged = run_concurrently(warehouse.spark, merge, STAR_TABLES)
+    figures = (
+        row_counts({name: merged[name][figure] for name in STAR_TABLES}, "table_name", figure)
+        for figure in ("rows_before", "rows_removed", "rows_added", "row_count")
+    )
+    return merge_counts(figures, keys=["table_name"])

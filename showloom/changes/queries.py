@@ -9,23 +9,20 @@ from showloom.changes import merging, snapshots
 from showloom.plans.modelling import build_star
 from showloom.schema import RAW_TABLE
 from showloom.sources.datasets import read_dataset, read_raw_titles
-from showloom.sources.shards import suggest_shards, write_sharded
 from showloom.sources.warehouse import Warehouse
 
 
 def raw_titles_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the raw catalogue, merge `title_changes` into it and return the merged rows."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    raw = read_raw_titles(spark, data_dir)
-    write_sharded(warehouse, RAW_TABLE, raw, suggest_shards(raw))
+    warehouse.replace(RAW_TABLE, read_raw_titles(spark, data_dir))
     return merging.merge_into_raw(warehouse, read_dataset(spark, data_dir, "title_changes"))
 
 
 def star_incremental_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the star, merge `title_changes` into it and return how each table changed."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    raw = read_raw_titles(spark, data_dir)
-    build_star(warehouse, raw, suggest_shards(raw))
+    build_star(warehouse, read_raw_titles(spark, data_dir))
     return merging.merge_into_star(warehouse, read_dataset(spark, data_dir, "title_changes"))
 
 

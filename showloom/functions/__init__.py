@@ -1,5 +1,20 @@
 """Column expressions. All of them are native Spark functions, so they run inside the JVM."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the one of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a value that must be computed only once per row.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once per mention.
+    It stops at the output of a generator, so the value is passed through a one-element array.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -10,14 +10,14 @@ from showloom.functions import ColumnOrName
 _ITEM = r"(?U)[^,\s](?:[^,]*[^,\s])?"
 
 
-def items(text: ColumnOrName) -> Column:
-    """The trimmed, non-empty items in their order, repeats included."""
-    return F.regexp_extract_all(text, F.lit(_ITEM), 0)
+def all_items(text: ColumnOrName) -> Column:
+    """The trimmed items in their order, empty ones and repeats included."""
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"(?U)\s*+((?:{_ITEM})?)\s*+,"), 1)
 
 
 def distinct_items(text: ColumnOrName) -> Column:
-    """The trimmed, non-empty items, each once."""
-    return F.array_distinct(items(text))
+    """The trimmed, non-empty items, each once, in the order of their first mention."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_ITEM), 0))
 
 
 def first_item(text: ColumnOrName) -> Column:
@@ -28,3 +28,8 @@ def first_item(text: ColumnOrName) -> Column:
 def merge_lists(*arrays: Column) -> Column:
     """The arrays end to end, with null arrays read as empty."""
     return F.concat(*(F.coalesce(array, F.array()) for array in arrays))
+
+
+def null_if_empty(array: Column) -> Column:
+    """The array, or null if it has no items."""
+    return F.nullif(array, F.array())

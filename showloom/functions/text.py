@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from showloom.functions import ColumnOrName
+from showloom.functions import ColumnOrName, as_column
 
 # The characters with Unicode's White_Space property. Spark's own trim removes only U+0020.
 WHITE_SPACE = (
@@ -14,7 +14,11 @@ WHITE_SPACE = (
 
 def strip(text: ColumnOrName) -> Column:
     """The text without surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # btrim walks the whole text, which can be skipped if it begins and ends in visible ASCII, as most do.
+    text = as_column(text)
+    encoded = text.cast("binary")
+    is_trim = encoded.between(b"!", b"~") & F.substring(encoded, -1, 1).between(b"!", b"~")
+    return F.when(is_trim, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
@@ -29,7 +33,7 @@ def blank_to(text: ColumnOrName, default: str) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or only white space."""
-    return F.coalesce(strip(text), F.lit("")) == ""
+    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)), F.lit("")) == ""
 
 
 def equals_ignoring_case(text: ColumnOrName, literal: str) -> Column:

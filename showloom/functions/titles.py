@@ -1,9 +1,9 @@
 """What can be told about a title from its own row."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showloom.functions import ColumnOrName
+from showloom.functions import ColumnOrName, with_costly_column
 from showloom.functions.dates import parse_long_date, year_of
 from showloom.functions.lists import distinct_items
 from showloom.functions.numbers import Bin, total
@@ -56,9 +56,9 @@ def release_gap(year: Column) -> Column:
     return F.nullif(F.greatest(gap, F.lit(-1)), F.lit(-1))
 
 
-def year_added() -> Column:
-    """The year in a raw row's date_added."""
-    return year_of(parse_long_date("date_added"))
+def with_year_added(raw: DataFrame) -> DataFrame:
+    """Raw rows plus `year_added`, the year in their date_added."""
+    return with_costly_column(raw, "year_added", year_of(parse_long_date("date_added")))
 
 
 def genres() -> Column:

@@ -8,32 +8,32 @@ from showloom.sources.datasets import read_raw_titles
 
 def fact_showlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, duration, release year and parsed date added of each title."""
-    return star.fact_table(read_raw_titles(spark, data_dir))
+    return star.RawStar(read_raw_titles(spark, data_dir))[star.FACTS]
 
 
 def dim_showtitle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed name, director and description of each named title."""
-    return star.title_dimension(read_raw_titles(spark, data_dir))
+    return star.RawStar(read_raw_titles(spark, data_dir))[star.TITLES]
 
 
 def dim_agerating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age rating of each title, with missing ones filled."""
-    return star.rating_dimension(read_raw_titles(spark, data_dir))
+    return star.RawStar(read_raw_titles(spark, data_dir))[star.RATINGS]
 
 
 def dim_showcountry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per mention of a producing country."""
-    return star.country_bridge(read_raw_titles(spark, data_dir))
+    return star.RawStar(read_raw_titles(spark, data_dir))[star.COUNTRIES]
 
 
 def dim_showgenre(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per mention of a genre."""
-    return star.genre_bridge(read_raw_titles(spark, data_dir))
+    return star.RawStar(read_raw_titles(spark, data_dir))[star.GENRES]
 
 
 def dim_showcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per mention of a cast member."""
-    return star.cast_bridge(read_raw_titles(spark, data_dir))
+    return star.RawStar(read_raw_titles(spark, data_dir))[star.CAST]
 
 
 def enrich_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The staging table: the raw catalogue with its blanks filled and its dates read strictly."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showloom.functions import with_costly_column
 from showloom.functions.dates import parse_long_date
-from showloom.functions.text import blank_to, blank_to_null
+from showloom.functions.text import blank_to, is_blank
 from showloom.schema import INTERNATIONAL, TITLE_COLUMNS, UNKNOWN
 
 # What replaces a null or blank value in each filled column.
@@ -24,19 +25,17 @@ def staged_titles(raw: DataFrame) -> DataFrame:
     and stays null only if that is missing too. All other columns pass through untouched.
     """
     cleaned = {column: blank_to(column, default) for column, default in FILL_VALUES.items()}
-    cleaned["date_added"] = parse_long_date(_date_text())
-    return raw.where(~_has_unreadable_date()).withColumns(cleaned).select(*TITLE_COLUMNS)
+    cleaned["date_added"] = F.col("date")
+    return _with_dates(raw).where(~F.col("unreadable")).withColumns(cleaned).select(*TITLE_COLUMNS)
 
 
 def quarantined_titles(raw: DataFrame) -> DataFrame:
     """The raw rows whose date cannot be read, unchanged. Staging never turns such a date into a null."""
-    return raw.where(_has_unreadable_date()).select(*TITLE_COLUMNS)
+    return _with_dates(raw).where("unreadable").select(*TITLE_COLUMNS)
 
 
-def _date_text() -> Column:
-    fallback = F.concat(F.lit("January 01, "), F.col("release_year").cast("string"))
-    return F.coalesce(blank_to_null("date_added"), fallback)
-
-
-def _has_unreadable_date() -> Column:
-    return parse_long_date(_date_text()).isNull() & _date_text().isNotNull()
+def _with_dates(raw: DataFrame) -> DataFrame:
+    new_year = F.concat(F.lit("January 01, "), F.col("release_year").cast("string"))
+    text = F.when(is_blank("date_added"), new_year).otherwise(F.col("date_added"))
+    dated = with_costly_column(raw, "date", parse_long_date(text))
+    return dated.withColumn("unreadable", F.when(F.isnull("date"), text.isNotNull()).otherwise(False))

@@ -5,96 +5,117 @@ imputed dates would count titles in years they were never added in. show_id is p
 the star's tests report null and repeated ids.
 """
 
-from __future__ import annotations
-
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.dates import month_of, parse_long_date, year_of
-from showloom.functions.lists import items
-from showloom.functions.text import blank_to, first_number, remove_digits, strip
+from showloom.functions.text import blank_to, first_number, is_blank, remove_digits, strip
 from showloom.functions.titles import franchise_base, is_sequel
 from showloom.schema import INTERNATIONAL, UNKNOWN
 from showloom.sources.warehouse import Warehouse
 
-
-class Star(NamedTuple):
-    """The six tables, under their stored names. Dimensions are as large as the fact: never broadcast one."""
-
-    fact_showlist: DataFrame
-    dim_showtitle: DataFrame
-    dim_agerating: DataFrame
-    dim_showcountry: DataFrame
-    dim_showgenre: DataFrame
-    dim_showcast: DataFrame
-
-    @classmethod
-    def from_raw(cls, raw: DataFrame) -> Star:
-        """The star of a raw catalogue, computed when it is used."""
-        return cls(
-            fact_table(raw),
-            title_dimension(raw),
-            rating_dimension(raw),
-            country_bridge(raw),
-            genre_bridge(raw),
-            cast_bridge(raw),
-        )
-
-    @classmethod
-    def read(cls, warehouse: Warehouse) -> Star:
-        """The stored star as it is now; later builds and merges do not change the returned tables."""
-        return cls(*(warehouse.snapshot(name) for name in cls._fields))
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The tables by name."""
-        return self._asdict()
-
-
-STAR_TABLES = Star._fields
+FACTS = "fact_showlist"
+TITLES = "dim_showtitle"
+RATINGS = "dim_agerating"
+COUNTRIES = "dim_showcountry"
+GENRES = "dim_showgenre"
+CAST = "dim_showcast"
 
 
-def fact_table(raw: DataFrame) -> DataFrame:
+def as_facts(raw: DataFrame) -> DataFrame:
     """One row per raw row. A missing or unreadable date is null; nothing else is cleaned."""
-    return raw.select(
-        "show_id",
-        "show_type",
-        "duration",
-        F.col("release_year").try_cast("long").alias("release_year"),
-        parse_long_date("date_added").alias("date_added"),
+    return raw.withColumns(
+        {"release_year": F.col("release_year").try_cast("long"), "date_added": parse_long_date("date_added")}
     )
 
 
-def title_dimension(raw: DataFrame) -> DataFrame:
+def as_titles(raw: DataFrame) -> DataFrame:
     """One row per raw row with a name. director stays one text, even if it names several people."""
-    return raw.select(
-        "show_id",
-        strip("title").alias("title"),
-        blank_to("director", UNKNOWN).alias("director"),
-        strip("description").alias("description"),
-    ).where(F.col("title") != "")
+    return raw.where(~is_blank("title")).withColumns(
+        {"title": strip("title"), "director": blank_to("director", UNKNOWN), "description": strip("description")}
+    )
 
 
-def rating_dimension(raw: DataFrame) -> DataFrame:
+def as_ratings(raw: DataFrame) -> DataFrame:
     """One row per raw row, with its age rating or `Unknown`. Ratings are not validated."""
-    return raw.select("show_id", blank_to("rating", UNKNOWN).alias("rating"))
+    return raw.withColumn("rating", blank_to("rating", UNKNOWN))
 
 
-def country_bridge(raw: DataFrame) -> DataFrame:
+def as_countries(raw: DataFrame) -> DataFrame:
     """One row per mention of a country. A null or blank list counts as `International`."""
-    return raw.select("show_id", F.explode(items(blank_to("country", INTERNATIONAL))).alias("country"))
+    filled = raw.withColumn("country", blank_to("country", INTERNATIONAL))
+    return _mentions(filled, "country", "country").where(F.col("country") != "")
 
 
-def genre_bridge(raw: DataFrame) -> DataFrame:
+def as_genres(raw: DataFrame) -> DataFrame:
     """One row per mention of a genre. Unlike the other bridges, this one keeps empty items."""
-    mentions = raw.select("show_id", F.explode(F.split("listed_in", ",")).alias("genre"))
-    return mentions.withColumn("genre", strip("genre"))
+    return _mentions(raw, "listed_in", "genre")
 
 
-def cast_bridge(raw: DataFrame) -> DataFrame:
+def as_cast(raw: DataFrame) -> DataFrame:
     """One row per mention of a cast member. A missing cast gives no row."""
-    return raw.select("show_id", F.explode(items("cast_list")).alias("cast_name"))
+    return _mentions(raw, "cast_list", "cast_name").where(F.col("cast_name") != "")
+
+
+def _mentions(raw: DataFrame, listed: str, item: str) -> DataFrame:
+    pieces = raw.withColumn(item, F.explode(F.split(F.replace(listed, F.lit(", "), F.lit(",")), ",")))
+    return pieces.withColumn(item, strip(item))
+
+
+class TableModel(NamedTuple):
+    """How a table comes about: `derive` reshapes raw rows and carries along the columns it has no use for."""
+
+    derive: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...]
+
+
+MODELS = {
+    FACTS: TableModel(as_facts, ("show_id", "show_type", "duration", "release_year", "date_added")),
+    TITLES: TableModel(as_titles, ("show_id", "title", "director", "description")),
+    RATINGS: TableModel(as_ratings, ("show_id", "rating")),
+    COUNTRIES: TableModel(as_countries, ("show_id", "country")),
+    GENRES: TableModel(as_genres, ("show_id", "genre")),
+    CAST: TableModel(as_cast, ("show_id", "cast_name")),
+}
+STAR_TABLES = tuple(MODELS)
+
+
+class Star:
+    """The six tables by name. Dimensions are as large as the fact table, so none of them may be broadcast."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+        self._tables = tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def join(self, name: str, others: DataFrame, how: str = "inner") -> DataFrame:
+        """A table's inner or `left_semi` join on show_id with rows that share no other column with it."""
+        return self[name].join(others, "show_id", how)
+
+
+class RawStar(Star):
+    """The star of a raw catalogue, not stored: each table is computed where it is used."""
+
+    def __init__(self, raw: DataFrame) -> None:
+        self._raw = raw
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return MODELS[name].derive(self._raw).select(*MODELS[name].columns)
+
+    def join(self, name: str, others: DataFrame, how: str = "inner") -> DataFrame:
+        # Deriving the table after the join shuffles one row per title instead of one per list item.
+        added = [column for column in others.columns if column != "show_id" and how == "inner"]
+        joined = self._raw.drop(*added).join(others, "show_id", how)
+        return MODELS[name].derive(joined).select(*MODELS[name].columns, *added)
+
+
+def read_star(warehouse: Warehouse) -> Star:
+    """The stored star as it is now; later builds and merges do not change the returned tables."""
+    return Star({name: warehouse.read(name) for name in STAR_TABLES})
 
 
 def enriched_facts(facts: DataFrame) -> DataFrame:

@@ -1,124 +1,42 @@
 """The wide view: the star flattened, with each title's countries, genres and cast joined into text."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from showloom.functions.dates import year_of
-from showloom.model.star import STAR_TABLES, Star
-from showloom.operators.counting import count_by
+from showloom.model.star import STAR_TABLES
 from showloom.sources.warehouse import Warehouse
 
 WIDE_VIEW = "titles_wide"
 SEPARATOR = ", "
 
-
-def _joined(item: str) -> str:
-    return f"array_join(sort_array(collect_set({item})), '{SEPARATOR}')"
-
-
 # Bridges are aggregated before they are joined, so that they do not multiply rows. Rows without an id
 # match nothing and bypass the joins, where they would all land in one task.
-_DEFINITION = f"""
+_DEFINITION = """
 SELECT fact.show_id, show_type, title, director, release_year, date_added, rating, duration,
        countries, genres, cast_members
-FROM {{fact_showlist}} AS fact
-LEFT JOIN {{dim_showtitle}} USING (show_id)
-LEFT JOIN {{dim_agerating}} USING (show_id)
+FROM {fact_showlist} AS fact
+LEFT JOIN {dim_showtitle} USING (show_id)
+LEFT JOIN {dim_agerating} USING (show_id)
 LEFT JOIN (
-    SELECT show_id, {_joined("country")} AS countries FROM {{dim_showcountry}} GROUP BY show_id
+    SELECT show_id, array_join(sort_array(collect_set(country)), '{separator}') AS countries
+    FROM {dim_showcountry} GROUP BY show_id
 ) USING (show_id)
 LEFT JOIN (
-    SELECT show_id, {_joined("genre")} AS genres FROM {{dim_showgenre}} GROUP BY show_id
+    SELECT show_id, array_join(sort_array(collect_set(genre)), '{separator}') AS genres
+    FROM {dim_showgenre} GROUP BY show_id
 ) USING (show_id)
 LEFT JOIN (
-    SELECT show_id, {_joined("cast_name")} AS cast_members FROM {{dim_showcast}} GROUP BY show_id
+    SELECT show_id, array_join(sort_array(collect_set(cast_name)), '{separator}') AS cast_members
+    FROM {dim_showcast} GROUP BY show_id
 ) USING (show_id)
 WHERE fact.show_id IS NOT NULL
 UNION ALL
 SELECT show_id, show_type, NULL, NULL, release_year, date_added, NULL, duration, NULL, NULL, NULL
-FROM {{fact_showlist}}
+FROM {fact_showlist}
 WHERE show_id IS NULL
 """
 
 
-def wide_rows(star: Star) -> DataFrame:
-    """The rows of the view. With unique ids there is one per fact; the rows of a repeated id multiply."""
-    return star.fact_showlist.sparkSession.sql(_DEFINITION, **star.tables())
-
-
 def publish_wide_view(warehouse: Warehouse) -> DataFrame:
     """Create or replace the view over the stored star, and return the rows read through it."""
     tables = {name: warehouse.qualified(name) for name in STAR_TABLES}
-    return warehouse.create_view(WIDE_VIEW, _DEFINITION.format(**tables))
-
-
-class WideView:
-    """The rows of the wide view, offered in the forms that reports ask for."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
-
-    def rows(self) -> DataFrame:
-        """Every row, with the extra columns year_added and has_genres."""
-        return _with_derived_columns(self._rows)
-
-    def facts(self) -> DataFrame:
-        """The show_type and year_added values that occur, each any number of times."""
-        return self.rows().select("show_type", "year_added")
-
-    def genre_mentions(self) -> DataFrame:
-        """The `genre` values that occur, each any number of times."""
-        return self._rows.select(F.explode(F.split("genres", SEPARATOR)).alias("genre"))
-
-    def weighted(self, *columns: str) -> DataFrame:
-        """Some columns of `rows`, plus `titles`: the number of view rows that each row stands for."""
-        return self.rows().select(*columns, F.lit(1).cast("long").alias("titles"))
-
-
-class StarBackedView(WideView):
-    """The same answers, worked out from the star without building the view's rows.
-
-    An id with n copies has n * n * n rows in the view. Here the copies in each table are counted and the
-    counts multiplied, and a bridge is read only if its list is asked for.
-    """
-
-    def __init__(self, star: Star) -> None:
-        self._star = star
-
-    def rows(self) -> DataFrame:
-        return _with_derived_columns(wide_rows(self._star))
-
-    def facts(self) -> DataFrame:
-        return self._star.fact_showlist.withColumn("year_added", year_of("date_added"))
-
-    def genre_mentions(self) -> DataFrame:
-        return self._star.dim_showgenre.where(F.col("show_id").isNotNull()).select("genre")
-
-    def weighted(self, *columns: str) -> DataFrame:
-        star = self._star
-
-        def copies(table: DataFrame, name: str) -> DataFrame:
-            return count_by(table, "show_id", *(column for column in columns if column in table.columns), name=name)
-
-        rows = copies(self.facts(), "titles")
-        for dimension in (star.dim_showtitle, star.dim_agerating):
-            matches = copies(dimension, "matches")
-            if matches.columns == ["show_id", "matches"]:
-                # Only repeated ids change a weight, and they are usually few enough for Spark to broadcast.
-                matches = matches.where(F.col("matches") > 1)
-            weight = F.col("titles") * F.coalesce("matches", F.lit(1))
-            rows = rows.join(matches, "show_id", "left").withColumn("titles", weight).drop("matches")
-
-        lists = {
-            "countries": (star.dim_showcountry, _joined("country")),
-            "genres": (star.dim_showgenre, _joined("genre")),
-            "has_genres": (star.dim_showgenre, "count(*) > 0"),
-        }
-        for column, (bridge, summary) in lists.items():
-            if column in columns:
-                rows = rows.join(bridge.groupBy("show_id").agg(F.expr(summary).alias(column)), "show_id", "left")
-        return rows.select(*columns, "titles").fillna(False)
-
-
-def _with_derived_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"year_added": year_of("date_added"), "has_genres": F.col("genres").isNotNull()})
+    return warehouse.create_view(WIDE_VIEW, _DEFINITION.format(separator=SEPARATOR, **tables))

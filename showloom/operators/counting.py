@@ -1,6 +1,6 @@
 """Counts, and what reports derive from a table of counts."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from showloom.functions import ColumnOrName
 from showloom.functions.numbers import percent, total
+from showloom.session import summary_frame
+
+_REPEATS_PER_STEP = 100_000
 
 
 def count_by(rows: DataFrame, *keys: ColumnOrName, name: str) -> DataFrame:
@@ -35,6 +38,14 @@ def running_total(counts: DataFrame, order: str, amount: str, name: str) -> Data
     return counts.withColumn(name, F.sum(amount).over(so_far))
 
 
+def repeat_rows(weighted: DataFrame, amount: str) -> DataFrame:
+    """Undo counting: each row, without `amount`, as often as that positive number says."""
+    # Rows are multiplied in two steps, so that a large count does not need an array of its length.
+    runs = weighted.withColumn(amount, F.explode(F.sequence(amount, F.lit(1), F.lit(-_REPEATS_PER_STEP))))
+    copies = F.sequence(F.lit(1), F.least(amount, F.lit(_REPEATS_PER_STEP)))
+    return runs.withColumn(amount, F.explode(copies)).drop(amount)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -45,3 +56,11 @@ def merge_counts(frames: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataF
     stacked = stack(frames)
     amounts = [total(column).alias(column) for column in stacked.columns if column not in keys]
     return stacked.groupBy(*keys).agg(*amounts)
+
+
+def row_counts(tables: Mapping[str, DataFrame], key: str, amount: str) -> DataFrame:
+    """The number of rows of each named table, 0 for an empty one, counted in a single stage."""
+    spark = next(iter(tables.values())).sparkSession
+    zeros = summary_frame(spark, [(name, 0) for name in tables], f"{key} string, {amount} long")
+    ones = (table.select(F.lit(name), F.lit(1)) for name, table in tables.items())
+    return sum_by(reduce(lambda top, bottom: top.union(bottom), ones, zeros), key, amount=amount)

@@ -6,14 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from showloom.model.star import Star
-from showloom.model.wide import WIDE_VIEW, WideView
+from showloom.model.star import read_star
+from showloom.model.wide import WIDE_VIEW
+from showloom.operators.counting import row_counts
 from showloom.reports.star import countries, directors, gaps, genres, overview, seasons
 from showloom.reports.star.selection import SelectedStar, StarSelection
 from showloom.reports.view import catalog, series, talent, timelines
 from showloom.reports.view import countries as view_countries
+from showloom.reports.view.rows import PublishedView
 from showloom.reports.view.selection import SelectedView, ViewSelection
-from showloom.session import run_concurrently, summary_frame
+from showloom.session import run_concurrently
 from showloom.sources.scratch import materialize
 from showloom.sources.warehouse import Warehouse
 
@@ -36,7 +38,7 @@ def refresh_star_dashboard(
 
     Each large join is made once. Most reports then only roll its counts up.
     """
-    star = Star.read(warehouse)
+    star = read_star(warehouse)
     selected = SelectedStar(star, selection).summarized()
     written = _write_reports(
         warehouse,
@@ -82,7 +84,7 @@ def refresh_view_dashboard(warehouse: Warehouse, selection: ViewSelection = View
 
     The view is evaluated once. No report shows the cast, so its bridge, the largest, is not read.
     """
-    view = WideView(materialize(warehouse.read(WIDE_VIEW).drop("cast_members")))
+    view = PublishedView(materialize(warehouse.read(WIDE_VIEW).drop("cast_members")))
     selected = SelectedView(view, selection)
     return _write_reports(
         warehouse,
@@ -106,8 +108,5 @@ def refresh_view_dashboard(warehouse: Warehouse, selection: ViewSelection = View
 
 
 def _write_reports(warehouse: Warehouse, reports: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    def write(name: str) -> int:
-        return warehouse.replace(name, reports[name]()).count()
-
-    row_counts = run_concurrently(warehouse.spark, write, reports)
-    return summary_frame(warehouse.spark, list(row_counts.items()), "report string, row_count long")
+    written = run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, reports[name]()), reports)
+    return row_counts(written, "report", "row_count")

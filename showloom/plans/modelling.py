@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from showloom.errors import DataQualityError
 from showloom.model.staging import quarantined_titles, staged_titles
-from showloom.model.star import Star
+from showloom.model.star import STAR_TABLES, RawStar, Star, read_star
 from showloom.operators.counting import stack
 from showloom.plans.runs import Outcome
 from showloom.quality import staging_checks, star_checks
 from showloom.quality.gates import require_columns, require_rows
 from showloom.schema import TITLE_COLUMNS
 from showloom.session import run_concurrently
-from showloom.sources.shards import write_sharded
 from showloom.sources.warehouse import Warehouse
 
 STAGING_TABLE = "stg_titles"
@@ -40,24 +39,16 @@ def stage_titles(warehouse: Warehouse, raw: DataFrame, strict: bool = False) ->
     return staged
 
 
-def build_star(warehouse: Warehouse, raw: DataFrame, shards: int | None = None) -> Star:
-    """Create or replace the six star tables, and return them. Give `shards` if changes will be merged in."""
+def build_star(warehouse: Warehouse, raw: DataFrame) -> Star:
+    """Create or replace the six star tables, and return them, read back."""
     require_columns(raw, TITLE_COLUMNS, "The raw table")
-    tables = Star.from_raw(raw).tables()
-
-    def write(name: str) -> None:
-        if shards:
-            write_sharded(warehouse, name, tables[name], shards)
-        else:
-            warehouse.replace(name, tables[name])
-
-    run_concurrently(warehouse.spark, write, tables)
-    return Star.read(warehouse)
+    star = RawStar(raw)
+    return Star(run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, star[name]), STAR_TABLES))
 
 
 def check_star(warehouse: Warehouse) -> Outcome:
     """Run all data tests on the stored star and store their results. It passes only if every test does."""
-    results = warehouse.replace(TEST_RESULTS, star_checks.run_tests(Star.read(warehouse)))
+    results = warehouse.replace(TEST_RESULTS, star_checks.run_tests(read_star(warehouse)))
     failed = sorted(row.test_name for row in results.where(~F.col("passed")).collect())
     return Outcome(results, f"Failed tests: {', '.join(failed)}" if failed else None)
 
@@ -65,11 +56,11 @@ def check_star(warehouse: Warehouse) -> Outcome:
 def star_sizes(star: Star) -> DataFrame:
     """Per table: its rows, its distinct ids and its rows without an id."""
     return stack(
-        table.agg(
+        star[name].agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("show_id").alias("show_ids"),
             F.count_if(F.isnull("show_id")).alias("null_ids"),
         )
-        for name, table in star.tables().items()
+        for name in STAR_TABLES
     )

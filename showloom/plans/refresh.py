@@ -1,91 +1,76 @@
 """The two end-to-end runs. Every stage replaces its tables, so a run can be repeated after any stop.
 
 Both report rows of `stage`, `item` and `amount`, measured on the written tables. Failed data tests mark a
-run as failed, but its tables stay and its report is returned.
+run as failed, but its tables stay and its report is returned. `resume` skips the stages that a stopped run
+had completed, which is right as long as the input has not changed since.
 """
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.model.star import STAR_TABLES
-from showloom.operators.counting import stack
+from showloom.operators.counting import row_counts, stack
 from showloom.plans import loading, modelling
-from showloom.plans.runs import Outcome, Run
+from showloom.plans.runs import Outcome, run_stages
 from showloom.schema import RAW_TABLE
 from showloom.sources.landing import OK, LandedFiles
 from showloom.sources.warehouse import Warehouse
 
 
 def refresh_catalog(
-    warehouse: Warehouse,
-    landing_folder: str,
-    *,
-    strict: bool = False,
-    resume: bool = False,
-    shards: int | None = None,
+    warehouse: Warehouse, landing_folder: str, *, strict: bool = False, resume: bool = False
 ) -> Outcome:
-    """Check the landed files, load the raw table, build the star and test it.
-
-    With `resume`, the stages that succeeded in the latest run are not repeated.
-    """
+    """Check the landed files, load the raw table, build the star and test it."""
 
     @cache
     def files() -> LandedFiles:
         return LandedFiles.open(warehouse.spark, landing_folder)
 
-    run = Run(warehouse, "refresh_catalog", resume)
-    # Unusable files are reported here, but only a strict load fails over them.
-    run.stage("landing", lambda: loading.check_landing(warehouse, files()).report)
-    run.stage("load", lambda: loading.load_raw(warehouse, files(), strict))
-    run.stage("model", lambda: modelling.build_star(warehouse, warehouse.read(RAW_TABLE), shards))
-    run.stage("test", lambda: modelling.check_star(warehouse))
+    stages = {
+        # Unusable files are reported here, but only a strict load fails over them.
+        "landing": lambda: loading.check_landing(warehouse, files()).report,
+        "load": lambda: loading.load_raw(warehouse, files(), strict),
+        "model": lambda: modelling.build_star(warehouse, warehouse.read(RAW_TABLE)),
+        "test": lambda: modelling.check_star(warehouse),
+    }
+    failure = run_stages(warehouse, "refresh_catalog", stages, resume)
 
     verdicts = warehouse.read(loading.LANDING_VERDICTS)
-    report = [
-        _items("landing", verdicts, files=F.count("*"), ok_files=F.count_if(F.col("status") == OK)),
-        _items("load", verdicts, files=F.count_if(F.isnull("reason"))),
-        _items("load", warehouse.read(RAW_TABLE), rows=F.count("*")),
-        *_star_items(warehouse),
-    ]
-    return Outcome(stack(report), run.failure)
-
-
-def clean_and_model(
-    warehouse: Warehouse,
-    raw: DataFrame,
-    *,
-    strict: bool = False,
-    resume: bool = False,
-    shards: int | None = None,
-) -> Outcome:
+    report = _report(
+        warehouse,
+        landing=_sizes(files=verdicts, ok_files=verdicts.where(F.col("status") == OK)),
+        load=_sizes(files=verdicts.where(F.isnull("reason")), rows=warehouse.read(RAW_TABLE)),
+    )
+    return Outcome(report, failure)
+
+
+def clean_and_model(warehouse: Warehouse, raw: DataFrame, *, strict: bool = False, resume: bool = False) -> Outcome:
     """Stage and audit a raw catalogue, then build the star from the raw rows and test it.
 
     An empty staging table stops the run before the star is touched.
     """
-    run = Run(warehouse, "clean_and_model", resume)
-    run.stage("staging", lambda: modelling.stage_titles(warehouse, raw, strict))
-    run.stage("model", lambda: modelling.build_star(warehouse, raw, shards))
-    run.stage("test", lambda: modelling.check_star(warehouse))
-
-    audit = warehouse.read(modelling.STAGING_AUDIT)
-    report = [
-        _items("staging", audit, rows=F.sum("row_count"), total_nulls=F.sum("total_nulls")),
-        _items("staging", warehouse.read(modelling.STAGING_QUARANTINE), quarantined=F.count("*")),
-        *_star_items(warehouse),
-    ]
-    return Outcome(stack(report), run.failure)
-
-
-def _star_items(warehouse: Warehouse) -> list[DataFrame]:
-    sizes = [_items("model", warehouse.read(name), **{name: F.count("*")}) for name in STAR_TABLES]
-    tests = warehouse.read(modelling.TEST_RESULTS).select(
-        F.lit("test").alias("stage"), F.col("test_name").alias("item"), F.col("failures").alias("amount")
-    )
-    return [*sizes, tests]
+    stages = {
+        "staging": lambda: modelling.stage_titles(warehouse, raw, strict),
+        "model": lambda: modelling.build_star(warehouse, raw),
+        "test": lambda: modelling.check_star(warehouse),
+    }
+    failure = run_stages(warehouse, "clean_and_model", stages, resume)
+
+    audit = warehouse.read(modelling.STAGING_AUDIT).withColumnRenamed("row_count", "rows")
+    audited = audit.unpivot([], ["rows", "total_nulls"], "item", "amount")
+    quarantined = _sizes(quarantined=warehouse.read(modelling.STAGING_QUARANTINE))
+    return Outcome(_report(warehouse, staging=audited.unionByName(quarantined)), failure)
+
+
+def _report(warehouse: Warehouse, **items_by_stage: DataFrame) -> DataFrame:
+    """The items of a run's own stages, followed by those of the star that both runs end with."""
+    items_by_stage["model"] = _sizes(**{name: warehouse.read(name) for name in STAR_TABLES})
+    tests = warehouse.read(modelling.TEST_RESULTS)
+    items_by_stage["test"] = tests.withColumnsRenamed({"test_name": "item", "failures": "amount"})
+    return stack(items.select(F.lit(stage).alias("stage"), "item", "amount") for stage, items in items_by_stage.items())
 
 
-def _items(stage: str, table: DataFrame, **amounts: Column) -> DataFrame:
-    measured = table.agg(F.lit(stage).alias("stage"), *(amount.alias(item) for item, amount in amounts.items()))
-    return measured.unpivot("stage", list(amounts), "item", "amount")
+def _sizes(**tables: DataFrame) -> DataFrame:
+    return row_counts(tables, "item", "amount")

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -15,11 +15,12 @@ from showloom.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 RUN_LOG = "run_log"
-RUNNING, SUCCEEDED, FAILED = "running", "succeeded", "failed"
+
+# A stage has `failed` if it ran to its end and found the data wanting, and is `aborted` if it raised.
+RUNNING, SUCCEEDED, FAILED, ABORTED = "running", "succeeded", "failed", "aborted"
 
 _LOG_COLUMNS = (
-    "job string, run_id string, stage string, status string, "
-    "started_at timestamp, ended_at timestamp, error string"
+    "job string, run_id string, stage string, status string, started_at timestamp, ended_at timestamp, error string"
 )
 
 
@@ -36,54 +37,56 @@ class Outcome:
         return self.failure is None
 
 
-class Run:
-    """One run of a job, whose stages are recorded in the table `run_log`.
+def run_stages(
+    warehouse: Warehouse, job: str, stages: Mapping[str, Callable[[], object]], resume: bool = False
+) -> str | None:
+    """Run the stages in order until one raises or returns a failed Outcome; return that Outcome's failure.
 
-    A stage gets one row when it starts and one when it ends, so a killed run shows where it stood. With
-    `resume`, the job's latest run is continued and the stages that succeeded in it are not repeated.
+    The table `run_log` gets one row when a stage starts and one when it ends, so a killed run shows where it
+    stood. With `resume`, the job's latest run, if it was cut short, goes on after its last successful stage.
     """
-
-    def __init__(self, warehouse: Warehouse, job: str, resume: bool = False) -> None:
-        self.warehouse = warehouse
-        self.job = job
-        self.run_id = uuid.uuid4().hex
-        self.failure: str | None = None
-        self._done: set[str] = set()
-        if resume and warehouse.exists(RUN_LOG):
-            self._continue_latest()
-
-    def stage(self, name: str, action: Callable[[], object]) -> None:
-        """Run a stage unless an earlier one failed. It fails by raising or by returning a failed Outcome."""
-        if name in self._done or self.failure:
-            logger.info("Skipping stage %s of %s", name, self.job)
-            return
-        started_at = datetime.now(timezone.utc)
-        self._record(name, RUNNING, started_at)
+    unfinished = _unfinished_run(warehouse, job, list(stages)) if resume else None
+    run_id, remaining = unfinished or (uuid.uuid4().hex, list(stages))
+
+    def record(*entries: tuple) -> None:
+        for stage, status, _, _, error in entries:
+            logger.info("Stage %s of %s: %s", stage, job, error or status)
+        rows = [(job, run_id, *entry) for entry in entries]
+        warehouse.append(RUN_LOG, summary_frame(warehouse.spark, rows, _LOG_COLUMNS))
+
+    ended, failure = [], None
+    for stage in remaining:
+        started_at = _now()
+        record(*ended, (stage, RUNNING, started_at, None, None))
         try:
-            result = action()
+            result = stages[stage]()
         except Exception as error:
-            self._record(name, FAILED, started_at, f"{type(error).__name__}: {error}")
+            record((stage, ABORTED, started_at, _now(), f"{type(error).__name__}: {error}"))
             raise
-        self.failure = result.failure if isinstance(result, Outcome) else None
-        self._record(name, FAILED if self.failure else SUCCEEDED, started_at, self.failure)
-
-    def _continue_latest(self) -> None:
-        latest = (
-            self.warehouse.read(RUN_LOG)
-            .where(F.col("job") == self.job)
-            .groupBy("run_id")
-            .agg(
-                F.max("started_at").alias("last_active"),
-                F.collect_set(F.when(F.col("status") == SUCCEEDED, F.col("stage"))).alias("done"),
-            )
-            .orderBy(F.desc("last_active"))
-            .first()
-        )
-        if latest:
-            self.run_id, self._done = latest.run_id, set(latest.done)
-
-    def _record(self, stage: str, status: str, started_at: datetime, error: str | None = None) -> None:
-        logger.info("Stage %s of %s: %s", stage, self.job, error or status)
-        ended_at = None if status == RUNNING else datetime.now(timezone.utc)
-        entry = (self.job, self.run_id, stage, status, started_at, ended_at, error)
-        self.warehouse.append(RUN_LOG, summary_frame(self.warehouse.spark, [entry], _LOG_COLUMNS))
+        failure = result.failure if isinstance(result, Outcome) else None
+        ended = [(stage, FAILED if failure else SUCCEEDED, started_at, _now(), failure)]
+        if failure:
+            break
+    record(*ended)
+    return failure
+
+
+def _unfinished_run(warehouse: Warehouse, job: str, stages: list[str]) -> tuple[str, list[str]] | None:
+    """The id and the remaining stages of the job's latest run, unless that came to a verdict."""
+    if not warehouse.exists(RUN_LOG):
+        return None
+    status = F.col("status")
+    runs = warehouse.read(RUN_LOG).where(F.col("job") == job).groupBy("run_id")
+    progress = runs.agg(
+        F.max("started_at").alias("last_active"),
+        F.collect_set(F.when(status == SUCCEEDED, F.col("stage"))).alias("done"),
+        F.bool_or(status == FAILED).alias("failed"),
+    )
+    latest = progress.orderBy(F.desc("last_active")).first()
+    if latest is None or latest.failed or stages[-1] in latest.done:
+        return None
+    return latest.run_id, [stage for stage in stages if stage not in latest.done]
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)

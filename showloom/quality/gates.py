@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from showloom.errors import DataQualityError
 from showloom.schema import TITLE_COLUMNS
+from showloom.session import has_rows
 
 
 def require_columns(table: DataFrame, expected: Iterable[str], name: str) -> None:
@@ -17,7 +18,7 @@ def require_columns(table: DataFrame, expected: Iterable[str], name: str) -> Non
 
 def require_rows(table: DataFrame, name: str) -> None:
     """Fail if the table is empty."""
-    if table.isEmpty():
+    if not has_rows(table):
         raise DataQualityError(f"{name} has no rows.")
 
 

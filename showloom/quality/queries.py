@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.model.staging import quarantined_titles, staged_titles
-from showloom.model.star import fact_table
+from showloom.model.star import FACTS, RawStar
 from showloom.quality import raw_checks, staging_checks, star_checks
 from showloom.sources.datasets import dataset_path, read_raw_titles
 
@@ -45,4 +45,4 @@ def fallback_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that fail the fact table's uniqueness test."""
-    return star_checks.duplicate_values(fact_table(read_raw_titles(spark, data_dir)), "show_id")
+    return star_checks.duplicate_values(RawStar(read_raw_titles(spark, data_dir))[FACTS], "show_id")

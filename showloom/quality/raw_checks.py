@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.dates import parse_iso_date
-from showloom.functions.text import strip
+from showloom.functions.text import is_blank
 from showloom.operators.counting import count_by
 from showloom.operators.ranking import first_rows
 from showloom.quality.gates import require_titles
@@ -24,7 +24,7 @@ def profile(raw: DataFrame) -> DataFrame:
             F.lit(stored_types[column]).alias("data_type"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_if(strip(F.col(column).cast("string")) == "").alias("blank_count"),
+            F.count_if(F.isnotnull(column) & is_blank(F.col(column).cast("string"))).alias("blank_count"),
         )
         for column in TITLE_COLUMNS
     ]

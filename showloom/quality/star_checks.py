@@ -5,17 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showloom.model.star import Star
+from showloom.model.star import CAST, COUNTRIES, FACTS, GENRES, RATINGS, TITLES, Star
 from showloom.operators.counting import count_by, stack
 
 # The columns of each table that must never be null. Empty strings pass.
 REQUIRED_COLUMNS = {
-    "fact_showlist": ("show_id",),
-    "dim_showtitle": ("title", "director"),
-    "dim_agerating": ("rating",),
-    "dim_showcountry": ("country",),
-    "dim_showgenre": ("genre",),
-    "dim_showcast": ("cast_name",),
+    FACTS: ("show_id",),
+    TITLES: ("title", "director"),
+    RATINGS: ("rating",),
+    COUNTRIES: ("country",),
+    GENRES: ("genre",),
+    CAST: ("cast_name",),
 }
 
 UNIQUE_IDS = "unique:fact_showlist.show_id"
@@ -39,11 +39,11 @@ def run_tests(star: Star) -> DataFrame:
         for table, columns in REQUIRED_COLUMNS.items()
     }
     # The two row counts are taken in the same scans and cancel out when they are summed.
-    tallies["fact_showlist"][EQUAL_ROWS] = F.count("*")
-    tallies["dim_showtitle"][EQUAL_ROWS] = -F.count("*")
+    tallies[FACTS][EQUAL_ROWS] = F.count("*")
+    tallies[TITLES][EQUAL_ROWS] = -F.count("*")
 
-    parts = [_tally(table, tallies[name]) for name, table in star.tables().items()]
-    parts.append(_tally(duplicate_values(star.fact_showlist, "show_id"), {UNIQUE_IDS: F.count("*")}))
+    parts = [_tally(star[table], counts) for table, counts in tallies.items()]
+    parts.append(_tally(duplicate_values(star[FACTS], "show_id"), {UNIQUE_IDS: F.count("*")}))
     results = stack(parts).groupBy("test_name").agg(F.abs(F.sum("failures")).alias("failures"))
     return results.withColumn("passed", F.col("failures") == 0)
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.titles import type_totals
+from showloom.model.star import COUNTRIES
 from showloom.operators.matrices import dense_matrix
 from showloom.operators.ranking import top_k
-from showloom.reports.star.selection import COUNTRIES, SelectedStar, dated
+from showloom.reports.star.selection import SelectedStar, dated
 
 
 def top_countries(selected: SelectedStar, size: int = 15) -> DataFrame:

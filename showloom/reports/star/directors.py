@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.numbers import percent
+from showloom.model.star import TITLES
 from showloom.operators.counting import count_by
 from showloom.operators.matrices import dense_matrix
 from showloom.operators.ranking import top_k
-from showloom.reports.star.selection import TITLES, SelectedStar, dated
+from showloom.reports.star.selection import SelectedStar, dated
 
 
 def top_directors(selected: SelectedStar, size: int = 20) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from showloom.functions.numbers import bin_label, bin_number, percent_where
 from showloom.functions.titles import GAP_BINS, release_gap
+from showloom.model.star import FACTS
 from showloom.operators.counting import sum_by
 from showloom.operators.matrices import dense_matrix
-from showloom.reports.star.selection import FACTS, SelectedStar
+from showloom.reports.star.selection import SelectedStar
 
 # A title that arrives this many years after its release, or more, is a library title.
 LIBRARY_GAP = 5

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from showloom.model.star import GENRES
 from showloom.operators.counting import count_by, sum_by, with_share
 from showloom.operators.matrices import dense_matrix
 from showloom.operators.ranking import top_k
-from showloom.reports.star.selection import GENRES, SelectedStar, dated
+from showloom.reports.star.selection import SelectedStar, dated
 
 
 def top_genres(selected: SelectedStar, size: int = 15) -> DataFrame:
     """The genres that are mentioned most often."""
-    mentions = selected.restrict(selected.star.dim_showgenre)
-    return top_k(count_by(mentions, "genre", name="titles"), "genre", "titles", size)
+    return top_k(count_by(selected.rows(GENRES), "genre", name="titles"), "genre", "titles", size)
 
 
 def genre_trends(selected: SelectedStar, size: int = 5) -> DataFrame:
@@ -29,7 +29,7 @@ def rating_distribution(selected: SelectedStar) -> DataFrame:
 def genre_rating_matrix(selected: SelectedStar, genres: int = 12, ratings: int = 8) -> DataFrame:
     """Titles per leading genre and leading rating. Both lead by their genre-rating pairs."""
     weights = count_by(selected.chosen_ratings(), "show_id", "rating", name="titles")
-    cells = sum_by(selected.star.dim_showgenre.join(weights, "show_id"), "genre", "rating", amount="titles")
+    cells = sum_by(selected.star.join(GENRES, weights), "genre", "rating", amount="titles")
     return dense_matrix(
         cells, "genre", "rating", "titles", top_rows=genres, top_columns=ratings, keep_empty_rows=True
     )

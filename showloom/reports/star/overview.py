@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from showloom.functions.numbers import total
 from showloom.functions.titles import type_totals
-from showloom.model.star import Star, enriched_facts
+from showloom.model.star import COUNTRIES, FACTS, GENRES, RATINGS, TITLES, Star, enriched_facts
 from showloom.operators.counting import count_by, merge_counts, running_total, with_share
 from showloom.operators.matrices import dense_matrix, pivot_counts
 from showloom.reports.facets import figure_choices, value_choices
-from showloom.reports.star.selection import COUNTRIES, FACTS, GENRES, TITLES, SelectedStar, dated
+from showloom.reports.star.selection import SelectedStar, dated
 
 
 def filter_options(star: Star) -> DataFrame:
     """What the filters offer, from the unfiltered star: total titles, release-year bounds and ratings."""
     figures = figure_choices(
-        star.fact_showlist,
+        star[FACTS],
         titles=F.count("*"),
         min_release_year=F.min("release_year"),
         max_release_year=F.max("release_year"),
     )
-    return figures.unionByName(value_choices(star.dim_agerating, "rating"))
+    return figures.unionByName(value_choices(star[RATINGS], "rating"))
 
 
 def kpis(selected: SelectedStar) -> DataFrame:
@@ -65,8 +65,5 @@ def details(selected: SelectedStar) -> DataFrame:
     Selection goes by id: every copy of a selected id stays, even one that would not be selected itself.
     """
     star = selected.star
-    return (
-        enriched_facts(star.fact_showlist)
-        .join(selected.chosen_ratings(), "show_id")
-        .join(star.dim_showtitle.select("show_id", "title", "director"), "show_id", "left")
-    )
+    rated = enriched_facts(star[FACTS]).join(selected.chosen_ratings(), "show_id")
+    return rated.join(star[TITLES].drop("description"), "show_id", "left")

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showloom.model.star import Star
+from showloom.model.star import RawStar, Star
 from showloom.reports.star import countries, directors, gaps, genres, overview, saved, seasons
 from showloom.reports.star.selection import SelectedStar
 from showloom.sources.datasets import read_dataset, read_raw_titles
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
-    return Star.from_raw(read_raw_titles(spark, data_dir))
+    return RawStar(read_raw_titles(spark, data_dir))
 
 
 def _selected(spark: SparkSession, data_dir: str) -> SelectedStar:

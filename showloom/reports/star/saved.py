@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from showloom.functions.numbers import total
 from showloom.functions.titles import type_totals
-from showloom.model.star import Star
+from showloom.model.star import COUNTRIES, FACTS, GENRES, RATINGS, TITLES, Star
 from showloom.operators.counting import count_by, merge_counts, stack
 from showloom.operators.ranges import in_year_range
 from showloom.schema import SHOW_TYPES
@@ -25,14 +25,14 @@ def selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
     selections = selections.withColumns(
         {"word": F.shiftright("selection_id", 6), "bit": F.expr("shiftleft(1L, int(selection_id & 63))")}
     )
-    matches = materialize(_matching_cells(star.fact_showlist, selections))
-    masks = materialize(_id_masks(star.fact_showlist, matches))
+    matches = materialize(_matching_cells(star[FACTS], selections))
+    masks = materialize(_id_masks(star[FACTS], matches))
     return merge_counts(
         [
             selections.select("selection_id"),
             matches.groupBy("selection_id").agg(F.sum("titles").alias("titles"), *type_totals("titles")),
             _distinct_members(star, masks, selections),
-            _rated_titles(star.dim_agerating, masks, selections),
+            _rated_titles(star[RATINGS], masks, selections),
         ],
         keys=["selection_id"],
     )
@@ -56,16 +56,12 @@ def _id_masks(facts: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _distinct_members(star: Star, masks: DataFrame, selections: DataFrame) -> DataFrame:
-    facets = {
-        "countries": (star.dim_showcountry, "country"),
-        "genres": (star.dim_showgenre, "genre"),
-        "directors": (star.dim_showtitle, "director"),
-    }
+    facets = {"countries": (COUNTRIES, "country"), "genres": (GENRES, "genre"), "directors": (TITLES, "director")}
     mentions = stack(
-        table.select("show_id", F.lit(facet).alias("facet"), F.col(column).alias("member"))
+        star.join(table, masks).select(F.lit(facet).alias("facet"), F.col(column).alias("member"), "word", "mask")
         for facet, (table, column) in facets.items()
     )
-    members = mentions.join(masks, "show_id").groupBy("facet", "member", "word").agg(F.bit_or("mask").alias("mask"))
+    members = mentions.groupBy("facet", "member", "word").agg(F.bit_or("mask").alias("mask"))
     return (
         _per_selection(count_by(members, "facet", "word", "mask", name="members"), selections)
         .groupBy("selection_id")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from showloom.functions.numbers import bin_label, bin_number, percent_where, total
 from showloom.functions.titles import SEASON_GROUPS
+from showloom.model.star import FACTS, GENRES, TITLES
 from showloom.operators.counting import sum_by, with_share
 from showloom.operators.matrices import dense_matrix
-from showloom.reports.star.selection import FACTS, GENRES, TITLES, SelectedStar
+from showloom.reports.star.selection import SelectedStar
 from showloom.schema import TV_SHOW
 
 

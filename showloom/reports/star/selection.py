@@ -4,29 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showloom.functions import with_costly_column
 from showloom.functions.dates import month_of, year_of
 from showloom.functions.numbers import within
 from showloom.functions.text import first_number
 from showloom.functions.titles import is_sequel
-from showloom.model.star import Star
+from showloom.model.star import COUNTRIES, FACTS, GENRES, RATINGS, TITLES, Star
 from showloom.operators.counting import count_by, sum_by
 from showloom.schema import SHOW_TYPES, TV_SHOW
 from showloom.session import run_concurrently
-from showloom.sources.scratch import materialize
+from showloom.sources.scratch import materialize_summary
 
-FACTS = "fact_showlist"
-COUNTRIES = "dim_showcountry"
-GENRES = "dim_showgenre"
-TITLES = "dim_showtitle"
+# What a fact can be counted by. `seasons` is null for anything but a TV show.
+FACT_KEYS = ("show_type", "release_year", "year_added", "month_added", "seasons")
 
 # Per table, every key that some report counts it by.
 _SUMMARY_KEYS = {
-    FACTS: ("show_type", "release_year", "year_added", "month_added", "seasons"),
+    FACTS: FACT_KEYS,
     COUNTRIES: ("country", "show_type", "year_added"),
     GENRES: ("genre", "show_type", "year_added", "seasons"),
     TITLES: ("director", "is_sequel", "show_type", "year_added"),
@@ -54,62 +52,57 @@ class SelectedStar:
     selection: StarSelection = StarSelection()
     summaries: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    @cached_property
-    def facts(self) -> DataFrame:
-        """The selected facts. `seasons` is null for anything but a TV show."""
-        chosen = self.selection
-        seasons = F.when(F.col("show_type") == TV_SHOW, F.coalesce(first_number("duration"), F.lit(1)))
-        return self.star.fact_showlist.where(
-            F.col("show_type").isin(list(chosen.show_types))
-            & within(F.col("release_year"), chosen.year_lo, chosen.year_hi)
-        ).select(
-            "show_id",
-            "show_type",
-            "release_year",
-            year_of("date_added").alias("year_added"),
-            month_of("date_added").alias("month_added"),
-            seasons.alias("seasons"),
-        )
-
     def counts(self, table: str, *keys: str) -> DataFrame:
         """`titles` per combination of keys: selected facts, or their pairs with the rows of another table.
 
-        Keys may come from that table or from `facts`. Facts that agree on id and keys are merged into one
-        weighted row first, so the pairs of a repeated id are counted without being listed.
+        Keys are FACT_KEYS, columns of that table, or `is_sequel`. Facts that agree on id and keys are merged
+        into one weighted row first, so the pairs of a repeated id are counted without being listed.
         """
         if table in self.summaries:
             return sum_by(self.summaries[table], *keys, amount="titles")
         if table == FACTS:
-            return count_by(self.facts, *keys, name="titles")
-        rows = self.star.tables()[table]
+            return self._count_facts(*keys)
+        pairs = self.star.join(table, self._weights(*(key for key in keys if key in FACT_KEYS)))
         if "is_sequel" in keys:
-            rows = rows.withColumn("is_sequel", is_sequel("title"))
-        weights = self._weights(*(key for key in keys if key not in rows.columns))
-        return sum_by(rows.join(weights, "show_id"), *keys, amount="titles")
+            pairs = pairs.withColumn("is_sequel", is_sequel("title"))
+        return sum_by(pairs, *keys, amount="titles")
 
-    def restrict(self, table: DataFrame) -> DataFrame:
+    def rows(self, table: str) -> DataFrame:
         """The rows of a table whose id is selected, each once however many facts have that id."""
-        return table.join(self._weights(), "show_id", "left_semi")
+        return self.star.join(table, self._weights(), "left_semi")
 
     def chosen_ratings(self) -> DataFrame:
         """The rows of the rating dimension with a selected id and a chosen rating."""
-        ratings = self.restrict(self.star.dim_agerating)
         if self.selection.ratings is None:
-            return ratings
-        return ratings.where(F.col("rating").isin(list(self.selection.ratings)))
+            return self.rows(RATINGS)
+        return self.rows(RATINGS).where(F.col("rating").isin(list(self.selection.ratings)))
 
     def summarized(self) -> SelectedStar:
         """The same selection with each table counted once at its finest grain, for use by many reports."""
 
         def summarize(table: str) -> DataFrame:
-            return materialize(self.counts(table, *_SUMMARY_KEYS[table]))
+            return materialize_summary(self.counts(table, *_SUMMARY_KEYS[table]))
 
-        return replace(self, summaries=run_concurrently(self.facts.sparkSession, summarize, _SUMMARY_KEYS))
+        return replace(self, summaries=run_concurrently(self.star[FACTS].sparkSession, summarize, _SUMMARY_KEYS))
 
     def _weights(self, *keys: str) -> DataFrame:
         # Grouping by more than the join key leaves a plain shuffle under both sides of the join on show_id,
         # which is the shape in which Spark can split the partition of a hot id.
-        return count_by(self.facts, *dict.fromkeys(("show_id", "show_type", *keys)), name="titles")
+        return self._count_facts(*dict.fromkeys(("show_id", "show_type", *keys)))
+
+    def _count_facts(self, *keys: str) -> DataFrame:
+        chosen = self.selection
+        facts = self.star[FACTS].where(
+            F.col("show_type").isin(list(chosen.show_types))
+            & within(F.col("release_year"), chosen.year_lo, chosen.year_hi)
+        )
+        if "year_added" in keys or "month_added" in keys:
+            facts = with_costly_column(facts, "day", F.col("date_added"))
+            facts = facts.withColumns({"year_added": year_of("day"), "month_added": month_of("day")})
+        if "seasons" in keys:
+            seasons = F.coalesce(first_number("duration"), F.lit(1))
+            facts = facts.withColumn("seasons", F.when(F.col("show_type") == TV_SHOW, seasons))
+        return count_by(facts, *keys, name="titles")
 
 
 def dated(counts: DataFrame) -> DataFrame:

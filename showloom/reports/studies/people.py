@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions import titles
-from showloom.model.star import Star
+from showloom.model.star import CAST, COUNTRIES, Star
 from showloom.operators.counting import count_by
 from showloom.operators.ranking import top_k, top_k_per_group
 from showloom.schema import SHOW_TYPES
@@ -32,6 +32,6 @@ def genre_director_influence(raw: DataFrame, size: int = 10) -> DataFrame:
 
 def top_cast_per_country(star: Star, size: int = 10) -> DataFrame:
     """In every country, the cast members who appear in the most distinct show_ids."""
-    appearances = star.dim_showcountry.distinct().join(star.dim_showcast.distinct(), "show_id")
+    appearances = star[COUNTRIES].distinct().join(star[CAST].distinct(), "show_id")
     counts = count_by(appearances, "country", "cast_name", name="titles")
     return top_k_per_group(counts, "country", "cast_name", "titles", size)

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions import titles
+from showloom.functions.lists import null_if_empty
 from showloom.functions.numbers import percent
 from showloom.operators.counting import count_by, sum_by
 from showloom.operators.ranking import top_k_per_group
 from showloom.schema import MOVIE, SHOW_TYPES, TV_SHOW
-from showloom.sources.scratch import materialize
+from showloom.sources.scratch import materialize_summary
 
 # Stands for all items of a list together. No real item can be mistaken for it, since items hold no comma.
 _ALL = ","
@@ -19,7 +20,7 @@ def genre_type_mix(raw: DataFrame) -> DataFrame:
     movies, shows = F.count_if(F.col("show_type") == MOVIE), F.count_if(F.col("show_type") == TV_SHOW)
     return (
         raw.where(F.col("show_type").isin(*SHOW_TYPES))
-        .withColumn("year_added", titles.year_added())
+        .transform(titles.with_year_added)
         .where(F.col("year_added").isNotNull())
         .withColumn("genre", F.explode(titles.genres()))
         .groupBy("year_added", "genre")
@@ -31,7 +32,7 @@ def country_release_trends(raw: DataFrame, size: int = 10) -> DataFrame:
     """For the leading countries of each type: titles per release year, and their share of that year's."""
     released = raw.where(F.col("show_type").isin(*SHOW_TYPES) & F.col("release_year").isNotNull())
     credits = released.withColumn("country", F.explode(titles.countries()))
-    cells = materialize(count_by(credits, "show_type", "country", "release_year", name="titles"))
+    cells = materialize_summary(count_by(credits, "show_type", "country", "release_year", name="titles"))
     totals = sum_by(cells, "show_type", "country", amount="titles")
     leaders = top_k_per_group(totals, "show_type", "country", "titles", size)
     return (
@@ -51,7 +52,8 @@ def catalog_cube(raw: DataFrame) -> DataFrame:
     under an "all" item of both lists, and only type and year are rolled up, from the finished counts.
     """
     cells = (
-        raw.withColumns({"year_added": titles.year_added(), "genres": _with_all(titles.genres())})
+        titles.with_year_added(raw)
+        .withColumn("genres", _with_all(titles.genres()))
         .withColumn("country", F.explode(_with_all(titles.countries())))
         .withColumn("genre", F.explode_outer("genres"))
     )
@@ -73,5 +75,5 @@ def catalog_cube(raw: DataFrame) -> DataFrame:
 
 def _with_all(items: Column) -> Column:
     """The items, or one null if there are none, and the item that stands for all of them."""
-    listed = F.coalesce(F.nullif(items, F.array()), F.array(F.lit(None)))
+    listed = F.coalesce(null_if_empty(items), F.array(F.lit(None)))
     return F.array_append(listed, _ALL)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showloom.model.star import Star
+from showloom.model.star import RawStar
 from showloom.reports.studies import people, production, series
 from showloom.sources.datasets import read_raw_titles
 from showloom.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def genre_director_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cast_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest cast members in each producing country."""
-    return people.top_cast_per_country(Star.from_raw(read_raw_titles(spark, data_dir)))
+    return people.top_cast_per_country(RawStar(read_raw_titles(spark, data_dir)))
 
 
 def second_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:

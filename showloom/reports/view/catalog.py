@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from showloom.functions.numbers import total
 from showloom.functions.titles import type_totals
-from showloom.model.wide import WideView
-from showloom.operators.counting import stack, sum_by
+from showloom.operators.counting import repeat_rows, stack, sum_by
 from showloom.reports.facets import figure_choices, value_choices
+from showloom.reports.view.rows import WideView
 from showloom.reports.view.selection import SelectedView
 
 LISTED_COLUMNS = ("show_id", "title", "show_type", "release_year", "rating", "duration", "countries", "genres")
@@ -27,7 +27,7 @@ def filter_options(view: WideView) -> DataFrame:
 
 def kpis(selected: SelectedView) -> DataFrame:
     """One row: titles, movies and TV shows. Other spellings of a type count only as titles."""
-    return selected.matching().agg(total("titles").alias("titles"), *type_totals("titles"))
+    return selected.matching("show_type").agg(total("titles").alias("titles"), *type_totals("titles"))
 
 
 def releases_over_time(selected: SelectedView) -> DataFrame:
@@ -42,7 +42,7 @@ def rating_counts(selected: SelectedView) -> DataFrame:
 
 def listing(selected: SelectedView) -> DataFrame:
     """The detail rows."""
-    return selected.view.rows().where(selected.matches()).select(*LISTED_COLUMNS)
+    return repeat_rows(selected.matching(*LISTED_COLUMNS), "titles")
 
 
 def _titles_per(selected: SelectedView, key: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showloom.model.wide import SEPARATOR
 from showloom.operators.counting import sum_by, with_share
 from showloom.operators.matrices import dense_matrix
 from showloom.operators.ranking import top_k_per_group
 from showloom.reports.view.selection import SelectedView
 from showloom.schema import SHOW_TYPES
-from showloom.sources.scratch import materialize
+from showloom.sources.scratch import materialize_summary
 
 
 def top_countries_per_type(selected: SelectedView, size: int = 10) -> DataFrame:
@@ -19,7 +18,7 @@ def top_countries_per_type(selected: SelectedView, size: int = 10) -> DataFrame:
 
 def country_comparison(selected: SelectedView, size: int = 10) -> DataFrame:
     """Titles of every type for the countries on either top list, ordered from the smallest total up."""
-    credits = materialize(_credits(selected).dropna())
+    credits = materialize_summary(_credits(selected).dropna())
     compared = credits.join(F.broadcast(_leaders(credits, size)), "country", "left_semi")
     return (
         compared.select("country", "show_type", "titles")
@@ -30,15 +29,15 @@ def country_comparison(selected: SelectedView, size: int = 10) -> DataFrame:
 
 def country_genre_mix(selected: SelectedView, size: int = 10) -> DataFrame:
     """How each leading country's dated titles spread over the leading genres, in percent. Unfiltered."""
-    dated = selected.view.weighted("year_added", "countries", "genres").dropna()
-    pairs = _one_row_per(_one_row_per(dated, "country", "countries"), "genre", "genres")
+    dated = selected.view.weighted("year_added", "country_list", "genre_list").dropna(subset="year_added")
+    pairs = dated.withColumn("country", F.explode("country_list")).withColumn("genre", F.explode("genre_list"))
     cells = sum_by(pairs, "country", "genre", amount="titles")
     matrix = dense_matrix(cells, "country", "genre", "titles", top_rows=size, top_columns=size)
     return with_share(matrix, "titles", within=["country"]).drop("titles")
 
 
 def _credits(selected: SelectedView) -> DataFrame:
-    rows = _one_row_per(selected.added_in_range("show_type", "countries"), "country", "countries")
+    rows = selected.added_in_range("show_type", "country_list").withColumn("country", F.explode("country_list"))
     return sum_by(rows, "show_type", "country", amount="titles")
 
 
@@ -46,7 +45,3 @@ def _leaders(credits: DataFrame, size: int) -> DataFrame:
     """At most `size` rows for each of the two types."""
     accepted = credits.where(F.col("show_type").isin(*SHOW_TYPES))
     return top_k_per_group(accepted, "show_type", "country", "titles", size)
-
-
-def _one_row_per(rows: DataFrame, item: str, joined: str) -> DataFrame:
-    return rows.withColumn(item, F.explode(F.split(joined, SEPARATOR)))

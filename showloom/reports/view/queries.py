@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showloom.model.star import Star
-from showloom.model.wide import StarBackedView, WideView
 from showloom.reports.view import catalog, countries, saved, series, talent, timelines
+from showloom.reports.view.rows import RawView, WideView
 from showloom.reports.view.selection import SelectedView
 from showloom.sources.datasets import read_dataset, read_raw_titles
 
 
 def _view(spark: SparkSession, data_dir: str) -> WideView:
-    return StarBackedView(Star.from_raw(read_raw_titles(spark, data_dir)))
+    return RawView(read_raw_titles(spark, data_dir))
 
 
 def _selected(spark: SparkSession, data_dir: str) -> SelectedView:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.titles import type_totals
-from showloom.model.wide import WideView
 from showloom.operators.counting import merge_counts, sum_by
 from showloom.operators.ranges import join_year_ranges
-from showloom.reports.view.selection import SelectedView, has_observed_genre, mentions_any
+from showloom.reports.view.rows import WideView
+from showloom.reports.view.selection import SelectedView, mentions_any
 from showloom.reports.view.talent import credits_by_previous_year, talent_shares
-from showloom.sources.scratch import materialize
+from showloom.session import has_rows
+from showloom.sources.scratch import materialize_summary
 
 
 def selection_kpis(view: WideView, selections: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def selection_kpis(view: WideView, selections: DataFrame) -> DataFrame:
     Null lists and bounds mean what None means in a `ViewSelection`.
     """
     keys = ("show_type", "genres", "year_added")
-    cells = materialize(sum_by(view.weighted(*keys), *keys, amount="titles"))
+    cells = materialize_summary(sum_by(view.weighted(*keys), *keys, amount="titles"))
     yearly = join_year_ranges(sum_by(cells, "year_added", amount="titles"), "year_added", selections)
     return merge_counts(
         [
@@ -48,12 +49,11 @@ def _matching_titles(view: WideView, cells: DataFrame, selections: DataFrame) ->
         F.col("genres").alias("chosen"),
         F.explode(F.coalesce(F.array_distinct(F.array_compact("show_types")), F.array(any_type))).alias("type"),
     )
-    has_genre = F.when(F.col("chosen").isNull(), has_observed_genre(view, F.col("genres").isNotNull())).otherwise(
-        (F.size("chosen") == 0) | mentions_any(F.col("chosen"))
-    )
+    has_any = F.isnotnull("genres") | F.lit(not has_rows(view.genre_mentions()))
+    has_chosen = (F.size("chosen") == 0) | mentions_any(F.col("chosen"))
     return (
         offered.join(wanted, F.col("offered_type").eqNullSafe(F.col("type")))
-        .where(has_genre)
+        .where(F.when(F.isnull("chosen"), has_any).otherwise(has_chosen))
         .groupBy("selection_id")
         .agg(F.sum("titles").alias("titles"), *type_totals("titles"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.numbers import within
-from showloom.model.wide import WideView
+from showloom.reports.view.rows import WideView
+from showloom.session import has_rows
 
 
 @dataclass(frozen=True)
@@ -37,35 +38,18 @@ class SelectedView:
         rows = self.view.weighted("year_added", *columns)
         return rows.where(within(F.col("year_added"), self.selection.year_lo, self.selection.year_hi))
 
-    def in_range(self, year: str) -> Column:
-        """Whether any other year lies in the selected range, whose open ends are the extreme years added."""
-        facts = self.view.facts()
-        low, high = self.selection.year_lo, self.selection.year_hi
-        return within(
-            F.col(year),
-            facts.agg(F.min("year_added")).scalar() if low is None else low,
-            facts.agg(F.max("year_added")).scalar() if high is None else high,
-        )
-
     def matching(self, *columns: str) -> DataFrame:
-        """Weighted rows of the titles of the selected types and genres, with show_type and the columns."""
-        genre_column = "genres" if self.selection.genres else "has_genres"
-        return self.view.weighted("show_type", genre_column, *columns).where(self.matches())
-
-    def matches(self) -> Column:
-        """Whether a row of the view has a selected type and a selected genre."""
+        """Weighted rows of the titles of the selected types and genres, with the given columns."""
         types, genres = self.selection.show_types, self.selection.genres
-        has_type = F.col("show_type").isNotNull() if types is None else F.col("show_type").isin(list(types))
-        if genres is None:
-            return has_type & has_observed_genre(self.view, F.col("has_genres"))
-        return has_type & mentions_any(F.lit(list(genres))) if genres else has_type
+        rows = self.view.weighted(*dict.fromkeys([*columns, "show_type", "genres" if genres else "has_genres"]))
+        rows = rows.where(F.isnotnull("show_type") if types is None else F.col("show_type").isin(list(types)))
+        if genres:
+            rows = rows.where(mentions_any(F.lit(list(genres))))
+        elif genres is None and has_rows(self.view.genre_mentions()):
+            rows = rows.where("has_genres")
+        return rows.select(*columns, "titles")
 
 
 def mentions_any(chosen: Column) -> Column:
     """Whether the row's genres text contains one of the chosen texts."""
     return F.exists(chosen, lambda genre: F.col("genres").contains(genre))
-
-
-def has_observed_genre(view: WideView, has_genres: Column) -> Column:
-    """Whether a row passes with all observed genres chosen. If none were observed, the filter is off."""
-    return has_genres | ~view.genre_mentions().exists()

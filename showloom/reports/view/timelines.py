@@ -1,14 +1,15 @@
 """When titles were added and when they were released. Combinations that do not occur get no row."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.operators.counting import sum_by
+from showloom.functions.numbers import within
+from showloom.operators.counting import stack, sum_by
 from showloom.reports.view.selection import SelectedView
+from showloom.sources.scratch import materialize_summary
 
 # What follows the type in the name of each series, as in `Movies Added (Platform Year)`.
-ADDED_SERIES = "s Added (Platform Year)"
-RELEASED_SERIES = "s Released (Original Year)"
+SERIES_NAMES = {"year_added": "s Added (Platform Year)", "release_year": "s Released (Original Year)"}
 
 
 def added_timeline(selected: SelectedView) -> DataFrame:
@@ -18,17 +19,28 @@ def added_timeline(selected: SelectedView) -> DataFrame:
 
 def released_timeline(selected: SelectedView) -> DataFrame:
     """Dated titles released in the selected years, whenever they were added, per release year and type."""
-    dated = selected.view.weighted("year_added", "release_year", "show_type").dropna()
-    return sum_by(dated.where(selected.in_range("release_year")), "release_year", "show_type", amount="titles")
+    cells, years = _dated_cells(selected)
+    return sum_by(cells.where(within(F.col("release_year"), *years)), "release_year", "show_type", amount="titles")
 
 
 def added_vs_released(selected: SelectedView) -> DataFrame:
     """The titles added in the selected years, counted by year added and, if it is in range, by release."""
-
-    def point(year: Column, series: str) -> Column:
-        return F.struct(year.alias("calendar_year"), F.concat("show_type", F.lit(series)).alias("metric"))
-
-    released = F.when(selected.in_range("release_year"), F.col("release_year"))
-    points = F.array(point(F.col("year_added"), ADDED_SERIES), point(released, RELEASED_SERIES))
-    rows = selected.added_in_range("release_year", "show_type").select("show_type", "titles", F.inline(points))
-    return sum_by(rows.dropna(), "calendar_year", "show_type", "metric", amount="titles")
+    cells, years = _dated_cells(selected)
+    added = cells.where(within(F.col("year_added"), *years))
+    points = stack(
+        added.withColumns({"calendar_year": F.col(year), "metric": F.concat("show_type", F.lit(name))})
+        for year, name in SERIES_NAMES.items()
+    )
+    charted = points.where(within(F.col("calendar_year"), *years))
+    return sum_by(charted, "calendar_year", "show_type", "metric", amount="titles")
+
+
+def _dated_cells(selected: SelectedView) -> tuple[DataFrame, tuple[int | None, int | None]]:
+    """Titles per type and both years, and the selected range, whose open ends are the extreme years added."""
+    keys = ("show_type", "year_added", "release_year")
+    cells = materialize_summary(sum_by(selected.view.weighted(*keys), *keys, amount="titles"))
+    chosen = selected.selection
+    years = cells.agg(
+        F.coalesce(F.lit(chosen.year_lo), F.min("year_added")), F.coalesce(F.lit(chosen.year_hi), F.max("year_added"))
+    )
+    return cells.dropna(subset=["show_type", "year_added"]), tuple(years.first())

@@ -1,7 +1,8 @@
 """Starting a Spark session, and small conveniences for the jobs that run in one."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -43,6 +44,24 @@ def run_concurrently(
     return {name: future.result() for name, future in futures.items()}
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. Unlike `isEmpty`, this stops at the first partition that holds one."""
+    return bool(rows.select().take(1))
+
+
 def summary_frame(spark: SparkSession, rows: Sequence[Sequence[object]], columns: str) -> DataFrame:
     """A job's few summary rows as a DataFrame. Sent through Arrow, they need no Python worker to be read."""
     schema = StructType.fromDDL(columns)

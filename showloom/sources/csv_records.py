@@ -2,39 +2,38 @@
 
 Spark's CSV reader repairs what it finds: it pads short records, closes open quotes and cannot split a file
 whose fields hold line breaks. A load that accepts or refuses whole files must see those faults, so records
-are cut from the text source instead.
+are cut from the text source first, and only then given to Spark's CSV parser.
 
 Fields are separated by commas. A field in double quotes may hold commas, doubled quotes and line breaks;
 backslashes mean nothing. Records end in LF or CRLF. A byte-order mark and empty lines are skipped.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from showloom.functions import ColumnOrName
 from showloom.functions.text import occurrences
+from showloom.sources.folders import Location
 from showloom.sources.scratch import materialize
 
-# The last two columns are null in a row that only says that its file exists.
-RECORD_COLUMNS = "path string, size_bytes long, is_header boolean, record string"
-
 # A file up to this size is read by one task, with no shuffle. Larger ones are read in parallel splits.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
+_RECORD = r'(?:[^"\n]+|"[^"]*"?)++'
+_FIELD_AND_COMMA = r'\G((?:[^",]+|"[^"]*")*+),'
 
 
-def raw_fields(record: ColumnOrName) -> Column:
-    """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+def parse_record(record: ColumnOrName, names: Sequence[str]) -> Column:
+    """A struct of the record's fields as text, null if empty, plus `misfit`, null unless their number is off."""
+    columns = ", ".join(f"{name} string" for name in [*names, "misfit"])
+    return F.from_csv(record, columns, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
 
 
-def field_value(field: Column) -> Column:
-    """What a raw field says; null if it is empty, quoted or not."""
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(quoted, inside).otherwise(field)
+def raw_fields(record: ColumnOrName) -> Column:
+    """The fields of a record of any width, still in their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
 def has_open_quote(text: ColumnOrName) -> Column:
@@ -42,36 +41,35 @@ def has_open_quote(text: ColumnOrName) -> Column:
     return occurrences(text, '"') % 2 == 1
 
 
-def read_records(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of all files in a folder and its subfolders."""
-    size = F.col("_metadata.file_size")
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    records = _records_from_texts(texts.where(size <= whole_file_bytes))
-    if texts.where(size > whole_file_bytes).rdd.getNumPartitions() == 0:
-        return records
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(size > whole_file_bytes)
-    return records.unionByName(records_from_lines(locate_lines(lines)))
-
+def read_records(texts: DataFrame, location: Location, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Rows of `path`, `size_bytes`, `is_header` and `record` for the files that `read_texts` found at a location.
 
-def locate_lines(lines: DataFrame) -> DataFrame:
-    """Tag the rows of a text source, read with `lineSep="\\n"`, with the file and split they come from."""
-    return lines.select(*_file_columns(), F.col("_metadata.file_block_start").alias("split"), "value")
+    The last two are null in a row that only says that its file exists.
+    """
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    records = _records_from_texts(texts.where(is_small))
+    # Spark applies a filter on file size to its listing, so this asks for large files without opening any.
+    if texts.where(~is_small).rdd.getNumPartitions() == 0:
+        return records
+    lines = texts.sparkSession.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    return records.unionByName(_records_from_lines(lines.where(~is_small)))
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines from `locate_lines` together into records, without giving any task a whole file.
+def _records_from_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of a text source together into records, without giving any task a whole file.
 
     A line break lies inside a field exactly if an odd number of quotes precede it in the file. So a first
     pass counts, per split, the lines that open or close a quoted field; that tells every split its starting
     state, and a second pass cuts all splits at once (Ge et al., "Speculative Distributed CSV Data Parsing
     for Big Data Analytics", SIGMOD 2019, describe this as the two-pass approach).
     """
-    lines = lines.withColumns(
-        {
-            "line": F.monotonically_increasing_id(),
-            "toggles": has_open_quote("value").cast("long"),
-            "filled": (~F.col("value").isin("", "\r")).cast("long"),
-        }
+    lines = lines.select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        has_open_quote("value").cast("long").alias("toggles"),
+        (~F.col("value").isin("", "\r")).cast("long").alias("filled"),
     )
     earlier = Window.partitionBy("path", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     placed = materialize(

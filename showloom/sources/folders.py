@@ -1,14 +1,43 @@
 """Looking into folders on any file system that Spark can read."""
 
+import re
+from contextlib import AbstractContextManager
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from showloom.session import session_defaults
+
+# A folder, a pattern, or a list of files.
+Location = str | list[str]
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark lists many paths with one task per core instead of one per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def file_uris(spark: SparkSession, folder: str) -> list[str] | None:
-    """Spark's listing of the visible files in a folder and its subfolders; None if there is no such folder."""
+def read_texts(spark: SparkSession, location: Location) -> DataFrame | None:
+    """The whole text of each visible file, subfolders included; None if there is no such location."""
     try:
-        return spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+        return spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The `path` of every file behind a file source. Its scan skips files of zero bytes; its listing has them."""
+    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    # The listing writes an address without a host as scheme:///path, and a scan as scheme:/path.
+    path = F.regexp_replace("uri", r"\A([^:/]+):///", "$1:/").alias("path")
+    return files.sparkSession.createDataFrame(uris).select(path)
+
+
+def literal_path(path: str) -> str:
+    """The path, escaped so that Spark does not read it as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

@@ -10,21 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showloom.errors import LandingError
-from showloom.schema import CSV_HEADER, TITLES
-from showloom.session import empty_frame
-from showloom.sources.csv_records import (
-    RECORD_COLUMNS,
-    WHOLE_FILE_BYTES,
-    field_value,
-    has_open_quote,
-    raw_fields,
-    read_records,
-)
-from showloom.sources.folders import file_uris
+from showloom.schema import CSV_HEADER, TITLE_COLUMNS
+from showloom.session import has_rows
+from showloom.sources.csv_records import WHOLE_FILE_BYTES, has_open_quote, parse_record, raw_fields, read_records
+from showloom.sources.folders import Location, listed_paths, read_texts
 
-OK = "ok"
+OK, EMPTY, BROKEN, MISSING_COLUMNS = "ok", "empty", "broken", "missing_columns"
 
-_YEAR_FIELD = CSV_HEADER.index("release_year")
+VERDICT_COLUMNS = (
+    "path string, file_id long, size_bytes long, status string, row_count long, column_count long, "
+    "missing_columns string, reason string, bad_records long"
+)
 
 
 @dataclass(frozen=True)
@@ -35,14 +31,15 @@ class LandedFiles:
     records: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> LandedFiles:
-        """The files that are in the folder now. Fails if it is absent or holds no file."""
-        return cls(list_files(spark, folder), read_records(spark, folder, whole_file_bytes))
-
-    @classmethod
-    def without_records(cls, paths: DataFrame) -> LandedFiles:
-        """Files that are known to hold nothing."""
-        return cls(paths, empty_frame(paths.sparkSession, RECORD_COLUMNS))
+    def open(cls, spark: SparkSession, location: Location, whole_file_bytes: int = WHOLE_FILE_BYTES) -> LandedFiles:
+        """The files that are in a landing folder now. Fails if it is absent or holds no file."""
+        texts = read_texts(spark, location)
+        if texts is None:
+            raise LandingError(f"The landing folder {location} does not exist.")
+        paths = listed_paths(texts)
+        if not has_rows(paths):
+            raise LandingError(f"The landing folder {location} holds no file.")
+        return cls(paths, read_records(texts, location, whole_file_bytes))
 
     def verdicts(self) -> DataFrame:
         """One row per file, saying whether it is usable (`status`) and whether it would load (`reason`).
@@ -52,46 +49,33 @@ class LandedFiles:
         status, `field_count` if a record hasn't twelve fields, or `bad_year` if a release year is no
         integer; bad_records counts the records with one of those last two faults.
         """
-        fields = F.col("fields")
         is_data = ~F.col("is_header")
-        absent = F.array_except(F.lit(list(CSV_HEADER)), F.transform(fields, field_value))
+        parsed = {
+            "names": F.when(F.col("is_header"), raw_fields("record")),
+            "fields": F.when(is_data, parse_record("record", TITLE_COLUMNS)),
+        }
         tallies = (
-            self.records.withColumn("fields", raw_fields("record"))
+            self.records.withColumns(parsed)
             .unionByName(self.paths, allowMissingColumns=True)
             .groupBy("path")
             .agg(
                 F.coalesce(F.max("size_bytes"), F.lit(0)).alias("size_bytes"),
                 F.bool_or(has_open_quote("record")).alias("unclosed"),
                 F.count_if(is_data).alias("row_count"),
-                F.max(F.when(F.col("is_header"), F.size(fields))).cast("long").alias("column_count"),
-                F.max(F.when(F.col("is_header"), _as_bits(absent))).alias("absent"),
-                F.count_if(is_data & (F.size(fields) != len(CSV_HEADER))).alias("bad_widths"),
-                F.count_if(is_data & ~_is_year(F.get(fields, _YEAR_FIELD))).alias("bad_years"),
+                F.max(F.array_size("names")).cast("long").alias("column_count"),
+                F.max(_expected_as_bits("names")).alias("present"),
+                F.count("fields.misfit").alias("bad_widths"),
+                F.count_if(~_is_integer(F.col("fields.release_year"))).alias("bad_years"),
             )
         )
         return _judge(tallies)
 
     def titles(self, verdicts: DataFrame) -> DataFrame:
         """The data records of the files that load, as `path` plus the raw table's columns, by position."""
-        accepted = verdicts.where(F.col("reason").isNull()).select("path")
+        accepted = verdicts.where(F.isnull("reason")).select("path")
         records = self.records.where(~F.col("is_header")).join(accepted, "path", "left_semi")
-        values = [
-            field_value(F.get("fields", position)).cast(column.dataType).alias(column.name)
-            for position, column in enumerate(TITLES.fields)
-        ]
-        return records.withColumn("fields", raw_fields("record")).select("path", *values)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of every file under the folder. Scans skip files of zero bytes; Spark's listing has them."""
-    uris = file_uris(spark, folder)
-    if uris is None:
-        raise LandingError(f"The landing folder {folder} does not exist.")
-    if not uris:
-        raise LandingError(f"The landing folder {folder} holds no file.")
-    # The listing writes an address without a host as scheme:///path, and a scan as scheme:/path.
-    path = F.regexp_replace("uri", r"\A([^:/]+):///", "$1:/").alias("path")
-    return spark.createDataFrame(pa.table({"uri": uris})).select(path)
+        titles = records.withColumn("fields", parse_record("record", TITLE_COLUMNS)).select("path", "fields.*")
+        return titles.withColumn("release_year", F.col("release_year").cast("long")).drop("misfit")
 
 
 def file_id() -> Column:
@@ -130,30 +114,32 @@ def deliver_files(deliveries: DataFrame, folder: str) -> None:
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def _is_year(field: Column) -> Column:
-    """Whether a raw field is empty or a 64-bit integer."""
-    digits = F.regexp_extract(field, r'\A("?)([+-]?[0-9]+)\1\z', 2)
-    return field.isin("", '""') | digits.try_cast("long").isNotNull()
+def _is_integer(text: Column) -> Column:
+    """Whether the text is a sign and digits that fit 64 bits; null for null."""
+    return F.when(text.isNotNull(), text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast("long").isNotNull())
 
 
-def _as_bits(names: Column) -> Column:
-    """Header names as one bit each. Spark aggregates a number in a hash table, but would sort for a text."""
-    return sum(F.when(F.array_contains(names, name), 1 << bit).otherwise(0) for bit, name in enumerate(CSV_HEADER))
+def _expected_as_bits(names: str) -> Column:
+    """One bit per expected name in a header. Spark aggregates a number in a hash table, but would sort for a text."""
+    return sum(
+        F.when(F.array_contains(names, name) | F.array_contains(names, f'"{name}"'), 1 << bit).otherwise(0)
+        for bit, name in enumerate(CSV_HEADER)
+    )
 
 
-def _as_names(bits: Column) -> Column:
-    return F.concat_ws(", ", *(F.when(F.getbit(bits, F.lit(bit)) == 1, name) for bit, name in enumerate(CSV_HEADER)))
+def _absent_names(bits: Column) -> Column:
+    return F.concat_ws(", ", F.filter(F.lit(list(CSV_HEADER)), lambda _, bit: F.getbit(bits, bit) == 0))
 
 
 def _judge(tallies: DataFrame) -> DataFrame:
     status = (
-        F.when(F.col("column_count").isNull(), "empty")
-        .when(F.col("unclosed"), "broken")
-        .when(F.col("absent") != 0, "missing_columns")
+        F.when(F.col("column_count").isNull(), EMPTY)
+        .when(F.col("unclosed"), BROKEN)
+        .when(F.bit_count("present") < len(CSV_HEADER), MISSING_COLUMNS)
         .otherwise(OK)
     )
     usable = F.col("status") == OK
-    readable = ~F.col("status").isin("empty", "broken")
+    readable = ~F.col("status").isin(EMPTY, BROKEN)
     widths, years = F.col("bad_widths"), F.col("bad_years")
     reason = F.when(~usable, F.col("status")).when(widths > 0, "field_count").when(years > 0, "bad_year")
     return tallies.withColumn("status", status).select(
@@ -163,7 +149,7 @@ def _judge(tallies: DataFrame) -> DataFrame:
         "status",
         F.when(readable, F.col("row_count")).alias("row_count"),
         F.when(readable, F.col("column_count")).alias("column_count"),
-        F.when(readable, _as_names(F.col("absent"))).alias("missing_columns"),
+        F.when(readable, _absent_names(F.col("present"))).alias("missing_columns"),
         reason.alias("reason"),
         F.when(usable & (widths > 0), widths).when(usable & (years > 0), years).alias("bad_records"),
     )

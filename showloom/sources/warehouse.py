@@ -9,7 +9,7 @@ versions are never deleted by this library.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from showloom.errors import CatalogError, MissingNamespaceError
 from showloom.sources.scratch import scratch_folder
 
-_PARTITION_PROPERTY = "showloom.partition"
-
 
 class Warehouse:
     """An existing namespace. Opening a missing one fails at once, before a job has done any work."""
@@ -49,115 +47,85 @@ class Warehouse:
         """Whether a table or view of that name exists."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def properties(self, name: str) -> dict[str, str]:
-        """The properties that the table was written with."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
+    def is_view(self, name: str) -> bool:
+        """Whether an existing name belongs to a view."""
+        return self._kind(name) == "VIEW"
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table or view."""
+        """The rows of a table or view as they are now; replacing it later does not change them."""
         return self.spark.table(self.qualified(name))
 
-    def snapshot(self, name: str) -> DataFrame:
-        """A table as it is now, unaffected by later replacements of it or of its partitions."""
-        table = self.read(name)
-        partition = self.properties(name).get(_PARTITION_PROPERTY)
-        if partition is None:
-            return table
-        # Spark looks partitions up when a query runs, so only their files pin them down.
-        unpartitioned = table.drop(partition)
-        files = table.inputFiles()
-        return self.spark.read.schema(unpartitioned.schema).parquet(*files) if files else unpartitioned.limit(0)
-
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        verify: Callable[[DataFrame], object] | None = None,
-        partition_by: str | None = None,
-        properties: Mapping[str, str] | None = None,
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, verify: Callable[[DataFrame], object] | None = None) -> DataFrame:
         """Create or replace a table and return it, read back.
 
-        `verify` sees the written rows before anyone else does; if it raises, the earlier table stays.
+        `verify` sees the written rows before anyone else does; if it raises, the earlier table stays. The switch
+        is a single catalog update, unless the name belongs to a view or to a table with other columns.
         """
-        folder = self._write(name, rows, partition_by)
+        folder = self._write(name, rows)
         if verify:
             verify(self.spark.read.parquet(folder))
-        described = dict(properties or {})
-        if partition_by:
-            described[_PARTITION_PROPERTY] = partition_by
-
-        if not self.exists(name):
-            self._register(name, rows, folder, described)
-        elif not partition_by and self._has_layout(name, rows, described):
+        if self.exists(name) and self._kind(name) == "EXTERNAL" and self.read(name).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(folder)}")
         else:
-            self._unregister(name)
-            self._register(name, rows, folder, described)
+            self._register(name, rows.schema.toDDL(), folder)
         return self.read(name)
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[int]) -> None:
-        """Make `rows` the whole content of the listed partitions, and leave the others alone.
-
-        All rows are written before the first partition is switched over.
-        """
-        column = self.properties(name)[_PARTITION_PROPERTY]
-        folder = self._write(name, rows, column)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
-        filled = {value for (value,) in written.select(column).distinct().collect()}
-        alter = f"ALTER TABLE {self.qualified(name)}"
-        for value in values:
-            partition = f"PARTITION ({_identifier(column)} = {value:d})"
-            location = f"LOCATION {_literal(f'{folder}/{column}={value}')}"
-            if value in filled:
-                self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} {location}")
-                self.spark.sql(f"{alter} {partition} SET {location}")
-            else:
-                self.spark.sql(f"{alter} DROP IF EXISTS {partition}")
-
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if it is missing."""
         if not self.exists(name):
             self.replace(name, rows)
             return
+        # A micro-batch belongs to a session of its own, and sessions do not notice each other's writes.
+        rows.sparkSession.catalog.refreshTable(self.qualified(name))
         rows.select(self.read(name).columns).write.insertInto(self.qualified(name))
-        # A micro-batch belongs to a session of its own, whose writes this one would not notice.
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def create_batched(self, name: str, columns: str) -> None:
+        """Start an empty table with the given columns, to be filled by `replace_batch`."""
+        self._register(name, columns, self._new_folder(name), "PARTITIONED BY (batch_id long)")
+
+    def replace_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make `rows` the whole content of one batch's partition, and return them, read back."""
+        folder = self._write(name, rows)
+        table, partition = self.qualified(name), f"PARTITION (batch_id = {batch_id:d})"
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder)}")
+        self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_literal(folder)}")
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def create_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.read(name)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> str:
-        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.location}/{name}/{version}"
-        rows.write.parquet(folder, partitionBy=partition_by)
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a table another name, in place of whatever had that name before."""
+        self._unregister(new_name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+
+    def _kind(self, name: str) -> str:
+        return self.spark.catalog.getTable(self.qualified(name)).tableType
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.location}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = self._new_folder(name)
+        rows.write.parquet(folder)
         return folder
 
-    def _has_layout(self, name: str, rows: DataFrame, properties: Mapping[str, str]) -> bool:
-        own = {key: value for key, value in self.properties(name).items() if key.startswith("showloom.")}
-        return own == properties and self.read(name).dtypes == rows.dtypes
-
-    def _register(self, name: str, rows: DataFrame, folder: str, properties: Mapping[str, str]) -> None:
-        columns = ", ".join(f"{_identifier(column)} {data_type}" for column, data_type in rows.dtypes)
-        statement = f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet LOCATION {_literal(folder)}"
-        partition = properties.get(_PARTITION_PROPERTY)
-        if partition:
-            statement += f" PARTITIONED BY ({_identifier(partition)})"
-        if properties:
-            pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-            statement += f" TBLPROPERTIES ({pairs})"
-        self.spark.sql(statement)
-        if partition:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+    def _register(self, name: str, columns: str, folder: str, partitioning: str = "") -> None:
+        self._unregister(name)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {partitioning} LOCATION {_literal(folder)}"
+        )
 
     def _unregister(self, name: str) -> None:
-        # Dropping anything but an external table would make Spark delete files.
-        if self.spark.catalog.getTable(self.qualified(name)).tableType != "EXTERNAL":
-            raise CatalogError(f"{self.qualified(name)} has another layout and was not written by this library.")
-        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        if not self.exists(name):
+            return
+        kind = self._kind(name)
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise CatalogError(f"{self.qualified(name)} is a managed table; replacing it would delete its files.")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
 
 
 def _identifier(name: str) -> str:

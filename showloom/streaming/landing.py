@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from showloom.operators.counting import count_by
 from showloom.schema import TITLES
-from showloom.session import empty_frame
-from showloom.sources.csv_records import locate_lines, records_from_lines
-from showloom.sources.landing import LandedFiles, list_files
+from showloom.sources.folders import listed_paths, literal_path
+from showloom.sources.landing import EMPTY, VERDICT_COLUMNS, LandedFiles, file_id
 from showloom.sources.warehouse import Warehouse
 from showloom.streaming.runner import start_stream
-from showloom.streaming.upserts import UpsertTable
 
 STREAMED_TITLES = "raw_titles_streamed"
 STREAMED_VERDICTS = "landing_verdicts_streamed"
 
-_BYTE_ORDER_MARK_BYTES = 3
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_landing_load(
@@ -23,49 +22,39 @@ def start_landing_load(
 ) -> StreamingQuery:
     """Append each sound file that lands to `raw_titles_streamed`, exactly once, and record every verdict.
 
-    Files are accepted or refused whole, by the rules of the batch load. A batch's records become one
-    partition of the table, so repeating the batch replaces them instead of adding them again.
+    The stream keeps track of which files are new and hands up to `files_per_batch` at a time to the reader of
+    the batch load, which accepts or refuses each whole and splits the large ones. A batch becomes one partition
+    of both tables, so repeating it replaces its rows instead of adding them again.
     """
-    spark = warehouse.spark
-    verdicts = UpsertTable(warehouse, STREAMED_VERDICTS, ["path"])
-    no_paths = empty_frame(spark, "path string")
 
     def create_tables() -> None:
-        verdicts.create(LandedFiles.without_records(no_paths).verdicts())
-        no_titles = empty_frame(spark, f"path string, {TITLES.toDDL()}, batch_id long")
-        warehouse.replace(STREAMED_TITLES, no_titles, partition_by="batch_id")
+        warehouse.create_batched(STREAMED_VERDICTS, VERDICT_COLUMNS)
+        warehouse.create_batched(STREAMED_TITLES, f"path string, {TITLES.toDDL()}")
 
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        files = LandedFiles(no_paths, records_from_lines(lines))
-        verdicts.upsert(files.verdicts(), batch_id)
-        titles = files.titles(verdicts.written_in(batch_id)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        warehouse.replace_partitions(STREAMED_TITLES, titles, [batch_id])
+    def write_batch(arrivals: DataFrame, batch_id: int) -> None:
+        if paths := [literal_path(path) for (path,) in arrivals.collect()]:
+            files = LandedFiles.open(warehouse.spark, paths)
+            verdicts = warehouse.replace_batch(STREAMED_VERDICTS, files.verdicts(), batch_id)
+            warehouse.replace_batch(STREAMED_TITLES, files.titles(verdicts), batch_id)
 
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = warehouse.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
     # By default Spark ignores a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    lines = locate_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
-    return start_stream(lines, warehouse, STREAMED_TITLES, write_batch, create_table=create_tables, interval=interval)
+    files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return start_stream(
+        files.select("path"), warehouse, STREAMED_TITLES, write_batch, create_table=create_tables, interval=interval
+    )
 
 
 def file_report(warehouse: Warehouse, folder: str) -> DataFrame:
     """Per file that the stream has taken: whether it was `loaded`, why not, and its rows in the table."""
-    spark = warehouse.spark
-    judged = warehouse.read(STREAMED_VERDICTS)
-    # A file with nothing but a byte-order mark, or less, sends no line down the stream.
-    sizes = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    with_lines = sizes.where(F.col("length") > _BYTE_ORDER_MARK_BYTES).select(F.col("_metadata.file_path").alias("path"))
-    silent = list_files(spark, folder).join(with_lines.union(judged.select("path")), "path", "left_anti")
-
-    stored = warehouse.read(STREAMED_TITLES).groupBy("path").agg(F.count("*").alias("stored"))
+    files = warehouse.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    # A file of zero bytes sends no row down the stream, and shows only in the folder's listing.
+    zero_bytes = listed_paths(files).subtract(files.select("_metadata.file_path"))
+    judged = warehouse.read(STREAMED_VERDICTS).select("path", "reason")
+    stored = count_by(warehouse.read(STREAMED_TITLES), "path", name="row_count")
     return (
-        judged.unionByName(LandedFiles.without_records(silent).verdicts())
+        judged.unionByName(zero_bytes.withColumn("reason", F.lit(EMPTY)))
         .join(stored, "path", "left")
-        .select(
-            "path",
-            "file_id",
-            F.isnull("reason").alias("loaded"),
-            "reason",
-            F.coalesce("stored", F.lit(0)).alias("row_count"),
-        )
+        .select("path", file_id().alias("file_id"), F.isnull("reason").alias("loaded"), "reason", "row_count")
+        .fillna({"row_count": 0})
     )

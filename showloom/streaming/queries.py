@@ -6,6 +6,7 @@ Each writes to the given warehouse, or else to a new one in scratch space.
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.sources.datasets import dataset_path, read_dataset, read_raw_titles
+from showloom.sources.folders import few_listing_tasks
 from showloom.sources.landing import deliver_files
 from showloom.sources.warehouse import Warehouse
 from showloom.streaming import change_feed, landing
@@ -16,8 +17,9 @@ def stream_landing_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
     warehouse = warehouse or Warehouse.scratch(spark)
     folder = f"{warehouse.location}/landing"
     deliver_files(read_dataset(spark, data_dir, "landed_files"), folder)
-    landing.start_landing_load(warehouse, folder).awaitTermination()
-    return landing.file_report(warehouse, folder).select("file_id", "loaded", "row_count")
+    with few_listing_tasks(spark):
+        landing.start_landing_load(warehouse, folder).awaitTermination()
+        return landing.file_report(warehouse, folder).select("file_id", "loaded", "row_count")
 
 
 def stream_current_titles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Starting a stream that writes to a warehouse."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from showloom.errors import CatalogError
-from showloom.sources.folders import file_uris
+from showloom.session import session_defaults
+from showloom.sources.folders import read_texts
 from showloom.sources.warehouse import Warehouse
 
 # No change is ever dropped for being late, so state is never evicted and must not live on the heap.
@@ -35,24 +35,11 @@ def start_stream(
     """
     checkpoint = f"{warehouse.location}/_checkpoints/{table}"
     if not warehouse.exists(table):
-        if file_uris(warehouse.spark, f"{checkpoint}/commits/*"):
+        if read_texts(warehouse.spark, f"{checkpoint}/commits/*") is not None:
             raise CatalogError(f"{checkpoint} has consumed input, but the catalog has no table {table}.")
         create_table()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with session_defaults(stream.sparkSession, _STATE_ON_DISK):
         return writer.start(checkpointLocation=checkpoint)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, just long enough for a starting stream to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
