@@ -1,17 +1,18 @@
 """Models that learn from earlier years and are tested on the latest year added."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions import titles
-from showloom.functions.lists import first_item, merge_lists
+from showloom.functions.lists import first_item
 from showloom.functions.text import blank_to, first_number
 from showloom.operators.classification import NaiveBayes, area_under_roc
 from showloom.schema import TV_SHOW, UNKNOWN
-from showloom.sources.scratch import materialize
+from showloom.sources.scratch import materialize_measured, materialize_summary
 
 logger = logging.getLogger(__name__)
 
@@ -29,20 +30,14 @@ def second_season_model(raw: DataFrame) -> Evaluation:
 
     The evidence is a show's genres, directors, countries and rating.
     """
-    shows = (
-        raw.where(F.col("show_type") == TV_SHOW)
-        .withColumns({"renewed": first_number("duration", "double") >= 2, "year_added": titles.year_added()})
-        .dropna(subset=["renewed", "year_added"])
-    )
-    held_out = _in_latest_year(shows)
-    evidence = _tokens(
-        genre=titles.genres(),
-        director=titles.directors(),
-        country=titles.countries(),
-        rating=F.array(blank_to("rating", UNKNOWN)),
-    )
-    model = NaiveBayes.fit(shows.where(~held_out), "renewed", evidence)
-    scored = materialize(model.probability(shows.where(held_out), evidence, ["show_id", "renewed"], "score"))
+    shows = raw.where((F.col("show_type") == TV_SHOW) & F.col("duration").rlike("[0-9]"))
+    shows = _with_held_out(shows.withColumn("renewed", first_number("duration", "double") >= 2))
+    evidence = [titles.genres(), titles.directors(), titles.countries(), F.array(blank_to("rating", UNKNOWN))]
+    model = NaiveBayes.fit(shows.where(~F.col("held_out")), "renewed", evidence)
+
+    chance = F.when(F.col("prediction") == "true", F.col("confidence")).otherwise(1 - F.col("confidence"))
+    score = F.coalesce(chance, F.lit(0.5)).alias("score")
+    scored = materialize_summary(model.predict(shows.where("held_out")).select("show_id", "renewed", score))
     quality = area_under_roc(scored, "renewed", "score")
     logger.info("Renewal model, area under the ROC curve on the held-out year: %s", quality)
     return Evaluation(scored, quality)
@@ -51,16 +46,13 @@ def second_season_model(raw: DataFrame) -> Evaluation:
 def missing_rating_model(raw: DataFrame) -> Evaluation:
     """Suggest a rating for titles rated `Unknown`; quality is the accuracy on the latest year's rated ones.
 
-    The evidence is a title's genres and countries. Type and description mostly repeat what the genres say
-    and would be counted twice, so they are used only for titles that list no genre.
+    The evidence is a title's type, countries and genres. The description mostly repeats what the genres say
+    and would count it twice, so it is used only for titles that list none.
     """
-    listed = titles.genres()
-    about = F.when(
-        first_item("listed_in").isNotNull(),
-        _tokens(main_genre=F.slice(listed, 1, 1), genre=F.slice(listed, 2, F.size(listed))),
-    ).otherwise(_wording())
+    words = F.when(first_item("listed_in").isNull(), titles.words())
+    evidence = [_one(F.col("show_type")), titles.countries(), titles.genres(), words]
     rows = raw.withColumn("rating", blank_to("rating", UNKNOWN))
-    return _suggest(rows, "rating", F.col("rating") == UNKNOWN, merge_lists(about, _tokens(country=titles.countries())))
+    return _suggest(rows, "rating", F.col("rating") == UNKNOWN, evidence)
 
 
 def missing_genre_model(raw: DataFrame) -> Evaluation:
@@ -68,37 +60,27 @@ def missing_genre_model(raw: DataFrame) -> Evaluation:
 
     The main genre is the first one listed. The evidence is the title's type and the words of its description.
     """
-    return _suggest(raw.withColumn("genre", first_item("listed_in")), "genre", F.isnull("genre"), _wording())
+    rows = raw.withColumn("genre", first_item("listed_in"))
+    return _suggest(rows, "genre", F.isnull("genre"), [_one(F.col("show_type")), titles.words()])
 
 
-def _suggest(rows: DataFrame, label: str, is_missing: Column, evidence: Column) -> Evaluation:
+def _suggest(rows: DataFrame, label: str, is_missing: Column, evidence: Sequence[Column]) -> Evaluation:
     """Predict the label for the rows of subset `missing` and `test`, having learnt from all others."""
-    rows = rows.withColumn("year_added", titles.year_added())
-    rows = rows.withColumn("subset", F.when(is_missing, "missing").when(_in_latest_year(rows), "test"))
+    rows = _with_held_out(rows).withColumn("subset", F.when(is_missing, "missing").when(F.col("held_out"), "test"))
     model = NaiveBayes.fit(rows.where(F.isnull("subset")), label, evidence)
+    predictions = model.predict(rows.where(F.isnotnull("subset"))).select("show_id", "subset", label, "prediction")
 
-    predicted = f"predicted_{label}"
-    cases = rows.where(F.col("subset").isNotNull())
-    predictions = materialize(model.predict(cases, evidence, ["show_id", "subset", label], predicted))
-    correct = F.col(label).eqNullSafe(F.col(predicted)).cast("double")
-    (accuracy,) = predictions.where(F.col("subset") == "test").agg(F.avg(correct)).first()
+    correct = F.when(F.col("subset") == "test", F.col(label).eqNullSafe(F.col("prediction")).cast("double"))
+    predictions, (accuracy,) = materialize_measured(predictions, F.avg(correct))
     logger.info("Suggested %s, accuracy on the held-out year: %s", label, accuracy)
-    return Evaluation(predictions, accuracy)
+    return Evaluation(predictions.withColumnRenamed("prediction", f"predicted_{label}"), accuracy)
 
 
-def _in_latest_year(rows: DataFrame) -> Column:
-    (latest,) = rows.agg(F.max("year_added")).first()
-    return F.col("year_added") == F.lit(latest)
+def _with_held_out(rows: DataFrame) -> DataFrame:
+    """Add `held_out`: whether a row was added in the latest year of them all; null if it is undated."""
+    (latest,) = titles.with_year_added(rows.select("date_added").distinct()).agg(F.max("year_added")).first()
+    return titles.with_year_added(rows).withColumn("held_out", F.col("year_added") == F.lit(latest))
 
 
-def _wording() -> Column:
-    return merge_lists(titles.description_words(), _tokens(show_type=F.array_compact(F.array("show_type"))))
-
-
-def _tokens(**lists: Column) -> Column:
-    """The items of several lists, each prefixed with the name of its list."""
-
-    def prefixed(name: str) -> Column:
-        return F.transform(lists[name], lambda item: F.concat(F.lit(f"{name}:"), item))
-
-    return merge_lists(*map(prefixed, lists))
+def _one(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.array(value))

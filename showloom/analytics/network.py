@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.functions import titles
+from showloom.functions import titles, with_costly_column
 from showloom.operators.components import connected_components
 from showloom.operators.pagerank import pagerank
 from showloom.sources.scratch import materialize
@@ -12,24 +12,14 @@ from showloom.sources.scratch import materialize
 def collaboration_groups(raw: DataFrame) -> DataFrame:
     """Per person: the smallest name and the size of the group they reach through shared titles.
 
-    The people of a title are never paired up. Each person is tied to one of their titles, their home, and
-    their other titles are linked to it. That connects the same people with at most one edge per credit.
+    The people of a title are never paired up. Linking each to the first of them connects the same people with
+    one edge per credit.
     """
-    numbered = raw.withColumn("node", F.monotonically_increasing_id())
-    credits = materialize(numbered.select("node", F.explode(titles.people()).alias("person")))
-    homes = materialize(credits.groupBy("person").agg(F.min("node").alias("home")))
-    links = credits.join(homes, "person").select("node", F.col("home").alias("neighbour"))
-    components = connected_components(links).withColumnRenamed("node", "home")
-
-    # A title without links is a group of its own, and is known by its own number.
-    members = materialize(
-        homes.join(components, "home", "left").select(
-            "person", F.isnull("component").alias("alone"), F.coalesce("component", "home").alias("label")
-        )
-    )
-    groups = members.groupBy("alone", "label").agg(F.min("person").alias("group_name"), F.count("*").alias("group_size"))
+    teams = with_costly_column(raw, "team", titles.people()).select("team", F.get("team", 0).alias("neighbour"))
+    members = materialize(connected_components(teams.select(F.explode("team").alias("node"), "neighbour")))
+    groups = members.groupBy("component").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
     # One group usually holds most people. With both sides stored, Spark can broadcast or split this join.
-    return members.join(materialize(groups), ["alone", "label"]).select("person", "group_name", "group_size")
+    return members.join(materialize(groups), "component").drop("component").withColumnRenamed("node", "person")
 
 
 def talent_rank(raw: DataFrame, iterations: int = 10) -> DataFrame:
@@ -37,7 +27,6 @@ def talent_rank(raw: DataFrame, iterations: int = 10) -> DataFrame:
 
     Two people are partners if one directs a title that has the other in its cast.
     """
-    partnerships = raw.withColumn("node", F.explode(titles.directors())).select(
-        "node", F.explode(titles.cast_members()).alias("neighbour")
-    )
+    directing = raw.withColumn("node", F.explode(titles.directors()))
+    partnerships = directing.select("node", F.explode(titles.cast_members()).alias("neighbour"))
     return pagerank(partnerships, iterations).withColumnsRenamed({"node": "person", "degree": "partners"})

@@ -23,7 +23,7 @@ def bin_number(value: Column, bins: Sequence[Bin]) -> Column:
 
 def bin_label(number: Column, bins: Sequence[Bin]) -> Column:
     """The label of the bin at a position that `bin_number` gave."""
-    return F.element_at(F.lit([label for label, _, _ in bins]), number.cast("int"))
+    return F.get(F.lit([label for label, _, _ in bins]), number.cast("int") - 1)
 
 
 def within(value: Column, low: int | Column | None, high: int | Column | None) -> Column:

@@ -86,7 +86,7 @@ def people() -> Column:
     return F.array_remove(distinct_items(F.concat_ws(",", "director", "cast_list")), UNKNOWN)
 
 
-def description_words() -> Column:
+def words() -> Column:
     """The distinct words of a raw row's whole description, in lower case."""
     return F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(f"{_WORD_CHARACTER}+"), 0))
 

@@ -1,77 +1,85 @@
-"""A naive Bayes classifier whose model is a table, so neither labels nor vocabulary need to fit anywhere."""
+"""A naive Bayes classifier for rows that are described by lists of tokens.
+
+Learning is one count of the token and label pairs that occur. MLlib's version would have every task send a
+vector the size of the vocabulary for every label.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showloom.functions.lists import merge_lists
-from showloom.operators.counting import count_by
-from showloom.sources.scratch import materialize
-
-# A token that every row is given. Its counts are the label frequencies.
-_EVERY_ROW = ""
+from showloom.operators.counting import count_by, sum_by
+from showloom.operators.ranking import largest_first
+from showloom.sources.scratch import materialize_summary
 
 # Added to observed and expected counts, so that a rare token cannot outvote everything else.
-_SMOOTHING = 0.5
-
-# Standard deviations by which a token must be too frequent under a label to count as evidence for it.
-_SIGNIFICANCE = 2.0
-
-# Weights are whole millionths. Their sums do not depend on row order, so equal evidence gives equal results.
-_WEIGHT_UNIT = 1e-6
+_SMOOTHING = 2.0
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """`weights` holds how strongly a `token` speaks for a `label`, and that label's `prior`, as logarithms.
-
-    Only significant pairs are kept. That drops noise and words common to all labels, and so keeps the join
-    that scores a row small.
-    """
+    """The `labels` with their log `priors`, and per list of evidence its known tokens and their weights."""
 
-    weights: DataFrame
+    evidence: Sequence[Column]
+    labels: pa.Array
+    priors: np.ndarray
+    vocabularies: Sequence[tuple[pa.Array, np.ndarray]]
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, tokens: Column) -> NaiveBayes:
-        """Learn from labelled rows. `tokens` gives each row's distinct pieces of evidence, as texts."""
-        sightings = examples.select(F.col(label).alias("label"), _each_token(tokens))
-        counts = materialize(count_by(sightings, "token", "label", name="seen"))
-
-        frequencies = counts.where(F.col("token") == _EVERY_ROW)
-        shares = frequencies.select("label", (F.col("seen") / frequencies.agg(F.sum("seen")).scalar()).alias("share"))
-        # All weights are positive, so a label without evidence can win only if it is the commonest.
-        fallback = shares.orderBy(F.desc("share"), "label").limit(1)
-        fallback = fallback.withColumns({"token": F.lit(_EVERY_ROW), "ratio": F.lit(1.0)})
-
-        model = _likelihood_ratios(counts.join(shares, "label")).unionByName(fallback)
-        return cls(materialize(model.select("token", "label", _logged("ratio", "weight"), _logged("share", "prior"))))
-
-    def predict(self, cases: DataFrame, tokens: Column, keep: Sequence[str], name: str) -> DataFrame:
-        """Per row, the `keep` columns and its likeliest label; null only if there was nothing to learn from."""
-        scored = (
-            self._evidence(cases, tokens, keep)
-            .groupBy("case", *keep, "label")
-            .agg((F.max("prior") + F.sum("weight")).alias("score"))
-        )
-        return scored.groupBy("case", *keep).agg(F.max(F.struct("score", "label"))["label"].alias(name)).drop("case")
-
-    def probability(self, cases: DataFrame, tokens: Column, keep: Sequence[str], name: str) -> DataFrame:
-        """For a boolean label: per row, the `keep` columns and the chance that the label is true."""
-        commonest = F.least(F.exp(F.col("prior") * _WEIGHT_UNIT), F.lit(1 - _WEIGHT_UNIT))
-        prior_odds = F.round(F.log(commonest / (1 - commonest)) / _WEIGHT_UNIT).cast("long")
-        support = F.when(F.col("token") == _EVERY_ROW, prior_odds).otherwise(F.col("weight"))
-        log_odds = F.coalesce(F.sum(F.when(F.col("label"), support).otherwise(-support)), F.lit(0)) * _WEIGHT_UNIT
-        chance = 1 / (1 + F.exp(-log_odds))
-        return self._evidence(cases, tokens, keep).groupBy("case", *keep).agg(chance.alias(name)).drop("case")
-
-    def _evidence(self, cases: DataFrame, tokens: Column, keep: Sequence[str]) -> DataFrame:
-        # Row numbers are stored before they are shuffled on, so a recomputed task cannot give out other ones.
-        numbered = materialize(cases.select(F.monotonically_increasing_id().alias("case"), *keep, tokens.alias("tokens")))
-        return numbered.select("case", *keep, _each_token(F.col("tokens"))).join(self.weights, "token", "left")
+    def fit(
+        cls, examples: DataFrame, label: str, evidence: Sequence[Column], labels: int = 128, tokens: int = 20_000
+    ) -> NaiveBayes:
+        """Learn from labelled rows, whose `evidence` columns are arrays of distinct texts.
+
+        All rows are counted. The model keeps the commonest `labels` and `tokens`, which bounds its size.
+        """
+        # The last list gives every row one and the same token, whose counts are the label frequencies.
+        lists = F.posexplode(F.array(*evidence, F.lit([""]))).alias("list", "tokens")
+        listed = examples.select(F.col(label).cast("string").alias("label"), lists)
+        sightings = listed.withColumn("token", F.explode("tokens"))
+        counts = materialize_summary(count_by(sightings, "list", "token", "label", name="seen"))
+
+        commonest = counts.where(F.col("list") == len(evidence)).orderBy(*largest_first("seen", "label")).limit(labels)
+        uses = sum_by(counts, "list", "token", amount="seen").orderBy(F.desc("seen"), "list", "token").limit(tokens)
+        known = counts.join(F.broadcast(uses), ["list", "token"], "left_semi")
+        kept = known.join(F.broadcast(commonest), "label", "left_semi").toArrow()
+
+        frequencies = commonest.toArrow()
+        names, seen = frequencies["label"].combine_chunks(), frequencies["seen"].to_numpy()
+        shares = seen / seen.sum()
+        vocabularies = [_weigh(kept.filter(pc.field("list") == place), names, shares) for place in range(len(evidence))]
+        return cls(evidence, names, np.log(shares), vocabularies)
+
+    def predict(self, cases: DataFrame) -> DataFrame:
+        """Add each row's likeliest label, as text, in `prediction` and its chance in `confidence`, with no shuffle.
+
+        Both are null only if there was nothing to learn from.
+        """
+        if not len(self.labels):
+            return cases.withColumns({"prediction": F.lit(None).cast("string"), "confidence": F.lit(None) * 1.0})
+        model = cases.sparkSession.sparkContext.broadcast((self.labels, self.priors, self.vocabularies))
+
+        @F.arrow_udf("prediction string, confidence double")
+        def likeliest(*lists: pa.Array) -> pa.Array:
+            labels, priors, vocabularies = model.value
+            scores = np.repeat(priors[:, None], len(lists[0]), axis=1)
+            for listed, (tokens, weights) in zip(lists, vocabularies):
+                places = pc.index_in(listed.flatten(), tokens)
+                owners = listed.value_parent_indices().filter(places.is_valid()).to_numpy()
+                known = places.drop_null().to_numpy()
+                for label_scores, label_weights in zip(scores, weights):
+                    label_scores += np.bincount(owners, label_weights[known], len(listed))
+            confidence = 1 / sum(np.exp(scores - scores.max(axis=0)))
+            return pc.make_struct(labels.take(scores.argmax(axis=0)), confidence, field_names=["prediction", "confidence"])
+
+        return cases.withColumn("verdict", likeliest(*self.evidence)).select(*cases.columns, "verdict.*")
 
 
 def area_under_roc(scored: DataFrame, label: str, score: str) -> float | None:
@@ -84,23 +92,10 @@ def area_under_roc(scored: DataFrame, label: str, score: str) -> float | None:
     return wins.agg(F.try_divide(F.sum("wins"), F.sum("trues") * F.sum("falses"))).first()[0]
 
 
-def _each_token(tokens: Column) -> Column:
-    return F.explode(merge_lists(tokens, F.lit([_EVERY_ROW]))).alias("token")
-
-
-def _likelihood_ratios(counts: DataFrame) -> DataFrame:
-    """Per significant pair: how much likelier the token is under its label than under the unremarkable ones."""
-    token = Window.partitionBy("token")
-    seen, expected, uses = F.col("seen"), F.col("expected"), F.col("uses")
-    significant = (
-        counts.withColumn("uses", F.sum(seen).over(token))
-        .withColumn("expected", uses * F.col("share"))
-        .where(seen - expected > _SIGNIFICANCE * F.sqrt(expected * (1 - F.col("share")) + 1))
-    )
-    lift = (seen + _SMOOTHING) / (expected + _SMOOTHING)
-    lift_elsewhere = (uses - F.sum(seen).over(token) + _SMOOTHING) / (uses - F.sum(expected).over(token) + _SMOOTHING)
-    return significant.select("token", "label", "share", (lift / lift_elsewhere).alias("ratio"))
-
-
-def _logged(column: str, name: str) -> Column:
-    return F.round(F.log(column) / _WEIGHT_UNIT).cast("long").alias(name)
+def _weigh(counts: pa.Table, labels: pa.Array, shares: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The tokens, and per label and token the log of how much more often they meet than they would by chance."""
+    tokens = counts["token"].combine_chunks().dictionary_encode()
+    seen = np.zeros((len(labels), len(tokens.dictionary)))
+    seen[pc.index_in(counts["label"], labels).to_numpy(), tokens.indices.to_numpy()] = counts["seen"].to_numpy()
+    expected = np.outer(shares, seen.sum(axis=0))
+    return tokens.dictionary, np.log((seen + _SMOOTHING) / (expected + _SMOOTHING))

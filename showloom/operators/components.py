@@ -2,71 +2,65 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showloom.operators.kernels import smallest_reachable
-from showloom.sources.scratch import materialize
+from showloom.operators.kernels import in_chunks, lowest_reachable
+from showloom.sources.scratch import materialize_measured
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
-    """The distinct edges (`node`, `neighbour`) of an undirected graph, each way round, without loops."""
-    forth = F.struct("node", "neighbour")
+    """Each edge (`node`, `neighbour`) of an undirected graph, forth and back."""
     back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    return edges.where(F.col("node") != F.col("neighbour")).select(F.inline(F.array(forth, back))).distinct()
+    return edges.select(F.inline(F.array(F.struct("node", "neighbour"), back)))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The `component` of every `node` that has an edge. Nodes are 64-bit numbers; labels are arbitrary ones.
+def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
+    """For every `node` with an edge, if only to itself: its `component`, which is named after some node in it.
 
-    Each pass merges every node into a representative near it and keeps only the edges between different
-    representatives, until none are left. Representatives are chosen by a fresh hash in every pass, so the
-    graph shrinks by a constant factor whatever its shape, and even a long chain takes a logarithmic number of
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    A pass finds the components within each chunk of edges and lets one node represent each. Representatives
+    of the same node are linked, and those links are the next pass's graph. They are picked by a fresh hash
+    every time, so the graph shrinks by a constant factor whatever its shape, and even a long chain takes a
+    logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    # A node has one row per chunk that holds it, however many edges it has.
+    sightings = Window.partitionBy("node").orderBy("representative")
+    is_link = F.col("representative") != F.col("component")
     passes = []
-    edges = materialize(both_directions(edges))
-    while not edges.isEmpty():
-        merged = materialize(_representatives(edges))
-        passes.append(merged)
-        edges = materialize(_contract(edges, merged))
-
-    labels = edges.select("node", F.col("node").alias("component"))
-    # A component that was complete early is hashed as often as the others were, which keeps labels distinct.
-    caught_up = F.col("representative")
-    for merged in reversed(passes):
-        later = labels.withColumnRenamed("node", "representative")
-        labels = merged.join(later, "representative", "left").select(
-            "node", F.coalesce("component", caught_up).alias("component")
+    while True:
+        merged = _representatives(edges, len(passes), edges_per_chunk).withColumns(
+            {"component": F.first("representative").over(sightings), "is_first": F.row_number().over(sightings) == 1}
         )
-        caught_up = F.xxhash64(caught_up)
+        merged, (links,) = materialize_measured(merged, F.count_if(is_link))
+        passes.append(merged.where("is_first").select("node", "component"))
+        if not links:
+            break
+        edges = merged.where(is_link).select("representative", "component").toDF("node", "neighbour").distinct()
+        # Sorting makes a repeated task cut the same chunks. Rebalancing splits the edges of a hub.
+        edges = both_directions(edges).hint("rebalance", "node").sortWithinPartitions("node", "neighbour")
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        merged = earlier.join(labels.toDF("component", "merged_into"), "component", "left")
+        labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
 
-def _representatives(edges: DataFrame) -> DataFrame:
-    """Per node, the smallest hash among the nodes it can reach over the edges in its own partition."""
+def _representatives(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """Per chunk and node in it, the node with the smallest hash that it reaches within the chunk."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            part = pa.Table.from_batches(batches)
-            smallest = smallest_reachable(part["source"].to_numpy(), part["target"].to_numpy())
-            yield from pa.table({"node": part["node"], "representative": smallest}).to_batches()
-
-    # On a single 64-bit number xxhash64 is a bijection, so hashing never merges two nodes by accident.
-    hashes = [F.xxhash64("node").alias("source"), F.xxhash64("neighbour").alias("target")]
-    return (
-        # Rebalancing keeps partitions near Spark's advisory size, splitting the edges of a hub if need be.
-        edges.hint("rebalance", "node")
-        .select("node", *hashes)
-        .mapInArrow(search, "node long, representative long")
-        .groupBy("node")
-        .agg(F.min("representative").alias("representative"))
-    )
-
+        for chunk in in_chunks(batches, edges_per_chunk):
+            ends = pa.concat_arrays(chunk["node"].chunks + chunk["neighbour"].chunks).dictionary_encode()
+            nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+            hashes = np.empty(len(nodes), np.int64)
+            hashes[numbers] = np.concatenate([chunk["node_hash"], chunk["neighbour_hash"]])
+            lowest = lowest_reachable(*np.split(numbers, 2), hashes)
+            yield pa.record_batch({"node": nodes, "representative": nodes.take(lowest)})
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    for end in ("node", "neighbour"):
-        edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end)
-        edges = edges.withColumnRenamed("representative", end)
-    return edges.where(F.col("node") != F.col("neighbour")).distinct()
+    node_type = dict(edges.dtypes)["node"]
+    hashes = [F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("node", "neighbour")]
+    hashed = edges.select("node", "neighbour", *hashes)
+    return hashed.mapInArrow(search, f"node {node_type}, representative {node_type}")

@@ -1,50 +1,58 @@
 """Small NumPy routines that operators run inside tasks, each on one bounded piece of the data."""
 
 import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These travel with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def smallest_reachable(sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each edge, the smallest node that can be reached from it over the given edges."""
-    nodes, ends = np.unique(np.concatenate([sources, targets]), return_inverse=True)
-    left, right = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (apart := root[left] != root[right]).any():
-        one, other = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+def in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """A task's rows in tables of `size` rows, and a last one with the rest."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held is not None and len(held):
+        yield held
+
+
+def lowest_reachable(left: np.ndarray, right: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+    """For each node, the one with the lowest priority that it reaches over the edges from `left` to `right`."""
+    by_priority = np.argsort(priorities)
+    places = np.argsort(by_priority)
+    left, right = places[left], places[right]
+    root = np.arange(len(priorities))
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(higher := root[root], root):
             root = higher
-    return nodes[root[left]]
+        left, right = root[left], root[right]
+    return by_priority[root[places]]
 
 
-def best_matches(
-    sizes: np.ndarray, dimensions: np.ndarray, values: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Among sparse vectors laid end to end, each one's k largest positive dot products with the others.
+def closest_in_line(keys: Sequence[np.ndarray], ranks: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of a list sorted by `keys`, the `reach` rows nearby that agree with it on most leading keys.
 
-    Returns the positions of both vectors and the product. Ties go to the earlier vector.
+    Returns their positions and the numbers of agreeing keys, best first. Ties go to the lower rank.
     """
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    _, columns, uses = np.unique(dimensions, return_inverse=True, return_counts=True)
-    shared = uses[columns] > 1
-    matrix = np.zeros((len(sizes), np.count_nonzero(uses > 1)), dtype=np.float32)
-    matrix[owners[shared], (np.cumsum(uses > 1) - 1)[columns[shared]]] = values[shared]
-    products = matrix @ matrix.T
-    np.fill_diagonal(products, 0)
-
-    rows = np.arange(len(sizes))
-    partners, scores = [], []
-    for _ in range(k):
-        partners.append(products.argmax(axis=1))
-        scores.append(products[rows, partners[-1]])
-        products[rows, partners[-1]] = 0
-    found = np.concatenate(scores) > 0
-    return np.tile(rows, k)[found], np.concatenate(partners)[found], np.concatenate(scores)[found]
+    size = len(ranks)
+    nearby = np.arange(size)[:, None] + np.r_[-reach:0, 1 : reach + 1]
+    agrees = (nearby >= 0) & (nearby < size)
+    nearby = nearby.clip(0, size - 1)
+    agreeing = np.zeros_like(nearby)
+    for key in keys:
+        agrees &= key[nearby] == key[:, None]
+        agreeing += agrees
+    best = np.argsort(ranks[nearby] - agreeing * size, axis=1)[:, :reach]
+    return np.take_along_axis(nearby, best, axis=1), np.take_along_axis(agreeing, best, axis=1)
 
 
 def best_of_k_means(points: np.ndarray, k: int, starts: int = 20, steps: int = 100) -> np.ndarray:

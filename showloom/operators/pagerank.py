@@ -1,6 +1,8 @@
 """PageRank on an undirected graph."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.operators.components import both_directions
@@ -11,37 +13,53 @@ _ITERATIONS_PER_SAVE = 5
 
 
 def pagerank(
-    edges: DataFrame, iterations: int = 10, damping: float = 0.85, edges_per_lane: int = 250_000
+    edges: DataFrame,
+    iterations: int = 10,
+    damping: float = 0.85,
+    edges_per_lane: int = 250_000,
+    short_key: Callable[[str], Column] = F.xxhash64,
 ) -> DataFrame:
-    """The `degree` and `score` of every `node` that has an edge, after a fixed number of iterations.
+    """The `degree` and `score` of every `node` with a `neighbour` other than itself. Repeated edges count once.
 
-    In each iteration a node divides its score among its neighbours. The edges of a node with more than
-    `edges_per_lane` are dealt into several lanes that each get a copy of its share, so that a hub does not
-    tie up a single task.
+    In each iteration a node divides its score among its neighbours. Scores travel under the nodes' short keys,
+    or under their full names should two of those collide. The neighbours of a node with more than
+    `edges_per_lane` edges are dealt into several lanes, so that a hub neither makes a huge row nor ties up a task.
     """
-    edges = materialize(both_directions(edges))
-    degrees = materialize(count_by(edges, "node", name="degree"))
-    nodes, largest_degree = degrees.agg(F.count("*"), F.max("degree")).first()
-    scores = degrees.withColumn("score", F.lit(1 / max(nodes, 1)))
-    if not nodes:
-        return scores
-
-    lanes = F.ceil(F.col("degree") / edges_per_lane)
-    has_hubs = largest_degree > edges_per_lane
-    if has_hubs:
-        hubs = degrees.where(F.col("degree") > edges_per_lane)
-        lane = F.coalesce(F.pmod(F.xxhash64("neighbour"), lanes), F.lit(0))
-        edges = materialize(edges.join(hubs, "node", "left").select("node", "neighbour", lane.alias("lane")))
-
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_SAVE == 0:
-            scores = materialize(scores)
-        shares = scores.withColumn("share", F.col("score") / F.col("degree"))
-        if has_hubs:
-            shares = shares.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    edges = both_directions(edges.where(F.col("node") != F.col("neighbour")))
+    nodes = materialize(count_by(edges, "node", name="edges"))
+    size, keys, most_edges = nodes.agg(F.count("*"), F.count_distinct(short_key("node")), F.max("edges")).first()
+    key = short_key if keys == size else F.col
+    nodes = nodes.select("node", key("node").alias("key"), F.ceil(F.col("edges") / edges_per_lane).alias("lanes"))
+    hubs = materialize(nodes.where(F.col("lanes") > 1).drop("node")) if size and most_edges > edges_per_lane else None
+    lists = _neighbour_lists(edges.select(key("node").alias("key"), key("neighbour").alias("to")), hubs)
+
+    shares = lists.withColumn("score", F.lit(1 / max(size, 1)))
+    for done in range(1, iterations + 1):
         scores = (
-            edges.join(shares, ["node", "lane"] if has_hubs else "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("degree"), ((1 - damping) / nodes + damping * F.sum("share")).alias("score"))
+            shares.select(F.explode("neighbours").alias("key"), (F.col("score") / F.col("degree")).alias("share"))
+            .groupBy("key")
+            .agg(F.count("*").alias("degree"), ((1 - damping) / max(size, 1) + damping * F.sum("share")).alias("score"))
         )
-    return scores
+        carried = scores.drop("degree")
+        if done % _ITERATIONS_PER_SAVE == 0 and done < iterations:
+            carried = materialize(carried)
+        shares = _with_scores(lists, carried, hubs)
+    return nodes.join(scores, "key").select("node", "degree", "score")
+
+
+def _neighbour_lists(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Per node, or per lane of a hub: its distinct `neighbours`, and the `degree` of the whole node."""
+    neighbours = F.collect_set("to").alias("neighbours")
+    if hubs is None:
+        return materialize(edges.groupBy("key").agg(neighbours)).withColumn("degree", F.size("neighbours"))
+    lane = F.pmod(F.xxhash64("to"), F.coalesce("lanes", F.lit(1))).alias("lane")
+    lists = materialize(edges.join(hubs, "key", "left").groupBy("key", lane).agg(neighbours))
+    sizes = lists.join(hubs, "key", "left_semi").groupBy("key").agg(F.sum(F.size("neighbours")).alias("degree"))
+    return lists.join(materialize(sizes), "key", "left").withColumn("degree", F.coalesce("degree", F.size("neighbours")))
+
+
+def _with_scores(lists: DataFrame, scores: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    if hubs is None:
+        return lists.join(scores, "key")
+    lanes = F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)
+    return lists.join(scores.join(hubs, "key", "left").withColumn("lane", F.explode(lanes)), ["key", "lane"])

@@ -1,4 +1,4 @@
-"""Ordered positions within groups that may be too large for one task."""
+"""Positions in sorted tables and groups that are too large for one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from showloom.sources.scratch import materialize
 
 
+def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's `position`, from 0, in the sorted table. Rows are numbered in slices, which are then offset."""
+    numbers = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    sliced = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(numbers))
+    size = F.count("*")
+    offset = F.sum(size).over(Window.orderBy("slice")) - size - F.min("position")
+    placed = sliced.join(F.broadcast(sliced.groupBy("slice").agg(offset.alias("offset"))), "slice")
+    return placed.select(*rows.columns, (F.col("position") + F.col("offset")).alias("position"))
+
+
 def sequence_rows(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
     """Add `position` (from 1), `group_size`, and the `previous` and `first` value of the ordered group.
 

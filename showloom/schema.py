@@ -96,3 +96,12 @@ VIEW_SELECTIONS = StructType(
         year_hi=LongType(),
     )
 )
+
+INPUT_TABLES = {
+    "raw_titles": TITLES,
+    "landed_files": DELIVERIES,
+    "title_changes": CHANGES,
+    "title_snapshots": SNAPSHOTS,
+    "star_selections": STAR_SELECTIONS,
+    "view_selections": VIEW_SELECTIONS,
+}

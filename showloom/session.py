@@ -57,6 +57,16 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, the rows are computed already and Spark knows their size."""
+    try:
+        rows.cache().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def has_rows(rows: DataFrame) -> bool:
     """Whether there is any row. Unlike `isEmpty`, this stops at the first partition that holds one."""
     return bool(rows.select().take(1))

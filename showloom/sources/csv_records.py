@@ -8,6 +8,7 @@ Fields are separated by commas. A field in double quotes may hold commas, double
 backslashes mean nothing. Records end in LF or CRLF. A byte-order mark and empty lines are skipped.
 """
 
+import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,9 +27,11 @@ _FIELD_AND_COMMA = r'\G((?:[^",]+|"[^"]*")*+),'
 
 
 def parse_record(record: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct of the record's fields as text, null if empty, plus `misfit`, null unless their number is off."""
-    columns = ", ".join(f"{name} string" for name in [*names, "misfit"])
-    return F.from_csv(record, columns, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
+    """A struct with the record's fields as text, null if empty, and `misfit`, null unless their number is off."""
+    # The parser loses NUL characters in a last field, so it is given one more, and by default as escapes too.
+    columns = ", ".join(f"{name} string" for name in [*names, "padding", "misfit"])
+    options = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "misfit"}
+    return F.from_csv(F.concat(record, F.lit(",")), columns, options)
 
 
 def raw_fields(record: ColumnOrName) -> Column:
@@ -46,7 +49,7 @@ def read_records(texts: DataFrame, location: Location, whole_file_bytes: int = W
 
     The last two are null in a row that only says that its file exists.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    is_small = F.col("_metadata.file_size") <= max(whole_file_bytes, len(codecs.BOM_UTF8))
     records = _records_from_texts(texts.where(is_small))
     # Spark applies a filter on file size to its listing, so this asks for large files without opening any.
     if texts.where(~is_small).rdd.getNumPartitions() == 0:

@@ -2,19 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showloom import schema
-from showloom.sources.landing import deliver_files
+from showloom.schema import INPUT_TABLES
+from showloom.sources.deliveries import deliver_files
 from showloom.sources.scratch import scratch_folder
 
-_SCHEMAS = {
-    "raw_titles": schema.TITLES,
-    "landed_files": schema.DELIVERIES,
-    "title_changes": schema.CHANGES,
-    "title_snapshots": schema.SNAPSHOTS,
-    "star_selections": schema.STAR_SELECTIONS,
-    "view_selections": schema.VIEW_SELECTIONS,
-}
-
 
 def dataset_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
@@ -23,7 +14,7 @@ def dataset_path(data_dir: str, table: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(_SCHEMAS[table]).parquet(dataset_path(data_dir, table))
+    return spark.read.schema(INPUT_TABLES[table]).parquet(dataset_path(data_dir, table))
 
 
 def read_raw_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,33 @@
+"""A record of catalog statements, for sessions without a metastore, whose catalog ends with the process."""
+
+import time
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from showloom.session import summary_frame
+from showloom.sources.folders import read_texts
+
+_COLUMNS = "recorded_at long, place long, statement string"
+
+
+@dataclass(frozen=True)
+class Journal:
+    """The statements that made a namespace what it is, kept in a folder beside its tables."""
+
+    spark: SparkSession
+    folder: str
+
+    def record(self, statements: Sequence[str]) -> None:
+        """Add statements that have just been executed. They are stored all together or not at all."""
+        now = time.time_ns()
+        rows = [(now, place, statement) for place, statement in enumerate(statements)]
+        summary_frame(self.spark, rows, _COLUMNS).coalesce(1).write.json(f"{self.folder}/{uuid.uuid4().hex}")
+
+    def statements(self) -> Iterator[str]:
+        """All recorded statements, oldest first."""
+        if read_texts(self.spark, self.folder) is not None:
+            entries = self.spark.read.json(self.folder, _COLUMNS, recursiveFileLookup=True)
+            yield from (entry.statement for entry in entries.orderBy("recorded_at", "place").toLocalIterator())

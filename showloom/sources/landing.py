@@ -1,11 +1,9 @@
-"""The landing folder: delivering CSV files to it, judging them and reading titles from them."""
+"""The landing folder: judging the CSV files in it and reading titles from them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +73,7 @@ class LandedFiles:
         accepted = verdicts.where(F.isnull("reason")).select("path")
         records = self.records.where(~F.col("is_header")).join(accepted, "path", "left_semi")
         titles = records.withColumn("fields", parse_record("record", TITLE_COLUMNS)).select("path", "fields.*")
-        return titles.withColumn("release_year", F.col("release_year").cast("long")).drop("misfit")
+        return titles.withColumn("release_year", F.col("release_year").cast("long")).select("path", *TITLE_COLUMNS)
 
 
 def file_id() -> Column:
@@ -83,37 +81,6 @@ def file_id() -> Column:
     return F.regexp_extract("path", r"((?:(?<=_)-)?[0-9]+)\.csv\z", 1).try_cast("long")
 
 
-def deliver_files(deliveries: DataFrame, folder: str) -> None:
-    """Write each row's csv_text, byte for byte, to `<folder>/<day landed>/titles_<file_id>.csv`.
-
-    Executors do the writing. A file gets its name only when it is complete, so a stream never sees half of
-    one and a retried task does no harm. Paths are built from the id alone, never from text in the data.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
-        storage, root = FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
-        for batch in batches:
-            for day, name, content in zip(*batch.columns):
-                storage.create_dir(f"{root}/{day}")
-                hidden = f"{root}/{day}/.{uuid.uuid4().hex}"
-                with storage.open_output_stream(hidden) as file:
-                    file.write(content.as_buffer())
-                storage.move(hidden, f"{root}/{day}/{name}")
-            yield batch.select(["name"])
-
-    files = deliveries.select(
-        F.col("landed_at").cast("date").cast("string").alias("day"),
-        F.concat(F.lit("titles_"), F.col("file_id").cast("string"), F.lit(".csv")).alias("name"),
-        F.col("csv_text").cast("binary").alias("content"),
-    )
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
 def _is_integer(text: Column) -> Column:
     """Whether the text is a sign and digits that fit 64 bits; null for null."""
     return F.when(text.isNotNull(), text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast("long").isNotNull())

@@ -11,10 +11,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.errors import CatalogError, MissingNamespaceError
+from showloom.sources.journal import Journal
 from showloom.sources.scratch import scratch_folder
 
 
@@ -26,18 +28,32 @@ class Warehouse:
             raise MissingNamespaceError(f"The namespace {namespace!r} does not exist.")
         self.spark = spark
         self.namespace = namespace
-        self.location = spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(namespace).locationUri).rstrip("/")
+        self._journal: Journal | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, namespace: str, location: str) -> Warehouse:
-        """Open the namespace, first creating it at `location` if it is missing."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(location)}")
-        return cls(spark, namespace)
+        """Open the namespace, first creating it at `location` if it is missing.
+
+        In a session without a metastore, the tables that earlier processes left there are registered again.
+        """
+        is_new = not spark.catalog.databaseExists(namespace)
+        warehouse = cls._at(spark, namespace, location)
+        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            warehouse._journal = Journal(spark, f"{warehouse.location}/{namespace}.journal")
+            for statement in warehouse._journal.statements() if is_new else ():
+                spark.sql(statement)
+        return warehouse
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty namespace in scratch space."""
-        return cls.create(spark, f"showloom_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        return cls._at(spark, f"showloom_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+
+    @classmethod
+    def _at(cls, spark: SparkSession, namespace: str, location: str) -> Warehouse:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(location)}")
+        return cls(spark, namespace)
 
     def qualified(self, name: str) -> str:
         """The full name of a table or view, quoted for use in SQL."""
@@ -53,6 +69,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view as they are now; replacing it later does not change them."""
+        if not self.exists(name):
+            raise CatalogError(f"The table {self.qualified(name)} does not exist; run the job that writes it first.")
         return self.spark.table(self.qualified(name))
 
     def replace(self, name: str, rows: DataFrame, verify: Callable[[DataFrame], object] | None = None) -> DataFrame:
@@ -65,7 +83,7 @@ class Warehouse:
         if verify:
             verify(self.spark.read.parquet(folder))
         if self.exists(name) and self._kind(name) == "EXTERNAL" and self.read(name).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(folder)}")
+            self._change(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(folder)}")
         else:
             self._register(name, rows.schema.toDDL(), folder)
         return self.read(name)
@@ -88,19 +106,21 @@ class Warehouse:
         """Make `rows` the whole content of one batch's partition, and return them, read back."""
         folder = self._write(name, rows)
         table, partition = self.qualified(name), f"PARTITION (batch_id = {batch_id:d})"
-        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder)}")
-        self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_literal(folder)}")
+        self._change(
+            f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder)}",
+            f"ALTER TABLE {table} {partition} SET LOCATION {_literal(folder)}",
+        )
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def create_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view and return its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        self._change(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.read(name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a table another name, in place of whatever had that name before."""
-        self._unregister(new_name)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+        renaming = f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}"
+        self._change(*self._freeing(new_name), renaming)
 
     def _kind(self, name: str) -> str:
         return self.spark.catalog.getTable(self.qualified(name)).tableType
@@ -114,18 +134,25 @@ class Warehouse:
         return folder
 
     def _register(self, name: str, columns: str, folder: str, partitioning: str = "") -> None:
-        self._unregister(name)
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {partitioning} LOCATION {_literal(folder)}"
+        self._change(
+            *self._freeing(name),
+            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {partitioning} LOCATION {_literal(folder)}",
         )
 
-    def _unregister(self, name: str) -> None:
+    def _freeing(self, name: str) -> list[str]:
+        """The statements that make a name available without deleting any file."""
         if not self.exists(name):
-            return
+            return []
         kind = self._kind(name)
         if kind not in ("EXTERNAL", "VIEW"):
             raise CatalogError(f"{self.qualified(name)} is a managed table; replacing it would delete its files.")
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}")
+        return [f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}"]
+
+    def _change(self, *statements: str) -> None:
+        for statement in statements:
+            self.spark.sql(statement)
+        if self._journal:
+            self._journal.record(statements)
 
 
 def _identifier(name: str) -> str:

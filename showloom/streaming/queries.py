@@ -6,8 +6,8 @@ Each writes to the given warehouse, or else to a new one in scratch space.
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.sources.datasets import dataset_path, read_dataset, read_raw_titles
+from showloom.sources.deliveries import deliver_files
 from showloom.sources.folders import few_listing_tasks
-from showloom.sources.landing import deliver_files
 from showloom.sources.warehouse import Warehouse
 from showloom.streaming import change_feed, landing
 

@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showloom import schema
+from showloom.sources.scratch import scratch_folder
+from showloom.sources.warehouse import Warehouse
 from showloom.specs import load_spec
 
 HEADER = ",".join(schema.CSV_HEADER)
@@ -69,6 +73,42 @@ def _arrow(rows: Iterable[Mapping], columns: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
 
 
+def csv_text(rows: Iterable[Mapping], **style: object) -> str:
+    """Raw rows as the text of a CSV file with a header."""
+    text = io.StringIO()
+    csv.writer(text, **style).writerows([schema.CSV_HEADER, *(row.values() for row in rows)])
+    return text.getvalue()
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> None:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
+def forget_tables(warehouse: Warehouse) -> Warehouse:
+    """Open a warehouse as a new process would: its files are there, but Spark's catalog has never heard of it."""
+    spark, namespace = warehouse.spark, warehouse.namespace
+    # Dropping a database removes its folder, so it is first pointed at one that does not exist.
+    spark.sql(f"ALTER DATABASE {namespace} SET LOCATION '{scratch_folder(spark, 'unused')}'")
+    spark.sql(f"DROP DATABASE {namespace} CASCADE")
+    return Warehouse.create(spark, namespace, warehouse.location)
+
+
+def failing_once(method: Callable, table: str, afterwards: bool = False) -> Callable:
+    """A Warehouse method whose first call for a table fails, before or after doing its work."""
+    failures = [OSError("A failure made up for the test.")]
+
+    def call(warehouse: Warehouse, name: str, *arguments: object) -> object:
+        if name != table or not failures:
+            return method(warehouse, name, *arguments)
+        if afterwards:
+            method(warehouse, name, *arguments)
+        raise failures.pop()
+
+    return call
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
