@@ -27,10 +27,10 @@ def people_counts(raw: DataFrame) -> DataFrame:
         F.posexplode_outer(merge_lists(F.col("directors"), titles.cast_members())).alias("place", "person"),
     )
     directs = F.col("place") < F.col("directing")
-    roles = {"directors": directs, "cast_members": ~directs}
+    roles = {"directors": F.when(directs, F.col("person")), "cast_members": F.when(~directs, F.col("person"))}
     partial = credits.groupBy("year_added", _merge_group()).agg(
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("titles"),
-        *(F.hll_sketch_agg(F.when(holds, F.col("person")), _REGISTER_BITS).alias(role) for role, holds in roles.items()),
+        *(F.hll_sketch_agg(name, _REGISTER_BITS).alias(role) for role, name in roles.items()),
     )
     yearly = partial.groupBy("year_added").agg(
         F.sum("titles").alias("titles"), *(F.hll_union_agg(role).alias(role) for role in roles)

@@ -5,6 +5,7 @@ depend on the rows it finds, so batches may come in any order, and a stopped mer
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from showloom.changes.feed import admit_changes, surviving_titles
 from showloom.changes.patches import replace_titles
@@ -33,12 +34,12 @@ def merge_into_star(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     def merge(name: str) -> dict[str, DataFrame]:
         added = additions[name]
         before, after = replace_titles(warehouse, name, winners, added)
-        removed = before.join(winners, "show_id", "left_semi")
-        return {"rows_before": before, "rows_removed": removed, "rows_added": added, "row_count": after}
+        return {"rows_before": before, "rows_added": added, "row_count": after}
 
     merged = run_concurrently(warehouse.spark, merge, STAR_TABLES)
     figures = (
         row_counts({name: merged[name][figure] for name in STAR_TABLES}, "table_name", figure)
-        for figure in ("rows_before", "rows_removed", "rows_added", "row_count")
+        for figure in ("rows_before", "rows_added", "row_count")
     )
-    return merge_counts(figures, keys=["table_name"])
+    removed = (F.col("rows_before") + F.col("rows_added") - F.col("row_count")).alias("rows_removed")
+    return merge_counts(figures, ["table_name"]).select("table_name", "rows_before", removed, "rows_added", "row_count")

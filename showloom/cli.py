@@ -81,7 +81,7 @@ def _load(args: Namespace) -> DataFrame:
 
 def _refresh(args: Namespace) -> Outcome:
     """Check a landing folder, load the raw table, build the star and test it."""
-    return refresh.refresh_catalog(_warehouse(args), args.folder, strict=args.strict, resume=args.resume)
+    return refresh.refresh_catalog(_warehouse(args), args.folder, **_run_options(args))
 
 
 def _model(args: Namespace) -> Outcome:
@@ -91,7 +91,7 @@ def _model(args: Namespace) -> Outcome:
         raw = warehouse.spark.read.parquet(args.parquet)
     else:
         raw = warehouse.spark.table(args.table) if args.table else warehouse.read(schema.RAW_TABLE)
-    return refresh.clean_and_model(warehouse, raw, strict=args.strict, resume=args.resume)
+    return refresh.clean_and_model(warehouse, raw, **_run_options(args))
 
 
 def _test(args: Namespace) -> Outcome:
@@ -144,6 +144,16 @@ def _stream(args: Namespace) -> None:
     stream.awaitTermination()
 
 
+def _superseded(args: Namespace) -> None:
+    """List the folders of replaced table versions, which may be expired while nothing is running."""
+    for folder in _warehouse(args).superseded_folders():
+        print(folder)
+
+
+def _run_options(args: Namespace) -> dict:
+    return {"strict": args.strict, "resume": args.resume, "buckets": args.buckets}
+
+
 def _session(args: Namespace) -> SparkSession:
     return build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
 
@@ -174,6 +184,7 @@ def _parser() -> ArgumentParser:
     run = ArgumentParser(add_help=False, parents=[target])
     run.add_argument("--strict", action="store_true", help="fail on one refused file or unreadable date")
     run.add_argument("--resume", action="store_true", help="skip the stages that a stopped run completed")
+    run.add_argument("--buckets", type=int, help="bucket the star by show_id, so that its joins need no shuffle")
 
     dashboard = ArgumentParser(add_help=False, parents=[target])
     dashboard.add_argument("--from-year", type=int)
@@ -210,4 +221,5 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=["landing", "current-titles", "genre-counts", "daily-quality"])
     stream.add_argument("folder")
     stream.add_argument("--interval", help='run until stopped, at an interval such as "1 minute"; else catch up once')
+    add("superseded", _superseded, target)
     return parser

@@ -1,5 +1,7 @@
 """What can be told about a title from its own row."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ def is_sequel(title: ColumnOrName) -> Column:
 
 def franchise_base(trimmed_title: ColumnOrName) -> Column:
     """The title without one INSTALMENT_ENDING: `Harbor 2` is `Harbor`, `Harbor 2: Dawn` is `Harbor 2`."""
-    return strip(F.regexp_replace(trimmed_title, f"(?iUd){INSTALMENT_ENDING}", ""))
+    # The look-ahead spares the matcher from trying every ending at every letter.
+    return strip(F.regexp_replace(trimmed_title, rf"(?iUd)(?=[\s:]){INSTALMENT_ENDING}", ""))
 
 
 def release_gap(year: Column) -> Column:
@@ -91,6 +94,12 @@ def words() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(f"{_WORD_CHARACTER}+"), 0))
 
 
+def by_facet(raw: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every item of every list, with the list's name as `facet` and the item as `member`."""
+    facets = (F.struct(F.lit(facet).alias("facet"), items.alias("member")) for facet, items in lists.items())
+    return raw.select("*", F.inline(F.array(*facets))).withColumn("member", F.explode("member"))
+
+
 def type_totals(amount: str) -> tuple[Column, Column]:
     """Aggregates `movies` and `tv_shows`: the sums of `amount` over the rows of exactly those types."""
     return (

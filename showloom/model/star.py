@@ -8,12 +8,13 @@ the star's tests report null and repeated ids.
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.dates import month_of, parse_long_date, year_of
 from showloom.functions.text import blank_to, first_number, is_blank, remove_digits, strip
 from showloom.functions.titles import franchise_base, is_sequel
+from showloom.operators.counting import count_by
 from showloom.schema import INTERNATIONAL, UNKNOWN
 from showloom.sources.warehouse import Warehouse
 
@@ -25,37 +26,35 @@ GENRES = "dim_showgenre"
 CAST = "dim_showcast"
 
 
-def as_facts(raw: DataFrame) -> DataFrame:
+def _as_facts(raw: DataFrame) -> DataFrame:
     """One row per raw row. A missing or unreadable date is null; nothing else is cleaned."""
-    return raw.withColumns(
-        {"release_year": F.col("release_year").try_cast("long"), "date_added": parse_long_date("date_added")}
-    )
+    return raw.withColumn("date_added", parse_long_date("date_added"))
 
 
-def as_titles(raw: DataFrame) -> DataFrame:
+def _as_titles(raw: DataFrame) -> DataFrame:
     """One row per raw row with a name. director stays one text, even if it names several people."""
     return raw.where(~is_blank("title")).withColumns(
         {"title": strip("title"), "director": blank_to("director", UNKNOWN), "description": strip("description")}
     )
 
 
-def as_ratings(raw: DataFrame) -> DataFrame:
+def _as_ratings(raw: DataFrame) -> DataFrame:
     """One row per raw row, with its age rating or `Unknown`. Ratings are not validated."""
     return raw.withColumn("rating", blank_to("rating", UNKNOWN))
 
 
-def as_countries(raw: DataFrame) -> DataFrame:
+def _as_countries(raw: DataFrame) -> DataFrame:
     """One row per mention of a country. A null or blank list counts as `International`."""
     filled = raw.withColumn("country", blank_to("country", INTERNATIONAL))
     return _mentions(filled, "country", "country").where(F.col("country") != "")
 
 
-def as_genres(raw: DataFrame) -> DataFrame:
+def _as_genres(raw: DataFrame) -> DataFrame:
     """One row per mention of a genre. Unlike the other bridges, this one keeps empty items."""
     return _mentions(raw, "listed_in", "genre")
 
 
-def as_cast(raw: DataFrame) -> DataFrame:
+def _as_cast(raw: DataFrame) -> DataFrame:
     """One row per mention of a cast member. A missing cast gives no row."""
     return _mentions(raw, "cast_list", "cast_name").where(F.col("cast_name") != "")
 
@@ -66,25 +65,32 @@ def _mentions(raw: DataFrame, listed: str, item: str) -> DataFrame:
 
 
 class TableModel(NamedTuple):
-    """How a table comes about: `derive` reshapes raw rows and carries along the columns it has no use for."""
+    """How a table's rows are derived from raw rows, and which of their columns it keeps."""
 
     derive: Callable[[DataFrame], DataFrame]
     columns: tuple[str, ...]
 
+    def table(self, raw: DataFrame, *carried: str) -> DataFrame:
+        """The table for these raw rows, with any further columns of theirs carried along."""
+        return self.derive(raw).select(*self.columns, *carried)
+
 
 MODELS = {
-    FACTS: TableModel(as_facts, ("show_id", "show_type", "duration", "release_year", "date_added")),
-    TITLES: TableModel(as_titles, ("show_id", "title", "director", "description")),
-    RATINGS: TableModel(as_ratings, ("show_id", "rating")),
-    COUNTRIES: TableModel(as_countries, ("show_id", "country")),
-    GENRES: TableModel(as_genres, ("show_id", "genre")),
-    CAST: TableModel(as_cast, ("show_id", "cast_name")),
+    FACTS: TableModel(_as_facts, ("show_id", "show_type", "duration", "release_year", "date_added")),
+    TITLES: TableModel(_as_titles, ("show_id", "title", "director", "description")),
+    RATINGS: TableModel(_as_ratings, ("show_id", "rating")),
+    COUNTRIES: TableModel(_as_countries, ("show_id", "country")),
+    GENRES: TableModel(_as_genres, ("show_id", "genre")),
+    CAST: TableModel(_as_cast, ("show_id", "cast_name")),
 }
 STAR_TABLES = tuple(MODELS)
 
 
 class Star:
-    """The six tables by name. Dimensions are as large as the fact table, so none of them may be broadcast."""
+    """The six tables by name. Dimensions are as large as the fact table, so none of them may be broadcast.
+
+    `selected` is always a condition on a fact's show_type and release_year.
+    """
 
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self._tables = tables
@@ -92,25 +98,46 @@ class Star:
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]
 
-    def join(self, name: str, others: DataFrame, how: str = "inner") -> DataFrame:
-        """A table's inner or `left_semi` join on show_id with rows that share no other column with it."""
-        return self[name].join(others, "show_id", how)
+    def count_facts(self, selected: Column, *columns: str) -> DataFrame:
+        """Some columns of the selected facts, with `titles`: the number of facts that each row stands for."""
+        return count_by(self[FACTS].where(selected), *columns, name="titles")
+
+    def restrict(self, name: str, selected: Column) -> DataFrame:
+        """The rows of a table whose id belongs to a selected fact, each once however many such facts there are."""
+        # Counting by more than the id leaves a plain shuffle under both sides of the join, which is the shape
+        # in which Spark can split the partition of a hot id.
+        return self[name].join(self.count_facts(selected, "show_id", "show_type"), "show_id", "left_semi")
+
+    def join(self, name: str, others: DataFrame) -> DataFrame:
+        """A table's join on show_id with rows that share no other column with it."""
+        return self[name].join(others, "show_id")
 
 
 class RawStar(Star):
-    """The star of a raw catalogue, not stored: each table is computed where it is used."""
+    """The star of a raw catalogue, not stored. Each table is derived where it is used, and as late as possible."""
 
     def __init__(self, raw: DataFrame) -> None:
-        self._raw = raw
+        self._raw = raw.withColumn("release_year", F.col("release_year").try_cast("long"))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return MODELS[name].derive(self._raw).select(*MODELS[name].columns)
-
-    def join(self, name: str, others: DataFrame, how: str = "inner") -> DataFrame:
-        # Deriving the table after the join shuffles one row per title instead of one per list item.
-        added = [column for column in others.columns if column != "show_id" and how == "inner"]
-        joined = self._raw.drop(*added).join(others, "show_id", how)
-        return MODELS[name].derive(joined).select(*MODELS[name].columns, *added)
+        return MODELS[name].table(self._raw)
+
+    def count_facts(self, selected: Column, *columns: str) -> DataFrame:
+        # A date text is parsed once, however many titles carry it.
+        counts = count_by(self._raw.where(selected), *columns, name="titles")
+        return _as_facts(counts) if "date_added" in columns else counts
+
+    def restrict(self, name: str, selected: Column) -> DataFrame:
+        # A row that is selected itself needs no join; only the others have to look for a selected copy.
+        own = self._raw.where(selected & F.isnotnull("show_id"))
+        others = self._raw.where(~F.coalesce(selected, F.lit(False)))
+        copies = others.join(self.count_facts(selected, "show_id", "show_type"), "show_id", "left_semi")
+        return MODELS[name].table(own.unionByName(copies))
+
+    def join(self, name: str, others: DataFrame) -> DataFrame:
+        # The shuffle carries one row per title instead of one per list item.
+        added = [column for column in others.columns if column != "show_id"]
+        return MODELS[name].table(self._raw.drop(*added).join(others, "show_id"), *added)
 
 
 def read_star(warehouse: Warehouse) -> Star:

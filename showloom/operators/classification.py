@@ -77,7 +77,8 @@ class NaiveBayes:
                 for label_scores, label_weights in zip(scores, weights):
                     label_scores += np.bincount(owners, label_weights[known], len(listed))
             confidence = 1 / sum(np.exp(scores - scores.max(axis=0)))
-            return pc.make_struct(labels.take(scores.argmax(axis=0)), confidence, field_names=["prediction", "confidence"])
+            prediction = labels.take(scores.argmax(axis=0))
+            return pa.record_batch({"prediction": prediction, "confidence": confidence}).to_struct_array()
 
         return cases.withColumn("verdict", likeliest(*self.evidence)).select(*cases.columns, "verdict.*")
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.operators.kernels import best_of_k_means
-from showloom.sources.scratch import materialize
+from showloom.session import has_rows
+from showloom.sources.scratch import materialize_summary
 
 # Squared distances that differ by less than this are equal but for rounding.
 _ROUNDING = 1e-12
@@ -18,14 +19,14 @@ def k_means(points: DataFrame, k: int, starting_sample: int = 500) -> DataFrame:
     points until no point has a nearer centre, and no cluster is empty unless fewer than k points differ.
     `points` is read several times, so it should be a stored table.
     """
-    members = materialize(_starting_members(points, k, starting_sample))
+    members = materialize_summary(_starting_members(points, k, starting_sample))
     while True:
         sizes = members.agg(*(F.count_if(F.col("cluster") == cluster) for cluster in range(k))).first()
-        placed = materialize(_squared_distances(points, members, sizes))
+        placed = materialize_summary(_squared_distances(points, members, sizes))
         own, nearest = F.get("distances", F.col("cluster").cast("int")), F.array_min("distances")
         moves = F.coalesce(own - nearest > _ROUNDING, F.lit(True))
 
-        if not placed.where(moves).isEmpty():
+        if has_rows(placed.where(moves)):
             target = F.when(moves, F.array_position("distances", nearest) - 1)
         elif 0 in tuple(sizes) and (outlier := placed.where(own > _ROUNDING).orderBy(own.desc(), "point").first()):
             target = F.when(F.col("point") == outlier.point, tuple(sizes).index(0))

@@ -10,6 +10,7 @@ from showloom.operators.counting import count_by
 from showloom.sources.scratch import materialize
 
 _ITERATIONS_PER_SAVE = 5
+_HASHED_SCORES_PER_TASK = 2_000_000
 
 
 def pagerank(
@@ -33,6 +34,10 @@ def pagerank(
     hubs = materialize(nodes.where(F.col("lanes") > 1).drop("node")) if size and most_edges > edges_per_lane else None
     lists = _neighbour_lists(edges.select(key("node").alias("key"), key("neighbour").alias("to")), hubs)
 
+    # Hashing a partition's scores saves sorting its lists in every iteration, but cannot spill to disk.
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if size <= partitions * _HASHED_SCORES_PER_TASK else "merge"
+
     shares = lists.withColumn("score", F.lit(1 / max(size, 1)))
     for done in range(1, iterations + 1):
         scores = (
@@ -43,7 +48,7 @@ def pagerank(
         carried = scores.drop("degree")
         if done % _ITERATIONS_PER_SAVE == 0 and done < iterations:
             carried = materialize(carried)
-        shares = _with_scores(lists, carried, hubs)
+        shares = _with_scores(lists, carried, hubs, strategy)
     return nodes.join(scores, "key").select("node", "degree", "score")
 
 
@@ -55,11 +60,13 @@ def _neighbour_lists(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     lane = F.pmod(F.xxhash64("to"), F.coalesce("lanes", F.lit(1))).alias("lane")
     lists = materialize(edges.join(hubs, "key", "left").groupBy("key", lane).agg(neighbours))
     sizes = lists.join(hubs, "key", "left_semi").groupBy("key").agg(F.sum(F.size("neighbours")).alias("degree"))
-    return lists.join(materialize(sizes), "key", "left").withColumn("degree", F.coalesce("degree", F.size("neighbours")))
+    degree = F.coalesce("degree", F.size("neighbours"))
+    return lists.join(materialize(sizes), "key", "left").withColumn("degree", degree)
 
 
-def _with_scores(lists: DataFrame, scores: DataFrame, hubs: DataFrame | None) -> DataFrame:
+def _with_scores(lists: DataFrame, scores: DataFrame, hubs: DataFrame | None, strategy: str) -> DataFrame:
     if hubs is None:
-        return lists.join(scores, "key")
+        return lists.join(scores.hint(strategy), "key")
     lanes = F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)
-    return lists.join(scores.join(hubs, "key", "left").withColumn("lane", F.explode(lanes)), ["key", "lane"])
+    copies = scores.join(hubs, "key", "left").withColumn("lane", F.explode(lanes))
+    return lists.join(copies.hint(strategy), ["key", "lane"])

@@ -15,7 +15,7 @@ from showloom.reports.view import catalog, series, talent, timelines
 from showloom.reports.view import countries as view_countries
 from showloom.reports.view.rows import PublishedView
 from showloom.reports.view.selection import SelectedView, ViewSelection
-from showloom.session import run_concurrently
+from showloom.session import ALWAYS_SPLIT_SKEW, run_concurrently, session_defaults
 from showloom.sources.scratch import materialize
 from showloom.sources.warehouse import Warehouse
 
@@ -108,5 +108,6 @@ def refresh_view_dashboard(warehouse: Warehouse, selection: ViewSelection = View
 
 
 def _write_reports(warehouse: Warehouse, reports: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    written = run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, reports[name]()), reports)
+    with session_defaults(warehouse.spark, ALWAYS_SPLIT_SKEW):
+        written = run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, reports[name]()), reports)
     return row_counts(written, "report", "row_count")

@@ -12,7 +12,7 @@ from showloom.quality import staging_checks, star_checks
 from showloom.quality.gates import require_columns, require_rows
 from showloom.schema import TITLE_COLUMNS
 from showloom.session import run_concurrently
-from showloom.sources.warehouse import Warehouse
+from showloom.sources.warehouse import Buckets, Warehouse
 
 STAGING_TABLE = "stg_titles"
 STAGING_QUARANTINE = "stg_titles_quarantine"
@@ -39,11 +39,19 @@ def stage_titles(warehouse: Warehouse, raw: DataFrame, strict: bool = False) ->
     return staged
 
 
-def build_star(warehouse: Warehouse, raw: DataFrame) -> Star:
-    """Create or replace the six star tables, and return them, read back."""
+def build_star(warehouse: Warehouse, raw: DataFrame, buckets: int | None = None) -> Star:
+    """Create or replace the six star tables, and return them, read back.
+
+    With `buckets`, each table is shuffled once now so that no join on show_id has to later. That pays for a star
+    that is read often, unless one id, or null, holds a large share of the rows: a bucket is read by one task.
+    """
     require_columns(raw, TITLE_COLUMNS, "The raw table")
-    star = RawStar(raw)
-    return Star(run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, star[name]), STAR_TABLES))
+    star, layout = RawStar(raw), Buckets(buckets, "show_id") if buckets else None
+
+    def write(name: str) -> DataFrame:
+        return warehouse.replace(name, star[name], buckets=layout)
+
+    return Star(run_concurrently(warehouse.spark, write, STAR_TABLES))
 
 
 def check_star(warehouse: Warehouse) -> Outcome:

@@ -20,7 +20,7 @@ from showloom.sources.warehouse import Warehouse
 
 
 def refresh_catalog(
-    warehouse: Warehouse, landing_folder: str, *, strict: bool = False, resume: bool = False
+    warehouse: Warehouse, landing_folder: str, *, strict: bool = False, resume: bool = False, buckets: int | None = None
 ) -> Outcome:
     """Check the landed files, load the raw table, build the star and test it."""
 
@@ -32,7 +32,7 @@ def refresh_catalog(
         # Unusable files are reported here, but only a strict load fails over them.
         "landing": lambda: loading.check_landing(warehouse, files()).report,
         "load": lambda: loading.load_raw(warehouse, files(), strict),
-        "model": lambda: modelling.build_star(warehouse, warehouse.read(RAW_TABLE)),
+        "model": lambda: modelling.build_star(warehouse, warehouse.read(RAW_TABLE), buckets),
         "test": lambda: modelling.check_star(warehouse),
     }
     failure = run_stages(warehouse, "refresh_catalog", stages, resume)
@@ -46,14 +46,16 @@ def refresh_catalog(
     return Outcome(report, failure)
 
 
-def clean_and_model(warehouse: Warehouse, raw: DataFrame, *, strict: bool = False, resume: bool = False) -> Outcome:
+def clean_and_model(
+    warehouse: Warehouse, raw: DataFrame, *, strict: bool = False, resume: bool = False, buckets: int | None = None
+) -> Outcome:
     """Stage and audit a raw catalogue, then build the star from the raw rows and test it.
 
     An empty staging table stops the run before the star is touched.
     """
     stages = {
         "staging": lambda: modelling.stage_titles(warehouse, raw, strict),
-        "model": lambda: modelling.build_star(warehouse, raw),
+        "model": lambda: modelling.build_star(warehouse, raw, buckets),
         "test": lambda: modelling.check_star(warehouse),
     }
     failure = run_stages(warehouse, "clean_and_model", stages, resume)

@@ -1,11 +1,12 @@
-"""Quality findings about `raw_titles` in a data folder."""
+"""Quality findings about the input tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.model.staging import quarantined_titles, staged_titles
 from showloom.model.star import FACTS, RawStar
-from showloom.quality import raw_checks, staging_checks, star_checks
-from showloom.sources.datasets import dataset_path, read_raw_titles
+from showloom.operators.counting import duplicate_values
+from showloom.quality import cleanup, raw_checks, staging_checks, star_checks
+from showloom.sources.datasets import dataset_path, read_dataset, read_raw_titles
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +46,29 @@ def fallback_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that fail the fact table's uniqueness test."""
-    return star_checks.duplicate_values(RawStar(read_raw_titles(spark, data_dir))[FACTS], "show_id")
+    return duplicate_values(RawStar(read_raw_titles(spark, data_dir))[FACTS], "show_id")
+
+
+def star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the fact table's ids each dimension and bridge covers and misses, and its orphans."""
+    return star_checks.coverage(RawStar(read_raw_titles(spark, data_dir)))
+
+
+def misplaced_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose rating column holds a duration."""
+    return cleanup.misplaced_durations(read_raw_titles(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres, countries and people that differ from a commoner spelling only in case or Unicode form."""
+    return cleanup.spelling_variants(read_raw_titles(spark, data_dir))
+
+
+def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works that are listed again under another id."""
+    return cleanup.duplicate_titles(read_raw_titles(spark, data_dir))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in `landed_files` that repeat an earlier one, and so would double its rows."""
+    return cleanup.resent_files(read_dataset(spark, data_dir, "landed_files"))

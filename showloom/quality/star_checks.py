@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showloom.model.star import CAST, COUNTRIES, FACTS, GENRES, RATINGS, TITLES, Star
-from showloom.operators.counting import count_by, stack
+from showloom.model.star import CAST, COUNTRIES, FACTS, GENRES, RATINGS, STAR_TABLES, TITLES, Star
+from showloom.operators.counting import duplicate_values, stack
 
 # The columns of each table that must never be null. Empty strings pass.
 REQUIRED_COLUMNS = {
@@ -22,12 +22,6 @@ UNIQUE_IDS = "unique:fact_showlist.show_id"
 EQUAL_ROWS = "equal_rows:fact_showlist.dim_showtitle"
 
 
-def duplicate_values(table: DataFrame, column: str) -> DataFrame:
-    """The non-null values that occur more than once, with their number of `copies`."""
-    counts = count_by(table.where(F.col(column).isNotNull()), column, name="copies")
-    return counts.where(F.col("copies") > 1)
-
-
 def run_tests(star: Star) -> DataFrame:
     """All tests as rows of test_name, failures and passed; a failing test does not stop the others.
 
@@ -48,6 +42,28 @@ def run_tests(star: Star) -> DataFrame:
     return results.withColumn("passed", F.col("failures") == 0)
 
 
+def coverage(star: Star) -> DataFrame:
+    """Per dimension and bridge: the fact ids it covers, those it is missing, and its ids without a fact.
+
+    Missing ids drop out of every report that joins the table. Orphans mean that a build or merge stopped halfway.
+    """
+    bits = {table: 1 << place for place, table in enumerate(STAR_TABLES)}
+    sightings = stack(star[table].select("show_id", F.lit(bit).alias("tables")) for table, bit in bits.items())
+    ids = sightings.dropna().groupBy("show_id").agg(F.bit_or("tables").alias("tables"))
+    found_in = {table: F.col("tables").bitwiseAND(bit) != 0 for table, bit in bits.items()}
+    has_fact = found_in.pop(FACTS)
+    entries = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.count_if(found & has_fact).alias("covered_ids"),
+            F.count_if(~found & has_fact).alias("missing_ids"),
+            F.count_if(found & ~has_fact).alias("orphan_ids"),
+        )
+        for table, found in found_in.items()
+    ]
+    return ids.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
 def _tally(table: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     entries = [F.struct(F.lit(name).alias("test_name"), count.alias("failures")) for name, count in counts.items()]
     return table.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

@@ -14,6 +14,14 @@ from showloom.reports.star.selection import SelectedStar
 LIBRARY_GAP = 5
 
 
+def release_gaps(selected: SelectedStar) -> DataFrame:
+    """The titles behind the gap charts, each with its gap and bin. Gaps of 100 years or more have no bin."""
+    gaps = selected.facts("year_added").withColumn("gap_years", release_gap(F.col("year_added")))
+    gap_bin = bin_label(bin_number(F.col("gap_years"), GAP_BINS), GAP_BINS).alias("gap_bin")
+    listed = gaps.select("show_id", "show_type", "release_year", "year_added", "gap_years", gap_bin)
+    return listed.dropna(subset="gap_years")
+
+
 def gap_counts(selected: SelectedStar, *keys: str) -> DataFrame:
     """Titles per gap in whole years, and per any further keys."""
     cells = selected.counts(FACTS, "show_type", "year_added", "release_year")

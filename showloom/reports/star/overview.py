@@ -28,9 +28,9 @@ def kpis(selected: SelectedStar) -> DataFrame:
     return merge_counts(
         [
             selected.counts(FACTS, "show_type").agg(total("titles").alias("titles"), *type_totals("titles")),
-            count_by(selected.counts(COUNTRIES, "country"), name="countries"),
-            count_by(selected.counts(GENRES, "genre"), name="genres"),
-            count_by(selected.counts(TITLES, "director"), name="directors"),
+            count_by(selected.values(COUNTRIES, "country"), name="countries"),
+            count_by(selected.values(GENRES, "genre"), name="genres"),
+            count_by(selected.values(TITLES, "director"), name="directors"),
         ]
     )
 

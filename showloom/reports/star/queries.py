@@ -111,6 +111,11 @@ def genre_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.genre_rating_matrix(_selected(spark, data_dir))
 
 
+def release_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's years from release to catalogue, and the bin that they fall into."""
+    return gaps.release_gaps(_selected(spark, data_dir))
+
+
 def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per type by the years from release to catalogue, in bins."""
     return gaps.gap_distribution(_selected(spark, data_dir))
@@ -131,6 +136,11 @@ def gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.gap_summary(_selected(spark, data_dir))
 
 
+def tv_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each TV show's number of seasons, and the group that it falls into."""
+    return seasons.tv_seasons(_selected(spark, data_dir))
+
+
 def season_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """TV shows by number of seasons."""
     return seasons.season_distribution(_selected(spark, data_dir))

@@ -14,7 +14,7 @@ from showloom.model.star import COUNTRIES, FACTS, GENRES, RATINGS, TITLES, Star
 from showloom.operators.counting import count_by, merge_counts, stack
 from showloom.operators.ranges import in_year_range
 from showloom.schema import SHOW_TYPES
-from showloom.sources.scratch import materialize
+from showloom.sources.scratch import materialize, materialize_summary
 
 
 def selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
     selections = selections.withColumns(
         {"word": F.shiftright("selection_id", 6), "bit": F.expr("shiftleft(1L, int(selection_id & 63))")}
     )
-    matches = materialize(_matching_cells(star[FACTS], selections))
+    matches = materialize_summary(_matching_cells(star[FACTS], selections))
     masks = materialize(_id_masks(star[FACTS], matches))
     return merge_counts(
         [

@@ -12,6 +12,13 @@ from showloom.reports.star.selection import SelectedStar
 from showloom.schema import TV_SHOW
 
 
+def tv_seasons(selected: SelectedStar) -> DataFrame:
+    """The shows behind the season charts, each with its number of seasons and its season group."""
+    shows = selected.facts("year_added", "seasons").where(F.col("show_type") == TV_SHOW)
+    group = bin_label(bin_number(F.col("seasons"), SEASON_GROUPS), SEASON_GROUPS).alias("season_group")
+    return shows.select("show_id", "year_added", "duration", "seasons", group)
+
+
 def season_distribution(selected: SelectedStar) -> DataFrame:
     """Shows and their percentage per number of seasons."""
     seasons = F.col("seasons")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions import with_costly_column
@@ -19,12 +19,18 @@ from showloom.schema import SHOW_TYPES, TV_SHOW
 from showloom.session import run_concurrently
 from showloom.sources.scratch import materialize_summary
 
-# What a fact can be counted by. `seasons` is null for anything but a TV show.
-FACT_KEYS = ("show_type", "release_year", "year_added", "month_added", "seasons")
+# What a fact can be counted by, and the column that each key comes from. Only TV shows have seasons.
+FACT_KEYS = {
+    "show_type": "show_type",
+    "release_year": "release_year",
+    "year_added": "date_added",
+    "month_added": "date_added",
+    "seasons": "duration",
+}
 
 # Per table, every key that some report counts it by.
 _SUMMARY_KEYS = {
-    FACTS: FACT_KEYS,
+    FACTS: tuple(FACT_KEYS),
     COUNTRIES: ("country", "show_type", "year_added"),
     GENRES: ("genre", "show_type", "year_added", "seasons"),
     TITLES: ("director", "is_sequel", "show_type", "year_added"),
@@ -43,6 +49,11 @@ class StarSelection:
     year_hi: int | None = None
     ratings: Sequence[str] | None = None
 
+    def condition(self) -> Column:
+        """Whether a fact is selected."""
+        has_type = F.col("show_type").isin(list(self.show_types))
+        return has_type & within(F.col("release_year"), self.year_lo, self.year_hi)
+
 
 @dataclass(frozen=True)
 class SelectedStar:
@@ -52,6 +63,10 @@ class SelectedStar:
     selection: StarSelection = StarSelection()
     summaries: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def facts(self, *keys: str) -> DataFrame:
+        """The selected rows of the fact table, plus any of FACT_KEYS."""
+        return _with_keys(self.star[FACTS].where(self.selection.condition()), keys)
+
     def counts(self, table: str, *keys: str) -> DataFrame:
         """`titles` per combination of keys: selected facts, or their pairs with the rows of another table.
 
@@ -61,15 +76,23 @@ class SelectedStar:
         if table in self.summaries:
             return sum_by(self.summaries[table], *keys, amount="titles")
         if table == FACTS:
-            return self._count_facts(*keys)
-        pairs = self.star.join(table, self._weights(*(key for key in keys if key in FACT_KEYS)))
+            facts = self.star.count_facts(self.selection.condition(), *dict.fromkeys(FACT_KEYS[key] for key in keys))
+            return sum_by(_with_keys(facts, keys), *keys, amount="titles")
+
+        # show_type is always counted by, for the same reason as in `Star.restrict`.
+        fact_keys = [key for key in FACT_KEYS if key in keys or key == "show_type"]
+        pairs = self.star.join(table, count_by(self.facts(*fact_keys), "show_id", *fact_keys, name="titles"))
         if "is_sequel" in keys:
             pairs = pairs.withColumn("is_sequel", is_sequel("title"))
         return sum_by(pairs, *keys, amount="titles")
 
     def rows(self, table: str) -> DataFrame:
         """The rows of a table whose id is selected, each once however many facts have that id."""
-        return self.star.join(table, self._weights(), "left_semi")
+        return self.star.restrict(table, self.selection.condition())
+
+    def values(self, table: str, column: str) -> DataFrame:
+        """The distinct values in one column of those rows."""
+        return (self.summaries[table] if table in self.summaries else self.rows(table)).select(column).distinct()
 
     def chosen_ratings(self) -> DataFrame:
         """The rows of the rating dimension with a selected id and a chosen rating."""
@@ -85,26 +108,17 @@ class SelectedStar:
 
         return replace(self, summaries=run_concurrently(self.star[FACTS].sparkSession, summarize, _SUMMARY_KEYS))
 
-    def _weights(self, *keys: str) -> DataFrame:
-        # Grouping by more than the join key leaves a plain shuffle under both sides of the join on show_id,
-        # which is the shape in which Spark can split the partition of a hot id.
-        return self._count_facts(*dict.fromkeys(("show_id", "show_type", *keys)))
-
-    def _count_facts(self, *keys: str) -> DataFrame:
-        chosen = self.selection
-        facts = self.star[FACTS].where(
-            F.col("show_type").isin(list(chosen.show_types))
-            & within(F.col("release_year"), chosen.year_lo, chosen.year_hi)
-        )
-        if "year_added" in keys or "month_added" in keys:
-            facts = with_costly_column(facts, "day", F.col("date_added"))
-            facts = facts.withColumns({"year_added": year_of("day"), "month_added": month_of("day")})
-        if "seasons" in keys:
-            seasons = F.coalesce(first_number("duration"), F.lit(1))
-            facts = facts.withColumn("seasons", F.when(F.col("show_type") == TV_SHOW, seasons))
-        return count_by(facts, *keys, name="titles")
-
 
 def dated(counts: DataFrame) -> DataFrame:
     """The counts of the titles whose year added is known."""
     return counts.where(F.col("year_added").isNotNull())
+
+
+def _with_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if "year_added" in keys or "month_added" in keys:
+        facts = with_costly_column(facts, "day", F.col("date_added"))
+        facts = facts.withColumns({"year_added": year_of("day"), "month_added": month_of("day")})
+    if "seasons" in keys:
+        seasons = F.coalesce(first_number("duration"), F.lit(1))
+        facts = facts.withColumn("seasons", F.when(F.col("show_type") == TV_SHOW, seasons))
+    return facts

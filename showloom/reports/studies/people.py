@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions import titles
-from showloom.model.star import CAST, COUNTRIES, Star
-from showloom.operators.counting import count_by
+from showloom.functions.lists import distinct_items
+from showloom.model.star import CAST, COUNTRIES, RawStar
+from showloom.operators.counting import count_by, duplicate_values
 from showloom.operators.ranking import top_k, top_k_per_group
 from showloom.schema import SHOW_TYPES
+from showloom.sources.scratch import materialize
 
 
 def top_directors_per_type(raw: DataFrame, size: int = 10) -> DataFrame:
@@ -30,8 +32,19 @@ def genre_director_influence(raw: DataFrame, size: int = 10) -> DataFrame:
     return top_k(counts, "genre", "directors", size)
 
 
-def top_cast_per_country(star: Star, size: int = 10) -> DataFrame:
-    """In every country, the cast members who appear in the most distinct show_ids."""
-    appearances = star[COUNTRIES].distinct().join(star[CAST].distinct(), "show_id")
-    counts = count_by(appearances, "country", "cast_name", name="titles")
+def top_cast_per_country(raw: DataFrame, size: int = 10) -> DataFrame:
+    """In every country, the names in the cast bridge, `Unknown` included, with the most distinct show_ids.
+
+    An id that occurs once has all its countries and names in one row, so only repeated ids go through the bridges.
+    """
+    repeats = materialize(duplicate_values(raw, "show_id"))
+    single = (
+        raw.where(F.isnotnull("show_id"))
+        .join(repeats, "show_id", "left_anti")
+        .select(F.explode(titles.countries()).alias("country"), "cast_list")
+        .select("country", F.explode(distinct_items("cast_list")).alias("cast_name"))
+    )
+    star = RawStar(raw.join(repeats, "show_id", "left_semi"))
+    repeated = star[COUNTRIES].distinct().join(star[CAST].distinct(), "show_id").drop("show_id")
+    counts = count_by(single.unionByName(repeated), "country", "cast_name", name="titles")
     return top_k_per_group(counts, "country", "cast_name", "titles", size)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from showloom.functions import titles
 from showloom.functions.lists import null_if_empty
 from showloom.functions.numbers import percent
-from showloom.operators.counting import count_by, sum_by
+from showloom.functions.text import blank_to
+from showloom.operators.counting import count_by, sum_by, with_share
 from showloom.operators.ranking import top_k_per_group
-from showloom.schema import MOVIE, SHOW_TYPES, TV_SHOW
+from showloom.schema import MOVIE, SHOW_TYPES, TV_SHOW, UNKNOWN
 from showloom.sources.scratch import materialize_summary
 
 # Stands for all items of a list together. No real item can be mistaken for it, since items hold no comma.
@@ -28,6 +29,13 @@ def genre_type_mix(raw: DataFrame) -> DataFrame:
     )
 
 
+def rating_trends(raw: DataFrame) -> DataFrame:
+    """Titles per year added, type and age rating, and their share of that year's titles of the type."""
+    rows = titles.with_year_added(raw.where(F.col("show_type").isin(*SHOW_TYPES))).dropna(subset="year_added")
+    counts = count_by(rows, "year_added", "show_type", blank_to("rating", UNKNOWN).alias("rating"), name="titles")
+    return with_share(counts, "titles", within=["year_added", "show_type"])
+
+
 def country_release_trends(raw: DataFrame, size: int = 10) -> DataFrame:
     """For the leading countries of each type: titles per release year, and their share of that year's."""
     released = raw.where(F.col("show_type").isin(*SHOW_TYPES) & F.col("release_year").isNotNull())

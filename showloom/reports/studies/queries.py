@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showloom.model.star import RawStar
 from showloom.reports.studies import people, production, series
 from showloom.sources.datasets import read_raw_titles
 from showloom.sources.warehouse import Warehouse
@@ -13,6 +12,11 @@ def genre_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.genre_type_mix(read_raw_titles(spark, data_dir))
 
 
+def rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mix of age ratings shifts over the years, separately for movies and TV shows."""
+    return production.rating_trends(read_raw_titles(spark, data_dir))
+
+
 def country_release_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output of the ten leading countries by release year, separately for movies and TV shows."""
     return production.country_release_trends(read_raw_titles(spark, data_dir))
@@ -36,7 +40,7 @@ def genre_director_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cast_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest cast members in each producing country."""
-    return people.top_cast_per_country(RawStar(read_raw_titles(spark, data_dir)))
+    return people.top_cast_per_country(read_raw_titles(spark, data_dir))
 
 
 def second_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,11 @@ def second_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.second_season_rates(read_raw_titles(spark, data_dir))
 
 
+def continuation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of sequels among movies and of renewals among shows, per genre and per age rating."""
+    return series.continuation_rates(read_raw_titles(spark, data_dir))
+
+
 def sequel_runtime_creep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How running time changes from one film to the next within each franchise."""
     return series.sequel_runtime_creep(read_raw_titles(spark, data_dir))

@@ -3,41 +3,50 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showloom.functions import titles
-from showloom.functions.lists import merge_lists
+from showloom.functions import titles, with_costly_column
 from showloom.functions.numbers import percent
-from showloom.functions.text import blank_to_null, first_number
+from showloom.functions.text import blank_to, blank_to_null, first_number
 from showloom.operators.sequences import sequence_rows
-from showloom.schema import MOVIE, TV_SHOW
+from showloom.schema import MOVIE, TV_SHOW, UNKNOWN
 
 
 def second_season_rates(raw: DataFrame) -> DataFrame:
     """Percentages of shows with one, two, and two or more seasons: overall, per genre and per director."""
-
-    def groups(facet: str, members: Column) -> Column:
-        return F.transform(members, lambda member: F.struct(F.lit(facet).alias("facet"), member.alias("member")))
-
-    def rate(condition: Column) -> Column:
-        return percent(F.count_if(condition), F.count("*"))
-
-    memberships = merge_lists(
-        groups("all", F.lit(["all"])), groups("genre", titles.genres()), groups("director", titles.directors())
-    )
     seasons = F.col("seasons")
+    shows = with_costly_column(raw.where(F.col("show_type") == TV_SHOW), "seasons", first_number("duration"))
+    groups = {"all": F.lit(["all"]), "genre": titles.genres(), "director": titles.directors()}
     return (
-        raw.withColumn("seasons", first_number("duration"))
-        .where((F.col("show_type") == TV_SHOW) & seasons.isNotNull())
-        .select(seasons, F.inline(memberships))
+        titles.by_facet(shows.where(seasons.isNotNull()), groups)
         .groupBy("facet", "member")
         .agg(
             F.count("*").alias("shows"),
-            rate(seasons == 1).alias("one_season_pct"),
-            rate(seasons == 2).alias("two_season_pct"),
-            rate(seasons >= 2).alias("renewed_pct"),
+            _rate(seasons == 1).alias("one_season_pct"),
+            _rate(seasons == 2).alias("two_season_pct"),
+            _rate(seasons >= 2).alias("renewed_pct"),
         )
     )
 
 
+def continuation_rates(raw: DataFrame) -> DataFrame:
+    """Per genre and per age rating: how many movies are named like sequels, and how many shows were renewed."""
+    outcomes = {
+        "sequel": F.when(F.col("show_type") == MOVIE, titles.is_sequel("title")),
+        "renewed": F.when(F.col("show_type") == TV_SHOW, first_number("duration") >= 2),
+    }
+    groups = {"genre": titles.genres(), "rating": F.array(blank_to("rating", UNKNOWN))}
+    return (
+        titles.by_facet(raw.withColumns(outcomes), groups)
+        .groupBy("facet", "member")
+        .agg(
+            F.count("sequel").alias("movies"),
+            _rate(F.col("sequel")).alias("sequel_pct"),
+            F.count("renewed").alias("shows"),
+            _rate(F.col("renewed")).alias("renewed_pct"),
+        )
+        .where(F.col("movies") + F.col("shows") > 0)
+    )
+
+
 def sequel_runtime_creep(raw: DataFrame) -> DataFrame:
     """Each movie of a franchise with two or more, in release order, and how its running time changed."""
     movies = (
@@ -56,3 +65,8 @@ def sequel_runtime_creep(raw: DataFrame) -> DataFrame:
         (F.col("minutes") - F.col("previous")).alias("minutes_change"),
         (F.col("minutes") - F.col("first")).alias("change_from_first"),
     )
+
+
+def _rate(condition: Column) -> Column:
+    """Aggregate: the percentage of rows that meet the condition, among those for which it is known."""
+    return percent(F.count_if(condition), F.count(condition))

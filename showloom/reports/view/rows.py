@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showloom.functions import titles
+from showloom.functions import titles, with_costly_column
 from showloom.functions.dates import year_of
 from showloom.functions.lists import all_items
 from showloom.functions.text import blank_to, blank_to_null, is_blank
@@ -84,9 +84,9 @@ class RawView(WideView):
         rows = titles.with_year_added(self._raw) if "year_added" in columns else self._raw
         rows = rows.join(self._shared_values(joined), "show_id", "left")
         is_single = F.isnull("titles") & F.isnotnull("show_id")
-        rows = rows.withColumns(
-            {name: F.when(is_single, _OWN_VALUES[name]()).otherwise(F.col(f"shared_{name}")) for name in joined}
-        )
+        for name in sorted(joined):
+            value = F.when(is_single, _OWN_VALUES[name]()).otherwise(F.col(f"shared_{name}"))
+            rows = with_costly_column(rows, name, value)
         values = [_as_text(_LISTS[column]).alias(column) if column in _LISTS else column for column in columns]
         return rows.select(*values, F.coalesce("titles", F.lit(1)).alias("titles"))
 

@@ -1,4 +1,5 @@
-SELECT sequel_count, count(*) AS franchises, row_number() OVER (ORDER BY count(*) DESC, sequel_count) <= 5 AS in_top_five
+SELECT sequel_count, count(*) AS franchises,
+       row_number() OVER (ORDER BY count(*) DESC, sequel_count) <= 5 AS in_top_five
 FROM (
     SELECT count(*) - 1 AS sequel_count
     FROM ({{dated_view_rows}})

@@ -13,14 +13,18 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# Split the partition of a hot join key even where that costs an extra shuffle.
+ALWAYS_SPLIT_SKEW = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Results never depend on these, so the library also runs in a session made elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **ALWAYS_SPLIT_SKEW,
 }
 
 CONCURRENT_JOBS = 8

@@ -20,6 +20,18 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return [match.getPath().toString() for match in matches or ()]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of that name."""
+    return bool(matching_paths(spark, literal_path(path)))
+
+
 def read_texts(spark: SparkSession, location: Location) -> DataFrame | None:
     """The whole text of each visible file, subfolders included; None if there is no such location."""
     try:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from showloom.session import summary_frame
-from showloom.sources.folders import read_texts
+from showloom.sources.folders import path_exists
 
 _COLUMNS = "recorded_at long, place long, statement string"
 
@@ -28,6 +28,6 @@ class Journal:
 
     def statements(self) -> Iterator[str]:
         """All recorded statements, oldest first."""
-        if read_texts(self.spark, self.folder) is not None:
+        if path_exists(self.spark, self.folder):
             entries = self.spark.read.json(self.folder, _COLUMNS, recursiveFileLookup=True)
             yield from (entry.statement for entry in entries.orderBy("recorded_at", "place").toLocalIterator())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showloom.errors import LandingError
+from showloom.functions.numbers import total
 from showloom.schema import CSV_HEADER, TITLE_COLUMNS
 from showloom.session import has_rows
 from showloom.sources.csv_records import WHOLE_FILE_BYTES, has_open_quote, parse_record, raw_fields, read_records
@@ -15,6 +16,8 @@ from showloom.sources.folders import Location, listed_paths, read_texts
 
 OK, EMPTY, BROKEN, MISSING_COLUMNS = "ok", "empty", "broken", "missing_columns"
 
+_BYTES_PER_TASK = 128 * 1024 * 1024
+
 VERDICT_COLUMNS = (
     "path string, file_id long, size_bytes long, status string, row_count long, column_count long, "
     "missing_columns string, reason string, bad_records long"
@@ -70,8 +73,11 @@ class LandedFiles:
 
     def titles(self, verdicts: DataFrame) -> DataFrame:
         """The data records of the files that load, as `path` plus the raw table's columns, by position."""
-        accepted = verdicts.where(F.isnull("reason")).select("path")
+        accepted = verdicts.where(F.isnull("reason"))
         records = self.records.where(~F.col("is_header")).join(accepted, "path", "left_semi")
+        # Spark gives a task only a few files, however tiny, and each task would write a tiny file of its own.
+        (size,) = accepted.agg(total("size_bytes")).first()
+        records = records.coalesce(max(size // _BYTES_PER_TASK, verdicts.sparkSession.sparkContext.defaultParallelism))
         titles = records.withColumn("fields", parse_record("record", TITLE_COLUMNS)).select("path", "fields.*")
         return titles.withColumn("release_year", F.col("release_year").cast("long")).select("path", *TITLE_COLUMNS)
 

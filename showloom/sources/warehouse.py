@@ -3,23 +3,33 @@
 Spark's overwrite mode deletes a table's files before it writes the new ones. Here every write goes to a
 new folder instead, and the catalog is pointed at it only once it is complete. A failed or stopped job
 therefore leaves the earlier table as it was, and a reader keeps the version it started with. Earlier
-versions are never deleted by this library.
+versions are never deleted by this library; `superseded_folders` lists them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.errors import CatalogError, MissingNamespaceError
+from showloom.sources.folders import literal_path, matching_paths
 from showloom.sources.journal import Journal
 from showloom.sources.scratch import scratch_folder
 
 
+class Buckets(NamedTuple):
+    """A hash layout. Tables with equal buckets are joined and grouped on the column without a shuffle."""
+
+    count: int
+    column: str
+
+
 class Warehouse:
     """An existing namespace. Opening a missing one fails at once, before a job has done any work."""
 
@@ -73,19 +83,27 @@ class Warehouse:
             raise CatalogError(f"The table {self.qualified(name)} does not exist; run the job that writes it first.")
         return self.spark.table(self.qualified(name))
 
-    def replace(self, name: str, rows: DataFrame, verify: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        verify: Callable[[DataFrame], object] | None = None,
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
         """Create or replace a table and return it, read back.
 
         `verify` sees the written rows before anyone else does; if it raises, the earlier table stays. The switch
-        is a single catalog update, unless the name belongs to a view or to a table with other columns.
+        is a single catalog update, unless the name belongs to a view or to a table with another layout.
         """
-        folder = self._write(name, rows)
+        folder = self._write(name, rows, buckets)
         if verify:
             verify(self.spark.read.parquet(folder))
-        if self.exists(name) and self._kind(name) == "EXTERNAL" and self.read(name).dtypes == rows.dtypes:
+        if self._has_layout(name, rows, buckets):
             self._change(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(folder)}")
         else:
-            self._register(name, rows.schema.toDDL(), folder)
+            clustering = f"CLUSTERED BY ({buckets.column}) INTO {buckets.count:d} BUCKETS" if buckets else ""
+            self._register(name, rows.schema.toDDL(), folder, clustering)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -122,21 +140,41 @@ class Warehouse:
         renaming = f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}"
         self._change(*self._freeing(new_name), renaming)
 
+    def superseded_folders(self) -> list[str]:
+        """The versions that no table points to any more. They are safe to expire while no job or reader is running."""
+        tables = [table for table in self.spark.catalog.listTables(self.namespace) if table.tableType == "EXTERNAL"]
+        in_use = {file.split("/")[-2] for table in tables for file in self.read(table.name).inputFiles()}
+        versions = matching_paths(self.spark, f"{literal_path(self.location)}/*/????????T??????-*")
+        return sorted(folder for folder in versions if folder.split("/")[-1] not in in_use)
+
     def _kind(self, name: str) -> str:
         return self.spark.catalog.getTable(self.qualified(name)).tableType
 
     def _new_folder(self, name: str) -> str:
         return f"{self.location}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
         folder = self._new_folder(name)
-        rows.write.parquet(folder)
+        if buckets is None:
+            rows.write.parquet(folder)
+            return folder
+        # Spark writes buckets only to a named table. This one is external, so dropping it keeps the files.
+        draft = self.qualified(f"{name}_{uuid.uuid4().hex}")
+        rows.hint("rebalance", *buckets).write.bucketBy(*buckets).saveAsTable(draft, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {draft}")
         return folder
 
-    def _register(self, name: str, columns: str, folder: str, partitioning: str = "") -> None:
+    def _has_layout(self, name: str, rows: DataFrame, buckets: Buckets | None) -> bool:
+        if not self.exists(name) or self._kind(name) != "EXTERNAL":
+            return False
+        table = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
+        stored = Buckets(table["num_buckets"], *table["bucket_columns"]) if "num_buckets" in table else None
+        return stored == buckets and self.read(name).dtypes == rows.dtypes
+
+    def _register(self, name: str, columns: str, folder: str, layout: str = "") -> None:
         self._change(
             *self._freeing(name),
-            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {partitioning} LOCATION {_literal(folder)}",
+            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {layout} LOCATION {_literal(folder)}",
         )
 
     def _freeing(self, name: str) -> list[str]:

@@ -40,9 +40,7 @@ def start_landing_load(
     reader = warehouse.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
     # By default Spark ignores a file that is a week older than the newest it has seen.
     files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return start_stream(
-        files.select("path"), warehouse, STREAMED_TITLES, write_batch, create_table=create_tables, interval=interval
-    )
+    return start_stream(files.select("path"), warehouse, STREAMED_TITLES, write_batch, create_tables, interval)
 
 
 def file_report(warehouse: Warehouse, folder: str) -> DataFrame:

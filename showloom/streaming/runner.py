@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showloom.errors import CatalogError
 from showloom.session import session_defaults
-from showloom.sources.folders import read_texts
+from showloom.sources.folders import path_exists
 from showloom.sources.warehouse import Warehouse
 
 # No change is ever dropped for being late, so state is never evicted and must not live on the heap.
@@ -24,7 +24,6 @@ def start_stream(
     warehouse: Warehouse,
     table: str,
     write_batch: Callable[[DataFrame, int], None],
-    *,
     create_table: Callable[[], None],
     interval: str | None,
 ) -> StreamingQuery:
@@ -35,8 +34,8 @@ def start_stream(
     """
     checkpoint = f"{warehouse.location}/_checkpoints/{table}"
     if not warehouse.exists(table):
-        if read_texts(warehouse.spark, f"{checkpoint}/commits/*") is not None:
-            raise CatalogError(f"{checkpoint} has consumed input, but the catalog has no table {table}.")
+        if path_exists(warehouse.spark, checkpoint):
+            raise CatalogError(f"{checkpoint} shows that the stream has run before, but {table} is missing.")
         create_table()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -99,11 +99,11 @@ def failing_once(method: Callable, table: str, afterwards: bool = False) -> Call
     """A Warehouse method whose first call for a table fails, before or after doing its work."""
     failures = [OSError("A failure made up for the test.")]
 
-    def call(warehouse: Warehouse, name: str, *arguments: object) -> object:
+    def call(warehouse: Warehouse, name: str, *arguments: object, **options: object) -> object:
         if name != table or not failures:
-            return method(warehouse, name, *arguments)
+            return method(warehouse, name, *arguments, **options)
         if afterwards:
-            method(warehouse, name, *arguments)
+            method(warehouse, name, *arguments, **options)
         raise failures.pop()
 
     return call

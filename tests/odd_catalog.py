@@ -9,20 +9,20 @@ from pathlib import Path
 from showloom import schema
 from tests.helpers import HEADER, change, write_parquet
 
-_PEOPLE = ["Ana", "ana", "Bo", "Cy", "Dée", "Dée", "Unknown", "Ｚed", "😀", "Eli Fay", "Gus", "Hal"]
+_PEOPLE = ["Ana", "ana", "Bo", "Cy", "Dée", "De\u0301e", "Unknown", "Ｚed", "😀", "Eli Fay", "Gus", "Hal"]
 _COUNTRIES = ["International", "norland", *(f"Land {letter}" for letter in "ABCDEFGHIJKLMNOPQ")]
 _GENRES = ["Sagas", "TV Sagas", "sagas", "Song & Stage", "50%_", *(f"Genre {number}" for number in range(12))]
 
 _CHOICES = {
     "show_type": [*["Movie", "TV Show"] * 6, "movie", "TV SHOW", "Movie ", "Short", "", None],
     "title": [
-        *("Harbor", "Harbor 2", "Harbor 2: Dawn", "Harbor II", "harbor vol.3", " Harbor　Part Two\t"),
+        *("Harbor", "Harbor 2", "Harbor 2: Dawn", "Harbor II", "harbor vol.3", " Harbor\u3000Part Two\t"),
         *("Tides Again", "Againé", "V_2", "Tides ٣", "Tides Chapter 1", "2", "Line\nbreak 4", "😀" * 40),
         *("", " \xa0", None),
     ],
     "date_added": [
         *(f"{month} 7, {year}" for month in ("March", "May", "Sep") for year in range(2016, 2022)),
-        *(" jAnUaRy  01,2020　", "February 29, 2020", "February 29, 2019", "April 31, 2018"),
+        *(" jAnUaRy  01,2020\u3000", "February 29, 2020", "February 29, 2019", "April 31, 2018"),
         *("Sept 3, 2018", "March 0, 2018", "March 3 , 2018", "March\t3, 2018", "March 3, 20188"),
         *("2021-03-04", " 2021-02-30", "3/4/2021", "soon", "", "\t", None),
     ],
@@ -65,7 +65,7 @@ def odd_title(chance: random.Random, show_id: str | None) -> dict:
 def _odd_list(chance: random.Random, items: list[str]) -> str | None:
     if chance.random() < 0.2:
         return chance.choice([None, None, "", " \t", ",", " ,\xa0, "])
-    separator = chance.choice([", ", ", ", ", ", ",", " ,　"])
+    separator = chance.choice([", ", ", ", ", ", ",", " ,\u3000"])
     return separator.join(chance.choices([*items, ""], k=chance.randint(1, 4)))
 
 
@@ -88,7 +88,7 @@ def _landed_files(chance: random.Random) -> list[dict]:
 
     texts = [
         f"{HEADER}\r\n{records(30)}",
-        f"﻿\n{HEADER}\n\n{records(20, quoting=csv.QUOTE_ALL)}\r\n\n",
+        f"\ufeff\n{HEADER}\n\n{records(20, quoting=csv.QUOTE_ALL)}\r\n\n",
         f"{HEADER}\n{records(5).rstrip()}",
         f"{HEADER},extra\n{records(3)}",
         ",".join(f'"{name}"' for name in reversed(schema.CSV_HEADER)) + "\n" + records(3),
@@ -97,7 +97,7 @@ def _landed_files(chance: random.Random) -> list[dict]:
         f"{HEADER}\n{with_year('x')}too,short\n \n{with_year('1,')}",
         f'{HEADER}\n{records(2)}s9,Movie,"cut off',
         HEADER.replace("cast", "Cast").replace("rating", " rating") + "\n" + records(2),
-        *("", "﻿", "\r\n\n", HEADER, HEADER + "\n", '"'),
+        *("", "\ufeff", "\r\n\n", HEADER, HEADER + "\n", '"'),
     ]
     landed_at = datetime(2025, 1, 4)
     return [

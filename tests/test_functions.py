@@ -29,7 +29,7 @@ def test_white_space_is_what_unicode_says():
 
 
 def test_strip_and_blankness_agree_with_python(spark):
-    values = all_texts([" ", "\t", "\xa0", "　", "a", "~", "!", "é", "​", "\x1f"], 3) + list(text.WHITE_SPACE)
+    values = all_texts(" \t\xa0\u3000a~!é\u200b\x1f", 3) + list(text.WHITE_SPACE)
     assert_maps(spark, text.strip, {None: None, **{value: value.strip(text.WHITE_SPACE) for value in values}})
     assert_maps(spark, text.is_blank, {None: True, **{value: not value.strip(text.WHITE_SPACE) for value in values}})
 
@@ -50,7 +50,7 @@ def test_every_day_and_no_impossible_one_is_read(spark):
     for year, month, day in itertools.product((1900, 2000, 2019, 2020), range(1, 13), range(33)):
         real = date(year, month, day) if 1 <= day <= calendar.monthrange(year, month)[1] else None
         expected[f"{calendar.month_name[month]} {day}, {year}"] = real
-        expected[f"　{calendar.month_abbr[month].upper()}  {day:02},{year}\t"] = real
+        expected[f"\u3000{calendar.month_abbr[month].upper()}  {day:02},{year}\t"] = real
     assert_maps(spark, dates.parse_long_date, expected)
 
 
@@ -80,7 +80,7 @@ def test_sequel_words_count_only_as_whole_words(spark):
 
 
 def test_one_ending_is_cut_from_a_franchise(spark):
-    cut = ["Harbor 2", "Harbor: Dawn", "Harbor VOL.3", "Harbor volume 12", "Harbor　Part Two", "Harbor ٣"]
+    cut = ["Harbor 2", "Harbor: Dawn", "Harbor VOL.3", "Harbor volume 12", "Harbor\u3000Part Two", "Harbor ٣"]
     kept = {name: name for name in ("Harbor II", "Harbor:Dawn", "2012", "Harbor Partners")}
     assert_maps(spark, titles.franchise_base, {**dict.fromkeys(cut, "Harbor"), **kept, "Harbor 2: Dawn": "Harbor 2"})
 

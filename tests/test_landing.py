@@ -31,7 +31,7 @@ def test_delivered_files_keep_their_bytes(spark, odd_folder, tmp_path):
 @pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
 def test_any_text_survives_a_round_trip(spark, set_conf, tmp_path, whole_file_bytes):
     set_conf({"spark.sql.files.maxPartitionBytes": "20000"})
-    alphabet = ['"', ",", "\n", "\r", "\\", " ", "\0", "#", "﻿", "é"]
+    alphabet = ['"', ",", "\n", "\r", "\\", " ", "\0", "#", "\ufeff", "é"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(alphabet, repeat=size)]
     rows = [title(text, title=text, description=text) for text in [*texts, 'a "long" line\n' * 5000]]
     styles = {"minimal.csv": {}, "quoted.csv": {"quoting": csv.QUOTE_ALL, "lineterminator": "\n"}}

@@ -50,10 +50,10 @@ def test_every_awkward_row_that_needs_a_suggestion_gets_one(spark, odd_folder):
         models.missing_genre_model: (None, [next(iter(plain.items(row["listed_in"])), None) for row in rows]),
     }
     for model, (missing, values) in labels.items():
-        cases = [
-            (row["show_id"], "missing" if label == missing else "test" if plain.year_added(row) == latest else "", label)
-            for row, label in zip(rows, values)
-        ]
+        cases = []
+        for row, label in zip(rows, values):
+            subset = "missing" if label == missing else "test" if plain.year_added(row) == latest else None
+            cases.append((row["show_id"], subset, label))
         predictions = model(read_raw_titles(spark, odd_folder)).predictions.collect()
         assert in_order(row[:3] for row in predictions) == in_order(case for case in cases if case[1])
         assert {row[3] for row in predictions} <= {label for _, subset, label in cases if not subset}

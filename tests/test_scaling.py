@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from showloom import schema
 from showloom.errors import CatalogError
 from showloom.model.star import RawStar
+from showloom.model.wide import publish_wide_view
+from showloom.plans.modelling import build_star
 from showloom.registry import all_queries
 from showloom.reports.star import countries, genres
 from showloom.reports.star.selection import SelectedStar
@@ -15,11 +17,12 @@ from showloom.reports.studies import people
 from showloom.reports.view import catalog, talent
 from showloom.reports.view.rows import RawView
 from showloom.reports.view.selection import SelectedView
+from showloom.sources.datasets import read_raw_titles
 from showloom.specs import has_spec
 from tests.helpers import assert_meets_spec, frame, rows_of, title, write_parquet
 
 QUERIES = all_queries()
-REPORTS = [name for name, query in QUERIES.items() if query.__module__.startswith(("showloom.reports", "showloom.model"))]
+REPORTS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("reports", "model")]
 
 # Jobs that refuse to go on without files or rows.
 GATED = {
@@ -62,12 +65,22 @@ def test_the_selection_reaches_the_scan(spark, odd_folder, capsys):
     assert "ReadSchema: struct<show_type:string,date_added:string,release_year:bigint>" in plan
 
 
+def test_a_bucketed_star_is_joined_without_a_shuffle(spark, warehouse, as_if_large, odd_folder, capsys):
+    raw = read_raw_titles(spark, odd_folder)
+    for buckets in (3, 4, 4, None):
+        build_star(warehouse, raw, buckets)
+        view = publish_wide_view(warehouse)
+        view.explain()
+        assert ("Exchange" in capsys.readouterr().out) == (buckets is None)
+        assert_meets_spec(view, "titles_wide", odd_folder)
+
+
 def test_the_pairs_of_a_hot_id_are_counted_and_not_listed(spark, as_if_large):
     copies = 200_000
     raw = frame(spark, [title("s1")]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("copy")
     star, view = SelectedStar(RawStar(raw)), SelectedView(RawView(raw))
     assert rows_of(countries.top_countries(star)) == [("Norland", copies**2, 1)]
     assert rows_of(genres.genre_rating_matrix(star)) == [("Sagas", "PG", copies**2)]
-    assert rows_of(people.top_cast_per_country(star.star)) == [("Norland", "Bo", 1, 1)]
+    assert rows_of(people.top_cast_per_country(raw)) == [("Norland", "Bo", 1, 1)]
     assert rows_of(catalog.rating_counts(view)) == [("PG", copies**3)]
     assert rows_of(talent.new_vs_returning_directors(view)) == [(2020, talent.NEW, copies**3, 100.0)]

@@ -91,7 +91,8 @@ def test_blocks_do_not_change_the_neighbours(spark, as_if_large, k):
     table = summary_frame(spark, rows, "item long, aisle string, shelf string, tags array<string>")
 
     def search(block_size):
-        return rows_of(nearest_neighbours(table, shelves, links, k, block_size), "item", "rank", "neighbour", "similarity")
+        neighbours = nearest_neighbours(table, shelves, links, k, block_size)
+        return rows_of(neighbours, "item", "rank", "neighbour", "similarity")
 
     found = search(block_size=7)
     assert_best_neighbours(found, all_similarities(items, shelves, links), k)

@@ -86,7 +86,7 @@ def test_a_stream_does_not_go_on_without_the_table_it_has_filled(spark, warehous
     changes = change_feed.read_changes(spark, str(tmp_path / "feed"))
     change_feed.start_daily_quality(changes, warehouse).awaitTermination()
     spark.sql(f"DROP VIEW {warehouse.qualified(change_feed.DAILY_QUALITY)}")
-    with pytest.raises(CatalogError, match="has consumed input"):
+    with pytest.raises(CatalogError, match="has run before"):
         change_feed.start_daily_quality(changes, warehouse)
 
 

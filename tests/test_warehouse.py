@@ -1,6 +1,7 @@
 """Replacing tables safely, and where working data goes."""
 
 import uuid
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -40,6 +41,15 @@ def test_a_table_can_take_other_columns(spark, warehouse):
     assert warehouse.replace("numbers", spark.range(3).toDF("number")).columns == ["number"]
 
 
+def test_only_replaced_versions_are_listed_as_superseded(spark, warehouse):
+    (replaced,) = {Path(file).parent.name for file in warehouse.replace("numbers", spark.range(3)).inputFiles()}
+    warehouse.replace("numbers", spark.range(0))
+    warehouse.rename("numbers", "renamed")
+    warehouse.create_batched("batches", "id long")
+    warehouse.replace_batch("batches", spark.range(2), 0)
+    assert [Path(folder).name for folder in warehouse.superseded_folders()] == [replaced]
+
+
 def test_the_files_of_a_managed_table_are_never_deleted(spark, warehouse):
     spark.range(3).write.saveAsTable(warehouse.qualified("theirs"))
     with pytest.raises(CatalogError, match="managed"):
