@@ -1,8 +1,8 @@
 """Headline counts for all saved selections at once.
 
 Copying the star once per selection would multiply the work by their number. Instead each selection owns one
-bit: bit `selection_id mod 64` of the word `selection_id div 64`. Every title gets a mask of the selections
-it belongs to, and the dimensions are joined once per word.
+bit of a 64-bit word. Every title gets a mask of the selections it belongs to, and the dimensions are joined
+once per word.
 """
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,8 @@ def selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
 
     Null show_types means movies and TV shows, null ratings means all, and a null year bound is open.
     """
-    selections = selections.withColumns(
-        {"word": F.shiftright("selection_id", 6), "bit": F.expr("shiftleft(1L, int(selection_id & 63))")}
-    )
+    numbered = materialize(selections.withColumn("place", F.monotonically_increasing_id()))
+    selections = numbered.withColumns({"word": F.expr("place div 64"), "bit": F.expr("shiftleft(1L, int(place % 64))")})
     matches = materialize_summary(_matching_cells(star[FACTS], selections))
     masks = materialize(_id_masks(star[FACTS], matches))
     return merge_counts(
