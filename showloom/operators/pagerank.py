@@ -17,7 +17,7 @@ def pagerank(
     edges: DataFrame,
     iterations: int = 10,
     damping: float = 0.85,
-    edges_per_lane: int = 250_000,
+    edges_per_lane: int = 1_000_000,
     short_key: Callable[[str], Column] = F.xxhash64,
 ) -> DataFrame:
     """The `degree` and `score` of every `node` with a `neighbour` other than itself. Repeated edges count once.

@@ -17,6 +17,7 @@ from showloom.sources.folders import Location, listed_paths, read_texts
 OK, EMPTY, BROKEN, MISSING_COLUMNS = "ok", "empty", "broken", "missing_columns"
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
+_MOST_BROADCAST_PATHS = 200_000
 
 VERDICT_COLUMNS = (
     "path string, file_id long, size_bytes long, status string, row_count long, column_count long, "
@@ -73,10 +74,14 @@ class LandedFiles:
 
     def titles(self, verdicts: DataFrame) -> DataFrame:
         """The data records of the files that load, as `path` plus the raw table's columns, by position."""
-        accepted = verdicts.where(F.isnull("reason"))
-        records = self.records.where(~F.col("is_header")).join(accepted, "path", "left_semi")
+        files = self.paths.join(verdicts, "path", "full")
+        loads = F.isnotnull("status") & F.isnull("reason")
+        size, refusals = files.agg(total("size_bytes", loads), F.count_if(~loads)).first()
+        refused = files.where(~loads).select("path")
+        if refusals <= _MOST_BROADCAST_PATHS:
+            refused = F.broadcast(refused)
+        records = self.records.where(~F.col("is_header")).join(refused, "path", "left_anti")
         # Spark gives a task only a few files, however tiny, and each task would write a tiny file of its own.
-        (size,) = accepted.agg(total("size_bytes")).first()
         records = records.coalesce(max(size // _BYTES_PER_TASK, verdicts.sparkSession.sparkContext.defaultParallelism))
         titles = records.withColumn("fields", parse_record("record", TITLE_COLUMNS)).select("path", "fields.*")
         return titles.withColumn("release_year", F.col("release_year").cast("long")).select("path", *TITLE_COLUMNS)

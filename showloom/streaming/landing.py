@@ -9,7 +9,7 @@ from showloom.schema import TITLES
 from showloom.sources.folders import listed_paths, literal_path
 from showloom.sources.landing import EMPTY, VERDICT_COLUMNS, LandedFiles, file_id
 from showloom.sources.warehouse import Warehouse
-from showloom.streaming.runner import start_stream
+from showloom.streaming.runner import read_new_files, start_stream
 
 STREAMED_TITLES = "raw_titles_streamed"
 STREAMED_VERDICTS = "landing_verdicts_streamed"
@@ -37,9 +37,7 @@ def start_landing_load(
             verdicts = warehouse.replace_batch(STREAMED_VERDICTS, files.verdicts(), batch_id)
             warehouse.replace_batch(STREAMED_TITLES, files.titles(verdicts), batch_id)
 
-    reader = warehouse.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    files = read_new_files(warehouse.spark, folder, "binaryFile", _FILE_COLUMNS, files_per_batch)
     return start_stream(files.select("path"), warehouse, STREAMED_TITLES, write_batch, create_tables, interval)
 
 

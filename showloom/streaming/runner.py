@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from showloom.errors import CatalogError
 from showloom.session import session_defaults
@@ -19,6 +20,15 @@ _STATE_ON_DISK = {
 }
 
 
+def read_new_files(
+    spark: SparkSession, folder: str, file_format: str, columns: StructType | str, files_per_batch: int
+) -> DataFrame:
+    """The files that appear in a folder or its subfolders, as a stream, however late they come."""
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(folder, file_format, columns, **options)
+
+
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -36,9 +36,9 @@ _CHOICES = {
 }
 
 
-def write_tables(folder: Path) -> None:
+def write_tables(folder: Path, seed: int = 7) -> None:
     """Write all six input tables, each as a few Parquet files so that several tasks read it."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     tables = {
         "raw_titles": (_raw_titles(chance), schema.TITLES),
         "landed_files": (_landed_files(chance), schema.DELIVERIES),

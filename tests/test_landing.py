@@ -75,6 +75,13 @@ def test_a_second_load_replaces_the_first(warehouse, tmp_path, caplog):
     assert "s2 | Movie | Title s2 | 2019 | PG | 90 min" in caplog.text
 
 
+def test_a_file_that_lands_after_the_check_is_not_loaded_unchecked(spark, warehouse, tmp_path):
+    write_files(tmp_path, {"é [1].csv": csv_text([title("s1")]), "é [2].csv": csv_text([title("s2")]) + "short\n"})
+    loading.check_landing(warehouse, LandedFiles.open(spark, str(tmp_path)))
+    write_files(tmp_path, {"late.csv": csv_text([title("s3")])})
+    assert rows_of(loading.load_raw(warehouse, LandedFiles.open(spark, str(tmp_path))), "show_id") == [("s1",)]
+
+
 def test_a_failed_load_leaves_the_earlier_table(warehouse, tmp_path):
     sound = csv_text([title("s2")])
     write_files(tmp_path, {"first/a.csv": csv_text([title("s1")]), "bare/a.csv": HEADER})

@@ -30,13 +30,15 @@ def warehouse(spark, tmp_path, set_conf):
         (change_feed.GENRE_COUNTS, "stream_genre_counts"),
     ],
 )
-def test_a_change_stream_survives_a_crash_after_writing(
+def test_a_change_stream_survives_a_crash_and_files_that_are_years_late(
     spark, warehouse, odd_folder, tmp_path, monkeypatch, table, specification
 ):
     changes = [row.asDict() for row in read_dataset(spark, odd_folder, "title_changes").collect()]
 
     def deliver_and_run(part, target):
-        write_parquet(tmp_path / "feed" / f"{part}.parquet", changes[part::3], schema.CHANGES)
+        file = tmp_path / "feed" / f"{part}.parquet"
+        write_parquet(file, changes[part::3], schema.CHANGES)
+        os.utime(file, (1e9 + part * 1e8,) * 2)
         stream = change_feed.read_changes(spark, str(tmp_path / "feed"), files_per_batch=1)
         if table == change_feed.GENRE_COUNTS:
             query = change_feed.start_genre_counts(read_raw_titles(spark, odd_folder), stream, target)
