@@ -28,7 +28,8 @@ def dense_matrix(
     with nothing to show are dropped unless `keep_empty_rows` is set.
 
     The result is meant for a chart: each axis must either have a top list or be small by nature, like
-    years. `cells` is computed once and may have any number of labels on an axis with a top list.
+    years. An axis with a top list may have any number of labels, though for very many it is faster to apply
+    `keep_leaders` first.
     """
     shown = F.col(column).isNotNull()
     if top_columns is not None:

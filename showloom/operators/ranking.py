@@ -1,10 +1,12 @@
-"""Top lists over tables with one row per key. Ties always go to the smaller key."""
+"""Top lists over tables of counts. Ties always go to the smaller key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showloom.operators.counting import sum_by
+
 
 def largest_first(amount: str, key: str) -> list[Column]:
     """The sort order of a top list."""
@@ -28,6 +30,13 @@ def top_k_per_group(counts: DataFrame, group: str, key: str, amount: str, k: int
     return leaders.withColumn("rank", F.col("rank").cast("long"))
 
 
+def keep_leaders(cells: DataFrame, key: str, amount: str, k: int) -> DataFrame:
+    """From a table with several rows per key, the rows of the k non-null keys with the largest total."""
+    cells = cells.where(F.isnotnull(key))
+    leaders = sum_by(cells, key, amount=amount).orderBy(*largest_first(amount, key)).limit(k)
+    return cells.join(F.broadcast(leaders.select(key)), key)
+
+
 def flag_leaders(rows: DataFrame, ranked: DataFrame, key: str, order: Sequence[Column], k: int, name: str) -> DataFrame:
     """Add a boolean column: whether the row's key is among the first k of `ranked` in the given order."""
     leaders = ranked.orderBy(*order).limit(k).select(key, F.lit(True).alias(name))

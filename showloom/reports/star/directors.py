@@ -7,7 +7,7 @@ from showloom.functions.numbers import percent
 from showloom.model.star import TITLES
 from showloom.operators.counting import count_by
 from showloom.operators.matrices import dense_matrix
-from showloom.operators.ranking import top_k
+from showloom.operators.ranking import keep_leaders, top_k
 from showloom.reports.star.selection import SelectedStar, dated
 
 
@@ -21,8 +21,8 @@ def director_year_matrix(selected: SelectedStar, size: int = 10) -> DataFrame:
 
     Undated titles count toward the lead, so a leader without dated titles leaves the matrix a row short.
     """
-    cells = selected.counts(TITLES, "director", "year_added")
-    return dense_matrix(cells, "director", "year_added", "titles", top_rows=size)
+    cells = keep_leaders(selected.counts(TITLES, "director", "year_added"), "director", "titles", size)
+    return dense_matrix(cells, "director", "year_added", "titles")
 
 
 def director_debuts(selected: SelectedStar) -> DataFrame:
