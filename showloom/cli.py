@@ -179,7 +179,7 @@ def _parser() -> ArgumentParser:
 
     target = ArgumentParser(add_help=False, parents=[session])
     target.add_argument("--namespace", required=True, help="the database that holds the tables")
-    target.add_argument("--location", help="folder in which to create the namespace; without it, it must exist")
+    target.add_argument("--location", help="absolute path or URI at which to create the namespace if it is missing")
 
     run = ArgumentParser(add_help=False, parents=[target])
     run.add_argument("--strict", action="store_true", help="fail on one refused file or unreadable date")

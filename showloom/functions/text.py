@@ -33,7 +33,8 @@ def blank_to(text: ColumnOrName, default: str) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty or only white space."""
-    return F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)), F.lit("")) == ""
+    text = as_column(text)
+    return text.isNull() | (~text.between("!", "~") & (F.btrim(text, F.lit(WHITE_SPACE)) == ""))
 
 
 def equals_ignoring_case(text: ColumnOrName, literal: str) -> Column:
