@@ -12,7 +12,7 @@ from showloom.functions.lists import first_item
 from showloom.functions.text import blank_to, first_number
 from showloom.operators.classification import NaiveBayes, area_under_roc
 from showloom.schema import TV_SHOW, UNKNOWN
-from showloom.sources.scratch import materialize_measured, materialize_summary
+from showloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def second_season_model(raw: DataFrame) -> Evaluation:
 
     chance = F.when(F.col("prediction") == "true", F.col("confidence")).otherwise(1 - F.col("confidence"))
     score = F.coalesce(chance, F.lit(0.5)).alias("score")
-    scored = materialize_summary(model.predict(shows.where("held_out")).select("show_id", "renewed", score))
+    scored = materialize(model.predict(shows.where("held_out")).select("show_id", "renewed", score))
     quality = area_under_roc(scored, "renewed", "score")
     logger.info("Renewal model, area under the ROC curve on the held-out year: %s", quality)
     return Evaluation(scored, quality)
@@ -68,10 +68,11 @@ def _suggest(rows: DataFrame, label: str, is_missing: Column, evidence: Sequence
     """Predict the label for the rows of subset `missing` and `test`, having learnt from all others."""
     rows = _with_held_out(rows).withColumn("subset", F.when(is_missing, "missing").when(F.col("held_out"), "test"))
     model = NaiveBayes.fit(rows.where(F.isnull("subset")), label, evidence)
-    predictions = model.predict(rows.where(F.isnotnull("subset"))).select("show_id", "subset", label, "prediction")
+    cases = rows.where(F.isnotnull("subset"))
+    predictions = materialize(model.predict(cases).select("show_id", "subset", label, "prediction"))
 
-    correct = F.when(F.col("subset") == "test", F.col(label).eqNullSafe(F.col("prediction")).cast("double"))
-    predictions, (accuracy,) = materialize_measured(predictions, F.avg(correct))
+    correct = F.col(label).eqNullSafe(F.col("prediction")).cast("double")
+    (accuracy,) = predictions.where(F.col("subset") == "test").agg(F.avg(correct)).first()
     logger.info("Suggested %s, accuracy on the held-out year: %s", label, accuracy)
     return Evaluation(predictions.withColumnRenamed("prediction", f"predicted_{label}"), accuracy)
 

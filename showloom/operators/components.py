@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showloom.operators.kernels import in_chunks, lowest_reachable
-from showloom.sources.scratch import materialize_measured
+from showloom.session import has_rows
+from showloom.sources.scratch import materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -24,22 +25,22 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     of the same node are linked, and those links are the next pass's graph. They are picked by a fresh hash
     every time, so the graph shrinks by a constant factor whatever its shape, and even a long chain takes a
     logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+    A repeated task must cut the same chunks, so `edges` must come in a repeatable order, as rows from files do.
     """
     # A node has one row per chunk that holds it, however many edges it has.
     sightings = Window.partitionBy("node").orderBy("representative")
-    is_link = F.col("representative") != F.col("component")
+    merging = {"component": F.first("representative").over(sightings), "is_first": F.row_number().over(sightings) == 1}
     passes = []
     while True:
-        merged = _representatives(edges, len(passes), edges_per_chunk).withColumns(
-            {"component": F.first("representative").over(sightings), "is_first": F.row_number().over(sightings) == 1}
-        )
-        merged, (links,) = materialize_measured(merged, F.count_if(is_link))
+        merged = materialize(_representatives(edges, len(passes), edges_per_chunk).withColumns(merging))
         passes.append(merged.where("is_first").select("node", "component"))
-        if not links:
+        links = merged.where(F.col("representative") != F.col("component")).select("representative", "component")
+        if not has_rows(links):
             break
-        edges = merged.where(is_link).select("representative", "component").toDF("node", "neighbour").distinct()
-        # Sorting makes a repeated task cut the same chunks. Rebalancing splits the edges of a hub.
-        edges = both_directions(edges).hint("rebalance", "node").sortWithinPartitions("node", "neighbour")
+        edges = both_directions(links.toDF("node", "neighbour").distinct())
+        # Rebalancing brings a node's edges together, but splits those of a hub.
+        edges = edges.hint("rebalance", "node").sortWithinPartitions("node", "neighbour")
 
     labels = passes.pop()
     for earlier in reversed(passes):

@@ -1,7 +1,7 @@
 """The wide view in the forms that reports ask for: read from the view itself, or worked out from raw rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Set
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from showloom.functions.lists import all_items
 from showloom.functions.text import blank_to, blank_to_null, is_blank
 from showloom.model.star import COUNTRIES, GENRES, RATINGS, TITLES, RawStar
 from showloom.model.wide import SEPARATOR
-from showloom.operators.counting import count_by
+from showloom.operators.counting import count_by, stack
 from showloom.schema import UNKNOWN
 from showloom.sources.scratch import materialize
 
@@ -80,15 +80,10 @@ class RawView(WideView):
         self._raw = raw
 
     def weighted(self, *columns: str) -> DataFrame:
-        joined = _OWN_VALUES.keys() & {_LISTS.get(column, column) for column in columns}
-        rows = titles.with_year_added(self._raw) if "year_added" in columns else self._raw
-        rows = rows.join(self._shared_values(joined), "show_id", "left")
-        is_single = F.isnull("titles") & F.isnotnull("show_id")
-        for name in sorted(joined):
-            value = F.when(is_single, _OWN_VALUES[name]()).otherwise(F.col(f"shared_{name}"))
-            rows = with_costly_column(rows, name, value)
+        names = list(dict.fromkeys(_LISTS.get(column, column) for column in columns))
+        rows = self._single_rows(names).unionByName(self._repeated_rows(names))
         values = [_as_text(_LISTS[column]).alias(column) if column in _LISTS else column for column in columns]
-        return rows.select(*values, F.coalesce("titles", F.lit(1)).alias("titles"))
+        return rows.select(*values, "titles")
 
     def facts(self) -> DataFrame:
         return titles.with_year_added(self._raw.select("show_type", "date_added").distinct())
@@ -106,22 +101,35 @@ class RawView(WideView):
         )
         return materialize(ids.where(F.col("copies") > 1))
 
-    def _shared_values(self, names: Set[str]) -> DataFrame:
-        """The named values that the view joins to every fact of a repeated id, weighted by `titles`."""
-        shared = self._repeats
-        star = RawStar(self._raw.join(shared, "show_id", "left_semi"))
-        for table, offered, count in ((TITLES, {"title", "director"}, "named"), (RATINGS, {"rating"}, "copies")):
-            if asked := sorted(offered & names):
-                counts = count_by(star[table], "show_id", *asked, name=count)
-                shared = shared.drop(count).join(counts, "show_id", "left")
+    def _single_rows(self, names: Sequence[str]) -> DataFrame:
+        rows = _with_year(self._raw.join(self._repeats, "show_id", "left_anti"), names)
+        for name in names:
+            if name in _OWN_VALUES:
+                rows = with_costly_column(rows, name, F.when(F.isnotnull("show_id"), _OWN_VALUES[name]()))
+        return rows.select(*names, F.lit(1).cast("long").alias("titles"))
+
+    def _repeated_rows(self, names: Sequence[str]) -> DataFrame:
+        """Every side is counted by the columns asked of it before it is joined, and the counts are multiplied."""
+        keys = dict.fromkeys([*self._repeats.columns, *(name for name in names if name not in _OWN_VALUES)])
+        rows = count_by(_with_year(self._raw.join(self._repeats, "show_id"), names), *keys, name="facts")
+        star = RawStar(self._raw.join(self._repeats, "show_id", "left_semi"))
         for table, item, name in ((COUNTRIES, "country", "country_list"), (GENRES, "genre", "genre_list")):
             if name in names:
                 lists = star[table].groupBy("show_id").agg(F.collect_set(item).alias(name))
-                shared = shared.join(lists, "show_id", "left")
-        if shared is not self._repeats:
-            shared = materialize(shared)
-        weight = (F.col("copies") * F.greatest("named", F.lit(1))).alias("titles")
-        return shared.select("show_id", weight, *(F.col(name).alias(f"shared_{name}") for name in sorted(names)))
+                rows = rows.join(lists, "show_id", "left")
+        if "rating" in names:
+            rows = rows.drop("copies").join(count_by(star[RATINGS], "show_id", "rating", name="copies"), "show_id")
+        if asked := [name for name in names if name in ("title", "director")]:
+            # With a row for each unnamed id this can be an inner join, of which Spark can split either side.
+            unnamed = self._repeats.where(F.col("named") == 0).select("show_id")
+            named = count_by(star[TITLES], "show_id", *asked, name="named")
+            rows = rows.drop("named").join(stack([named, unnamed]), "show_id")
+        weight = F.col("facts") * F.col("copies") * F.greatest("named", F.lit(1))
+        return rows.select(*names, weight.alias("titles"))
+
+
+def _with_year(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    return titles.with_year_added(raw) if "year_added" in names else raw
 
 
 def _as_text(items: str) -> Column:

@@ -7,8 +7,7 @@ an expiry rule.
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from showloom.errors import CatalogError
 
@@ -32,17 +31,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
-    """Materialize the rows, and evaluate some aggregates over them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(f"measure_{number}") for number, measure in enumerate(measures)]
-    return materialize(rows.observe(observation, *named)), list(observation.get.values())
-
-
 def materialize_summary(counts: DataFrame) -> DataFrame:
     """Materialize a table of counts. If it turns out small, rolling it up further needs no more shuffles."""
-    stored, (size,) = materialize_measured(counts, F.count("*"))
-    return stored.coalesce(1) if size <= _ROWS_FOR_ONE_TASK else stored
+    stored = materialize(counts)
+    return stored.coalesce(1) if stored.count() <= _ROWS_FOR_ONE_TASK else stored
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -11,10 +11,10 @@ from showloom.model.star import RawStar
 from showloom.model.wide import publish_wide_view
 from showloom.plans.modelling import build_star
 from showloom.registry import all_queries
-from showloom.reports.star import countries, genres
+from showloom.reports.star import countries, directors, genres
 from showloom.reports.star.selection import SelectedStar
 from showloom.reports.studies import people
-from showloom.reports.view import catalog, talent
+from showloom.reports.view import catalog, series, talent
 from showloom.reports.view.rows import RawView
 from showloom.reports.view.selection import SelectedView
 from showloom.sources.datasets import read_raw_titles
@@ -84,3 +84,13 @@ def test_the_pairs_of_a_hot_id_are_counted_and_not_listed(spark, as_if_large):
     assert rows_of(people.top_cast_per_country(raw)) == [("Norland", "Bo", 1, 1)]
     assert rows_of(catalog.rating_counts(view)) == [("PG", copies**3)]
     assert rows_of(talent.new_vs_returning_directors(view)) == [(2020, talent.NEW, copies**3, 100.0)]
+
+
+def test_a_hot_id_whose_copies_all_differ_takes_linear_work(spark, as_if_large):
+    copies = 200_000
+    raw = frame(spark, [title("s1")]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    raw = raw.withColumns(dict.fromkeys(["title", "director"], F.col("copy").cast("string"))).drop("copy")
+    view = SelectedView(RawView(raw))
+    assert rows_of(directors.director_repeat_rate(SelectedStar(RawStar(raw)))) == [(copies, copies, 100.0)]
+    assert rows_of(talent.new_vs_returning_directors(view)) == [(2020, talent.NEW, copies**3, 100.0)]
+    assert rows_of(series.franchise_distribution(view)) == [(copies**2 - 1, copies, True)]

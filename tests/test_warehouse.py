@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from showloom.errors import CatalogError, MissingNamespaceError
-from showloom.sources.scratch import materialize, materialize_measured, scratch_folder
+from showloom.sources.scratch import materialize, materialize_summary, scratch_folder
 from showloom.sources.warehouse import Warehouse
 from tests.helpers import forget_tables, rows_of
 
@@ -81,9 +81,9 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_rows_are_measured_while_they_are_stored(spark):
-    for size, expected in ((4, [4, 3]), (0, [0, None])):
-        assert materialize_measured(spark.range(size).distinct(), F.count("*"), F.max("id"))[1] == expected
+def test_only_a_small_summary_is_left_to_one_task(spark):
+    small, large = (materialize_summary(spark.range(size, numPartitions=4)) for size in (10, 200_000))
+    assert small.rdd.getNumPartitions() == 1 < large.rdd.getNumPartitions()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
