@@ -32,8 +32,8 @@ _FEATURE_BITS = 22
 # A word's rate is its count per this many words; shorter texts count as this long.
 _RATE_WORDS = 100
 
-# A word enters a link if its G statistic against the label reaches this, which chance does once in 10,000 times.
-_MIN_EVIDENCE = 15.0
+# A word enters a link if its G statistic against the label reaches this, which chance does once in 100 times.
+_MIN_EVIDENCE = 6.6
 
 
 class _Link(NamedTuple):
@@ -76,13 +76,14 @@ def fit_chain(
     categories: Mapping[str, Column],
     max_rows: int = 20_000,
     folds: int = 5,
-    penalty: float = 0.3,
+    penalty: float = 0.02,
 ) -> ToxicityChain:
     """Fit a chain on at most `max_rows` labelled documents, chosen by a hash of their id.
 
     `labels` has a doc_id, and `categories` says in chain order how each label follows from its other columns and
     the text. A null label teaches its category nothing. An id with several rows counts once, with its greatest
-    text and labels, and so does a text with several ids. A category without a positive example predicts 0.
+    text and labels, and so does a text with several ids. The positive examples of a category weigh as much as all
+    others together, so probabilities are those for even odds. A category without any predicts 0.
     """
     sample = _labelled_sample(docs, labels, categories, max_rows)
     (words, offsets), (values, _) = arrays.list_values(sample["words"]), arrays.list_values(sample["rates"])
@@ -158,7 +159,9 @@ def _word_rates(texts: pa.Array) -> Sparse:
 
 def _fit_link(rates: Sparse, earlier: np.ndarray, positive: np.ndarray, used: np.ndarray, penalty: float) -> _Link:
     words = _telling_words(rates, positive & used, used)
-    return _Link(words, fit_logistic(_chosen(rates, words).with_columns(earlier), positive, used * 1.0, penalty))
+    imbalance = max((used & ~positive).sum() / max((used & positive).sum(), 1), 1)
+    row_weights = used * np.where(positive, imbalance, 1.0)
+    return _Link(words, fit_logistic(_chosen(rates, words).with_columns(earlier), positive, row_weights, penalty))
 
 
 def _telling_words(rates: Sparse, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
