@@ -14,6 +14,7 @@ have the same anchor. Neighbouring suffixes mostly do too, so they travel as one
 3. Send the repeated spans back to the blocks, and cut them from the texts.
 """
 
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -84,7 +85,7 @@ def without_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     What a cut leaves of a character of several bytes goes too. Texts without repeats, null ones included, and all
     other columns are unchanged.
     """
-    text = F.when(F.col("text").isNotNull(), F.arrow_udf(_whole_characters, "string")("kept"))
+    text = F.when(F.col("text").isNotNull(), F.arrow_udf(_whole_characters, "string")("kept", "removed"))
     is_left = "n_bytes = 0 OR length(kept) > 0"
     return keeping_columns(docs, lambda rows: remove_repeats(rows, min_length).where(is_left).withColumn("text", text))
 
@@ -234,13 +235,15 @@ def _judge(bucket: pa.Table, depth: int) -> pa.Table:
     data, offsets = arrays.text_bytes(segments["bytes"])
     positions = arrays.ranges(offsets[:-1], np.diff(offsets) - depth + 1)
     order, common = suffix_array(data, positions, depth)
-    repeated = np.zeros(len(data) + 1, bool)
+    repeated = np.zeros(len(data), bool)
     repeated[positions[order]] = longest_previous_factors(order, common, depth) >= depth
 
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    owners = np.searchsorted(offsets, edges[::2], "right") - 1
+    continues = repeated & np.roll(repeated, 1)
+    continues[offsets[:-1]] = False
+    firsts, lasts = np.flatnonzero(repeated & ~continues), np.flatnonzero(repeated & ~np.roll(continues, -1))
+    owners = np.searchsorted(offsets, firsts, "right") - 1
     shift = starts[owners] - offsets[owners]
-    spans = _table(blocks[owners], edges[::2] + shift, edges[1::2] + depth - 1 + shift, 0)
+    spans = _table(blocks[owners], firsts + shift, lasts + depth + shift, 0)
     earliest = segments.filter(segments["crowded"].to_numpy() & ~repeated[offsets[:-1]])
     return pa.concat_tables([settled, spans, earliest])
 
@@ -265,8 +268,15 @@ def _cut(docs: pa.Table, spans: pa.Table) -> Columns:
     }
 
 
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    return pa.array((text.as_py().decode(errors="ignore").encode() for text in kept), pa.string())
+def _whole_characters(kept: pa.Array, removed: pa.Array) -> pa.Array:
+    """Decode the stretches between cuts one by one, so that parts of two characters never make a third."""
+
+    def decoded(data: bytes, spans: list[dict[str, int]]) -> bytes:
+        gone = accumulate(span["end"] - span["start"] for span in spans)
+        cuts = [0, *(span["end"] - before for span, before in zip(spans, gone)), len(data)]
+        return "".join(data[start:end].decode(errors="ignore") for start, end in pairwise(cuts)).encode()
+
+    return pa.array((decoded(data.as_py(), spans.as_py()) for data, spans in zip(kept, removed)), pa.string())
 
 
 def _corpus_order(doc_ids: pa.ChunkedArray, *tie_breaks: np.ndarray) -> np.ndarray:
