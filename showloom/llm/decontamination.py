@@ -76,8 +76,8 @@ def find_leaks(
         own_items, own_postings = (rows.where(F.col("shard") == shard).toArrow() for rows in (items, postings))
         leaks = _search(_Shard.of(own_items, own_postings), criteria)
         if shard:
-            docs, leaks = store(docs), F.array_sort(F.concat("leaks", leaks))
-        docs = with_fields(docs, F.struct(leaks.alias("leaks")))
+            docs, leaks = store(docs), F.concat("leaks", leaks)
+        docs = with_fields(docs, F.struct(F.sort_array(leaks).alias("leaks")))
     return docs.withColumn("is_contaminated", F.array_size("leaks") > 0)
 
 
@@ -121,7 +121,7 @@ def _split_items(items: DataFrame) -> DataFrame:
 
 
 class _Shard(NamedTuple):
-    """Some items in the order of their ids, their words as a ragged array, and the index of their pieces."""
+    """Some items, their words as a ragged array, and the index of their pieces."""
 
     item_ids: list[int | None]
     asked: np.ndarray
@@ -132,7 +132,6 @@ class _Shard(NamedTuple):
 
     @classmethod
     def of(cls, items: pa.Table, postings: pa.Table) -> "_Shard":
-        items = items.sort_by("item_id")
         words, offsets = arrays.list_values(items["words"])
         rows = pc.index_in(postings["item"], items["item"].combine_chunks()).to_numpy().astype(np.int64)
         pieces, entries = np.unique(rows << 32 | postings["piece"].to_numpy(), return_inverse=True)
@@ -154,7 +153,7 @@ def _search(shard: _Shard, criteria: LeakCriteria) -> Column:
             if overlaps := _verify(sought, shard.asked[item], nearby, criteria):
                 figures = zip((score, *overlaps), found[row].get(item, (0.0, 0.0, 0.0)))
                 found[row][item] = [None if new is None else max(new, best) for new, best in figures]
-        return {"leaks": [[(shard.item_ids[item], *own[item]) for item in sorted(own)] for own in found]}
+        return {"leaks": [[(shard.item_ids[item], *figures) for item, figures in own.items()] for own in found]}
 
     return text_function(search, _LEAKS)(F.col("text"))["leaks"]
 
