@@ -1,19 +1,20 @@
 """Replacing some titles in a stored table at the cost of those titles, not of the table.
 
 Edited ids are scattered, so even a modest batch touches nearly every file of a table. Instead of copying them
-all, the table `<name>` becomes a view that lays the small table `<name>_patch` over the untouched `<name>_base`.
-When the patch has grown large, it is folded into the base.
+all, the table's view lays a small patch over its untouched base. When the patch has grown large, it is folded
+into the base.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showloom.operators.counting import stack
-from showloom.sources.warehouse import Warehouse
+from showloom.sources.warehouse import ROWS, Warehouse
 
 # A patch never covers more ids than this, so readers can broadcast them and leave the base unshuffled.
 MOST_PATCHED_IDS = 1_000_000
 
+_PATCH = "patch"
 _VIEW = """
 SELECT /*+ BROADCAST(patched) */ *
 FROM {base} AS base
@@ -28,31 +29,15 @@ def replace_titles(
 ) -> tuple[DataFrame, DataFrame]:
     """Put `rows` in place of all rows whose show_id is among the distinct `ids`; return the table before and after.
 
-    At any moment, readers see either all the old rows of a title or all its new ones.
+    Readers see either the whole earlier table or the whole new one, wherever this is stopped.
     """
-    base, patch = f"{name}_base", f"{name}_patch"
-    ids = ids.select("show_id")
+    before, parts, ids = warehouse.read(name), warehouse.parts(name), ids.select("show_id")
     entries = stack([rows.withColumn("hides_base", F.lit(False)), ids.withColumn("hides_base", F.lit(True))])
-    if not warehouse.exists(name) and warehouse.exists(base):
-        # An earlier call was stopped between renaming the table and creating the view.
-        _publish(warehouse, name, base, patch)
-    before, is_patched = warehouse.read(name), warehouse.is_view(name)
-    if is_patched:
-        entries = entries.unionByName(warehouse.read(patch).join(ids, "show_id", "left_anti"))
+    if _PATCH in parts:
+        entries = entries.unionByName(warehouse.spark.table(parts[_PATCH].table).join(ids, "show_id", "left_anti"))
 
     if entries.where("hides_base").count() > most_patched_ids:
-        warehouse.replace(base if is_patched else name, before.join(ids, "show_id", "left_anti").unionByName(rows))
-        if is_patched:
-            warehouse.replace(patch, entries.limit(0))
-    else:
-        warehouse.replace(patch, entries)
-        if not is_patched:
-            warehouse.rename(name, base)
-            _publish(warehouse, name, base, patch)
-    return before, warehouse.read(name)
-
-
-def _publish(warehouse: Warehouse, name: str, base: str, patch: str) -> None:
-    columns = ", ".join(warehouse.read(base).columns)
-    query = _VIEW.format(base=warehouse.qualified(base), patch=warehouse.qualified(patch), columns=columns)
-    warehouse.create_view(name, query)
+        return before, warehouse.replace(name, before.join(ids, "show_id", "left_anti").unionByName(rows))
+    patch = warehouse.write_part(name, _PATCH, entries)
+    query = _VIEW.format(base=parts[ROWS].table, patch=patch.table, columns=", ".join(before.columns))
+    return before, warehouse.create_view(name, query)

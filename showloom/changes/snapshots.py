@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.schema import TITLE_COLUMNS
+from showloom.session import summary_frame
 from showloom.sources.scratch import materialize
 from showloom.sources.warehouse import Warehouse
 
@@ -22,6 +23,15 @@ HISTORY_TABLE = "title_history"
 
 _CONTENT_COLUMNS = [column for column in TITLE_COLUMNS if column != "show_id"]
 
+# A batch of closed versions is numbered by the exports merged before it, so that of a stopped merge stays hidden
+# until the next one replaces it. Naming the part with the merged days makes it switch together with the rows.
+_HISTORY_VIEW = """
+WITH merged_days AS (SELECT * FROM {days})
+SELECT * FROM {valid}
+UNION ALL
+SELECT * EXCEPT (batch_id) FROM {closed} WHERE batch_id <= {last_batch:d}
+"""
+
 
 def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per export and id, whether it was `added`, `removed` or `changed` since the export before.
@@ -49,12 +59,13 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def extend_history(history: DataFrame | None, snapshots: DataFrame) -> DataFrame:
+def extend_history(history: DataFrame | None, snapshots: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
     """One row per version and unbroken run of exports that hold it, from a history and later exports.
 
     valid_from is the run's first export; valid_to is the first export after it, or null while it lasts.
+    `dates` are the days of the exports in order, by default those that `snapshots` has rows for.
     """
-    dates = _export_dates(snapshots)
+    dates = _export_dates(snapshots) if dates is None else dates
     sightings = _numbered(snapshots, dates).withColumn("valid_from", F.lit(None).cast("date"))
     if history is not None:
         # The versions that are still valid act as export 0, just before the new ones.
@@ -75,19 +86,41 @@ def extend_history(history: DataFrame | None, snapshots: DataFrame) -> DataFrame
 def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Fold exports into the stored history, creating it if need be, and return it.
 
-    Exports must be merged in date order. Those that the history has already reached are skipped, so merging
-    the same ones again changes nothing.
+    The history remembers the days that it has merged and skips those, so merging an export again changes nothing.
+    Later exports add the versions that they close to the stored ones, and rewrite only those that are still valid.
+    An export that is older than a merged one is spliced in, which rewrites the whole history.
     """
-    if not warehouse.exists(HISTORY_TABLE):
-        return warehouse.replace(HISTORY_TABLE, extend_history(None, snapshots))
-
-    history = warehouse.read(HISTORY_TABLE)
-    (reached,) = history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()
-    newer = snapshots.where(F.col("snapshot_date") > reached) if reached else snapshots
-    if newer.isEmpty():
-        logger.info("%s already reaches %s; no export is newer", HISTORY_TABLE, reached)
-        return history
-    return warehouse.replace(HISTORY_TABLE, extend_history(history, newer))
+    spark, parts = warehouse.spark, warehouse.parts(HISTORY_TABLE)
+    merged = _export_dates(spark.table(parts["days"].table)) if parts else []
+    unseen = sorted(set(_export_dates(snapshots)) - set(merged))
+    if parts and not unseen:
+        logger.info("%s has all these exports already", HISTORY_TABLE)
+        return warehouse.read(HISTORY_TABLE)
+
+    exports = snapshots.where(F.col("snapshot_date").isin(unseen))
+    if merged and unseen[0] > merged[-1]:
+        versions, closed = extend_history(spark.table(parts["valid"].table), exports, unseen), parts["closed"]
+    else:
+        if merged:
+            exports = exports.unionByName(_restored_exports(warehouse.read(HISTORY_TABLE), merged))
+        versions = extend_history(None, exports, sorted(merged + unseen))
+        closed = warehouse.batched_part(HISTORY_TABLE, "closed", versions.schema.toDDL())
+
+    versions, is_valid = materialize(versions), F.isnull("valid_to")
+    warehouse.replace_batch(closed, versions.where(~is_valid), batch_id=len(merged))
+    valid = warehouse.write_part(HISTORY_TABLE, "valid", versions.where(is_valid))
+    calendar = summary_frame(spark, [(day,) for day in merged + unseen], "snapshot_date date")
+    days = warehouse.write_part(HISTORY_TABLE, "days", calendar.coalesce(1))
+    query = _HISTORY_VIEW.format(valid=valid.table, closed=closed.table, days=days.table, last_batch=len(merged))
+    return warehouse.create_view(HISTORY_TABLE, query)
+
+
+def _restored_exports(history: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The exports of these days, as far as the history made from them tells."""
+    held = F.filter(
+        _date_array(dates), lambda day: (day >= F.col("valid_from")) & F.coalesce(day < F.col("valid_to"), F.lit(True))
+    )
+    return history.select(F.explode(held).alias("snapshot_date"), *TITLE_COLUMNS)
 
 
 def _export_dates(snapshots: DataFrame) -> list[date]:

@@ -1,14 +1,16 @@
 """Named Parquet tables and views in one namespace of Spark's catalog.
 
-Spark's overwrite mode deletes a table's files before it writes the new ones. Here every write goes to a
-new folder instead, and the catalog is pointed at it only once it is complete. A failed or stopped job
-therefore leaves the earlier table as it was, and a reader keeps the version it started with. Earlier
-versions are never deleted by this library; `superseded_folders` lists them.
+Spark's overwrite mode deletes a table's files before it writes the new ones. Here the name that readers use is
+a view for life, over parts that are external tables named `<name>__<role>_<version>`. A job writes new parts to
+new folders, and then one `ALTER VIEW` switches to them, whatever their number, columns or layout. Wherever the job
+stops, the name shows either all the earlier rows or all the new ones, and a reader keeps the version it started
+with. Files are never deleted by this library; `superseded_folders` lists those that nothing uses.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -19,9 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showloom.errors import CatalogError, MissingNamespaceError
 from showloom.sources.folders import literal_path, matching_paths
-from showloom.sources.journal import Journal
 from showloom.sources.scratch import scratch_folder
 
+# The role of the only part of a plain table.
+ROWS = "rows"
+
+_VERSION = r"[0-9]{8}t[0-9]{6}_[0-9a-f]{12}"
+
 
 class Buckets(NamedTuple):
     """A hash layout. Tables with equal buckets are joined and grouped on the column without a shuffle."""
@@ -30,6 +36,13 @@ class Buckets(NamedTuple):
     column: str
 
 
+class Part(NamedTuple):
+    """Some of the rows behind the name `owner`: a `table` of the catalog, quoted for use in SQL."""
+
+    owner: str
+    table: str
+
+
 class Warehouse:
     """An existing namespace. Opening a missing one fails at once, before a job has done any work."""
 
@@ -39,31 +52,17 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         self.location = unquote(spark.catalog.getDatabase(namespace).locationUri).rstrip("/")
-        self._journal: Journal | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, namespace: str, location: str) -> Warehouse:
-        """Open the namespace, first creating it at `location` if it is missing.
-
-        In a session without a metastore, the tables that earlier processes left there are registered again.
-        """
-        is_new = not spark.catalog.databaseExists(namespace)
-        warehouse = cls._at(spark, namespace, location)
-        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            warehouse._journal = Journal(spark, f"{warehouse.location}/{namespace}.journal")
-            for statement in warehouse._journal.statements() if is_new else ():
-                spark.sql(statement)
-        return warehouse
+        """Open the namespace, first creating it at `location` if it is missing."""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(location)}")
+        return cls(spark, namespace)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty namespace in scratch space."""
-        return cls._at(spark, f"showloom_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
-
-    @classmethod
-    def _at(cls, spark: SparkSession, namespace: str, location: str) -> Warehouse:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(location)}")
-        return cls(spark, namespace)
+        return cls.create(spark, f"showloom_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
 
     def qualified(self, name: str) -> str:
         """The full name of a table or view, quoted for use in SQL."""
@@ -73,10 +72,6 @@ class Warehouse:
         """Whether a table or view of that name exists."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def is_view(self, name: str) -> bool:
-        """Whether an existing name belongs to a view."""
-        return self._kind(name) == "VIEW"
-
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view as they are now; replacing it later does not change them."""
         if not self.exists(name):
@@ -93,104 +88,121 @@ class Warehouse:
     ) -> DataFrame:
         """Create or replace a table and return it, read back.
 
-        `verify` sees the written rows before anyone else does; if it raises, the earlier table stays. The switch
-        is a single catalog update, unless the name belongs to a view or to a table with another layout.
+        `verify` sees the written rows before anyone else does; if it raises, the earlier table stays.
         """
-        folder = self._write(name, rows, buckets)
-        if verify:
-            verify(self.spark.read.parquet(folder))
-        if self._has_layout(name, rows, buckets):
-            self._change(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_literal(folder)}")
-        else:
-            clustering = f"CLUSTERED BY ({buckets.column}) INTO {buckets.count:d} BUCKETS" if buckets else ""
-            self._register(name, rows.schema.toDDL(), folder, clustering)
-        return self.read(name)
+        part = self.write_part(name, ROWS, rows, verify=verify, buckets=buckets)
+        return self.create_view(name, f"SELECT * FROM {part.table}")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if it is missing."""
-        if not self.exists(name):
+        """Add rows to a plain table, creating it if it is missing."""
+        if not (parts := self.parts(name)):
             self.replace(name, rows)
             return
         # A micro-batch belongs to a session of its own, and sessions do not notice each other's writes.
-        rows.sparkSession.catalog.refreshTable(self.qualified(name))
-        rows.select(self.read(name).columns).write.insertInto(self.qualified(name))
-        self.spark.catalog.refreshTable(self.qualified(name))
+        table = parts[ROWS].table
+        rows.sparkSession.catalog.refreshTable(table)
+        rows.select(self.spark.table(table).columns).write.insertInto(table)
+        self.spark.catalog.refreshTable(table)
 
     def create_batched(self, name: str, columns: str) -> None:
         """Start an empty table with the given columns, to be filled by `replace_batch`."""
-        self._register(name, columns, self._new_folder(name), "PARTITIONED BY (batch_id long)")
-
-    def replace_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Make `rows` the whole content of one batch's partition, and return them, read back."""
-        folder = self._write(name, rows)
-        table, partition = self.qualified(name), f"PARTITION (batch_id = {batch_id:d})"
-        self._change(
-            f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder)}",
-            f"ALTER TABLE {table} {partition} SET LOCATION {_literal(folder)}",
-        )
+        self.create_view(name, f"SELECT * FROM {self.batched_part(name, ROWS, columns).table}")
+
+    def replace_batch(self, target: str | Part, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make `rows` the whole content of one batch of a table or part, and return them, read back."""
+        part = self.parts(target)[ROWS] if isinstance(target, str) else target
+        folder, partition = self._folder(part.owner, _new_version()), f"PARTITION (batch_id = {batch_id:d})"
+        rows.write.parquet(folder)
+        self._change(f"ALTER TABLE {part.table} ADD IF NOT EXISTS {partition} LOCATION {_literal(folder)}")
+        self._change(f"ALTER TABLE {part.table} {partition} SET LOCATION {_literal(folder)}")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def create_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a view and return its rows."""
-        self._change(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        return self.read(name)
+        """Make a name show the rows of a query, in one catalog update, and return them.
+
+        Parts that only its earlier query read then leave the catalog. Their files stay.
+        """
+        earlier = self.parts(name)
+        self._change(f"{'ALTER' if self.exists(name) else 'CREATE'} VIEW {self.qualified(name)} AS {query}")
+        for part in earlier.values():
+            if part.table not in query:
+                self._change(f"DROP TABLE {part.table}")
+        return self.spark.table(self.qualified(name))
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a table another name, in place of whatever had that name before."""
-        renaming = f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}"
-        self._change(*self._freeing(new_name), renaming)
+    def parts(self, name: str) -> dict[str, Part]:
+        """The parts that a name shows now, by their role; none if it does not exist."""
+        if not self.exists(name):
+            return {}
+        entry = self._describe(self.qualified(name))
+        if entry["type"] != "VIEW":
+            kind = entry["type"].lower()
+            raise CatalogError(f"{self.qualified(name)} is someone's {kind} table; rename or drop it first.")
+        found = re.finditer(rf"{re.escape(name)}__([a-z]+)_{_VERSION}", entry["view_text"])
+        return {match[1]: Part(name, self.qualified(match[0])) for match in found}
+
+    def write_part(
+        self,
+        name: str,
+        role: str,
+        rows: DataFrame,
+        *,
+        verify: Callable[[DataFrame], object] | None = None,
+        buckets: Buckets | None = None,
+    ) -> Part:
+        """Write a new part. Readers of the name see it once `create_view` is given a query that reads it."""
+        part, folder = self._new_part(name, role)
+        if buckets:
+            # Spark writes buckets only to a named table.
+            rows.hint("rebalance", *buckets).write.bucketBy(*buckets).saveAsTable(part.table, "parquet", path=folder)
+        else:
+            rows.write.parquet(folder)
+        if verify:
+            verify(self.spark.read.parquet(folder))
+        if not buckets:
+            self._register(part, rows.schema.toDDL(), folder)
+        return part
+
+    def batched_part(self, name: str, role: str, columns: str) -> Part:
+        """Start a new, empty part with the given columns and `batch_id`, to be filled by `replace_batch`."""
+        part, folder = self._new_part(name, role)
+        self._register(part, columns, folder, "PARTITIONED BY (batch_id long)")
+        return part
+
+    def folders(self, part: Part) -> list[str]:
+        """The folder of a part's files, or that of each of its batches."""
+        entry = self._describe(part.table)
+        if "partition_columns" not in entry:
+            return [entry["location"]]
+        batches = self.spark.sql(f"SHOW PARTITIONS {part.table}").collect()
+        return [self._describe(f"{part.table} PARTITION ({batch})")["location"] for (batch,) in batches]
 
     def superseded_folders(self) -> list[str]:
-        """The versions that no table points to any more. They are safe to expire while no job or reader is running."""
-        tables = [table for table in self.spark.catalog.listTables(self.namespace) if table.tableType == "EXTERNAL"]
-        in_use = {file.split("/")[-2] for table in tables for file in self.read(table.name).inputFiles()}
-        versions = matching_paths(self.spark, f"{literal_path(self.location)}/*/????????T??????-*")
+        """The versions that no name shows any more. They are safe to expire while no job or reader is running."""
+        views = self.spark.sql(f"SHOW VIEWS IN {_identifier(self.namespace)}").where("NOT isTemporary").collect()
+        parts = (part for view in views for part in self.parts(view.viewName).values())
+        in_use = {folder.split("/")[-1] for part in parts for folder in self.folders(part)}
+        versions = matching_paths(self.spark, f"{literal_path(self.location)}/*/????????t??????_*")
         return sorted(folder for folder in versions if folder.split("/")[-1] not in in_use)
 
-    def _kind(self, name: str) -> str:
-        return self.spark.catalog.getTable(self.qualified(name)).tableType
+    def _new_part(self, name: str, role: str) -> tuple[Part, str]:
+        version = _new_version()
+        return Part(name, self.qualified(f"{name}__{role}_{version}")), self._folder(name, version)
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.location}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def _folder(self, name: str, version: str) -> str:
+        return f"{self.location}/{name}/{version}"
 
-    def _write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
-        folder = self._new_folder(name)
-        if buckets is None:
-            rows.write.parquet(folder)
-            return folder
-        # Spark writes buckets only to a named table. This one is external, so dropping it keeps the files.
-        draft = self.qualified(f"{name}_{uuid.uuid4().hex}")
-        rows.hint("rebalance", *buckets).write.bucketBy(*buckets).saveAsTable(draft, "parquet", path=folder)
-        self.spark.sql(f"DROP TABLE {draft}")
-        return folder
-
-    def _has_layout(self, name: str, rows: DataFrame, buckets: Buckets | None) -> bool:
-        if not self.exists(name) or self._kind(name) != "EXTERNAL":
-            return False
-        table = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
-        stored = Buckets(table["num_buckets"], *table["bucket_columns"]) if "num_buckets" in table else None
-        return stored == buckets and self.read(name).dtypes == rows.dtypes
-
-    def _register(self, name: str, columns: str, folder: str, layout: str = "") -> None:
-        self._change(
-            *self._freeing(name),
-            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {layout} LOCATION {_literal(folder)}",
-        )
-
-    def _freeing(self, name: str) -> list[str]:
-        """The statements that make a name available without deleting any file."""
-        if not self.exists(name):
-            return []
-        kind = self._kind(name)
-        if kind not in ("EXTERNAL", "VIEW"):
-            raise CatalogError(f"{self.qualified(name)} is a managed table; replacing it would delete its files.")
-        return [f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(name)}"]
-
-    def _change(self, *statements: str) -> None:
-        for statement in statements:
-            self.spark.sql(statement)
-        if self._journal:
-            self._journal.record(statements)
+    def _describe(self, target: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {target} AS JSON").collect()[0][0])
+
+    def _register(self, part: Part, columns: str, folder: str, layout: str = "") -> None:
+        self._change(f"CREATE TABLE {part.table} ({columns}) USING parquet {layout} LOCATION {_literal(folder)}")
+
+    def _change(self, statement: str) -> None:
+        self.spark.sql(statement)
+
+
+def _new_version() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dt%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
 def _identifier(name: str) -> str:

@@ -2,21 +2,22 @@
 
 import csv
 import io
+import itertools
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showloom import schema
-from showloom.sources.scratch import scratch_folder
 from showloom.sources.warehouse import Warehouse
 from showloom.specs import load_spec
 
@@ -86,13 +87,29 @@ def write_files(folder: Path, texts: Mapping[str, str]) -> None:
         (folder / name).write_bytes(text.encode())
 
 
-def forget_tables(warehouse: Warehouse) -> Warehouse:
-    """Open a warehouse as a new process would: its files are there, but Spark's catalog has never heard of it."""
-    spark, namespace = warehouse.spark, warehouse.namespace
-    # Dropping a database removes its folder, so it is first pointed at one that does not exist.
-    spark.sql(f"ALTER DATABASE {namespace} SET LOCATION '{scratch_folder(spark, 'unused')}'")
-    spark.sql(f"DROP DATABASE {namespace} CASCADE")
-    return Warehouse.create(spark, namespace, warehouse.location)
+def stopped_at_each_statement(monkeypatch: pytest.MonkeyPatch, job: Callable[[], object]) -> Iterator[bool]:
+    """Run a job again and again, stopping it before its first catalog statement, its second, and so on.
+
+    After each attempt this yields whether the job came to its end, which the last one does.
+    """
+    change = Warehouse._change
+    for allowed in itertools.count():
+        tickets = iter(range(allowed))
+
+        def stopping(warehouse: Warehouse, statement: str) -> None:
+            if next(tickets, None) is None:
+                raise InterruptedError("A stop made up for the test.")
+            change(warehouse, statement)
+
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(Warehouse, "_change", stopping)
+                job()
+        except InterruptedError:
+            yield False
+        else:
+            yield True
+            return
 
 
 def failing_once(method: Callable, table: str, afterwards: bool = False) -> Callable:

@@ -10,10 +10,11 @@ from showloom import schema
 from showloom.changes import feed, merging, patches, snapshots
 from showloom.model.star import GENRES, STAR_TABLES, RawStar, read_star
 from showloom.model.wide import publish_wide_view
+from showloom.plans import modelling
 from showloom.plans.modelling import build_star
 from showloom.sources.datasets import read_dataset, read_raw_titles
 from showloom.sources.warehouse import Warehouse
-from tests.helpers import assert_meets_spec, change, failing_once, frame, rows_of, title
+from tests.helpers import assert_meets_spec, change, failing_once, frame, rows_of, stopped_at_each_statement, title
 
 
 @pytest.mark.parametrize("most_patched_ids", [patches.MOST_PATCHED_IDS, 50, 0])
@@ -43,7 +44,7 @@ def test_a_reload_discards_earlier_patches(spark, warehouse):
     assert rows_of(merged, "show_id") == [("s1",)]
 
 
-@pytest.mark.parametrize(("step", "table"), [("replace", f"{GENRES}_patch"), ("create_view", GENRES)])
+@pytest.mark.parametrize(("step", "table"), [("write_part", GENRES), ("create_view", GENRES)])
 def test_a_stopped_star_merge_is_completed_by_the_next(spark, warehouse, odd_folder, monkeypatch, step, table):
     raw, changes = read_raw_titles(spark, odd_folder), read_dataset(spark, odd_folder, "title_changes")
     build_star(warehouse, warehouse.replace(schema.RAW_TABLE, raw))
@@ -59,6 +60,69 @@ def test_a_stopped_star_merge_is_completed_by_the_next(spark, warehouse, odd_fol
     assert in_view == set(rows_of(warehouse.read(schema.RAW_TABLE), "show_id"))
 
 
+@pytest.mark.parametrize("job", ["first merge", "second merge", "folding merge", "load after a merge"])
+def test_wherever_a_job_stops_the_raw_table_has_its_old_rows_or_its_new_ones(spark, warehouse, monkeypatch, job):
+    def delete(show_id, **options):
+        patches.replace_titles(warehouse, schema.RAW_TABLE, frame(spark, [title(show_id)]), frame(spark, []), **options)
+
+    def load(*ids):
+        warehouse.replace(schema.RAW_TABLE, frame(spark, map(title, ids)))
+
+    def start_again():
+        load("s1", "s2")
+        if job != "first merge":
+            delete("s0")
+
+    jobs = {"folding merge": lambda: delete("s1", most_patched_ids=0), "load after a merge": lambda: load("s2")}
+    start_again()
+    seen = []
+    for _ in stopped_at_each_statement(monkeypatch, jobs.get(job, lambda: delete("s1"))):
+        seen.append(rows_of(spark.newSession().table(warehouse.qualified(schema.RAW_TABLE)), "show_id"))
+        start_again()
+    # The first statement registers the new files, and the second is the switch.
+    assert seen == [[("s1",), ("s2",)]] * 2 + [[("s2",)]] * max(len(seen) - 2, 1)
+
+
+def test_wherever_a_build_with_other_buckets_stops_every_table_can_be_read(spark, warehouse, monkeypatch):
+    old, new = frame(spark, [title("old")]), frame(spark, [title("new")])
+    monkeypatch.setattr(modelling, "STAR_TABLES", STAR_TABLES[:2])
+    build_star(warehouse, old, buckets=2)
+    for finished in stopped_at_each_statement(monkeypatch, lambda: build_star(warehouse, new, buckets=3)):
+        for name in STAR_TABLES[:2]:
+            assert rows_of(warehouse.read(name), "show_id") in ([("new",)], finished or [("old",)])
+        build_star(warehouse, old, buckets=2)
+
+
+def export(spark, month, *rows):
+    return frame(spark, [{"snapshot_date": date(2025, month, 1), **row} for row in rows], schema.SNAPSHOTS)
+
+
+def periods(history):
+    return sorted((row.valid_from.month, row.valid_to and row.valid_to.month, row.rating) for row in history.collect())
+
+
+@pytest.mark.parametrize("march", ["PG", "R"])
+def test_a_late_export_is_spliced_into_the_history(spark, warehouse, march):
+    for month, rating in [(1, "PG"), (3, march), (2, "G"), (4, march)]:
+        history = snapshots.merge_history(warehouse, export(spark, month, title("s1", rating=rating)))
+    assert periods(history) == [(1, 2, "PG"), (2, 3, "G"), (3, None, march)]
+
+
+def test_a_merge_leaves_closed_versions_alone_wherever_it_stops(spark, warehouse, monkeypatch):
+    def merge(month, rating):
+        return snapshots.merge_history(warehouse, export(spark, month, title("s1", rating=rating)))
+
+    def closed_files():
+        return set(spark.table(warehouse.parts(snapshots.HISTORY_TABLE)["closed"].table).inputFiles())
+
+    merge(1, "PG")
+    before, files = periods(merge(2, "G")), closed_files()
+    for finished in stopped_at_each_statement(monkeypatch, lambda: merge(3, "R")):
+        after = [(1, 2, "PG"), (2, 3, "G"), (3, None, "R")]
+        assert periods(warehouse.read(snapshots.HISTORY_TABLE)) in (after, finished or before)
+    assert files and files < closed_files()
+
+
 def test_exports_merged_one_by_one_give_the_same_history(spark, warehouse, odd_folder):
     exports = read_dataset(spark, odd_folder, "title_snapshots")
     days = [day for (day,) in rows_of(exports.select("snapshot_date").distinct())]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showloom.errors import CatalogError, MissingNamespaceError
 from showloom.sources.scratch import materialize, materialize_summary, scratch_folder
 from showloom.sources.warehouse import Warehouse
-from tests.helpers import forget_tables, rows_of
+from tests.helpers import rows_of
 
 
 def test_a_missing_namespace_or_table_is_named(spark, warehouse):
@@ -44,7 +44,6 @@ def test_a_table_can_take_other_columns(spark, warehouse):
 def test_only_replaced_versions_are_listed_as_superseded(spark, warehouse):
     (replaced,) = {Path(file).parent.name for file in warehouse.replace("numbers", spark.range(3)).inputFiles()}
     warehouse.replace("numbers", spark.range(0))
-    warehouse.rename("numbers", "renamed")
     warehouse.create_batched("batches", "id long")
     warehouse.replace_batch("batches", spark.range(2), 0)
     assert [Path(folder).name for folder in warehouse.superseded_folders()] == [replaced]
@@ -57,22 +56,22 @@ def test_the_files_of_a_managed_table_are_never_deleted(spark, warehouse):
     assert warehouse.read("theirs").count() == 3
 
 
-def test_tables_come_back_without_a_metastore(spark, tmp_path):
+def test_all_kinds_of_table_lie_in_the_location_and_show_in_another_session(spark, tmp_path):
     location = tmp_path / "it's a folder"
     warehouse = Warehouse.create(spark, f"kept_{uuid.uuid4().hex}", str(location))
-    warehouse.replace("first", spark.range(3))
-    warehouse.replace("first", spark.range(2))
-    warehouse.rename("first", "numbers")
+    warehouse.replace("numbers", spark.range(3))
+    warehouse.replace("numbers", spark.range(2))
     warehouse.append("numbers", spark.range(9, 10))
     warehouse.create_view("doubled", f"SELECT id * 2 AS id FROM {warehouse.qualified('numbers')}")
     warehouse.create_batched("batches", "id long")
     for size in (5, 1):
         warehouse.replace_batch("batches", spark.range(size), 7)
 
-    warehouse = forget_tables(warehouse)
+    warehouse = Warehouse(spark.newSession(), warehouse.namespace)
     assert rows_of(warehouse.read("doubled")) == [(0,), (2,), (18,)]
     assert rows_of(warehouse.read("batches")) == [(0, 7)]
-    assert not warehouse.exists("first")
+    assert len(warehouse.superseded_folders()) == 2
+    assert len(spark.catalog.listTables(warehouse.namespace, "numbers*")) == 2
     assert list(tmp_path.iterdir()) == [location]
 
 
