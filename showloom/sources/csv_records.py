@@ -50,7 +50,7 @@ def read_records(texts: DataFrame, location: Location, whole_file_bytes: int = W
     The last two are null in a row that only says that its file exists.
     """
     is_small = F.col("_metadata.file_size") <= max(whole_file_bytes, len(codecs.BOM_UTF8))
-    records = _records_from_texts(texts.where(is_small))
+    records = records_of_texts(texts.where(is_small).select(*_file_columns(), "value"))
     # Spark applies a filter on file size to its listing, so this asks for large files without opening any.
     if texts.where(~is_small).rdd.getNumPartitions() == 0:
         return records
@@ -58,6 +58,19 @@ def read_records(texts: DataFrame, location: Location, whole_file_bytes: int = W
     return records.unionByName(_records_from_lines(lines.where(~is_small)))
 
 
+def records_of_texts(texts: DataFrame) -> DataFrame:
+    """Like `read_records`, for rows that hold a file's `path`, its `size_bytes` and its whole text as `value`."""
+    value = F.col("value")
+    text = F.when(value.startswith("\ufeff"), F.substr(value, F.lit(2))).otherwise(value)
+    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "\r")
+    return texts.select("path", "size_bytes", F.posexplode_outer(records).alias("position", "record")).select(
+        "path",
+        "size_bytes",
+        (F.col("position") == 0).alias("is_header"),
+        _without_carriage_return("record").alias("record"),
+    )
+
+
 def _records_from_lines(lines: DataFrame) -> DataFrame:
     """Put the lines of a text source together into records, without giving any task a whole file.
 
@@ -114,22 +127,6 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records_from_texts(texts: DataFrame) -> DataFrame:
-    value = F.col("value")
-    text = F.when(value.startswith("\ufeff"), F.substr(value, F.lit(2))).otherwise(value)
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "\r")
-    return (
-        texts.select(*_file_columns(), "value")
-        .select("path", "size_bytes", F.posexplode_outer(records).alias("position", "record"))
-        .select(
-            "path",
-            "size_bytes",
-            (F.col("position") == 0).alias("is_header"),
-            _without_carriage_return("record").alias("record"),
-        )
-    )
-
-
 def _file_columns() -> list[Column]:
     return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size_bytes")]
 

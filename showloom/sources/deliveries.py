@@ -1,15 +1,14 @@
 """Unpacking a table of delivered CSV files into a landing folder."""
 
-import os
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showloom.sources.folders import open_storage
+
 
 def deliver_files(deliveries: DataFrame, folder: str) -> None:
     """Write each row's csv_text, byte for byte, to `<folder>/<month landed>/titles_<file_id>.csv`.
@@ -17,7 +16,7 @@ def deliver_files(deliveries: DataFrame, folder: str) -> None:
     Executors do the writing. A file gets its name only when it is complete, so a stream never sees half of
     one and a retried task does no harm. Paths are built from the id and time, never from text in the data.
     """
-    storage, root = _open_storage(folder)
+    storage, root = open_storage(folder)
     storage.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,10 +35,3 @@ def deliver_files(deliveries: DataFrame, folder: str) -> None:
         F.col("csv_text").cast("binary").alias("content"),
     )
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-
-
-def _open_storage(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder as Spark names it."""
-    if ":/" not in folder:
-        return FileSystem.from_uri(os.path.abspath(folder))
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))

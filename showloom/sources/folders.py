@@ -1,14 +1,24 @@
 """Looking into folders on any file system that Spark can read."""
 
+import logging
+import os
 import re
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showloom.session import session_defaults
+from showloom.session import empty_frame, session_defaults, summary_frame
+
+logger = logging.getLogger(__name__)
+
+# Spark's readers pass over the files and folders whose names match this.
+_HIDDEN = r"\..*|_[^=]*|.*\._COPYING_"
 
 # A folder, a pattern, or a list of files.
 Location = str | list[str]
@@ -42,12 +52,53 @@ def read_texts(spark: SparkSession, location: Location) -> DataFrame | None:
         raise
 
 
-def listed_paths(files: DataFrame) -> DataFrame:
-    """The `path` of every file behind a file source. Its scan skips files of zero bytes; its listing has them."""
-    uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    # The listing writes an address without a host as scheme:///path, and a scan as scheme:/path.
-    path = F.regexp_replace("uri", r"\A([^:/]+):///", "$1:/").alias("path")
-    return files.sparkSession.createDataFrame(uris).select(path)
+def filled_files(spark: SparkSession, location: Location) -> DataFrame:
+    """The `path` of every visible file that has any bytes, subfolders included. None of them is opened."""
+    files = spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("path"))
+
+
+def zero_byte_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `path` of every visible file of zero bytes in a folder, or in what matches a pattern.
+
+    Spark's readers skip such files, so executors list them: first the matches, and then each of their subfolders
+    in full. In a store that Arrow cannot open, none are found and a warning says so.
+    """
+    if not (matches := matching_paths(spark, pattern)):
+        return empty_frame(spark, "path string")
+    try:
+        storage, root = open_storage(matches[0])
+    except (OSError, pa.ArrowException) as error:
+        logger.warning("Files of zero bytes in %s will go unnoticed: %s", pattern, error)
+        return empty_frame(spark, "path string")
+    prefix = matches[0].removesuffix(root)
+
+    def look_into(entries: DataFrame, recursive: bool) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entry in (entry for batch in batches for entry in storage.get_file_info(batch["path"].to_pylist())):
+                is_folder = entry.type == FileType.Directory
+                inside = storage.get_file_info(FileSelector(entry.path, True, recursive)) if is_folder else [entry]
+                paths = [
+                    found.path
+                    for found in inside
+                    if (found.size == 0 or found.type == FileType.Directory and not recursive)
+                    and not any(re.fullmatch(_HIDDEN, name) for name in found.path[len(entry.path) :].split("/"))
+                ]
+                named = [quote(prefix + path, safe=":/@=") for path in paths] if recursive else paths
+                yield pa.record_batch({"path": pa.array(named, pa.string())})
+
+        return entries.mapInArrow(search, "path string")
+
+    tops = summary_frame(spark, [(match.removeprefix(prefix),) for match in matches], "path string")
+    subfolders = look_into(tops, recursive=False).repartition(spark.sparkContext.defaultParallelism)
+    return look_into(subfolders, recursive=True)
+
+
+def open_storage(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder as Spark names it."""
+    if ":/" not in folder:
+        return FileSystem.from_uri(os.path.abspath(folder))
+    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def literal_path(path: str) -> str:

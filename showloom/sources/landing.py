@@ -12,7 +12,7 @@ from showloom.functions.numbers import total
 from showloom.schema import CSV_HEADER, TITLE_COLUMNS
 from showloom.session import has_rows
 from showloom.sources.csv_records import WHOLE_FILE_BYTES, has_open_quote, parse_record, raw_fields, read_records
-from showloom.sources.folders import Location, listed_paths, read_texts
+from showloom.sources.folders import Location, filled_files, read_texts, zero_byte_files
 
 OK, EMPTY, BROKEN, MISSING_COLUMNS = "ok", "empty", "broken", "missing_columns"
 
@@ -27,50 +27,35 @@ VERDICT_COLUMNS = (
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """A set of CSV files: their `records`, and `paths` to account for files that hold none."""
+    """A set of CSV files: the `paths` and `records` of those that have any bytes, and the paths of the others."""
 
     paths: DataFrame
     records: DataFrame
+    zero_byte_paths: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, location: Location, whole_file_bytes: int = WHOLE_FILE_BYTES) -> LandedFiles:
+    def open(cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> LandedFiles:
         """The files that are in a landing folder now. Fails if it is absent or holds no file."""
+        files = cls.at(spark, folder, zero_byte_files(spark, folder), whole_file_bytes)
+        if not has_rows(files.paths) and not has_rows(files.zero_byte_paths):
+            raise LandingError(f"The landing folder {folder} holds no file.")
+        return files
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, location: Location, zero_bytes: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> LandedFiles:
+        """The files that Spark finds at a location, and the given ones that have no bytes."""
         texts = read_texts(spark, location)
         if texts is None:
             raise LandingError(f"The landing folder {location} does not exist.")
-        paths = listed_paths(texts)
-        if not has_rows(paths):
-            raise LandingError(f"The landing folder {location} holds no file.")
-        return cls(paths, read_records(texts, location, whole_file_bytes))
+        records = read_records(texts, location, whole_file_bytes)
+        # Listing the paths last makes them cover every file that the records come from.
+        return cls(filled_files(spark, location), records, zero_bytes)
 
     def verdicts(self) -> DataFrame:
-        """One row per file, saying whether it is usable (`status`) and whether it would load (`reason`).
-
-        status is `empty` without a header, `broken` with an unclosed quote, `missing_columns` if the header
-        lacks an expected name, else `ok`. reason is null for a file that loads. Otherwise it is the bad
-        status, `field_count` if a record hasn't twelve fields, or `bad_year` if a release year is no
-        integer; bad_records counts the records with one of those last two faults.
-        """
-        is_data = ~F.col("is_header")
-        parsed = {
-            "names": F.when(F.col("is_header"), raw_fields("record")),
-            "fields": F.when(is_data, parse_record("record", TITLE_COLUMNS)),
-        }
-        tallies = (
-            self.records.withColumns(parsed)
-            .unionByName(self.paths, allowMissingColumns=True)
-            .groupBy("path")
-            .agg(
-                F.coalesce(F.max("size_bytes"), F.lit(0)).alias("size_bytes"),
-                F.bool_or(has_open_quote("record")).alias("unclosed"),
-                F.count_if(is_data).alias("row_count"),
-                F.max(F.array_size("names")).cast("long").alias("column_count"),
-                F.max(_expected_as_bits("names")).alias("present"),
-                F.count("fields.misfit").alias("bad_widths"),
-                F.count_if(~_is_integer(F.col("fields.release_year"))).alias("bad_years"),
-            )
-        )
-        return _judge(tallies)
+        """One row per file, as `judge_files` describes it."""
+        return judge_files(self.records.unionByName(self.zero_byte_paths, allowMissingColumns=True))
 
     def titles(self, verdicts: DataFrame) -> DataFrame:
         """The data records of the files that load, as `path` plus the raw table's columns, by position."""
@@ -87,6 +72,35 @@ class LandedFiles:
         return titles.withColumn("release_year", F.col("release_year").cast("long")).select("path", *TITLE_COLUMNS)
 
 
+def judge_files(records: DataFrame) -> DataFrame:
+    """From the records of files, one row per file: whether it is usable (`status`) and would load (`reason`).
+
+    status is `empty` without a header, `broken` with an unclosed quote, `missing_columns` if the header
+    lacks an expected name, else `ok`. reason is null for a file that loads. Otherwise it is the bad
+    status, `field_count` if a record hasn't twelve fields, or `bad_year` if a release year is no
+    integer; bad_records counts the records with one of those last two faults.
+    """
+    is_data = ~F.col("is_header")
+    parsed = {
+        "names": F.when(F.col("is_header"), raw_fields("record")),
+        "fields": F.when(is_data, parse_record("record", TITLE_COLUMNS)),
+    }
+    tallies = (
+        records.withColumns(parsed)
+        .groupBy("path")
+        .agg(
+            F.coalesce(F.max("size_bytes"), F.lit(0)).alias("size_bytes"),
+            F.bool_or(has_open_quote("record")).alias("unclosed"),
+            F.count_if(is_data).alias("row_count"),
+            F.max(F.array_size("names")).cast("long").alias("column_count"),
+            F.max(_expected_as_bits("names")).alias("present"),
+            F.count("fields.misfit").alias("bad_widths"),
+            F.count_if(~_is_integer(F.col("fields.release_year"))).alias("bad_years"),
+        )
+    )
+    return _judge(tallies)
+
+
 def file_id() -> Column:
     """The number at the end of the file name in `path`, as in `titles_17.csv`; null if there is none."""
     return F.regexp_extract("path", r"((?:(?<=_)-)?[0-9]+)\.csv\z", 1).try_cast("long")

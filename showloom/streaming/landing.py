@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showloom.operators.counting import count_by
 from showloom.schema import TITLES
-from showloom.sources.folders import listed_paths, literal_path
-from showloom.sources.landing import EMPTY, VERDICT_COLUMNS, LandedFiles, file_id
+from showloom.sources.folders import literal_path, zero_byte_files
+from showloom.sources.landing import VERDICT_COLUMNS, LandedFiles, file_id
 from showloom.sources.warehouse import Warehouse
 from showloom.streaming.runner import read_new_files, start_stream
 
@@ -32,24 +32,23 @@ def start_landing_load(
         warehouse.create_batched(STREAMED_TITLES, f"path string, {TITLES.toDDL()}")
 
     def write_batch(arrivals: DataFrame, batch_id: int) -> None:
-        if paths := [literal_path(path) for (path,) in arrivals.collect()]:
-            files = LandedFiles.open(warehouse.spark, paths)
-            verdicts = warehouse.replace_batch(STREAMED_VERDICTS, files.verdicts(), batch_id)
-            warehouse.replace_batch(STREAMED_TITLES, files.titles(verdicts), batch_id)
+        # A file of zero bytes starts a batch but sends no row, so it has to be looked for.
+        earlier = warehouse.read(STREAMED_VERDICTS).where((F.col("batch_id") < batch_id) & (F.col("size_bytes") == 0))
+        zero_bytes = zero_byte_files(warehouse.spark, folder).join(earlier, "path", "left_anti")
+        files = LandedFiles.at(warehouse.spark, [literal_path(path) for (path,) in arrivals.collect()], zero_bytes)
+        verdicts = warehouse.replace_batch(STREAMED_VERDICTS, files.verdicts(), batch_id)
+        warehouse.replace_batch(STREAMED_TITLES, files.titles(verdicts), batch_id)
 
     files = read_new_files(warehouse.spark, folder, "binaryFile", _FILE_COLUMNS, files_per_batch)
     return start_stream(files.select("path"), warehouse, STREAMED_TITLES, write_batch, create_tables, interval)
 
 
-def file_report(warehouse: Warehouse, folder: str) -> DataFrame:
+def file_report(warehouse: Warehouse) -> DataFrame:
     """Per file that the stream has taken: whether it was `loaded`, why not, and its rows in the table."""
-    files = warehouse.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    # A file of zero bytes sends no row down the stream, and shows only in the folder's listing.
-    zero_bytes = listed_paths(files).subtract(files.select("_metadata.file_path"))
-    judged = warehouse.read(STREAMED_VERDICTS).select("path", "reason")
     stored = count_by(warehouse.read(STREAMED_TITLES), "path", name="row_count")
     return (
-        judged.unionByName(zero_bytes.withColumn("reason", F.lit(EMPTY)))
+        warehouse.read(STREAMED_VERDICTS)
+        .select("path", "reason")
         .join(stored, "path", "left")
         .select("path", file_id().alias("file_id"), F.isnull("reason").alias("loaded"), "reason", "row_count")
         .fillna({"row_count": 0})

@@ -9,7 +9,7 @@ from showloom.sources.datasets import dataset_path, read_dataset, read_raw_title
 from showloom.sources.deliveries import deliver_files
 from showloom.sources.folders import few_listing_tasks
 from showloom.sources.warehouse import Warehouse
-from showloom.streaming import change_feed, landing
+from showloom.streaming import change_feed, genre_counts, landing
 
 
 def stream_landing_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def stream_landing_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
     deliver_files(read_dataset(spark, data_dir, "landed_files"), folder)
     with few_listing_tasks(spark):
         landing.start_landing_load(warehouse, folder).awaitTermination()
-        return landing.file_report(warehouse, folder).select("file_id", "loaded", "row_count")
+    return landing.file_report(warehouse).select("file_id", "loaded", "row_count")
 
 
 def stream_current_titles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -33,8 +33,8 @@ def stream_genre_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Titles per genre and year added, kept live from `raw_titles` through `title_changes`."""
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = read_raw_titles(spark, data_dir)
-    change_feed.start_genre_counts(raw, _changes(spark, data_dir), warehouse).awaitTermination()
-    return warehouse.read(change_feed.GENRE_COUNTS)
+    genre_counts.start_genre_counts(raw, _changes(spark, data_dir), warehouse).awaitTermination()
+    return warehouse.read(genre_counts.GENRE_COUNTS)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

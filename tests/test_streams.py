@@ -11,9 +11,9 @@ from showloom.errors import CatalogError
 from showloom.session import summary_frame
 from showloom.sources.datasets import read_dataset, read_raw_titles
 from showloom.sources.warehouse import Warehouse
-from showloom.streaming import change_feed, landing
+from showloom.streaming import change_feed, genre_counts, landing
 from showloom.streaming.upserts import UpsertTable
-from tests.helpers import assert_meets_spec, change, failing_once, forget_tables, rows_of, write_files, write_parquet
+from tests.helpers import assert_meets_spec, change, failing_once, frame, rows_of, title, write_files, write_parquet
 
 
 @pytest.fixture
@@ -27,7 +27,7 @@ def warehouse(spark, tmp_path, set_conf):
     [
         (change_feed.CURRENT_TITLES, "stream_current_titles"),
         (change_feed.DAILY_QUALITY, "stream_daily_quality"),
-        (change_feed.GENRE_COUNTS, "stream_genre_counts"),
+        (genre_counts.GENRE_COUNTS, "stream_genre_counts"),
     ],
 )
 def test_a_change_stream_survives_a_crash_and_files_that_are_years_late(
@@ -40,8 +40,8 @@ def test_a_change_stream_survives_a_crash_and_files_that_are_years_late(
         write_parquet(file, changes[part::3], schema.CHANGES)
         os.utime(file, (1e9 + part * 1e8,) * 2)
         stream = change_feed.read_changes(spark, str(tmp_path / "feed"), files_per_batch=1)
-        if table == change_feed.GENRE_COUNTS:
-            query = change_feed.start_genre_counts(read_raw_titles(spark, odd_folder), stream, target)
+        if table == genre_counts.GENRE_COUNTS:
+            query = genre_counts.start_genre_counts(read_raw_titles(spark, odd_folder), stream, target)
         elif table == change_feed.DAILY_QUALITY:
             query = change_feed.start_daily_quality(stream, target)
         else:
@@ -52,7 +52,7 @@ def test_a_change_stream_survives_a_crash_and_files_that_are_years_late(
     monkeypatch.setattr(Warehouse, "append", failing_once(Warehouse.append, f"{table}_log", afterwards=True))
     with pytest.raises(StreamingQueryException):
         deliver_and_run(0, warehouse)
-    reopened = forget_tables(warehouse)
+    reopened = Warehouse(spark, warehouse.namespace)
     deliver_and_run(1, reopened)
     assert_meets_spec(reopened.read(table), specification, odd_folder)
 
@@ -73,16 +73,42 @@ def test_each_landed_file_is_loaded_once_even_if_it_is_very_late(spark, warehous
     monkeypatch.setattr(Warehouse, "replace_batch", crashing)
     with pytest.raises(StreamingQueryException):
         deliver_and_run(1, warehouse, modified=1.7e9)
-    reopened = forget_tables(warehouse)
+    reopened = Warehouse(spark, warehouse.namespace)
     deliver_and_run(2, reopened, modified=1e9)
 
     assert_meets_spec(reopened.read(landing.STREAMED_TITLES).select(*schema.TITLE_COLUMNS), "raw_load", odd_folder)
-    report = landing.file_report(reopened, str(folder))
+    report = landing.file_report(reopened)
     assert_meets_spec(report.select("file_id", "loaded", "row_count"), "stream_landing_load", odd_folder)
     reasons = {reason for (reason,) in rows_of(report, "reason")}
     assert reasons == {None, "empty", "broken", "missing_columns", "field_count", "bad_year"}
 
 
+def test_a_file_of_zero_bytes_gets_one_stored_verdict_even_if_it_comes_alone(warehouse, tmp_path):
+    for texts in ({"a.csv": "", "_hidden/b.csv": ""}, {"deep/er/c.csv": "", ".d.csv": ""}, {"e.csv": "text"}):
+        write_files(tmp_path / "landing", texts)
+        landing.start_landing_load(warehouse, str(tmp_path / "landing")).awaitTermination()
+    verdicts = warehouse.read(landing.STREAMED_VERDICTS).selectExpr("right(path, 5)", "reason", "batch_id")
+    assert rows_of(verdicts) == [("a.csv", "empty", 0), ("c.csv", "empty", 1), ("e.csv", "missing_columns", 2)]
+
+
+def test_later_batches_of_genre_counts_do_not_read_the_catalogue(spark, warehouse, tmp_path):
+    raw = frame(spark, [title("s1"), title("s1"), title("s2", listed_in="Sagas, Capers"), title(None)])
+
+    def deliver_and_run(edit):
+        write_parquet(tmp_path / "feed" / f"{edit['change_id']}.parquet", [edit], schema.CHANGES)
+        changes = change_feed.read_changes(spark, str(tmp_path / "feed"))
+        query = genre_counts.start_genre_counts(raw, changes, warehouse)
+        query.awaitTermination()
+        return query.lastProgress.numInputRows, rows_of(warehouse.read(genre_counts.GENRE_COUNTS), "genre", "titles")
+
+    assert deliver_and_run(change(1, 5, "s2")) == (5, [("Sagas", 4)])
+    # The starting counts are corrupted on purpose: a batch that read them would fail.
+    for file in (tmp_path / "warehouse" / genre_counts.STARTING_COUNTS).rglob("*.parquet"):
+        file.write_text("no Parquet")
+    assert deliver_and_run(change(2, 5, "s1", listed_in="Capers")) == (1, [("Capers", 1), ("Sagas", 2)])
+    assert deliver_and_run(change(3, 4, "s1", "delete")) == (1, [("Capers", 1), ("Sagas", 2)])
+
+
 def test_a_stream_does_not_go_on_without_the_table_it_has_filled(spark, warehouse, tmp_path):
     write_parquet(tmp_path / "feed" / "0.parquet", [change(1, 0, "s1")], schema.CHANGES)
     changes = change_feed.read_changes(spark, str(tmp_path / "feed"))
