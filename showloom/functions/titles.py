@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from showloom.functions import ColumnOrName, with_costly_column
 from showloom.functions.dates import parse_long_date, year_of
 from showloom.functions.lists import distinct_items
-from showloom.functions.numbers import Bin, total
+from showloom.functions.numbers import Bin, total, within
 from showloom.functions.text import blank_to, strip
 from showloom.schema import INTERNATIONAL, MOVIE, TV_SHOW, UNKNOWN
 
@@ -64,6 +64,11 @@ def with_year_added(raw: DataFrame) -> DataFrame:
     return with_costly_column(raw, "year_added", year_of(parse_long_date("date_added")))
 
 
+def added_between(raw: DataFrame, year_lo: int | None, year_hi: int | None) -> DataFrame:
+    """The raw rows added in a range of years, to narrow any study. Bounds are inclusive, and None is open."""
+    return with_year_added(raw).where(within(F.col("year_added"), year_lo, year_hi)).drop("year_added")
+
+
 def genres() -> Column:
     """The distinct genres of a raw row."""
     return distinct_items("listed_in")

@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showloom.functions.dates import month_of, parse_long_date, year_of
-from showloom.functions.text import blank_to, first_number, is_blank, remove_digits, strip
-from showloom.functions.titles import franchise_base, is_sequel
-from showloom.operators.counting import count_by
+from showloom.functions.lists import all_items
+from showloom.functions.text import blank_to, blank_to_null, first_number, is_blank, remove_digits, strip
+from showloom.functions.titles import by_facet, countries, franchise_base, is_sequel
+from showloom.model.repeats import split_repeats
+from showloom.operators.counting import count_by, repeat_rows, stack
+from showloom.operators.lanes import multiply_in_lanes, shared
 from showloom.schema import INTERNATIONAL, UNKNOWN
 from showloom.sources.warehouse import Warehouse
 
@@ -85,6 +88,9 @@ MODELS = {
 }
 STAR_TABLES = tuple(MODELS)
 
+# The column of each table whose members the headline counts are about.
+FACETS = {FACTS: "show_type", COUNTRIES: "country", GENRES: "genre", TITLES: "director"}
+
 
 class Star:
     """The six tables by name. Dimensions are as large as the fact table, so none of them may be broadcast.
@@ -112,6 +118,25 @@ class Star:
         """A table's join on show_id with rows that share no other column with it."""
         return self[name].join(others, "show_id")
 
+    def count_ratings(self, selected: Column) -> DataFrame:
+        """Per selected id and rating, `titles`: the number of such rows in the rating dimension."""
+        return count_by(self.restrict(RATINGS, selected), "show_id", "rating", name="titles")
+
+    def count_members(self, selected: Column) -> DataFrame:
+        """`titles` per `facet` and `member`: the types of the selected facts, and the other FACETS of their ids."""
+        rows = {name: self[name].where(selected) if name == FACTS else self.restrict(name, selected) for name in FACETS}
+        return count_by(as_members(rows), "facet", "member", name="titles")
+
+    def details(self, selected: Column) -> DataFrame:
+        """All facts of the selected ids, joined with their `rating` and, if they have any, `title` and `director`.
+
+        Each side is counted first, and the rows of an id with many copies are made by many tasks.
+        """
+        ids = self[FACTS].groupBy("show_id").agg(F.when(F.bool_or(selected), F.count("*")).alias("copies")).dropna()
+        keys = {FACTS: MODELS[FACTS].columns, RATINGS: ("show_id", "rating"), TITLES: ("show_id", "title", "director")}
+        sides = [count_by(self[name], *columns, name="titles").join(ids, "show_id") for name, columns in keys.items()]
+        return repeat_rows(multiply_in_lanes(sides, "show_id", "titles"), "titles")
+
 
 class RawStar(Star):
     """The star of a raw catalogue, not stored. Each table is derived where it is used, and as late as possible."""
@@ -128,17 +153,50 @@ class RawStar(Star):
         return _as_facts(counts) if "date_added" in columns else counts
 
     def restrict(self, name: str, selected: Column) -> DataFrame:
-        # A row that is selected itself needs no join; only the others have to look for a selected copy.
-        own = self._raw.where(selected & F.isnotnull("show_id"))
-        others = self._raw.where(~F.coalesce(selected, F.lit(False)))
-        copies = others.join(self.count_facts(selected, "show_id", "show_type"), "show_id", "left_semi")
-        return MODELS[name].table(own.unionByName(copies))
+        return MODELS[name].table(self._with_selected_copies(selected).where(F.isnotnull("show_id")))
 
     def join(self, name: str, others: DataFrame) -> DataFrame:
         # The shuffle carries one row per title instead of one per list item.
         added = [column for column in others.columns if column != "show_id"]
         return MODELS[name].table(self._raw.drop(*added).join(others, "show_id"), *added)
 
+    def count_ratings(self, selected: Column) -> DataFrame:
+        # A raw row is a fact and a rating at once, so one scan gives both sides of the join.
+        tallies = F.count("*").alias("titles"), F.bool_or(selected).alias("selected")
+        counts = shared(_as_ratings(self._raw).groupBy("show_id", "rating").agg(*tallies))
+        return counts.join(counts.where("selected").select("show_id"), "show_id", "left_semi").drop("selected")
+
+    def count_members(self, selected: Column) -> DataFrame:
+        director = F.array_compact(F.array(own_title_columns()["director"]))
+        lists = {COUNTRIES: countries(), GENRES: all_items("listed_in"), TITLES: director}
+        lists = {name: F.when(F.isnotnull("show_id"), items) for name, items in lists.items()}
+        lists[FACTS] = F.when(selected, F.array("show_type"))
+        return count_by(by_facet(self._with_selected_copies(selected), lists), "facet", "member", name="titles")
+
+    def details(self, selected: Column) -> DataFrame:
+        single, repeated = split_repeats(self._raw, *MODELS[FACTS].columns, "rating", "title", "director")
+        own = _as_ratings(_as_facts(single.where(selected & F.isnotnull("show_id")))).withColumns(own_title_columns())
+        return own.unionByName(Star.details(RawStar(repeated.withColumn("description", F.lit(""))), selected))
+
+    def _with_selected_copies(self, selected: Column) -> DataFrame:
+        """The selected raw rows, which need no join, and the others that share an id with one."""
+        others = self._raw.where(~F.coalesce(selected, F.lit(False)))
+        copies = others.join(self.count_facts(selected, "show_id", "show_type"), "show_id", "left_semi")
+        return self._raw.where(selected).unionByName(copies)
+
+
+def own_title_columns() -> dict[str, Column]:
+    """What the title dimension says of a raw row; nulls if it has no name, and so no row there."""
+    return {"title": blank_to_null("title"), "director": F.when(~is_blank("title"), blank_to("director", UNKNOWN))}
+
+
+def as_members(tables: Mapping[str, DataFrame], *carried: str) -> DataFrame:
+    """The rows of tables, with the table's name as `facet` and the value of its column in FACETS as `member`."""
+    return stack(
+        rows.select(F.lit(name).alias("facet"), F.col(FACETS[name]).alias("member"), *carried)
+        for name, rows in tables.items()
+    )
+
 
 def read_star(warehouse: Warehouse) -> Star:
     """The stored star as it is now; later builds and merges do not change the returned tables."""

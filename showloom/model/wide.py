@@ -1,42 +1,87 @@
 """The wide view: the star flattened, with each title's countries, genres and cast joined into text."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from showloom.model.star import STAR_TABLES
+from showloom.model.star import FACTS, STAR_TABLES
+from showloom.operators.counting import duplicate_values
+from showloom.operators.lanes import shuffle_tasks
+from showloom.session import has_rows
 from showloom.sources.warehouse import Warehouse
 
 WIDE_VIEW = "titles_wide"
 SEPARATOR = ", "
 
-# Bridges are aggregated before they are joined, so that they do not multiply rows. Rows without an id
-# match nothing and bypass the joins, where they would all land in one task.
+# An id with n copies has n * n * n rows in the view. Up to this many copies, one task makes them all.
+_MOST_COPIES_FOR_ONE_TASK = 50
+
+# Bridges are aggregated before they are joined, so that they do not multiply rows. The cast is kept apart, so that
+# a reader who does not ask for it never scans it. Rows without an id match nothing and bypass the joins, where they
+# would all land in one task.
 _DEFINITION = """
-SELECT fact.show_id, show_type, title, director, release_year, date_added, rating, duration,
-       countries, genres, cast_members
-FROM {fact_showlist} AS fact
-LEFT JOIN {dim_showtitle} USING (show_id)
-LEFT JOIN {dim_agerating} USING (show_id)
-LEFT JOIN (
-    SELECT show_id, array_join(sort_array(collect_set(country)), '{separator}') AS countries
-    FROM {dim_showcountry} GROUP BY show_id
-) USING (show_id)
-LEFT JOIN (
-    SELECT show_id, array_join(sort_array(collect_set(genre)), '{separator}') AS genres
-    FROM {dim_showgenre} GROUP BY show_id
-) USING (show_id)
-LEFT JOIN (
-    SELECT show_id, array_join(sort_array(collect_set(cast_name)), '{separator}') AS cast_members
-    FROM {dim_showcast} GROUP BY show_id
-) USING (show_id)
-WHERE fact.show_id IS NOT NULL
+WITH listed AS (
+    SELECT *
+    FROM {fact_showlist}
+    LEFT JOIN (
+        SELECT show_id,
+               if(count(country) > 0, array_join(sort_array(collect_set(country)), '{separator}'), NULL) AS countries,
+               if(count(genre) > 0, array_join(sort_array(collect_set(genre)), '{separator}'), NULL) AS genres
+        FROM (
+            SELECT show_id, country, NULL AS genre FROM {dim_showcountry}
+            UNION ALL
+            SELECT show_id, NULL, genre FROM {dim_showgenre}
+        )
+        GROUP BY show_id
+    ) USING (show_id)
+    LEFT JOIN (
+        SELECT show_id, array_join(sort_array(collect_set(cast_name)), '{separator}') AS cast_members
+        FROM {dim_showcast} GROUP BY show_id
+    ) USING (show_id)
+    WHERE show_id IS NOT NULL
+),
+{multiplied}
+SELECT show_id, show_type, title, director, release_year, date_added, rating, duration, countries, genres, cast_members
+FROM multiplied
 UNION ALL
 SELECT show_id, show_type, NULL, NULL, release_year, date_added, NULL, duration, NULL, NULL, NULL
 FROM {fact_showlist}
 WHERE show_id IS NULL
 """
 
+_MULTIPLIED = """
+multiplied AS (
+    SELECT * FROM listed LEFT JOIN {dim_showtitle} USING (show_id) LEFT JOIN {dim_agerating} USING (show_id)
+)
+"""
+
+# The facts of an id are dealt into lanes, and its titles and ratings are copied to each.
+_MULTIPLIED_IN_LANES = """
+dealt AS (
+    SELECT *, (row_number() OVER in_id - 1) % {tasks} AS lane
+    FROM listed
+    WINDOW in_id AS (PARTITION BY show_id ORDER BY show_type, duration, release_year, date_added)
+),
+lanes AS (
+    SELECT show_id, explode(sequence(0, int(least(count(*), {tasks})) - 1)) AS lane
+    FROM {fact_showlist} GROUP BY show_id
+),
+multiplied AS (
+    SELECT *
+    FROM (SELECT /*+ REPARTITION({tasks}, show_id, lane) */ * FROM dealt)
+    LEFT JOIN (SELECT * FROM {dim_showtitle} JOIN lanes USING (show_id)) USING (show_id, lane)
+    LEFT JOIN (SELECT * FROM {dim_agerating} JOIN lanes USING (show_id)) USING (show_id, lane)
+)
+"""
+
 
 def publish_wide_view(warehouse: Warehouse) -> DataFrame:
-    """Create or replace the view over the stored star, and return the rows read through it."""
-    tables = {name: warehouse.qualified(name) for name in STAR_TABLES}
-    return warehouse.create_view(WIDE_VIEW, _DEFINITION.format(separator=SEPARATOR, **tables))
+    """Create or replace the view over the stored star, and return the rows read through it.
+
+    If some id has very many copies now, the view spreads the rows of each id over many tasks, for three more
+    shuffles. The rows are the same either way.
+    """
+    names = {name: warehouse.qualified(name) for name in STAR_TABLES}
+    crowded = duplicate_values(warehouse.read(FACTS), "show_id").where(F.col("copies") > _MOST_COPIES_FOR_ONE_TASK)
+    multiplied = _MULTIPLIED_IN_LANES if has_rows(crowded) else _MULTIPLIED
+    multiplied = multiplied.format(tasks=shuffle_tasks(warehouse.spark), **names)
+    return warehouse.create_view(WIDE_VIEW, _DEFINITION.format(separator=SEPARATOR, multiplied=multiplied, **names))

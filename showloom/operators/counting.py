@@ -10,7 +10,7 @@ from showloom.functions import ColumnOrName
 from showloom.functions.numbers import percent, total
 from showloom.session import summary_frame
 
-_REPEATS_PER_STEP = 100_000
+_REPEATS_PER_RUN = 100_000
 
 
 def count_by(rows: DataFrame, *keys: ColumnOrName, name: str) -> DataFrame:
@@ -23,6 +23,12 @@ def sum_by(counts: DataFrame, *keys: ColumnOrName, amount: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum(amount).alias(amount))
 
 
+def join_counts(left: DataFrame, right: DataFrame, keys: list[str], amount: str, how: str = "inner") -> DataFrame:
+    """The counts of a join, from the counts of its sides."""
+    joined = left.join(right.withColumnRenamed(amount, "factor"), keys, how)
+    return joined.withColumn(amount, F.col(amount) * F.coalesce("factor", F.lit(1))).drop("factor")
+
+
 def duplicate_values(table: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, with their number of `copies`."""
     counts = count_by(table.where(F.col(column).isNotNull()), column, name="copies")
@@ -44,12 +50,16 @@ def running_total(counts: DataFrame, order: str, amount: str, name: str) -> Data
     return counts.withColumn(name, F.sum(amount).over(so_far))
 
 
+def in_runs(weighted: DataFrame, amount: str) -> DataFrame:
+    """The same counts, with a row whose positive `amount` is large cut into several of a bounded amount."""
+    rests = weighted.withColumn(amount, F.explode(F.sequence(amount, F.lit(1), F.lit(-_REPEATS_PER_RUN))))
+    return rests.withColumn(amount, F.least(amount, F.lit(_REPEATS_PER_RUN)))
+
+
 def repeat_rows(weighted: DataFrame, amount: str) -> DataFrame:
     """Undo counting: each row, without `amount`, as often as that positive number says."""
-    # Rows are multiplied in two steps, so that a large count does not need an array of its length.
-    runs = weighted.withColumn(amount, F.explode(F.sequence(amount, F.lit(1), F.lit(-_REPEATS_PER_STEP))))
-    copies = F.sequence(F.lit(1), F.least(amount, F.lit(_REPEATS_PER_STEP)))
-    return runs.withColumn(amount, F.explode(copies)).drop(amount)
+    # Going by runs, a large count does not need an array of its length.
+    return in_runs(weighted, amount).withColumn(amount, F.explode(F.sequence(F.lit(1), amount))).drop(amount)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from showloom.model.star import GENRES
+from showloom.model.star import GENRES, RATINGS
 from showloom.operators.counting import count_by, sum_by, with_share
 from showloom.operators.matrices import dense_matrix
 from showloom.operators.ranking import top_k
@@ -23,12 +23,13 @@ def genre_trends(selected: SelectedStar, size: int = 5) -> DataFrame:
 
 def rating_distribution(selected: SelectedStar) -> DataFrame:
     """Titles per chosen rating, and their percentage among the chosen ratings."""
-    return with_share(count_by(selected.chosen_ratings(), "rating", name="titles"), "titles")
+    ratings = selected.chosen_ratings(selected.rows(RATINGS))
+    return with_share(count_by(ratings, "rating", name="titles"), "titles")
 
 
 def genre_rating_matrix(selected: SelectedStar, genres: int = 12, ratings: int = 8) -> DataFrame:
     """Titles per leading genre and leading rating. Both lead by their genre-rating pairs."""
-    weights = count_by(selected.chosen_ratings(), "show_id", "rating", name="titles")
+    weights = selected.chosen_ratings(selected.star.count_ratings(selected.selection.condition()))
     cells = sum_by(selected.star.join(GENRES, weights), "genre", "rating", amount="titles")
     return dense_matrix(
         cells, "genre", "rating", "titles", top_rows=genres, top_columns=ratings, keep_empty_rows=True

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from showloom.functions.numbers import total
 from showloom.functions.titles import type_totals
 from showloom.model.star import COUNTRIES, FACTS, GENRES, RATINGS, TITLES, Star, enriched_facts
-from showloom.operators.counting import count_by, merge_counts, running_total, with_share
+from showloom.operators.counting import running_total, with_share
 from showloom.operators.matrices import dense_matrix, pivot_counts
 from showloom.reports.facets import figure_choices, value_choices
 from showloom.reports.star.selection import SelectedStar, dated
@@ -25,14 +25,11 @@ def filter_options(star: Star) -> DataFrame:
 
 def kpis(selected: SelectedStar) -> DataFrame:
     """One row: titles, movies and TV shows, and the distinct countries, genres and directors."""
-    return merge_counts(
-        [
-            selected.counts(FACTS, "show_type").agg(total("titles").alias("titles"), *type_totals("titles")),
-            count_by(selected.values(COUNTRIES, "country"), name="countries"),
-            count_by(selected.values(GENRES, "genre"), name="genres"),
-            count_by(selected.values(TITLES, "director"), name="directors"),
-        ]
-    )
+    facet = F.col("facet")
+    members = selected.members().withColumn("show_type", F.when(facet == FACTS, F.col("member")))
+    tables = {"countries": COUNTRIES, "genres": GENRES, "directors": TITLES}
+    distinct = [F.count_if(facet == table).alias(name) for name, table in tables.items()]
+    return members.agg(total("titles", facet == FACTS).alias("titles"), *type_totals("titles"), *distinct)
 
 
 def type_split(selected: SelectedStar) -> DataFrame:
@@ -64,6 +61,6 @@ def details(selected: SelectedStar) -> DataFrame:
 
     Selection goes by id: every copy of a selected id stays, even one that would not be selected itself.
     """
-    star = selected.star
-    rated = enriched_facts(star[FACTS]).join(selected.chosen_ratings(), "show_id")
-    return rated.join(star[TITLES].drop("description"), "show_id", "left")
+    joined = ["rating", "title", "director"]
+    rows = enriched_facts(selected.chosen_ratings(selected.star.details(selected.selection.condition())))
+    return rows.select(*rows.drop(*joined).columns, *joined)

@@ -13,7 +13,7 @@ from showloom.functions.dates import month_of, year_of
 from showloom.functions.numbers import within
 from showloom.functions.text import first_number
 from showloom.functions.titles import is_sequel
-from showloom.model.star import COUNTRIES, FACTS, GENRES, RATINGS, TITLES, Star
+from showloom.model.star import COUNTRIES, FACTS, GENRES, TITLES, Star, as_members
 from showloom.operators.counting import count_by, sum_by
 from showloom.schema import SHOW_TYPES, TV_SHOW
 from showloom.session import run_concurrently
@@ -90,15 +90,17 @@ class SelectedStar:
         """The rows of a table whose id is selected, each once however many facts have that id."""
         return self.star.restrict(table, self.selection.condition())
 
-    def values(self, table: str, column: str) -> DataFrame:
-        """The distinct values in one column of those rows."""
-        return (self.summaries[table] if table in self.summaries else self.rows(table)).select(column).distinct()
+    def members(self) -> DataFrame:
+        """One row per `facet` and `member` that occurs. For the facts' types, `titles` counts the selected facts."""
+        if self.summaries:
+            return sum_by(as_members(self.summaries, "titles"), "facet", "member", amount="titles")
+        return self.star.count_members(self.selection.condition())
 
-    def chosen_ratings(self) -> DataFrame:
-        """The rows of the rating dimension with a selected id and a chosen rating."""
+    def chosen_ratings(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a chosen rating."""
         if self.selection.ratings is None:
-            return self.rows(RATINGS)
-        return self.rows(RATINGS).where(F.col("rating").isin(list(self.selection.ratings)))
+            return rows
+        return rows.where(F.col("rating").isin(list(self.selection.ratings)))
 
     def summarized(self) -> SelectedStar:
         """The same selection with each table counted once at its finest grain, for use by many reports."""

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from showloom.functions import titles
 from showloom.functions.lists import distinct_items
-from showloom.model.star import CAST, COUNTRIES, RawStar
-from showloom.operators.counting import count_by, duplicate_values
+from showloom.model.repeats import split_repeats
+from showloom.operators.counting import count_by, stack
+from showloom.operators.lanes import join_in_lanes, shared
 from showloom.operators.ranking import top_k, top_k_per_group
 from showloom.schema import SHOW_TYPES
-from showloom.sources.scratch import materialize
 
 
 def top_directors_per_type(raw: DataFrame, size: int = 10) -> DataFrame:
@@ -35,16 +35,12 @@ def genre_director_influence(raw: DataFrame, size: int = 10) -> DataFrame:
 def top_cast_per_country(raw: DataFrame, size: int = 10) -> DataFrame:
     """In every country, the names in the cast bridge, `Unknown` included, with the most distinct show_ids.
 
-    An id that occurs once has all its countries and names in one row, so only repeated ids go through the bridges.
+    An id that occurs once has all its countries and names in one row, so only repeated ids need a join.
     """
-    repeats = materialize(duplicate_values(raw, "show_id"))
-    single = (
-        raw.where(F.isnotnull("show_id"))
-        .join(repeats, "show_id", "left_anti")
-        .select(F.explode(titles.countries()).alias("country"), "cast_list")
-        .select("country", F.explode(distinct_items("cast_list")).alias("cast_name"))
-    )
-    star = RawStar(raw.join(repeats, "show_id", "left_semi"))
-    repeated = star[COUNTRIES].distinct().join(star[CAST].distinct(), "show_id").drop("show_id")
-    counts = count_by(single.unionByName(repeated), "country", "cast_name", name="titles")
+    single, repeated = split_repeats(raw.where(F.isnotnull("show_id")), "country", "cast_list")
+    lists = {"country": F.explode(titles.countries()), "cast_name": F.explode(distinct_items("cast_list"))}
+    sides = [shared(repeated.select("show_id", items.alias(name)).distinct()) for name, items in lists.items()]
+    own = single.withColumn("country", lists["country"]).withColumn("cast_name", lists["cast_name"])
+    pairs = stack([own, join_in_lanes(*sides, "show_id")])
+    counts = count_by(pairs, "country", "cast_name", name="titles")
     return top_k_per_group(counts, "country", "cast_name", "titles", size)

@@ -49,7 +49,7 @@ def second_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shares of sequels among movies and of renewals among shows, per genre and per age rating."""
+    """Shares of sequels among movies and of renewals among shows, per genre, age rating, country and year added."""
     return series.continuation_rates(read_raw_titles(spark, data_dir))
 
 

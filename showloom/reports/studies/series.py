@@ -28,14 +28,19 @@ def second_season_rates(raw: DataFrame) -> DataFrame:
 
 
 def continuation_rates(raw: DataFrame) -> DataFrame:
-    """Per genre and per age rating: how many movies are named like sequels, and how many shows were renewed."""
+    """Per genre, age rating, country and year added: the movies named like sequels, and the shows renewed."""
     outcomes = {
         "sequel": F.when(F.col("show_type") == MOVIE, titles.is_sequel("title")),
         "renewed": F.when(F.col("show_type") == TV_SHOW, first_number("duration") >= 2),
     }
-    groups = {"genre": titles.genres(), "rating": F.array(blank_to("rating", UNKNOWN))}
+    groups = {
+        "genre": titles.genres(),
+        "rating": F.array(blank_to("rating", UNKNOWN)),
+        "country": titles.countries(),
+        "year_added": F.array_compact(F.array(F.col("year_added").cast("string"))),
+    }
     return (
-        titles.by_facet(raw.withColumns(outcomes), groups)
+        titles.by_facet(titles.with_year_added(raw).withColumns(outcomes), groups)
         .groupBy("facet", "member")
         .agg(
             F.count("sequel").alias("movies"),

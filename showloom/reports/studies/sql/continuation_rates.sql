@@ -13,5 +13,7 @@ SELECT facet, member,
 FROM (
     SELECT 'genre' AS facet, unnest(genres) AS member, * FROM catalog
     UNION ALL SELECT 'rating', age_rating, * FROM catalog
+    UNION ALL SELECT 'country', unnest(countries), * FROM catalog
+    UNION ALL SELECT 'year_added', year_added::VARCHAR, * FROM catalog WHERE year_added IS NOT NULL
 )
 GROUP BY facet, member

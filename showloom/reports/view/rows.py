@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +9,30 @@ from pyspark.sql import functions as F
 from showloom.functions import titles, with_costly_column
 from showloom.functions.dates import year_of
 from showloom.functions.lists import all_items
-from showloom.functions.text import blank_to, blank_to_null, is_blank
-from showloom.model.star import COUNTRIES, GENRES, RATINGS, TITLES, RawStar
+from showloom.functions.text import blank_to, is_blank
+from showloom.model.repeats import split_repeats
+from showloom.model.star import own_title_columns
 from showloom.model.wide import SEPARATOR
-from showloom.operators.counting import count_by, stack
+from showloom.operators.counting import count_by, join_counts, stack
+from showloom.operators.lanes import multiply_in_lanes
 from showloom.schema import UNKNOWN
-from showloom.sources.scratch import materialize
 
 # The view's joined texts, and the arrays that hold their items.
 _LISTS = {"countries": "country_list", "genres": "genre_list"}
 
 # What the view joins to a fact whose id occurs once, as a function of its raw row.
 _OWN_VALUES = {
-    "title": lambda: blank_to_null("title"),
-    "director": lambda: F.when(~is_blank("title"), blank_to("director", UNKNOWN)),
+    "title": lambda: own_title_columns()["title"],
+    "director": lambda: own_title_columns()["director"],
     "rating": lambda: blank_to("rating", UNKNOWN),
     "country_list": titles.countries,
     "genre_list": lambda: F.array_distinct(all_items("listed_in")),
     "has_genres": lambda: F.isnotnull("listed_in"),
 }
 
+# The raw column behind each value that is not named like it.
+_SOURCES = {"year_added": "date_added", "country_list": "country", "genre_list": "listed_in", "has_genres": "listed_in"}
+
 
 class WideView(ABC):
     """What reports need to know about the view's rows."""
@@ -81,7 +84,11 @@ class RawView(WideView):
 
     def weighted(self, *columns: str) -> DataFrame:
         names = list(dict.fromkeys(_LISTS.get(column, column) for column in columns))
-        rows = self._single_rows(names).unionByName(self._repeated_rows(names))
+        # Whether a row has a name always matters, but the name itself travels only if it is asked for.
+        raw = self._raw if "title" in names else self._raw.withColumn("title", F.when(~is_blank("title"), "?"))
+        single, repeated = split_repeats(raw, "title", *(_SOURCES.get(name, name) for name in names))
+        rows = _with_values(single, names).select(*names, F.lit(1).cast("long").alias("titles"))
+        rows = rows.unionByName(_multiplied(_with_values(repeated, names), names))
         values = [_as_text(_LISTS[column]).alias(column) if column in _LISTS else column for column in columns]
         return rows.select(*values, "titles")
 
@@ -89,47 +96,49 @@ class RawView(WideView):
         return titles.with_year_added(self._raw.select("show_type", "date_added").distinct())
 
     def genre_mentions(self) -> DataFrame:
-        return RawStar(self._raw)[GENRES].where(F.isnotnull("show_id")).select("genre")
-
-    @cached_property
-    def _repeats(self) -> DataFrame:
-        """Per repeated id: its `copies`, how many of them are `named`, and whether any has genres."""
-        ids = self._raw.groupBy("show_id").agg(
-            F.count("show_id").alias("copies"),
-            F.count_if(~is_blank("title")).alias("named"),
-            F.bool_or(F.isnotnull("listed_in")).alias("has_genres"),
-        )
-        return materialize(ids.where(F.col("copies") > 1))
-
-    def _single_rows(self, names: Sequence[str]) -> DataFrame:
-        rows = _with_year(self._raw.join(self._repeats, "show_id", "left_anti"), names)
-        for name in names:
-            if name in _OWN_VALUES:
-                rows = with_costly_column(rows, name, F.when(F.isnotnull("show_id"), _OWN_VALUES[name]()))
-        return rows.select(*names, F.lit(1).cast("long").alias("titles"))
-
-    def _repeated_rows(self, names: Sequence[str]) -> DataFrame:
-        """Every side is counted by the columns asked of it before it is joined, and the counts are multiplied."""
-        keys = dict.fromkeys([*self._repeats.columns, *(name for name in names if name not in _OWN_VALUES)])
-        rows = count_by(_with_year(self._raw.join(self._repeats, "show_id"), names), *keys, name="facts")
-        star = RawStar(self._raw.join(self._repeats, "show_id", "left_semi"))
-        for table, item, name in ((COUNTRIES, "country", "country_list"), (GENRES, "genre", "genre_list")):
-            if name in names:
-                lists = star[table].groupBy("show_id").agg(F.collect_set(item).alias(name))
-                rows = rows.join(lists, "show_id", "left")
-        if "rating" in names:
-            rows = rows.drop("copies").join(count_by(star[RATINGS], "show_id", "rating", name="copies"), "show_id")
-        if asked := [name for name in names if name in ("title", "director")]:
-            # With a row for each unnamed id this can be an inner join, of which Spark can split either side.
-            unnamed = self._repeats.where(F.col("named") == 0).select("show_id")
-            named = count_by(star[TITLES], "show_id", *asked, name="named")
-            rows = rows.drop("named").join(stack([named, unnamed]), "show_id")
-        weight = F.col("facts") * F.col("copies") * F.greatest("named", F.lit(1))
-        return rows.select(*names, weight.alias("titles"))
-
-
-def _with_year(raw: DataFrame, names: Sequence[str]) -> DataFrame:
-    return titles.with_year_added(raw) if "year_added" in names else raw
+        return self._raw.where(F.isnotnull("show_id")).select(F.explode(all_items("listed_in")).alias("genre"))
+
+
+def _with_values(raw: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The values that each raw row would have in the view if it were the only one with its id."""
+    rows = titles.with_year_added(raw) if "year_added" in names else raw
+    for name in names:
+        if name in _OWN_VALUES:
+            rows = with_costly_column(rows, name, F.when(F.isnotnull("show_id"), _OWN_VALUES[name]()))
+    return rows
+
+
+def _multiplied(copies: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The weighted view rows of repeated ids: every fact of an id with every rating and every title of it.
+
+    Every side is counted by the columns asked of it before it is joined, and the counts are multiplied. Rows that
+    keep their id are going to be listed, so those of one id are spread over all tasks.
+    """
+    is_named, asked = F.isnotnull("title"), [name for name in names if name in ("title", "director")]
+    # A side of which no column is asked only multiplies the facts by its size.
+    factor = F.lit(1) if "rating" in names else F.count("*")
+    factor *= F.lit(1) if asked else F.greatest(F.count_if(is_named), F.lit(1))
+    flags = [F.bool_or(name).alias(name) for name in names if name == "has_genres"]
+    ids = copies.groupBy("show_id").agg(factor.alias("titles"), *flags)
+
+    keys = dict.fromkeys(["show_id", "copies", *(name for name in names if name not in _OWN_VALUES)])
+    rows = join_counts(count_by(copies, *keys, name="titles"), ids, ["show_id"], "titles")
+    if lists := {name: F.col(name) for name in _LISTS.values() if name in names}:
+        items = [F.collect_set(F.when(F.col("facet") == name, F.col("member"))).alias(name) for name in lists]
+        rows = rows.join(titles.by_facet(copies, lists).groupBy("show_id").agg(*items), "show_id", "left")
+
+    sides = [count_by(copies, "show_id", "copies", "rating", name="titles")] if "rating" in names else []
+    named = count_by(copies.where(is_named), "show_id", "copies", *asked, name="titles")
+    if "show_id" in names:
+        sides += [named] if asked else []
+        return multiply_in_lanes([rows, *sides], "show_id", "titles").select(*names, "titles")
+    if asked:
+        # With a row for each unnamed id this can be an inner join, of which Spark can split either side.
+        unnamed = copies.groupBy("show_id").agg(F.when(~F.bool_or(is_named), 1).alias("titles")).dropna()
+        sides.append(stack([named, unnamed]))
+    for side in sides:
+        rows = join_counts(rows, side.drop("copies"), ["show_id"], "titles")
+    return rows.select(*names, "titles")
 
 
 def _as_text(items: str) -> Column:

@@ -1,5 +1,6 @@
 """What must hold for the queries to work on a large, skewed catalogue, and on an empty one."""
 
+import os
 import re
 
 import pytest
@@ -9,17 +10,19 @@ from showloom import schema
 from showloom.errors import CatalogError
 from showloom.model.star import RawStar
 from showloom.model.wide import publish_wide_view
+from showloom.operators.lanes import join_in_lanes
 from showloom.plans.modelling import build_star
 from showloom.registry import all_queries
-from showloom.reports.star import countries, directors, genres
+from showloom.reports.star import countries, directors, genres, overview
 from showloom.reports.star.selection import SelectedStar
 from showloom.reports.studies import people
 from showloom.reports.view import catalog, series, talent
 from showloom.reports.view.rows import RawView
 from showloom.reports.view.selection import SelectedView
+from showloom.session import summary_frame
 from showloom.sources.datasets import read_raw_titles
 from showloom.specs import has_spec
-from tests.helpers import assert_meets_spec, frame, rows_of, title, write_parquet
+from tests.helpers import assert_meets_spec, data_folder, frame, rows_of, title, write_parquet
 
 QUERIES = all_queries()
 REPORTS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("reports", "model")]
@@ -58,6 +61,21 @@ def test_reports_stay_in_the_jvm_join_on_keys_and_skip_descriptions(spark, as_if
     assert name == "dim_showtitle" or not re.search("ReadSchema: .*description", plan)
 
 
+@pytest.mark.parametrize(
+    "name", ["catalog_kpis", "genre_rating_matrix", "titles_joined", "catalog_listing", "country_genre_mix"]
+)
+def test_a_report_scans_the_catalogue_three_times_at_most_and_writes_nothing(spark, as_if_large, capsys, name):
+    scratch = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    spark.sparkContext.setJobGroup(f"planning {name}", "")
+    report = QUERIES[name](spark, data_folder("sf0.001"))
+    earlier_jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"planning {name}")
+    assert report.collect()
+    report.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert 0 < executed.count("FileScan") <= 3 - len(earlier_jobs)
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == scratch
+
+
 def test_the_selection_reaches_the_scan(spark, odd_folder, capsys):
     QUERIES["additions_by_year"](spark, odd_folder).explain("formatted")
     plan = capsys.readouterr().out
@@ -94,3 +112,38 @@ def test_a_hot_id_whose_copies_all_differ_takes_linear_work(spark, as_if_large):
     assert rows_of(directors.director_repeat_rate(SelectedStar(RawStar(raw)))) == [(copies, copies, 100.0)]
     assert rows_of(talent.new_vs_returning_directors(view)) == [(2020, talent.NEW, copies**3, 100.0)]
     assert rows_of(series.franchise_distribution(view)) == [(copies**2 - 1, copies, True)]
+
+
+def rows_per_task(rows):
+    return [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+@pytest.mark.parametrize("variants", [1, 10, 100])
+@pytest.mark.parametrize("report", ["wide view", "details", "listing"])
+def test_the_rows_of_an_id_with_many_copies_come_from_several_tasks(spark, warehouse, report, variants):
+    copies = [title("s1", **dict.fromkeys(["title", "rating", "duration"], str(n % variants))) for n in range(100)]
+    raw = frame(spark, [*copies, title("s2"), title("s3", title=" "), title("s3", title=None)])
+    if report == "wide view":
+        build_star(warehouse, raw)
+        rows = publish_wide_view(warehouse)
+    elif report == "details":
+        rows = overview.details(SelectedStar(RawStar(raw)))
+    else:
+        rows = catalog.listing(SelectedView(RawView(raw)))
+
+    counts = rows.groupBy("show_id", "title", "rating", "duration").agg(F.count("*").alias("copies"))
+    expected = [("s1", (100 // variants) ** 3, variants**3), ("s2", 1, 1), ("s3", 4, 1)]
+    assert rows_of(counts.groupBy("show_id", "copies").count()) == expected
+    assert max(rows_per_task(rows)) <= 100**3 / 2
+
+
+def test_a_join_in_lanes_is_a_join_whose_crowded_keys_are_spread(spark):
+    def side(name, sizes):
+        rows = [(key, number) for key, size in sizes.items() for number in range(size)]
+        return summary_frame(spark, rows, f"key string, {name} long")
+
+    left = side("country", {"tall": 3000, "wide": 2, "small": 3, "alone": 1, None: 5})
+    right = side("name", {"tall": 4, "wide": 6000, "small": 2, None: 5})
+    joined = join_in_lanes(left, right, "key")
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert max(rows_per_task(joined)) < 12_000
