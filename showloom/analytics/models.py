@@ -37,7 +37,8 @@ def second_season_model(raw: DataFrame) -> Evaluation:
 
     chance = F.when(F.col("prediction") == "true", F.col("confidence")).otherwise(1 - F.col("confidence"))
     score = F.coalesce(chance, F.lit(0.5)).alias("score")
-    scored = materialize(model.predict(shows.where("held_out")).select("show_id", "renewed", score))
+    predictions = model.predict(shows.where("held_out"), "show_id", "renewed")
+    scored = materialize(predictions.select("show_id", "renewed", score))
     quality = area_under_roc(scored, "renewed", "score")
     logger.info("Renewal model, area under the ROC curve on the held-out year: %s", quality)
     return Evaluation(scored, quality)
@@ -69,7 +70,7 @@ def _suggest(rows: DataFrame, label: str, is_missing: Column, evidence: Sequence
     rows = _with_held_out(rows).withColumn("subset", F.when(is_missing, "missing").when(F.col("held_out"), "test"))
     model = NaiveBayes.fit(rows.where(F.isnull("subset")), label, evidence)
     cases = rows.where(F.isnotnull("subset"))
-    predictions = materialize(model.predict(cases).select("show_id", "subset", label, "prediction"))
+    predictions = materialize(model.predict(cases, "show_id", "subset", label).drop("confidence"))
 
     correct = F.col(label).eqNullSafe(F.col("prediction")).cast("double")
     (accuracy,) = predictions.where(F.col("subset") == "test").agg(F.avg(correct)).first()

@@ -1,7 +1,7 @@
 """A naive Bayes classifier for rows that are described by lists of tokens.
 
-Learning is one count of the token and label pairs that occur. MLlib's version would have every task send a
-vector the size of the vocabulary for every label.
+The model is a table with one row per token and label that have met, so neither the vocabulary nor the number of
+labels is limited. MLlib's version would hold a vector the size of the vocabulary for every label in one process.
 """
 
 from __future__ import annotations
@@ -9,78 +9,72 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showloom.operators.counting import count_by, sum_by
+from showloom.operators.counting import count_by
+from showloom.operators.lanes import join_in_lanes
 from showloom.operators.ranking import largest_first
-from showloom.sources.scratch import materialize_summary
+from showloom.sources.scratch import materialize
 
-# Added to observed and expected counts, so that a rare token cannot outvote everything else.
-_SMOOTHING = 2.0
+# Every token is taken to have been seen this many more times, with labels in their overall shares. That keeps a
+# rare token from outvoting everything else.
+_SMOOTHING = 40.0
+
+# Weights are whole millionths, so that the order in which they are added cannot change a score.
+_WEIGHT_STEPS = 1e6
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The `labels` with their log `priors`, and per list of evidence its known tokens and their weights."""
+    """The `evidence` columns, and rows of a `token`, a `label`, the label's `share` and the token's `weight` for it.
+
+    A label's score is the logarithm of its share plus the weights of a row's tokens. Weights are measured from that
+    of a label which the token has never met, so such pairs need no row.
+    """
 
     evidence: Sequence[Column]
-    labels: pa.Array
-    priors: np.ndarray
-    vocabularies: Sequence[tuple[pa.Array, np.ndarray]]
+    weights: DataFrame
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, label: str, evidence: Sequence[Column], labels: int = 128, tokens: int = 20_000
-    ) -> NaiveBayes:
-        """Learn from labelled rows, whose `evidence` columns are arrays of distinct texts.
-
-        All rows are counted. The model keeps the commonest `labels` and `tokens`, which bounds its size.
-        """
-        # The last list gives every row one and the same token, whose counts are the label frequencies.
-        lists = F.posexplode(F.array(*evidence, F.lit([""]))).alias("list", "tokens")
-        listed = examples.select(F.col(label).cast("string").alias("label"), lists)
-        sightings = listed.withColumn("token", F.explode("tokens"))
-        counts = materialize_summary(count_by(sightings, "list", "token", "label", name="seen"))
-
-        commonest = counts.where(F.col("list") == len(evidence)).orderBy(*largest_first("seen", "label")).limit(labels)
-        uses = sum_by(counts, "list", "token", amount="seen").orderBy(F.desc("seen"), "list", "token").limit(tokens)
-        known = counts.join(F.broadcast(uses), ["list", "token"], "left_semi")
-        kept = known.join(F.broadcast(commonest), "label", "left_semi").toArrow()
-
-        frequencies = commonest.toArrow()
-        names, seen = frequencies["label"].combine_chunks(), frequencies["seen"].to_numpy()
-        shares = seen / seen.sum()
-        vocabularies = [_weigh(kept.filter(pc.field("list") == place), names, shares) for place in range(len(evidence))]
-        return cls(evidence, names, np.log(shares), vocabularies)
-
-    def predict(self, cases: DataFrame) -> DataFrame:
-        """Add each row's likeliest label, as text, in `prediction` and its chance in `confidence`, with no shuffle.
+    def fit(cls, examples: DataFrame, label: str, evidence: Sequence[Column]) -> NaiveBayes:
+        """Learn from all labelled rows, whose `evidence` columns are arrays of distinct texts."""
+        sightings = _tokens(examples, F.col(label).cast("string").alias("label"), evidence)
+        counts = materialize(count_by(sightings, "token", "label", name="seen"))
+        frequencies = counts.where(F.col("token") == _token_of_all())
+        (total,) = frequencies.agg(F.sum("seen")).first()
+        share = (F.col("seen") / F.lit(total)).alias("share")
+
+        weight = F.round(F.log1p(F.col("seen") / (_SMOOTHING * F.col("share"))) * _WEIGHT_STEPS).cast("long")
+        met = counts.where(F.col("token") != _token_of_all()).join(frequencies.select("label", share), "label")
+        # Of the labels that none of a row's tokens has met, only the commonest can win.
+        commonest = frequencies.orderBy(*largest_first("seen", "label")).limit(1)
+        fallback = commonest.select("token", "label", share, F.lit(0))
+        return cls(evidence, materialize(met.select("token", "label", "share", weight.alias("weight")).union(fallback)))
+
+    def predict(self, cases: DataFrame, *columns: str) -> DataFrame:
+        """The given columns of each row, its likeliest label as text in `prediction`, and its chance in `confidence`.
 
         Both are null only if there was nothing to learn from.
         """
-        if not len(self.labels):
-            return cases.withColumns({"prediction": F.lit(None).cast("string"), "confidence": F.lit(None) * 1.0})
-        model = cases.sparkSession.sparkContext.broadcast((self.labels, self.priors, self.vocabularies))
-
-        @F.arrow_udf("prediction string, confidence double")
-        def likeliest(*lists: pa.Array) -> pa.Array:
-            labels, priors, vocabularies = model.value
-            scores = np.repeat(priors[:, None], len(lists[0]), axis=1)
-            for listed, (tokens, weights) in zip(lists, vocabularies):
-                places = pc.index_in(listed.flatten(), tokens)
-                owners = listed.value_parent_indices().filter(places.is_valid()).to_numpy()
-                known = places.drop_null().to_numpy()
-                for label_scores, label_weights in zip(scores, weights):
-                    label_scores += np.bincount(owners, label_weights[known], len(listed))
-            confidence = 1 / sum(np.exp(scores - scores.max(axis=0)))
-            prediction = labels.take(scores.argmax(axis=0))
-            return pa.record_batch({"prediction": prediction, "confidence": confidence}).to_struct_array()
-
-        return cases.withColumn("verdict", likeliest(*self.evidence)).select(*cases.columns, "verdict.*")
+        lists = {f"list_{place}": tokens for place, tokens in enumerate(self.evidence)}
+        numbered = cases.withColumns({**lists, "case": F.monotonically_increasing_id()})
+        numbered = materialize(numbered.select("case", *columns, *lists))
+        votes = join_in_lanes(_tokens(numbered, F.col("case"), list(map(F.col, lists))), self.weights, "token")
+        score = F.log("share") + F.sum("weight") / _WEIGHT_STEPS
+        scores = votes.groupBy("case", "label", "share").agg(score.alias("score"))
+
+        # Running sums in a fixed order give equal evidence exactly equal chances.
+        ranked = Window.partitionBy("case").orderBy(*largest_first("score", "label"))
+        labels = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        unmet = F.greatest(1 - F.sum("share").over(labels), F.lit(0.0))
+        odds = F.sum(F.exp(F.col("score") - F.col("best"))).over(labels) + unmet * F.exp(-F.col("best"))
+        verdicts = (
+            scores.withColumns({"best": F.first("score").over(ranked), "place": F.row_number().over(ranked)})
+            .select("case", "place", F.col("label").alias("prediction"), (1 / odds).alias("confidence"))
+            .where(F.col("place") == 1)
+        )
+        return numbered.join(verdicts, "case", "left").select(*columns, "prediction", "confidence")
 
 
 def area_under_roc(scored: DataFrame, label: str, score: str) -> float | None:
@@ -93,10 +87,13 @@ def area_under_roc(scored: DataFrame, label: str, score: str) -> float | None:
     return wins.agg(F.try_divide(F.sum("wins"), F.sum("trues") * F.sum("falses"))).first()[0]
 
 
-def _weigh(counts: pa.Table, labels: pa.Array, shares: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The tokens, and per label and token the log of how much more often they meet than they would by chance."""
-    tokens = counts["token"].combine_chunks().dictionary_encode()
-    seen = np.zeros((len(labels), len(tokens.dictionary)))
-    seen[pc.index_in(counts["label"], labels).to_numpy(), tokens.indices.to_numpy()] = counts["seen"].to_numpy()
-    expected = np.outer(shares, seen.sum(axis=0))
-    return tokens.dictionary, np.log((seen + _SMOOTHING) / (expected + _SMOOTHING))
+def _tokens(rows: DataFrame, owner: Column, evidence: Sequence[Column]) -> DataFrame:
+    """The `owner` of each row with each of its tokens, hashed with the number of their list."""
+    lists = rows.select(owner, F.posexplode(F.array(F.lit([""]), *evidence)).alias("list", "tokens"))
+    listed = lists.withColumn("tokens", F.explode("tokens"))
+    return listed.withColumn("token", F.xxhash64("list", "tokens")).drop("list", "tokens")
+
+
+def _token_of_all() -> Column:
+    """The token that every row is given. Its counts are the frequencies of the labels."""
+    return F.xxhash64(F.lit(0), F.lit(""))

@@ -89,3 +89,17 @@ def test_without_dates_or_evidence_the_commonest_label_is_suggested(spark):
     rows = [title("s1", listed_in=genre, **bare) for genre in ("Capers", "Sagas", "Sagas", None)]
     evaluation = models.missing_genre_model(frame(spark, rows))
     assert (rows_of(evaluation.predictions), evaluation.quality) == ([("s1", "missing", None, "Sagas")], None)
+
+
+def test_every_label_can_be_suggested(spark):
+    labelled = [{"listed_in": f"Genre {number}", "description": f"A tale of sign{number}"} for number in range(200)]
+    rows = [title("s1", **values, **year) for values in labelled for year in (EARLIER, EARLIER, LATEST)]
+    assert models.missing_genre_model(frame(spark, rows)).quality == 1
+
+
+def test_every_director_counts_however_many_there_are(spark, as_if_large):
+    shows = [{"show_type": "TV Show", "director": f"D{n}", "duration": f"{1 + n % 2} Seasons"} for n in range(40_000)]
+    rows = [title("s1", **values, **year) for values in shows for year in (EARLIER, LATEST)]
+    predictions = models.second_season_model(frame(spark, rows)).predictions
+    (_, ended), (_, renewed) = rows_of(predictions.select("renewed", "score").distinct())
+    assert ended < 0.5 < renewed
