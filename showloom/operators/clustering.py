@@ -1,56 +1,61 @@
 """k-means for sparse points, given as one row per `point`, `dimension` and non-zero `value`."""
 
-import pandas as pd
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.operators.kernels import best_of_k_means
-from showloom.session import has_rows
+from showloom.session import summary_frame
 from showloom.sources.scratch import materialize_summary
 
 # Squared distances that differ by less than this are equal but for rounding.
 _ROUNDING = 1e-12
 
 
-def k_means(points: DataFrame, k: int, starting_sample: int = 500) -> DataFrame:
+def k_means(points: DataFrame, k: int) -> DataFrame:
     """Each point's `cluster`, from 0, and its Euclidean `distance` from the mean of that cluster.
 
-    A sample is clustered many times over to find a good start. From there Lloyd's iterations run on all
-    points until no point has a nearer centre, and no cluster is empty unless fewer than k points differ.
-    `points` is read several times, so it should be a stored table.
+    Seeds are drawn from all points by k-means++. From there Lloyd's iterations run until no point has a nearer
+    centre, and no cluster is empty unless fewer than k points differ. Centres stay in DataFrames, so there may be
+    any number of dimensions. `points` is read several times, so it should be a stored table.
     """
-    members = materialize_summary(_starting_members(points, k, starting_sample))
+    members, sizes = _seeds(points, k)
+    own, nearest = F.get("distances", F.col("cluster").cast("int")), F.array_min("distances")
+    moves = F.coalesce(own - nearest > _ROUNDING, F.lit(True))
     while True:
-        sizes = members.agg(*(F.count_if(F.col("cluster") == cluster) for cluster in range(k))).first()
-        placed = materialize_summary(_squared_distances(points, members, sizes))
-        own, nearest = F.get("distances", F.col("cluster").cast("int")), F.array_min("distances")
-        moves = F.coalesce(own - nearest > _ROUNDING, F.lit(True))
-
-        if has_rows(placed.where(moves)):
-            target = F.when(moves, F.array_position("distances", nearest) - 1)
-        elif 0 in tuple(sizes) and (outlier := placed.where(own > _ROUNDING).orderBy(own.desc(), "point").first()):
-            target = F.when(F.col("point") == outlier.point, tuple(sizes).index(0))
-        else:
-            return placed.select("point", "cluster", F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance"))
-        members = placed.select("point", target.otherwise(F.col("cluster")).alias("cluster"))
-
+        placed = materialize_summary(_squared_distances(points, members, sizes).join(members, "point", "left"))
+        target = F.when(moves, F.array_position("distances", nearest) - 1).otherwise(F.col("cluster"))
+        moving, *sizes = placed.agg(F.count_if(moves), *(F.count_if(target == cluster) for cluster in range(k))).first()
+        if not moving:
+            outlier = 0 in sizes and placed.where(own > _ROUNDING).orderBy(own.desc(), "point").first()
+            if not outlier:
+                return placed.select("point", "cluster", F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance"))
+            empty = sizes.index(0)
+            target = F.when(F.col("point") == outlier.point, empty).otherwise(F.col("cluster"))
+            sizes[empty], sizes[outlier.cluster] = 1, sizes[outlier.cluster] - 1
+        members = placed.select("point", target.alias("cluster"))
 
-def _starting_members(points: DataFrame, k: int, size: int) -> DataFrame:
-    """Clusters for at most `size` points, judged by at most `size` of their heaviest dimensions."""
 
-    def cluster(sample: pd.DataFrame) -> pd.DataFrame:
-        matrix = sample.pivot(index="point", columns="dimension", values="value").fillna(0.0)
-        return pd.DataFrame({"point": matrix.index, "cluster": best_of_k_means(matrix.to_numpy(), k)})
+def _seeds(points: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
+    """Up to k points with a cluster each, and the clusters' sizes.
 
-    chosen = points.select("point").distinct().orderBy(F.xxhash64("point")).limit(size)
-    sample = points.join(F.broadcast(chosen), "point", "left_semi")
-    heaviest = sample.groupBy("dimension").agg(F.sum("value").alias("mass")).orderBy(F.desc("mass"), "dimension")
-    sample = sample.join(F.broadcast(heaviest.limit(size)), "dimension", "left_semi")
-    return sample.groupBy().applyInPandas(cluster, f"point {dict(points.dtypes)['point']}, cluster long")
+    A point is drawn with a chance that follows its squared distance from the seeds before it: it wins if that
+    distance is largest against an exponential number made from its hash.
+    """
+    seeds, columns = [], f"point {dict(points.dtypes)['point']}, cluster long"
+    while True:
+        members, sizes = summary_frame(points.sparkSession, seeds, columns), [1] * len(seeds) + [0] * (k - len(seeds))
+        measured = _squared_distances(points, members, sizes) if seeds else points.withColumn("distances", F.lit([1]))
+        distance = F.array_min("distances")
+        exponential = -F.log((F.pmod(F.xxhash64("point", F.lit(len(seeds))), F.lit(2**52)) + 0.5) / 2**52)
+        candidates = measured.where(distance > _ROUNDING).orderBy(exponential / distance, "point")
+        if len(seeds) == k or not (drawn := candidates.first()):
+            return members, sizes
+        seeds.append((drawn.point, len(seeds)))
 
 
-def _squared_distances(points: DataFrame, members: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
-    """Per point: its current cluster, if any, and its squared `distances` to all centres (null if empty)."""
+def _squared_distances(points: DataFrame, members: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Per point, its squared `distances` to the centres of the members' clusters (null for an empty one)."""
     value, clusters = F.col("value"), range(len(sizes))
     means = [
         F.try_divide(F.sum(F.when(F.col("cluster") == cluster, value).otherwise(0)), F.lit(sizes[cluster]))
@@ -64,4 +69,4 @@ def _squared_distances(points: DataFrame, members: DataFrame, sizes: tuple[int,
     measured = points.join(centres, "dimension", "left").withColumn(
         "centre", F.coalesce(centre, F.array_repeat(F.lit(0.0), len(sizes)))
     )
-    return measured.groupBy("point").agg(F.array(*distances).alias("distances")).join(members, "point", "left")
+    return measured.groupBy("point").agg(F.array(*distances).alias("distances"))

@@ -1,7 +1,7 @@
 """Small NumPy routines that operators run inside tasks, each on one bounded piece of the data."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,9 @@ from pyspark import cloudpickle
 # These travel with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The multiplier of Knuth's 64-bit linear congruential generator.
+_MULTIPLIER = np.uint64(6364136223846793005)
+
 
 def in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """A task's rows in tables of `size` rows, and a last one with the rest."""
@@ -38,40 +41,51 @@ def lowest_reachable(left: np.ndarray, right: np.ndarray, priorities: np.ndarray
     return by_priority[root[places]]
 
 
-def closest_in_line(keys: Sequence[np.ndarray], ranks: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of a list sorted by `keys`, the `reach` rows nearby that agree with it on most leading keys.
+def weighted_minhashes(tokens: pa.ListArray, values: pa.ListArray, count: int) -> np.ndarray:
+    """`count` tokens drawn from each non-empty sparse vector, with chances that follow their squared values.
 
-    Returns their positions and the numbers of agreeing keys, best first. Ties go to the lower rank.
+    All vectors use the same random numbers, so the more alike two are, the more often they draw the same token.
     """
-    size = len(ranks)
-    nearby = np.arange(size)[:, None] + np.r_[-reach:0, 1 : reach + 1]
-    agrees = (nearby >= 0) & (nearby < size)
-    nearby = nearby.clip(0, size - 1)
-    agreeing = np.zeros_like(nearby)
-    for key in keys:
-        agrees &= key[nearby] == key[:, None]
-        agreeing += agrees
-    best = np.argsort(ranks[nearby] - agreeing * size, axis=1)[:, :reach]
-    return np.take_along_axis(nearby, best, axis=1), np.take_along_axis(agreeing, best, axis=1)
-
-
-def best_of_k_means(points: np.ndarray, k: int, starts: int = 20, steps: int = 100) -> np.ndarray:
-    """Cluster numbers from the tightest of several seeded k-means++ runs."""
-    random = np.random.default_rng(0)
-
-    def squared_distances(centres: list[np.ndarray]) -> np.ndarray:
-        return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
-
-    def run() -> tuple[float, np.ndarray]:
-        centres = [points[random.integers(len(points))]]
-        while len(centres) < k and (nearest := squared_distances(centres).min(axis=1)).any():
-            centres.append(points[random.choice(len(points), p=nearest / nearest.sum())])
-        clusters = squared_distances(centres).argmin(axis=1)
-        for _ in range(steps):
-            distances = squared_distances([points[clusters == used].mean(axis=0) for used in np.unique(clusters)])
-            previous, clusters = clusters, distances.argmin(axis=1)
-            if np.array_equal(previous, clusters):
-                break
-        return distances.min(axis=1).sum(), clusters
-
-    return min((run() for _ in range(starts)), key=lambda outcome: outcome[0])[1]
+    distinct, numbers = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+    lengths, slowness = tokens.value_lengths().to_numpy(), values.flatten().to_numpy() ** -2.0
+    starts = np.cumsum(lengths) - lengths
+    state, drawn = distinct.astype(np.uint64), np.empty((len(tokens), count), np.int64)
+    for draw in drawn.T:
+        state = (state ^ state >> np.uint64(29)) * _MULTIPLIER + np.uint64(1)
+        arrivals = -np.log(((state >> np.uint64(12)) + 0.5) / 2**52)[numbers] * slowness
+        first = np.flatnonzero(arrivals == np.repeat(np.minimum.reduceat(arrivals, starts), lengths))
+        draw[:] = distinct[numbers[first[np.searchsorted(first, starts)]]]
+    return drawn
+
+
+def best_matches(tokens: pa.ListArray, values: pa.ListArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each sparse vector, the k others with the highest positive dot product, to six decimals.
+
+    Returns the positions of both and the product. Ties go to the lower position.
+    """
+    size, entries = len(tokens), values.flatten().to_numpy().astype(float)
+    rows = np.repeat(np.arange(size), tokens.value_lengths().to_numpy())
+    _, numbers, holders = np.unique(tokens.flatten().to_numpy(), return_inverse=True, return_counts=True)
+
+    # Tokens that many vectors hold are multiplied as a matrix, and the others holder by holder.
+    is_common = holders > size // 40 + 1
+    common = is_common[numbers]
+    matrix = np.zeros((size, is_common.sum()))
+    matrix[rows[common], (np.cumsum(is_common) - 1)[numbers[common]]] = entries[common]
+    products = matrix @ matrix.T
+    rare = np.flatnonzero(~common)[np.argsort(numbers[~common])]
+    rows, entries, numbers = rows[rare], entries[rare], np.append(numbers[rare], -1)
+    ones, gap = np.arange(len(rare)), 1
+    while len(ones := ones[numbers[ones] == numbers[ones + gap]]):
+        for one, other in ((ones, ones + gap), (ones + gap, ones)):
+            np.add.at(products.ravel(), rows[one] * size + rows[other], entries[one] * entries[other])
+        gap += 1
+
+    millionths, found = np.rint(products * 1e6).astype(np.int32), []
+    everyone = others = np.arange(size)
+    for _ in range(k):
+        millionths[everyone, others] = 0
+        others = millionths.argmax(axis=1)
+        found.append((everyone, others, millionths[everyone, others] / 1e6))
+    rows, others, products = map(np.concatenate, zip(*found))
+    return rows[products > 0], others[products > 0], products[products > 0]

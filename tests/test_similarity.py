@@ -1,7 +1,6 @@
 """Similar titles against a comparison of all pairs, and clusters against their definition."""
 
 import math
-import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,44 +8,40 @@ import pytest
 
 from showloom.analytics import queries, similarity
 from showloom.operators.clustering import k_means
-from showloom.operators.neighbours import DISTINCTIVE_HOLDERS, LinkKind, nearest_neighbours
+from showloom.operators.neighbours import nearest_neighbours
 from showloom.session import summary_frame
 from tests import plain
 from tests.helpers import data_folder, frame, rows_of, title
 
 
-def all_similarities(items, shelves, links):
-    held = {item: {} for item in items}
-    for name, kind in links.items():
-        holders = Counter(token for values in items.values() for token in values[name] or ())
-        for item, values in items.items():
-            shared = sorted((holders[token], token) for token in values[name] or () if holders[token] > 1)
-            for count, token in shared[: kind.rarest]:
-                rarity = math.log((len(items) + 1) / count, (len(items) + 1) / 2)
-                held[item][name, token] = (kind.strength * rarity, count <= DISTINCTIVE_HOLDERS)
-
-    def between(one, other):
-        shelf = 0
-        for level, score in shelves.items():
-            if items[one][level] is None or items[one][level] != items[other][level]:
-                break
-            shelf += score
-        ties = [held[one][link] for link in held[one].keys() & held[other].keys()]
-        together = 1 - math.prod(1 - strength for strength, distinctive in ties if distinctive)
-        return shelf + (1 - sum(shelves.values())) * max([together, *(strength for strength, _ in ties)])
-
-    return {one: {other: between(one, other) for other in items if other != one} for one in items}
-
-
-def assert_best_neighbours(found, exact, k):
-    listed = defaultdict(list)
+def all_similarities(items):
+    """The matrix of weighted mean cosines, in the order of the items, with zeros on its diagonal."""
+    exact = np.zeros((len(items), len(items)), np.float32)
+    for aspect, weight in similarity.ASPECTS.items():
+        holders = defaultdict(list)
+        for place, values in enumerate(items.values()):
+            for token in values[aspect]:
+                holders[token].append(place)
+        squared = {token: math.log(1 + len(items) / len(places)) ** 2 for token, places in holders.items()}
+        lengths = np.sqrt([sum(map(squared.get, values[aspect])) for values in items.values()])
+        for token, places in holders.items():
+            exact[np.ix_(places, places)] += weight * squared[token] / np.outer(lengths[places], lengths[places])
+    np.fill_diagonal(exact, 0)
+    return exact
+
+
+def recall(found, items, k):
+    """The share of the true neighbours that are listed, or equally similar ones. Listed similarities must be exact."""
+    exact, places = all_similarities(items), {item: place for place, item in enumerate(items)}
+    best = -np.partition(-exact, k - 1, axis=1)[:, :k]
+    listed, hits = defaultdict(list), 0
     for item, rank, neighbour, score in found:
-        assert score == pytest.approx(exact[item][neighbour], abs=1e-6)
+        assert abs(score - exact[places[item], places[neighbour]]) < 2e-6
         listed[item].append(score)
-        assert rank == len(listed[item])
+        assert rank == len(listed[item]) <= k and score == min(listed[item])
+        hits += score >= best[places[item]].min() - 2e-6
     assert len({(item, neighbour) for item, _, neighbour, _ in found}) == len(found)
-    for item, scores in exact.items():
-        assert listed[item] == pytest.approx(sorted(filter(None, scores.values()), reverse=True)[:k], abs=1e-6)
+    return hits / np.count_nonzero(best)
 
 
 def described_titles(rows):
@@ -56,9 +51,7 @@ def described_titles(rows):
 
     return {
         row["show_id"]: {
-            "main_genre": next(iter(plain.items(row["listed_in"])), None),
             "genres": set(plain.items(row["listed_in"])),
-            "main_country": next(iter(plain.items(row["country"])), None),
             "countries": set(plain.items(row["country"])),
             "people": plain.people(row["director"], row["cast_list"]),
             "words": plain.words(row["description"]),
@@ -68,35 +61,50 @@ def described_titles(rows):
     }
 
 
-@pytest.mark.parametrize("awkward", [False, True])
-def test_similar_titles_are_the_best_of_all_pairs(spark, odd_folder, awkward):
-    folder = odd_folder if awkward else data_folder("sf0.001")
-    exact = all_similarities(described_titles(plain.raw_rows(folder)), similarity.SHELVES, similarity.LINKS)
-    assert_best_neighbours(rows_of(queries.similar_titles(spark, folder)), exact, 5)
+@pytest.mark.parametrize(("scale", "least_recall"), [(None, 1), ("sf0.001", 1), ("sf0.01", 0.95)])
+def test_similar_titles_are_the_best_of_all_pairs(spark, odd_folder, scale, least_recall):
+    folder = data_folder(scale) if scale else odd_folder
+    found = rows_of(queries.similar_titles(spark, folder))
+    assert recall(found, described_titles(plain.raw_rows(folder)), 5) >= least_recall
 
 
-@pytest.mark.parametrize("k", [2, 8])
-def test_blocks_do_not_change_the_neighbours(spark, as_if_large, k):
-    chance = random.Random(k)
-    items = {
-        item: {
-            "aisle": chance.choice([None, "a", "b", "c"]),
-            "shelf": str(chance.randrange(12)),
-            "tags": chance.choice([None, [], ["hot"], list({"hot", *map(str, chance.choices(range(60), k=5))})]),
-        }
-        for item in range(300)
-    }
-    shelves, links = {"aisle": 0.2, "shelf": 0.1}, {"tags": LinkKind(0.9)}
-    rows = [(item, *values.values()) for item, values in items.items()]
-    table = summary_frame(spark, rows, "item long, aisle string, shelf string, tags array<string>")
+def test_small_blocks_find_most_neighbours_when_a_third_of_the_items_are_equal(spark, as_if_large):
+    items = described_titles(plain.raw_rows(data_folder("sf0.001")))
+    items |= dict.fromkeys(map(str, range(300)), list(items.values())[300])
+    rows = [(item, *(sorted(values[aspect]) for aspect in similarity.ASPECTS)) for item, values in items.items()]
+    columns = ", ".join(["item string", *(f"{aspect} array<string>" for aspect in similarity.ASPECTS)])
 
-    def search(block_size):
-        neighbours = nearest_neighbours(table, shelves, links, k, block_size)
+    def search(table):
+        neighbours = nearest_neighbours(table, similarity.ASPECTS, 5, block_size=100)
         return rows_of(neighbours, "item", "rank", "neighbour", "similarity")
 
-    found = search(block_size=7)
-    assert_best_neighbours(found, all_similarities(items, shelves, links), k)
-    assert found == search(block_size=10_000)
+    found = search(summary_frame(spark, rows, columns))
+    assert recall(found, items, 5) >= 0.9
+    assert found == search(summary_frame(spark, rows[::-1], columns).repartition(5))
+
+
+def ranked(spark, rows, show_id):
+    found = similarity.similar_titles(frame(spark, rows), size=10).where(f"show_id = '{show_id}'")
+    return {other: score for _, other, score in rows_of(found, "rank", "similar_show_id", "similarity")}
+
+
+def test_many_common_words_outweigh_a_few_rare_ones(spark):
+    common, apart = " ".join(f"word{number}" for number in range(14)), {"listed_in": "Capers", "country": "Sudland"}
+    rows = [title("a", description=f"{common} owl elk yak"), title("b", description=f"{common} fox hen cod")]
+    rows += [title("x", description="owl elk yak", **apart), title("filler", description=common, **apart)]
+    assert list(ranked(spark, rows, "a"))[0] == "b"
+
+
+@pytest.mark.parametrize("size", [6, 7, 9])
+def test_a_whole_cast_counts_for_more_than_one_actor_however_many_titles_share_it(spark, size):
+    rows = [title(f"troupe{number}", cast_list="A, B, C, D, E, F, G, H") for number in range(1, size)]
+    rows += [title("troupe0", cast_list="A, B, C, D, E, F, G, H, Guest"), title("other", cast_list="Guest")]
+    assert list(ranked(spark, rows, "troupe0"))[-1] == "other"
+
+
+def test_the_order_of_a_list_does_not_matter(spark):
+    rows = [title("a", listed_in="Sagas, Capers", country="X, Y"), title("b", listed_in="Capers,Sagas", country="Y, X")]
+    assert ranked(spark, rows, "a") == {"b": 1.0}
 
 
 def test_the_end_of_a_long_description_counts(spark):
@@ -133,8 +141,19 @@ def test_no_country_is_nearer_to_another_cluster(spark):
     assert_stable_clusters(rows_of(clusters, "country", "cluster", "distance"), profiles, 5)
 
 
-def test_k_means_fills_every_cluster_from_too_small_a_start(spark):
-    profiles = {point: {"xyz"[point % 3]: 1 + point / 100, "w": 0.5} for point in range(12)}
+def cluster(spark, profiles, k):
     cells = [(point, *entry) for point, profile in profiles.items() for entry in profile.items()]
-    points = summary_frame(spark, cells, "point long, dimension string, value double")
-    assert_stable_clusters(rows_of(k_means(points, 3, starting_sample=2)), profiles, 3)
+    return rows_of(k_means(summary_frame(spark, cells, "point long, dimension string, value double"), k))
+
+
+def test_k_means_sees_every_point_and_dimension(spark):
+    # Every point has a dimension of its own, and one point in 1,201 lies far from all others.
+    profiles = {point: {f"own{point}": 0.1, "xyz"[point % 3]: 3.0} for point in range(1200)} | {1200: {"far": 900.0}}
+    found = cluster(spark, profiles, 4)
+    assert_stable_clusters(found, profiles, 4)
+    assert sorted(Counter(number for _, number, _ in found).values()) == [1, 400, 400, 400]
+
+
+def test_k_means_leaves_clusters_empty_only_if_too_few_points_differ(spark):
+    profiles = {point: {"xy"[point % 2]: 1.0, "w": 0.5} for point in range(12)}
+    assert_stable_clusters(cluster(spark, profiles, 5), profiles, 2)
