@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from showloom import schema
 from showloom.changes import merging, snapshots
 from showloom.errors import CatalogError
-from showloom.model.star import FACTS
+from showloom.model.star import FACTS, read_star
 from showloom.model.wide import publish_wide_view
 from showloom.plans import dashboards, loading, modelling, refresh
 from showloom.plans.runs import Outcome
+from showloom.quality import star_checks
 from showloom.registry import all_queries
 from showloom.reports.star.selection import StarSelection
 from showloom.reports.view.selection import ViewSelection
 from showloom.session import build_session
 from showloom.sources.landing import LandedFiles
 from showloom.sources.warehouse import Warehouse
-from showloom.streaming import change_feed, landing
+from showloom.streaming import change_feed, genre_counts, landing
 
 logger = logging.getLogger(__name__)
 
@@ -99,6 +100,11 @@ def _test(args: Namespace) -> Outcome:
     return modelling.check_star(_warehouse(args))
 
 
+def _coverage(args: Namespace) -> DataFrame:
+    """Count the ids that each table of the stored star covers, misses and has without a fact."""
+    return star_checks.coverage(read_star(_warehouse(args)))
+
+
 def _star_dashboard(args: Namespace) -> DataFrame:
     """Write every data set of the star dashboard. The years are release years."""
     selection = StarSelection(args.types, args.from_year, args.to_year, args.ratings)
@@ -136,7 +142,8 @@ def _stream(args: Namespace) -> None:
     else:
         changes = change_feed.read_changes(warehouse.spark, args.folder)
         if args.name == "genre-counts":
-            stream = change_feed.start_genre_counts(warehouse.read(schema.RAW_TABLE), changes, warehouse, args.interval)
+            raw = warehouse.read(schema.RAW_TABLE)
+            stream = genre_counts.start_genre_counts(raw, changes, warehouse, args.interval)
         elif args.name == "current-titles":
             stream = change_feed.start_current_titles(changes, warehouse, args.interval)
         else:
@@ -205,6 +212,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--table", help="the raw table, if not the namespace's raw_titles")
     source.add_argument("--parquet", help="Parquet files to read instead of a table")
     add("test", _test, target)
+    add("coverage", _coverage, target)
 
     star = add("star-dashboard", _star_dashboard, dashboard)
     star.add_argument("--types", nargs="*", default=schema.SHOW_TYPES)

@@ -1,5 +1,8 @@
 """Faults that pass every test but distort the reports, listed so that they can be put right at the source."""
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from showloom.functions.text import blank_to, blank_to_null, strip
 from showloom.operators.counting import count_by
 from showloom.operators.ranking import largest_first
 from showloom.schema import UNKNOWN
+from showloom.sources.csv_records import records_of_texts
+from showloom.sources.landing import judge_files
 from showloom.sources.scratch import materialize
 
 _DURATION = r"\A[0-9]+ (?:min|Seasons?)\z"
@@ -24,13 +29,20 @@ def spelling_variants(raw: DataFrame) -> DataFrame:
     """Genres, countries and people that differ from a commoner spelling only in case or Unicode form.
 
     Reports compare text exactly, so each variant takes its titles away from the `preferred` spelling.
+    Spellings are alike if they are a canonical caseless match in Unicode's sense; accents and scripts stay apart.
     """
+
+    @F.arrow_udf("string")
+    def folded(spellings: pa.Array) -> pa.Array:
+        texts = (normalize("NFD", normalize("NFD", text).casefold()) for text in spellings.to_pylist())
+        return pa.array(texts, pa.string())
+
     lists = {"genre": titles.genres(), "country": distinct_items("country"), "person": titles.people()}
     counts = count_by(titles.by_facet(raw, lists), "facet", F.col("member").alias("spelling"), name="titles")
-    caseless = F.collate("spelling", "UNICODE_CI")
-    alike = Window.partitionBy("facet", caseless).orderBy(*largest_first("titles", "spelling"))
+    alike = Window.partitionBy("facet", "folded").orderBy(*largest_first("titles", "spelling"))
     preferred = {"preferred": F.first("spelling").over(alike), "preferred_titles": F.first("titles").over(alike)}
-    return counts.withColumns(preferred).where(F.col("spelling") != F.col("preferred"))
+    compared = counts.withColumn("folded", folded("spelling")).withColumns(preferred).drop("folded")
+    return compared.where(F.col("spelling") != F.col("preferred"))
 
 
 def duplicate_titles(raw: DataFrame) -> DataFrame:
@@ -45,10 +57,15 @@ def duplicate_titles(raw: DataFrame) -> DataFrame:
 
 
 def resent_files(deliveries: DataFrame) -> DataFrame:
-    """Delivered files with the same non-empty text as an earlier one. A load takes both, and doubles their rows."""
-    filled = deliveries.where(F.col("csv_text") != "")
-    digests = materialize(filled.select("file_id", "landed_at", F.sha2("csv_text", 256).alias("digest")))
+    """Delivered files that repeat the text of an earlier one which loads any rows. A load takes those rows twice."""
+    digests = materialize(deliveries.select("file_id", "landed_at", F.sha2("csv_text", 256).alias("digest")))
     first = F.min_by("file_id", F.struct("landed_at", "file_id")).alias("first_file_id")
-    resent = digests.groupBy("digest").agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1)
-    copies = digests.join(materialize(resent), "digest").where(F.col("file_id") != F.col("first_file_id"))
+    resent = materialize(digests.groupBy("digest").agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1))
+
+    # Each repeated text is judged once, with its digest in place of a path.
+    texts = deliveries.join(resent, F.col("file_id") == F.col("first_file_id"), "left_semi")
+    texts = texts.select(F.sha2("csv_text", 256), F.octet_length("csv_text"), "csv_text")
+    verdicts = judge_files(records_of_texts(texts.toDF("path", "size_bytes", "value")))
+    loading = verdicts.where(F.isnull("reason") & (F.col("row_count") > 0)).select(F.col("path").alias("digest"))
+    copies = digests.join(resent.join(loading, "digest"), "digest").where(F.col("file_id") != F.col("first_file_id"))
     return copies.select("file_id", "first_file_id", "copies")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.model.staging import quarantined_titles, staged_titles
-from showloom.model.star import FACTS, RawStar
+from showloom.model.star import FACTS, RawStar, read_star
 from showloom.operators.counting import duplicate_values
+from showloom.plans.modelling import build_star
 from showloom.quality import cleanup, raw_checks, staging_checks, star_checks
 from showloom.sources.datasets import dataset_path, read_dataset, read_raw_titles
+from showloom.sources.warehouse import Warehouse
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +51,15 @@ def duplicate_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_values(RawStar(read_raw_titles(spark, data_dir))[FACTS], "show_id")
 
 
-def star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the fact table's ids each dimension and bridge covers and misses, and its orphans."""
-    return star_checks.coverage(RawStar(read_raw_titles(spark, data_dir)))
+def star_coverage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """How many of the stored fact table's ids each dimension and bridge covers and misses, and its orphans.
+
+    A star that the warehouse holds is checked as it is. Otherwise one is built there first, or in scratch space.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not warehouse.exists(FACTS):
+        build_star(warehouse, read_raw_titles(spark, data_dir))
+    return star_checks.coverage(read_star(warehouse))
 
 
 def misplaced_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,5 +8,8 @@ FROM (
     UNION ALL SELECT 'person', unnest(list_distinct(list_concat(directors, cast_members))) FROM catalog
 )
 GROUP BY facet, spelling
-WINDOW alike AS (PARTITION BY facet, nfc_normalize(lower(spelling)) ORDER BY count(*) DESC, spelling)
+WINDOW alike AS (
+    PARTITION BY facet, nfc_normalize(replace(replace(lower(spelling), 'ß', 'ss'), 'ς', 'σ'))
+    ORDER BY count(*) DESC, spelling
+)
 QUALIFY spelling <> preferred

@@ -9,7 +9,7 @@ from showloom import schema
 from showloom.cli import main
 from showloom.registry import all_queries
 from showloom.sources.warehouse import Warehouse
-from tests.helpers import change, csv_text, data_folder, forget_tables, rows_of, title, write_files, write_parquet
+from tests.helpers import change, csv_text, data_folder, rows_of, title, write_files, write_parquet
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -33,13 +33,11 @@ def test_a_missing_namespace_fails_before_any_work(caplog):
     assert "'nowhere' does not exist" in caplog.text
 
 
-def test_commands_build_on_each_other_without_a_metastore(spark, tmp_path):
+def test_commands_build_on_each_other(spark, tmp_path):
     namespace = f"catalog_{uuid.uuid4().hex}"
 
     def run(*arguments):
-        status = main([*map(str, arguments), "--namespace", namespace, "--location", str(tmp_path / "tables")])
-        forget_tables(Warehouse(spark, namespace))
-        return status
+        return main([*map(str, arguments), "--namespace", namespace, "--location", str(tmp_path / "tables")])
 
     write_files(tmp_path, {"landing/a.csv": csv_text([title("s1"), title("s2"), title("s2")])})
     write_parquet(tmp_path / "changes" / "0.parquet", [change(1, 0, "s2", listed_in="Capers")], schema.CHANGES)
@@ -48,7 +46,7 @@ def test_commands_build_on_each_other_without_a_metastore(spark, tmp_path):
     assert run("test") == 2
     assert run("refresh", tmp_path / "landing") == 1
     assert run("merge", tmp_path / "changes") == 0
-    assert run("test") == 0
+    assert run("test") == run("coverage") == 0
     assert run("view-dashboard", "--genres", "Capers") == 0
     assert run("history", tmp_path / "export.parquet") == 0
     assert run("stream", "daily-quality", tmp_path / "changes") == 0

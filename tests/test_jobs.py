@@ -8,7 +8,8 @@ from showloom import schema
 from showloom.errors import DataQualityError, LandingError
 from showloom.model.star import FACTS, STAR_TABLES, RawStar, read_star
 from showloom.plans import loading, modelling, refresh, runs
-from showloom.quality import raw_checks, staging_checks, star_checks
+from showloom.quality import raw_checks, staging_checks
+from showloom.quality.queries import star_coverage
 from tests.helpers import csv_text, frame, rows_of, title, write_files
 
 
@@ -71,7 +72,7 @@ def test_each_fault_fails_its_own_data_test(spark, warehouse, extra, failed):
 def test_coverage_shows_a_build_that_stopped_halfway(spark, warehouse):
     modelling.build_star(warehouse, frame(spark, [title("s1"), title("s2")]))
     warehouse.replace(FACTS, RawStar(frame(spark, [title("s1"), title("s3"), title("s4"), title(None)]))[FACTS])
-    assert {row[1:] for row in star_checks.coverage(read_star(warehouse)).collect()} == {(1, 2, 1)}
+    assert {row[1:] for row in star_coverage(spark, "unused", warehouse).collect()} == {(1, 2, 1)}
 
 
 def test_empty_staging_stops_the_run_before_the_star(spark, warehouse):
