@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from showloom.functions.numbers import bin_label, bin_number, percent_where, total
 from showloom.functions.titles import SEASON_GROUPS
 from showloom.model.star import FACTS, GENRES, TITLES
-from showloom.operators.counting import sum_by, with_share
+from showloom.operators.counting import duplicate_values, sum_by, with_share
 from showloom.operators.matrices import dense_matrix
 from showloom.reports.star.selection import SelectedStar
 from showloom.schema import TV_SHOW
@@ -27,8 +27,16 @@ def season_distribution(selected: SelectedStar) -> DataFrame:
 
 
 def season_group_trends(selected: SelectedStar) -> DataFrame:
-    """Shows added per year and season group. Shows with no seasons or over 100 have no group."""
-    grouped = _shows(selected, FACTS, "year_added").withColumn("group", bin_number(F.col("seasons"), SEASON_GROUPS))
+    """Shows added per year and season group. Shows with no seasons or over 100 have no group.
+
+    A show counts once for each name that its id has in the title dimension, and once if there is none.
+    """
+    # Only ids with several names change the plain counts.
+    shows = selected.facts("year_added", "seasons").where(F.col("show_type") == TV_SHOW)
+    renamed = shows.join(duplicate_values(selected.star[TITLES], "show_id"), "show_id")
+    further = renamed.select("seasons", "year_added", (F.col("copies") - 1).alias("shows"))
+    counts = _shows(selected, FACTS, "year_added").unionByName(further)
+    grouped = counts.withColumn("group", bin_number(F.col("seasons"), SEASON_GROUPS))
     cells = sum_by(grouped.dropna(), "year_added", "group", amount="shows")
     matrix = dense_matrix(cells, "year_added", "group", "shows")
     return matrix.select("year_added", bin_label(F.col("group"), SEASON_GROUPS).alias("season_group"), "shows")
