@@ -15,13 +15,13 @@ from showloom.changes import merging, snapshots
 from showloom.errors import CatalogError
 from showloom.model.star import FACTS, read_star
 from showloom.model.wide import publish_wide_view
-from showloom.plans import dashboards, loading, modelling, refresh
+from showloom.plans import dashboards, loading, modelling, publishing, refresh
 from showloom.plans.runs import Outcome
 from showloom.quality import star_checks
 from showloom.registry import all_queries
 from showloom.reports.star.selection import StarSelection
 from showloom.reports.view.selection import ViewSelection
-from showloom.session import build_session
+from showloom.session import build_session, summary_frame
 from showloom.sources.landing import LandedFiles
 from showloom.sources.warehouse import Warehouse
 from showloom.streaming import change_feed, genre_counts, landing
@@ -95,6 +95,12 @@ def _model(args: Namespace) -> Outcome:
     return refresh.clean_and_model(warehouse, raw, **_run_options(args))
 
 
+def _publish(args: Namespace) -> Outcome:
+    """Quarantine the raw rows that would fail a data test, and publish the star of the others if it passes."""
+    warehouse = _warehouse(args)
+    return publishing.publish_star(warehouse, warehouse.read(schema.RAW_TABLE))
+
+
 def _test(args: Namespace) -> Outcome:
     """Run the data tests on the stored star."""
     return modelling.check_star(_warehouse(args))
@@ -120,6 +126,14 @@ def _view_dashboard(args: Namespace) -> DataFrame:
     return dashboards.refresh_view_dashboard(warehouse, selection)
 
 
+def _studies(args: Namespace) -> DataFrame:
+    """Write the genre, country and director studies for one or more ranges of years added."""
+    warehouse = _warehouse(args)
+    numbered = [(number, *years) for number, years in enumerate(args.years or [(None, None)], 1)]
+    ranges = summary_frame(warehouse.spark, numbered, "selection_id long, year_lo long, year_hi long")
+    return dashboards.refresh_studies(warehouse, warehouse.read(schema.RAW_TABLE), ranges)
+
+
 def _merge(args: Namespace) -> DataFrame | None:
     """Merge Parquet files of changes into the raw table and, if it has been built, the star."""
     warehouse = _warehouse(args)
@@ -211,6 +225,7 @@ def _parser() -> ArgumentParser:
     source = add("model", _model, run).add_mutually_exclusive_group()
     source.add_argument("--table", help="the raw table, if not the namespace's raw_titles")
     source.add_argument("--parquet", help="Parquet files to read instead of a table")
+    add("publish", _publish, target)
     add("test", _test, target)
     add("coverage", _coverage, target)
 
@@ -222,6 +237,7 @@ def _parser() -> ArgumentParser:
     view = add("view-dashboard", _view_dashboard, dashboard)
     view.add_argument("--types", nargs="*")
     view.add_argument("--genres", nargs="*")
+    add("studies", _studies, target).add_argument("--years", type=int, nargs=2, action="append", metavar=("FROM", "TO"))
 
     add("merge", _merge, target).add_argument("folder")
     add("history", _history, target).add_argument("folder")

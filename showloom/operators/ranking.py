@@ -20,7 +20,7 @@ def top_k(counts: DataFrame, key: str, amount: str, k: int) -> DataFrame:
     return counts.orderBy(*order).limit(k).withColumn("rank", rank)
 
 
-def top_k_per_group(counts: DataFrame, group: str, key: str, amount: str, k: int) -> DataFrame:
+def top_k_per_group(counts: DataFrame, group: str | list[str], key: str, amount: str, k: int) -> DataFrame:
     """The k rows with the largest amount in every group, with their `rank`.
 
     Spark applies the limit before the shuffle as well, so a huge group sends only k rows per task.

@@ -5,12 +5,15 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from showloom.model.star import read_star
 from showloom.model.wide import WIDE_VIEW
-from showloom.operators.counting import row_counts
+from showloom.operators.counting import row_counts, stack
 from showloom.reports.star import countries, directors, gaps, genres, overview, seasons
 from showloom.reports.star.selection import SelectedStar, StarSelection
+from showloom.reports.studies import people, production
+from showloom.reports.studies.scope import Scope
 from showloom.reports.view import catalog, series, talent, timelines
 from showloom.reports.view import countries as view_countries
 from showloom.reports.view.rows import PublishedView
@@ -21,6 +24,18 @@ from showloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_STUDIES = {
+    "genre_type_mix": production.genre_type_mix,
+    "country_release_trends": production.country_release_trends,
+    "top_directors_per_type": people.top_directors_per_type,
+    "genre_director_influence": people.genre_director_influence,
+}
+_COMMON_NAMES = {
+    **dict.fromkeys(["genre", "country", "director"], "member"),
+    **dict.fromkeys(["year_added", "release_year"], "study_year"),
+    "movie_pct": "pct",
+}
+
 
 @dataclass(frozen=True)
 class TopSizes:
@@ -107,6 +122,23 @@ def refresh_view_dashboard(warehouse: Warehouse, selection: ViewSelection = View
     )
 
 
+def refresh_studies(warehouse: Warehouse, raw: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Replace the table of each study with its results for every range (selection_id, year_lo, year_hi) of years added.
+
+    Returns all written rows under common column names, null where a study has no such column.
+    """
+
+    def write(name: str) -> DataFrame:
+        rows = warehouse.replace(name, _STUDIES[name](raw, scope=Scope(ranges)))
+        if "movies" in rows.columns:
+            rows = rows.withColumn("titles", F.col("movies") + F.col("tv_shows"))
+        return rows.withColumnsRenamed(_COMMON_NAMES).withColumn("study", F.lit(name))
+
+    written = stack(run_concurrently(warehouse.spark, write, _STUDIES).values())
+    figures = "titles", "directors", "pct", "rank"
+    return written.select("selection_id", "study", "show_type", "member", "study_year", *figures)
+
+
 def _write_reports(warehouse: Warehouse, reports: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
     with session_defaults(warehouse.spark, ALWAYS_SPLIT_SKEW):
         written = run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, reports[name]()), reports)

@@ -56,7 +56,12 @@ def build_star(warehouse: Warehouse, raw: DataFrame, buckets: int | None = None)
 
 def check_star(warehouse: Warehouse) -> Outcome:
     """Run all data tests on the stored star and store their results. It passes only if every test does."""
-    results = warehouse.replace(TEST_RESULTS, star_checks.run_tests(read_star(warehouse)))
+    return store_test_results(warehouse, read_star(warehouse))
+
+
+def store_test_results(warehouse: Warehouse, star: Star) -> Outcome:
+    """Like `check_star`, for a star that need not be published."""
+    results = warehouse.replace(TEST_RESULTS, star_checks.run_tests(star))
     failed = sorted(row.test_name for row in results.where(~F.col("passed")).collect())
     return Outcome(results, f"Failed tests: {', '.join(failed)}" if failed else None)
 

@@ -6,8 +6,8 @@ Each writes to the given warehouse, or else to a new one in scratch space.
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.model.wide import publish_wide_view
-from showloom.plans import dashboards, loading, modelling, refresh
-from showloom.sources.datasets import land_deliveries, read_raw_titles
+from showloom.plans import dashboards, loading, modelling, publishing, refresh
+from showloom.sources.datasets import land_deliveries, read_dataset, read_raw_titles
 from showloom.sources.landing import LandedFiles
 from showloom.sources.warehouse import Warehouse
 
@@ -57,6 +57,12 @@ def star_tests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
     return modelling.check_star(_with_star(spark, data_dir, warehouse)).report
 
 
+def star_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Quarantine the raw rows that would fail a data test, publish the star of the others and report on both."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return publishing.publish_star(warehouse, read_raw_titles(spark, data_dir)).report
+
+
 def clean_and_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage, audit, model and test the raw catalogue, and return the run's report."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -80,6 +86,12 @@ def view_dashboard(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     return dashboards.refresh_view_dashboard(warehouse)
 
 
+def study_dashboard(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write the genre, country and director studies for every saved range of years added, and return their rows."""
+    warehouse, ranges = warehouse or Warehouse.scratch(spark), read_dataset(spark, data_dir, "view_selections")
+    return dashboards.refresh_studies(warehouse, read_raw_titles(spark, data_dir), ranges)
+
+
 def _with_star(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
     warehouse = warehouse or Warehouse.scratch(spark)
     modelling.build_star(warehouse, read_raw_titles(spark, data_dir))

@@ -9,26 +9,27 @@ from showloom.model.repeats import split_repeats
 from showloom.operators.counting import count_by, stack
 from showloom.operators.lanes import join_in_lanes, shared
 from showloom.operators.ranking import top_k, top_k_per_group
+from showloom.reports.studies.scope import Scope
 from showloom.schema import SHOW_TYPES
 
 
-def top_directors_per_type(raw: DataFrame, size: int = 10) -> DataFrame:
+def top_directors_per_type(raw: DataFrame, size: int = 10, scope: Scope = Scope()) -> DataFrame:
     """Who directed the most movies, and who the most TV shows. Each co-director gets a full credit."""
-    credits = raw.where(F.col("show_type").isin(*SHOW_TYPES)).withColumn("director", F.explode(titles.directors()))
-    counts = count_by(credits, "show_type", "director", name="titles")
-    return top_k_per_group(counts, "show_type", "director", "titles", size)
+    typed = scope.rows(raw.where(F.col("show_type").isin(*SHOW_TYPES)))
+    credits = typed.withColumn("director", F.explode(titles.directors()))
+    counts = scope.count(credits, "show_type", "director", titles=F.count("*"))
+    return top_k_per_group(counts, [*scope.keys, "show_type"], "director", "titles", size)
 
 
-def genre_director_influence(raw: DataFrame, size: int = 10) -> DataFrame:
+def genre_director_influence(raw: DataFrame, size: int = 10, scope: Scope = Scope()) -> DataFrame:
     """The genres with the most distinct directors, and their numbers of titles that name a director."""
-    credits = raw.select("listed_in", F.posexplode(titles.directors()).alias("place", "director"))
+    credits = scope.rows(raw).select("*", F.posexplode(titles.directors()).alias("place", "name"))
     # A title is counted with its first director only, so one pass yields both figures.
-    pairs = (
-        credits.withColumn("genre", F.explode(titles.genres()))
-        .groupBy("genre", "director")
-        .agg(F.count_if(F.col("place") == 0).alias("titles"))
-    )
-    counts = pairs.groupBy("genre").agg(F.count("*").alias("directors"), F.sum("titles").alias("titles"))
+    mentions = credits.withColumn("genre", F.explode(titles.genres()))
+    pairs = scope.count(mentions, "genre", "name", titles=F.count_if(F.col("place") == 0))
+    counts = pairs.groupBy(*scope.keys, "genre").agg(F.count("*").alias("directors"), F.sum("titles").alias("titles"))
+    if scope.keys:
+        return top_k_per_group(counts, scope.keys, "genre", "directors", size)
     return top_k(counts, "genre", "directors", size)
 
 

@@ -9,6 +9,7 @@ from showloom.functions.numbers import percent
 from showloom.functions.text import blank_to
 from showloom.operators.counting import count_by, sum_by, with_share
 from showloom.operators.ranking import top_k_per_group
+from showloom.reports.studies.scope import Scope
 from showloom.schema import MOVIE, SHOW_TYPES, TV_SHOW, UNKNOWN
 from showloom.sources.scratch import materialize_summary
 
@@ -16,17 +17,13 @@ from showloom.sources.scratch import materialize_summary
 _ALL = ","
 
 
-def genre_type_mix(raw: DataFrame) -> DataFrame:
+def genre_type_mix(raw: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Movies, TV shows and the percentage of movies per year added and genre."""
+    dated = titles.with_year_added(raw.where(F.col("show_type").isin(*SHOW_TYPES))).dropna(subset="year_added")
     movies, shows = F.count_if(F.col("show_type") == MOVIE), F.count_if(F.col("show_type") == TV_SHOW)
-    return (
-        raw.where(F.col("show_type").isin(*SHOW_TYPES))
-        .transform(titles.with_year_added)
-        .where(F.col("year_added").isNotNull())
-        .withColumn("genre", F.explode(titles.genres()))
-        .groupBy("year_added", "genre")
-        .agg(movies.alias("movies"), shows.alias("tv_shows"), percent(movies, F.count("*")).alias("movie_pct"))
-    )
+    mentions = dated.withColumn("genre", F.explode(titles.genres()))
+    counts = scope.count(mentions, "year_added", "genre", movies=movies, tv_shows=shows)
+    return counts.withColumn("movie_pct", percent(F.col("movies"), F.col("movies") + F.col("tv_shows")))
 
 
 def rating_trends(raw: DataFrame) -> DataFrame:
@@ -36,18 +33,17 @@ def rating_trends(raw: DataFrame) -> DataFrame:
     return with_share(counts, "titles", within=["year_added", "show_type"])
 
 
-def country_release_trends(raw: DataFrame, size: int = 10) -> DataFrame:
+def country_release_trends(raw: DataFrame, size: int = 10, scope: Scope = Scope()) -> DataFrame:
     """For the leading countries of each type: titles per release year, and their share of that year's."""
-    released = raw.where(F.col("show_type").isin(*SHOW_TYPES) & F.col("release_year").isNotNull())
-    credits = released.withColumn("country", F.explode(titles.countries()))
-    cells = materialize_summary(count_by(credits, "show_type", "country", "release_year", name="titles"))
-    totals = sum_by(cells, "show_type", "country", amount="titles")
-    leaders = top_k_per_group(totals, "show_type", "country", "titles", size)
+    released = scope.rows(raw.where(F.col("show_type").isin(*SHOW_TYPES) & F.col("release_year").isNotNull()))
+    credits, group = released.withColumn("country", F.explode(titles.countries())), [*scope.keys, "show_type"]
+    cells = materialize_summary(scope.count(credits, "show_type", "country", "release_year", titles=F.count("*")))
+    leaders = top_k_per_group(sum_by(cells, *group, "country", amount="titles"), group, "country", "titles", size)
     return (
-        cells.join(F.broadcast(leaders), ["show_type", "country"], "left_semi")
-        .join(count_by(released, "show_type", "release_year", name="releases"), ["show_type", "release_year"])
+        cells.join(leaders if scope.keys else F.broadcast(leaders), [*group, "country"], "left_semi")
+        .join(scope.count(released, "show_type", "release_year", releases=F.count("*")), [*group, "release_year"])
         .withColumn("pct", percent(F.col("titles"), F.col("releases")))
-        .select("show_type", "country", "release_year", "titles", "pct")
+        .select(*group, "country", "release_year", "titles", "pct")
     )
 
 

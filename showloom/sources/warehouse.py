@@ -90,8 +90,11 @@ class Warehouse:
 
         `verify` sees the written rows before anyone else does; if it raises, the earlier table stays.
         """
-        part = self.write_part(name, ROWS, rows, verify=verify, buckets=buckets)
-        return self.create_view(name, f"SELECT * FROM {part.table}")
+        return self.publish(self.write_part(name, ROWS, rows, verify=verify, buckets=buckets))
+
+    def publish(self, part: Part) -> DataFrame:
+        """Make a part the whole content of its table, and return that."""
+        return self.create_view(part.owner, f"SELECT * FROM {part.table}")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a plain table, creating it if it is missing."""
@@ -106,7 +109,7 @@ class Warehouse:
 
     def create_batched(self, name: str, columns: str) -> None:
         """Start an empty table with the given columns, to be filled by `replace_batch`."""
-        self.create_view(name, f"SELECT * FROM {self.batched_part(name, ROWS, columns).table}")
+        self.publish(self.batched_part(name, ROWS, columns))
 
     def replace_batch(self, target: str | Part, rows: DataFrame, batch_id: int) -> DataFrame:
         """Make `rows` the whole content of one batch of a table or part, and return them, read back."""
@@ -149,7 +152,7 @@ class Warehouse:
         verify: Callable[[DataFrame], object] | None = None,
         buckets: Buckets | None = None,
     ) -> Part:
-        """Write a new part. Readers of the name see it once `create_view` is given a query that reads it."""
+        """Write a new part. Readers of the name see it once it is published, alone or in a view."""
         part, folder = self._new_part(name, role)
         if buckets:
             # Spark writes buckets only to a named table.

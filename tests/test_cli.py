@@ -48,8 +48,10 @@ def test_commands_build_on_each_other(spark, tmp_path):
     assert run("merge", tmp_path / "changes") == 0
     assert run("test") == run("coverage") == 0
     assert run("view-dashboard", "--genres", "Capers") == 0
+    assert run("publish") == run("studies", "--years", 2000, 2019, "--years", 2020, 2020) == 0
     assert run("history", tmp_path / "export.parquet") == 0
     assert run("stream", "daily-quality", tmp_path / "changes") == 0
     warehouse = Warehouse(spark, namespace)
     assert rows_of(warehouse.read("catalog_listing"), "show_id") == [("s2",)]
+    assert rows_of(warehouse.read("top_directors_per_type")) == [(2, "Movie", "Ana", 2, 1)]
     assert warehouse.read("title_history").count() == warehouse.read("daily_change_quality").count() == 1

@@ -7,8 +7,8 @@ import pytest
 from showloom import schema
 from showloom.errors import DataQualityError, LandingError
 from showloom.model.star import FACTS, STAR_TABLES, RawStar, read_star
-from showloom.plans import loading, modelling, refresh, runs
-from showloom.quality import raw_checks, staging_checks
+from showloom.plans import loading, modelling, publishing, refresh, runs
+from showloom.quality import raw_checks, staging_checks, star_checks
 from showloom.quality.queries import star_coverage
 from tests.helpers import csv_text, frame, rows_of, title, write_files
 
@@ -69,6 +69,29 @@ def test_each_fault_fails_its_own_data_test(spark, warehouse, extra, failed):
     assert outcome.report.count() == 9
 
 
+def test_publishing_quarantines_by_the_first_rule_that_applies(spark, warehouse):
+    rows = [title(None, title=None), title("s1"), title("s1", title=" "), *[title("s2")] * 3]
+    rows += [title("s3", rating=None), title("s3", rating=None), title("s3", rating="")]
+    assert publishing.publish_star(warehouse, frame(spark, rows)).passed
+    assert rows_of(warehouse.read(FACTS), "show_id") == [("s1",), ("s2",)]
+    assert rows_of(warehouse.read(publishing.STAR_QUARANTINE), "show_id", "rule", "rating") == [
+        (None, "null_id", "PG"),
+        ("s1", "blank_title", "PG"),
+        *[("s2", "extra_copy", "PG")] * 2,
+        ("s3", "conflicting_id", None),
+        ("s3", "conflicting_id", ""),
+        ("s3", "extra_copy", None),
+    ]
+
+
+def test_a_star_that_fails_a_test_is_never_seen(spark, warehouse, monkeypatch):
+    modelling.build_star(warehouse, frame(spark, [title("old")]))
+    monkeypatch.setitem(star_checks.REQUIRED_COLUMNS, FACTS, ("show_id", "duration"))
+    outcome = publishing.publish_star(warehouse, frame(spark, [title("new", duration=None)]))
+    assert outcome.failure == "Failed tests: not_null:fact_showlist.duration"
+    assert all(rows_of(warehouse.read(name), "show_id") == [("old",)] for name in STAR_TABLES)
+
+
 def test_coverage_shows_a_build_that_stopped_halfway(spark, warehouse):
     modelling.build_star(warehouse, frame(spark, [title("s1"), title("s2")]))
     warehouse.replace(FACTS, RawStar(frame(spark, [title("s1"), title("s3"), title("s4"), title(None)]))[FACTS])

@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 
 from showloom import schema
-from showloom.functions.titles import added_between
+from showloom.model.star import RawStar
 from showloom.quality import cleanup
 from showloom.registry import all_queries
-from showloom.reports.studies import people
+from showloom.reports.star.seasons import season_group_trends
+from showloom.reports.star.selection import SelectedStar
 from tests.helpers import HEADER, assert_same_rows, csv_text, frame, rows_of, title, write_parquet
 
 COLUMNS = ("show_type", "title", "director", "country", "date_added", "release_year", "rating", "duration", "listed_in")
@@ -128,9 +129,19 @@ def test_the_cube_counts_a_title_once_in_each_of_its_cells(spark, folder):
     assert sum(titles for cell, titles in cells.items() if cell[0] == 0) == 8
 
 
-def test_a_study_can_be_narrowed_to_some_years(spark):
-    leaders = people.top_directors_per_type(added_between(frame(spark, RAW), None, 2020))
-    assert rows_of(leaders, "show_type", "director", "titles") == [("Movie", "Ana", 1)]
+def test_each_range_of_years_has_its_own_leaders(spark, folder):
+    studies = all_queries()["study_dashboard"](spark, folder)
+    leaders = studies.where("study = 'top_directors_per_type' AND show_type = 'Movie' AND rank = 1")
+    assert rows_of(leaders, "selection_id", "member", "titles") == [(1, "Ana", 2), (2, "Ana", 1)]
+    influence = studies.where("study = 'genre_director_influence'")
+    expected = [(1, "Capers", 1, 1), (1, "Sagas", 3, 4), (2, "Sagas", 3, 3)]
+    assert rows_of(influence, "selection_id", "member", "directors", "titles") == expected
+
+
+def test_a_show_counts_once_per_name_of_its_id_in_the_season_trends(spark):
+    names = [("s1", "One"), ("s1", "Two"), ("s1", " "), ("s2", None), (None, "Three"), (None, "Four")]
+    raw = frame(spark, [title(key, title=name, show_type="TV Show", duration="2 Seasons") for key, name in names])
+    assert rows_of(season_group_trends(SelectedStar(RawStar(raw)))) == [(2020, "2 Seasons", 3 * 2 + 1 + 2)]
 
 
 def test_only_case_and_unicode_form_make_a_variant(spark):
