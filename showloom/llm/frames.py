@@ -1,6 +1,6 @@
 """DataFrame steps that the operators share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from showloom.llm.arrays import slices_by_size
 from showloom.session import ALWAYS_SPLIT_SKEW, session_defaults
-from showloom.sources.scratch import materialize
+from showloom.sources.scratch import materialize, scratch_folder
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -29,11 +29,27 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `store`, for large rows that are always read whole.
+
+    With `spark.cleaner.referenceTracking.cleanCheckpoints`, Spark removes the files once no result needs them.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 def text_sizes(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """About how many bytes each row takes."""
     return pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows in batches with a bounded amount of `text`."""
+    return (batch[rows] for batch in batches for rows in slices_by_size(text_sizes(batch["text"]), slice_bytes))
+
+
 def text_function(
     compute: Callable[[pa.Array], Columns], columns: str, slice_bytes: int = 1 << 20
 ) -> Callable[[Column], Column]:

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.llm.arrays import offsets_of
-from showloom.llm.frames import column, store, with_fields
-from showloom.llm.tokenizing import token_ids
+from showloom.llm.arrays import binary_array, offsets_of
+from showloom.llm.frames import column, store, text_function, with_fields
+from showloom.llm.tokenizing import SLICE_BYTES, shared_encoder
 
 _ID_BYTES = 4
 
@@ -28,8 +28,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     rows get `piece` (from 0), `start` (the document's ids before it), `length`, and `ids` as little-endian unsigned
     32-bit integers.
     """
-    ids = token_ids(docs.sparkSession, tokenizer_path, end_id, as_bytes=True)
-    encoded = with_fields(docs, F.struct(ids.alias("ids"))).drop("text")
+    encode = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
+    ids = text_function(lambda texts: {"ids": binary_array(*encode(texts))}, "ids binary", SLICE_BYTES)
+    encoded = with_fields(docs, ids(F.col("text"))).drop("text")
     n_tokens = (F.length("ids") / _ID_BYTES).cast("long")
     pieces = F.transform(
         F.sequence(F.lit(0).cast("long"), n_tokens - 1, F.lit(capacity)),

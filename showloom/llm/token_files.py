@@ -6,26 +6,24 @@ group of rows has an index entry with the range of its document ids and a Bloom
 only the groups that can hold the document. `parts` has one row per file and is written last.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from showloom.llm.arrays import list_values, offsets_of
-from showloom.llm.frames import FREE_SHUFFLE_FILES
-from showloom.llm.tokenizing import token_ids
+from showloom.llm.arrays import list_array, list_values
+from showloom.llm.frames import FREE_SHUFFLE_FILES, in_slices
+from showloom.llm.tokenizing import SLICE_BYTES, shared_encoder
 from showloom.session import session_defaults
 
 _TOKENS = "doc_id long, part int, ids array<int>, n_tokens long, start_in_part long"
 _PARTS = "part int, first_doc_id long, last_doc_id long, documents long, n_tokens long, start long"
 
-# Ids take several times the space of their text in memory, so they pass through tasks in smaller batches.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
-
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -61,11 +59,11 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = rows.withColumns({"tie": F.xxhash64("text"), "source": F.spark_partition_id()})
     order = F.col("doc_id").asc_nulls_last(), "tie", "source"
-    ids = token_ids(spark, tokenizer_path, end_id).alias("ids")
-    encoded = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = encoded.select("doc_id", F.spark_partition_id().alias("part"), ids)
-    with session_defaults(spark, FREE_SHUFFLE_FILES | _SMALL_BATCHES):
-        encoded.mapInArrow(_with_starts, _TOKENS).write.options(**layout.options()).orc(f"{folder}/tokens")
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    encode = shared_encoder(spark, tokenizer_path, end_id)
+    encoded = in_order.mapInArrow(lambda batches: _encode_part(batches, encode), _TOKENS)
+    with session_defaults(spark, FREE_SHUFFLE_FILES):
+        encoded.write.options(**layout.options()).orc(f"{folder}/tokens")
 
     size = F.sum("n_tokens")
     start = F.sum(size).over(Window.orderBy("part")) - size
@@ -99,10 +97,19 @@ def ids_checksum(ids: Column) -> Column:
     return F.arrow_udf(checksums, "long")(ids)
 
 
-def _with_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    written = 0
-    for batch in batches:
-        lengths = batch["ids"].value_lengths().cast(pa.int64())
-        starts = written + offsets_of(lengths.to_numpy())
-        yield batch.append_column("n_tokens", lengths).append_column("start_in_part", pa.array(starts[:-1]))
-        written = starts[-1]
+def _encode_part(
+    batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    part, written = TaskContext.get().partitionId(), 0
+    for docs in in_slices(batches, SLICE_BYTES):
+        ids, offsets = encode(docs["text"])
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "part": np.full(len(docs), part, np.int32),
+                "ids": list_array(ids, offsets),
+                "n_tokens": np.diff(offsets),
+                "start_in_part": written + offsets[:-1],
+            }
+        )
+        written += offsets[-1]

@@ -1,24 +1,24 @@
 """Encoding texts with a tokenizer file of the `tokenizers` library.
 
-The library spends most of its time on words that it has seen before. Where a tokenizer never merges across the
-space before a word, texts are cut at those spaces and each distinct piece is encoded once per worker. The ids are
-the same as for the whole text.
+The library spends most of its time on words that it has seen before. Where a tokenizer is known never to merge
+across the edges of words, texts are cut there and each distinct piece is encoded once per worker. The ids are the
+same as for the whole text.
 """
 
 import json
 import os
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from showloom.llm import arrays
-from showloom.llm.frames import Columns, text_function
 
-# The steps that treat the text on either side of such a space independently. The pattern is the usual split into
+# The steps that treat the text on either side of such a cut independently. The pattern is the usual split into
 # contractions, letters, single digits and other marks.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -31,6 +31,13 @@ _LOCAL_NORMALIZERS = (
 
 # In UTF-8, white space starts with a byte up to 0x20 or with one of these.
 _STARTS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_ENDS_WORD = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+_IS_VISIBLE = np.isin(np.arange(256), range(0x21, 0x7F))
+_MARKS = b".,;:!?"
+_MAY_BE_EDGE = bytes(byte in b" \n" + _MARKS for byte in range(256))
+
+# The bytes of text to encode at a time.
+SLICE_BYTES = 4 << 20
 
 _CACHED_PIECES = 1_500_000
 _PIECES_PER_CALL = 1000
@@ -41,23 +48,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_ids(spark: SparkSession, tokenizer_path: str, end_id: int, as_bytes: bool = False) -> Column:
-    """The ids of the whole `text`, without added special tokens, and then `end_id`. A null text is empty.
+def shared_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function for tasks that gives the ids of whole texts as a ragged array of little-endian 32-bit integers.
 
-    They come as an array of integers or, with `as_bytes`, as little-endian unsigned 32-bit integers.
+    No special tokens are added, but `end_id` follows each text. A null text is empty.
     The file is read where this is called and sent to the executors.
     """
     # A worker keeps a broadcast value between tasks, so the encoder that it adds there keeps its cache.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
-    def encode(texts: pa.Array) -> Columns:
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         ids, offsets = shared.value["encoder"].encode(texts)
-        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        return {"ids": arrays.binary_array(ids, offsets) if as_bytes else arrays.list_array(ids, offsets)}
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    return text_function(encode, "ids binary" if as_bytes else "ids array<int>", 4 << 20)(F.col("text"))["ids"]
+    return encode
 
 
 class Encoder:
@@ -67,7 +75,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_piece, self._cached_pieces = _stops_at_spaces(json.loads(definition)), cached_pieces
+        self._by_piece, self._cached_pieces = _stops_at_word_edges(json.loads(definition)), cached_pieces
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +85,8 @@ class Encoder:
             return arrays.list_values(pa.array(whole, pa.list_(pa.int32())))
 
         data, text_offsets = arrays.text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces[_STARTS_WORD[data[spaces + 1]]]] = is_cut[text_offsets] = True
+        is_cut = _word_edges(data)
+        is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = arrays.binary_array(data, cuts).dictionary_encode()
         entries, indexes = self._look_up(pieces.dictionary), pieces.indices.to_numpy()
@@ -119,15 +126,33 @@ class Encoder:
         self._starts, self._lengths, self._ids = np.zeros(1, np.int32), np.zeros(1, np.int32), np.zeros(0, "<i4")
 
 
-def _stops_at_spaces(definition: dict) -> bool:
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For each position of the bytes, and their end, whether a text can be cut there.
+
+    That is before the space in front of a word, between a word and the mark or line break after it, and after a
+    single line break.
+    """
+    at = np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(_MAY_BE_EDGE), bool)) + 1
+    before, own, after = data[at - 1], data[at], data[at + 1]
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[at] = np.where(own == ord(" "), _STARTS_WORD[after], _ENDS_WORD[before])
+    breaks = np.flatnonzero(own == ord("\n"))
+    is_edge[at[breaks[_IS_VISIBLE[before[breaks]] & _STARTS_WORD[after[breaks]]]] + 1] = True
+    return is_edge
+
+
+def _stops_at_word_edges(definition: dict) -> bool:
     """Whether the tokenizer is of a kind that is known to encode the pieces of a text independently."""
 
     def steps(part: str, members: str) -> list[dict]:
         return definition[part].get(members, [definition[part]]) if definition.get(part) else []
 
+    def spans_an_edge(token: dict) -> bool:
+        edges = _word_edges(np.frombuffer(f"a{token['content']}a".encode(), np.uint8))
+        return token["lstrip"] or token["rstrip"] or token["single_word"] or edges[2:-2].any()
+
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
-    added = definition.get("added_tokens", [])
-    if not splitters or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added):
+    if not splitters or any(map(spans_an_edge, definition.get("added_tokens", []))):
         return False
     if splitters[0] == _WORDS_ONLY:
         return all(step in _LOCAL_NORMALIZERS for step in normalizers)
