@@ -1,6 +1,6 @@
 """Documents in compressed blocks of a few megabytes, for operators that visit every text more than once.
 
-A block is one row of a stored table. What Spark finds out about the whole corpus is addressed to blocks and
+A block is one row of a checkpoint. What Spark finds out about the whole corpus is addressed to blocks and
 grouped with them, so the texts travel compressed and no group grows with the corpus, however often an id or a
 text repeats. A document is never cut: a block outgrows its size only by its last document.
 """
@@ -15,15 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from showloom.llm.arrays import slices_by_size
-from showloom.llm.frames import Columns, store, text_sizes
-from showloom.session import session_defaults
+from showloom.llm.frames import Columns, checkpoint, in_slices, text_sizes
 
 BLOCK_BYTES = 4 << 20
 
-# Parquet must look at a row group's size after every row when rows are this large.
-LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
-
 _KNOWN_COLUMNS = {"doc_id": "long", "text": "string"}
 
 
@@ -44,11 +39,17 @@ class Blocks:
         inner = docs.toDF(*(name if name in _KNOWN_COLUMNS else f"other_{i}" for i, name in enumerate(docs.columns)))
         known = _KNOWN_COLUMNS.keys() & inner.columns
         inner = inner.withColumns({name: F.col(name).cast(_KNOWN_COLUMNS[name]) for name in known})
-        packed = inner.mapInArrow(lambda batches: _pack(batches, block_bytes), "block long, size long, payload binary")
-        with session_defaults(docs.sparkSession, LARGE_ROWS):
-            stored = store(packed)
-        count, total_bytes = stored.agg(F.count("*"), F.sum("size")).first()
-        return cls(stored.drop("size"), docs.columns, inner.schema, count, total_bytes or 0, block_bytes)
+        # These only size later shuffles, so it does no harm if a repeated task is counted twice.
+        count, total_bytes = (docs.sparkSession.sparkContext.accumulator(0) for _ in range(2))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, part in enumerate(in_slices(batches, block_bytes), TaskContext.get().partitionId() << 32):
+                count.add(1)
+                total_bytes.add(int(text_sizes(part["text"]).sum()))
+                yield pa.record_batch({"block": [number], "payload": [_compress(part)]})
+
+        stored = checkpoint(inner.mapInArrow(pack, "block long, payload binary"))
+        return cls(stored, docs.columns, inner.schema, count.value, total_bytes.value, block_bytes)
 
     def map(self, compute: Callable[[int, pa.Table], pa.Table], columns: str) -> DataFrame:
         """The rows that `compute` makes from each block's number and documents."""
@@ -86,18 +87,11 @@ class Blocks:
         return self.map_with(findings, extend, StructType([*kept.values(), *added])).toDF(*kept, *added.names)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        sizes = text_sizes(batch["text"])
-        for rows in slices_by_size(sizes, block_bytes):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                writer.write(batch[rows])
-            payload = sink.getvalue().to_pybytes()
-            yield pa.record_batch({"block": [number], "size": [int(sizes[rows].sum())], "payload": [payload]})
-            number += 1
+def _compress(docs: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
+    with pa.ipc.new_stream(sink, docs.schema, options=options) as writer:
+        writer.write(docs)
+    return sink.getvalue().to_pybytes()
 
 
 def _unpack(payload: pa.BinaryScalar) -> pa.Table:
