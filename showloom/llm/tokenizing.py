@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -21,7 +22,6 @@ from showloom.llm import arrays
 # The steps that treat the text on either side of such a cut independently. The pattern is the usual split into
 # contractions, letters, single digits and other marks.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _WORDS_ONLY = {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True}
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
@@ -37,10 +37,12 @@ _MARKS = b".,;:!?"
 _MAY_BE_EDGE = bytes(byte in b" \n" + _MARKS for byte in range(256))
 
 # The bytes of text to encode at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 _CACHED_PIECES = 1_500_000
-_PIECES_PER_CALL = 1000
+
+# Below this lie the Latin, Greek and Cyrillic letters, none of which combines with its neighbour.
+_SIMPLE_LETTERS_END = 0x530
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -75,12 +77,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_piece, self._cached_pieces = _stops_at_word_edges(json.loads(definition)), cached_pieces
+        self._spelling = _spelling(self._tokenizer) if _stops_at_word_edges(json.loads(definition)) else None
+        self._cached_pieces = cached_pieces
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as a ragged array."""
-        if not self._by_piece:
+        if self._spelling is None:
             whole = [self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
             return arrays.list_values(pa.array(whole, pa.list_(pa.int32())))
 
@@ -105,27 +108,46 @@ class Encoder:
         is_new = self._keys[places] != keys[in_order]
         new = in_order[is_new]
 
-        ids, lengths = [self._ids], np.zeros(len(new), np.int32)
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            words = pieces.take(new[first : first + _PIECES_PER_CALL]).cast(pa.string()).to_pylist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<i4"))
-            lengths[first : first + len(words)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        ids, offsets = arrays.list_values(self._encode_pieces(pieces.take(new).cast(pa.string())))
         self._keys = np.insert(self._keys, places[is_new], keys[new])
-        self._starts = np.insert(self._starts, places[is_new], len(self._ids) + arrays.offsets_of(lengths)[:-1])
-        self._lengths = np.insert(self._lengths, places[is_new], lengths)
-        self._ids = np.concatenate(ids)
+        self._starts = np.insert(self._starts, places[is_new], len(self._ids) + offsets[:-1])
+        self._lengths = np.insert(self._lengths, places[is_new], np.diff(offsets))
+        self._ids = np.append(self._ids, ids)
 
         entries = np.empty_like(places)
         entries[in_order] = places + np.cumsum(is_new) - is_new
         return entries
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. A word of known letters needs no splitting, and goes straight to the model."""
+        tokenize, encode, spelling = self._tokenizer.model.tokenize, self._tokenizer.encode, self._spelling
+        is_word = pc.match_substring_regex(pieces, rf"\A ?[{''.join(map(chr, spelling)).strip()}]+\z")
+        lists = (
+            [token.id for token in tokenize(piece.translate(spelling))]
+            if word
+            else encode(piece, add_special_tokens=False).ids
+            for piece, word in zip(pieces.to_numpy(False), is_word.to_numpy(False).tolist())
+        )
+        return pa.array(lists, pa.list_(pa.int32()), size=len(pieces))
+
     def _forget(self) -> None:
         """Start again from one empty entry with the highest key, which ends every search."""
         self._keys = np.array([np.iinfo(np.uint64).max], np.uint64)
         self._starts, self._lengths, self._ids = np.zeros(1, np.int32), np.zeros(1, np.int32), np.zeros(0, "<i4")
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer hands to its model for the space before a word, and for each letter within one."""
+
+    def words(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    inside = {point: words(f"x{chr(point)}x") for point in range(_SIMPLE_LETTERS_END) if chr(point).isalpha()}
+    letters = {point: found[0][1:-1] for point, found in inside.items() if len(found) == 1}
+    return {ord(" "): words(" x")[0][:-1], **letters}
+
+
 def _word_edges(data: np.ndarray) -> np.ndarray:
     """For each position of the bytes, and their end, whether a text can be cut there.
 
@@ -147,13 +169,16 @@ def _stops_at_word_edges(definition: dict) -> bool:
     def steps(part: str, members: str) -> list[dict]:
         return definition[part].get(members, [definition[part]]) if definition.get(part) else []
 
-    def spans_an_edge(token: dict) -> bool:
-        edges = _word_edges(np.frombuffer(f"a{token['content']}a".encode(), np.uint8))
-        return token["lstrip"] or token["rstrip"] or token["single_word"] or edges[2:-2].any()
+    def needs_context(token: dict) -> bool:
+        edges = _word_edges(np.frombuffer(f"a{token['content']}a".encode(), np.uint8))[2:-2]
+        return token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].isalpha() or any(edges)
 
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
-    if not splitters or any(map(spans_an_edge, definition.get("added_tokens", []))):
+    last = {"use_regex": True, **splitters[-1]} if splitters else {}
+    if last.get("type") != "ByteLevel" or last["add_prefix_space"] or definition["model"].get("dropout"):
+        return False
+    if any(map(needs_context, definition.get("added_tokens", []))):
         return False
     if splitters[0] == _WORDS_ONLY:
-        return all(step in _LOCAL_NORMALIZERS for step in normalizers)
-    return not normalizers and all(splitters[0].get(name) == value for name, value in _BYTE_LEVEL.items())
+        return len(splitters) == 2 and not last["use_regex"] and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+    return len(splitters) == 1 and last["use_regex"] and not normalizers

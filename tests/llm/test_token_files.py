@@ -42,6 +42,13 @@ def test_cached_pieces_give_the_ids_of_the_whole_text(encoders, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_words_of_any_letters_give_the_ids_of_the_whole_text(encoders):
+    encoder, tokenizer = encoders
+    letters = [letter for letter in map(chr, range(0x700)) if letter.isalpha()]
+    text = " ".join(f"{one}{other} a{one} {one}" for one, other in zip(letters, letters[7:] + letters))
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_ids_come_back_in_order_with_their_starts(spark, as_if_large, tmp_path):
     path, rows = tokenizer_file("byte_bpe_50k.json"), [*ODD_DOCUMENTS, *((99 - n, prose(n, n)) for n in range(60))]
     write_token_files(documents(spark, rows), str(tmp_path), path, end_id=0)
