@@ -57,10 +57,10 @@ def text_function(
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[rows]) for rows in slices_by_size(text_sizes(texts), slice_bytes)]
-        structs = [pa.record_batch(dict(part), arrow_schema).to_struct_array() for part in parts]
-        return pa.chunked_array(structs, pa.struct(arrow_schema)).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in slices_by_size(text_sizes(texts), slice_bytes):
+                yield pa.record_batch(dict(compute(texts[rows])), arrow_schema).to_struct_array()
 
     function = F.arrow_udf(apply, schema)
     return lambda text: function(F.coalesce(text.cast("string"), F.lit("")))

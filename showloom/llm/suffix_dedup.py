@@ -32,6 +32,8 @@ from showloom.llm.frames import Columns, keeping_columns, store
 _SEGMENTS = "block long, start long, end long, bucket long, crowded boolean, doc_id long, tie int, bytes binary"
 _RESULT = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
+BUCKET_SUFFIXES = 500_000
+
 # Positions hashed at a time, which keeps the working arrays in the processor's cache.
 _STRIDE = 1 << 15
 _SEGMENTS_AT_A_TIME = 1 << 16
@@ -40,7 +42,7 @@ _SEGMENTS_AT_A_TIME = 1 << 16
 def remove_repeats(
     docs: DataFrame,
     min_length: int = 100,
-    bucket_suffixes: int = 500_000,
+    bucket_suffixes: int = BUCKET_SUFFIXES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove every byte covered by a string of `min_length` UTF-8 bytes that also starts earlier in the corpus.
@@ -52,9 +54,29 @@ def remove_repeats(
     their text; of identical rows one keeps its text. Null, empty and short texts lose nothing.
     The two sizes bound the memory of a task and never change the result.
     """
+    blocks = Blocks.of(docs, block_bytes)
+    return blocks.annotate(_repeated_spans(blocks, min_length, bucket_suffixes), _cut, _RESULT)
+
+
+def without_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
+    """The documents with repeated passages cut from their `text`, and without those that had nothing else.
+
+    What a cut leaves of a character of several bytes goes too. Texts without repeats, null ones included, and all
+    other columns are unchanged.
+    """
+
+    def cut(rows: DataFrame) -> DataFrame:
+        blocks = Blocks.of(rows)
+        spans = _repeated_spans(blocks, min_length, BUCKET_SUFFIXES)
+        return blocks.annotate(spans, _cut_texts, "text string, is_left boolean").where("is_left")
+
+    return keeping_columns(docs, cut)
+
+
+def _repeated_spans(blocks: Blocks, min_length: int, bucket_suffixes: int) -> DataFrame:
+    """The bytes to remove, as spans (`start`, `end`) of each `block` that may overlap."""
     if min_length < 1:
         raise ValueError("min_length must be positive.")
-    blocks = Blocks.of(docs, block_bytes)
     buckets = blocks.total_bytes // bucket_suffixes + 1
     crowd = max(bucket_suffixes // min_length, 2)
     anchor_counts = corpus_counts(blocks, lambda docs: [_Runs.of(docs, min_length).tally()], key_bits=32)
@@ -76,18 +98,7 @@ def remove_repeats(
         )
         found = judged.where(F.col("bytes").isNull()).select("block", "start", "end")
         spans, segments = found if spans is None else spans.union(found), judged.where(F.col("bytes").isNotNull())
-    return blocks.annotate(spans, _cut, _RESULT)
-
-
-def without_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
-    """The documents with repeated passages cut from their `text`, and without those that had nothing else.
-
-    What a cut leaves of a character of several bytes goes too. Texts without repeats, null ones included, and all
-    other columns are unchanged.
-    """
-    text = F.when(F.col("text").isNotNull(), F.arrow_udf(_whole_characters, "string")("kept", "removed"))
-    is_left = "n_bytes = 0 OR length(kept) > 0"
-    return keeping_columns(docs, lambda rows: remove_repeats(rows, min_length).where(is_left).withColumn("text", text))
+    return spans
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -268,15 +279,18 @@ def _cut(docs: pa.Table, spans: pa.Table) -> Columns:
     }
 
 
-def _whole_characters(kept: pa.Array, removed: pa.Array) -> pa.Array:
+def _cut_texts(docs: pa.Table, spans: pa.Table) -> Columns:
     """Decode the stretches between cuts one by one, so that parts of two characters never make a third."""
 
-    def decoded(data: bytes, spans: list[dict[str, int]]) -> bytes:
-        gone = accumulate(span["end"] - span["start"] for span in spans)
-        cuts = [0, *(span["end"] - before for span, before in zip(spans, gone)), len(data)]
-        return "".join(data[start:end].decode(errors="ignore") for start, end in pairwise(cuts)).encode()
+    def decoded(kept: bytes, removed: list[dict[str, int]]) -> bytes:
+        gone = accumulate(span["end"] - span["start"] for span in removed)
+        cuts = [0, *(span["end"] - before for span, before in zip(removed, gone)), len(kept)]
+        return "".join(kept[start:end].decode(errors="ignore") for start, end in pairwise(cuts)).encode()
 
-    return pa.array((decoded(data.as_py(), spans.as_py()) for data, spans in zip(kept, removed)), pa.string())
+    cut = _cut(docs, spans)
+    texts = list(map(decoded, cut["kept"].to_pylist(), cut["removed"].to_pylist()))
+    is_left = (cut["n_bytes"] == 0) | np.array(list(map(bool, texts)))
+    return {"text": pa.array(texts, pa.string(), mask=docs["text"].is_null().to_numpy()), "is_left": is_left}
 
 
 def _corpus_order(doc_ids: pa.ChunkedArray, *tie_breaks: np.ndarray) -> np.ndarray:
