@@ -35,6 +35,10 @@ _RATE_WORDS = 100
 # A word enters a link if its G statistic against the label reaches this, which chance does once in 100 times.
 _MIN_EVIDENCE = 6.6
 
+# It must also be this many times as common in positive texts as in others. Words that merely mark a language or a
+# topic are not, and they would make up nearly all the entries to fit on.
+_MIN_LIFT = 3
+
 
 class _Link(NamedTuple):
     """The hashed words that one classifier reads, in ascending order, and its weights."""
@@ -176,7 +180,8 @@ def _telling_words(rates: Sparse, positive: np.ndarray, used: np.ndarray) -> np.
     without = positives - with_positive
     split = spread(with_positive, holders - with_positive) + spread(without, texts - holders - without)
     evidence = 2 * (split - spread(positives, texts - positives))
-    return words[(evidence >= _MIN_EVIDENCE) & (with_positive * texts > holders * positives)]
+    is_lifted = with_positive * (texts - positives) >= _MIN_LIFT * (holders - with_positive) * positives
+    return words[(evidence >= _MIN_EVIDENCE) & is_lifted]
 
 
 def _chosen(rates: Sparse, words: np.ndarray) -> Sparse:
