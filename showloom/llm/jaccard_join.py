@@ -10,7 +10,8 @@ rather than pair by pair, which sends a set once per cell and never lists the pa
 3. Cells are joined on prefix tokens, and the pairs that have not met yet are compared. For groups, those that the
    first step has connected are left out, so a large group of near copies costs about one comparison per member.
 
-Shingles are compared by 55 bits of their hash, and whole sets by 128 bits.
+Shingles are compared by 55 bits of their hash, and whole sets by 128 bits. Figures per group are stored before they
+are joined back, since Spark splits the partition of a large group only if no aggregation feeds the join directly.
 """
 
 from functools import cached_property
@@ -84,7 +85,7 @@ class JaccardJoin:
         members = store(rows.join(labels, "digest").drop("digest"))
         place = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "block", "row")
         leaders = members.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("group_size"))
-        grouped = members.join(leaders, "group")
+        grouped = members.join(store(leaders), "group")
         grouped = grouped.select("block", "row", "n_shingles", "first.doc_id", "group_size", F.col("first") == place)
         alone = rows.where("digest IS NULL").select("block", "row", "n_shingles", "doc_id", F.lit(1), F.lit(True))
         findings = store(grouped.union(alone).toDF("block", "row", *_GROUPS))
@@ -111,7 +112,7 @@ class JaccardJoin:
         postings = postings.select("token", "set_id", "size", (F.col("listed") - F.col("position")).alias("rest"))
         typical = F.max(F.struct(F.col("rest") / F.col("size"), "set_id"))["set_id"]
         lists = postings.groupBy("token").agg(F.count("*").alias("holders"), typical.alias("head"))
-        return store(postings.join(lists.where("holders > 1"), "token"))
+        return store(postings.join(store(lists.where("holders > 1")), "token"))
 
     @cached_property
     def _followers(self) -> DataFrame:
@@ -126,7 +127,7 @@ class JaccardJoin:
         filled = F.ceil(F.sum(F.col("size") + _SET_TOKENS) / self._cell_tokens)
         cells = 4 * (sets.agg(filled).first()[0] or 1)
         part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-        sized = sets.join(sets.groupBy(*family).agg(filled.alias("parts")), list(family))
+        sized = sets.join(store(sets.groupBy(*family).agg(filled.alias("parts"))), list(family))
         return sized.withColumn("cell", F.pmod(F.xxhash64(*family, part), F.lit(cells))).drop("parts")
 
     def _links_within_cells(self, spanning: bool) -> DataFrame:
