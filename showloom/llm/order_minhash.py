@@ -85,6 +85,8 @@ def with_fingerprints(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) ->
 
 def likeness(fingerprint: Column, other: Column) -> Column:
     """The share of tuples on which two fingerprints agree, from 0 to 1; null if either is null."""
+    # A slice of bytes is found at once, but one of a string only by counting its characters.
+    fingerprint, other = fingerprint.cast("binary"), other.cast("binary")
     starts = F.sequence(F.lit(1), F.length(fingerprint), F.lit(_TUPLE_DIGITS))
     agreeing = F.filter(
         starts, lambda start: F.substring(fingerprint, start, _TUPLE_DIGITS) == F.substring(other, start, _TUPLE_DIGITS)
