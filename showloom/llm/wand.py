@@ -2,7 +2,9 @@
 
 See Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011. The threshold is fixed instead
 of rising with a top k, so every entry that reaches it is returned. Blocks are ranges of entry numbers, the same for
-all terms, and many queries advance in step.
+all terms, so a query whose block maxima reach the threshold nowhere needs no cursors at all (Dimopoulos,
+Nepomnyachiy and Suel, "A candidate filtering mechanism for fast top-k query processing on modern CPUs", 2013).
+The other queries advance in step.
 """
 
 from typing import NamedTuple
@@ -57,15 +59,23 @@ class InvertedIndex(NamedTuple):
         found = [np.empty((0, 3), np.int64)]
         for queries in np.array_split(by_size, len(terms) // _CURSORS_AT_A_TIME + 1):
             # Every row keeps at least one cursor on the empty list.
-            postings = np.full((len(queries), sizes[queries].max(initial=0) + 1), firsts[-1])
-            used = np.arange(postings.shape[1]) < sizes[queries, None]
-            postings[used] = firsts[terms[ranges(offsets[queries], sizes[queries])]]
+            lists = np.full((len(queries), sizes[queries].max(initial=0) + 1), len(self.terms))
+            lists[np.arange(lists.shape[1]) < sizes[queries, None]] = terms[ranges(offsets[queries], sizes[queries])]
+            is_live = self._has_live_block(lists, threshold)
+            queries, postings = queries[is_live], firsts[lists[is_live]]
             cursors = self.keys[postings] << 32 | postings
             while len(queries):
                 queries, cursors, hits = self._step(queries, cursors, threshold)
                 found.append(hits)
         return np.concatenate(found)
 
+    def _has_live_block(self, lists: np.ndarray, threshold: int) -> np.ndarray:
+        """For each row of term numbers, whether their maxima reach the threshold in any block."""
+        bounds = np.zeros((len(lists), self.block_max.shape[1]), np.uint32)
+        for terms in lists.T:
+            bounds += self.block_max.take(terms, axis=0)
+        return (bounds >= threshold).any(axis=1)
+
     def _step(self, queries: np.ndarray, cursors: np.ndarray, threshold: int) -> tuple[np.ndarray, ...]:
         """Find each query's pivot, and score or skip it. A cursor holds its entry above its posting's position."""
         cursors.sort(axis=1)
@@ -78,12 +88,15 @@ class InvertedIndex(NamedTuple):
         involved = cursors < (pivots + 1 << 32)[:, None]
         counts = involved.sum(axis=1)
         rows = np.repeat(np.arange(len(cursors)), counts)
-        terms, blocks = self.keys[cursors[involved] & _POSTING_MASK] >> 32, pivots // self.block_entries
+        postings = cursors[involved] & _POSTING_MASK
+        terms, blocks = self.keys[postings] >> 32, pivots // self.block_entries
         promising = np.bincount(rows, self.block_max[terms, blocks[rows]], len(cursors)) >= threshold
         beyond = np.minimum((blocks + 1) * self.block_entries, cursors[np.arange(len(cursors)), counts] >> 32)
 
         wanted = terms << 32 | np.where(promising, pivots, beyond)[rows]
-        postings = np.searchsorted(self.keys, wanted)
+        postings += self.keys[postings] < wanted
+        behind = np.flatnonzero(self.keys[postings] < wanted)
+        postings[behind] = np.searchsorted(self.keys, wanted[behind])
         scored = promising[rows] & (self.keys[postings] == wanted)
         scores = np.bincount(rows[scored], self.impacts[postings[scored]], len(cursors)).astype(np.int64)
         postings += scored
