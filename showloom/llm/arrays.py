@@ -46,6 +46,28 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of integers that are not negative.
+
+    Sorting their leading bits with the position in the rest is several times faster, and leaves little to put right.
+    """
+    place_bits = np.uint64(len(values).bit_length())
+    spread = (values - values.min(initial=values.max(initial=0))).astype(np.uint64, copy=False)
+    leading = spread << np.uint64(64 - int(spread.max(initial=1)).bit_length()) >> place_bits << place_bits
+    packed = np.sort(leading | np.arange(len(values), dtype=np.uint64))
+    order = (packed & (np.uint64(1) << place_bits) - np.uint64(1)).view(np.int64)
+    return order[np.argsort(values[order], kind="stable")]
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and the place of each value among them."""
+    order = sort_order(values)
+    ordered, places = values[order], np.empty(len(values), np.int64)
+    runs = run_offsets(ordered)
+    places[order] = row_numbers(runs)
+    return ordered[runs[:-1]], places
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows in groups whose sizes add up to at most `limit` plus their last row."""
     bounds = run_offsets(offsets_of(sizes)[:-1] // limit)

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showloom.llm.arrays import offsets_of, run_offsets
+from showloom.llm.arrays import distinct, offsets_of, run_offsets
 from showloom.llm.blocks import Blocks
 from showloom.llm.frames import store
 
@@ -94,7 +94,7 @@ def _packets(tally: int, sender: int, keys: np.ndarray, counts: np.ndarray, pref
 def _merge(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys of the packets, their summed counts, and where each packet's keys are among them."""
     sent = [np.cumsum(_decode(gaps)) for gaps in packets["keys"]]
-    keys, places = np.unique(np.concatenate(sent), return_inverse=True)
+    keys, places = distinct(np.concatenate(sent))
     counts = np.zeros(len(keys), np.uint64)
     np.add.at(counts, places, np.concatenate([_decode(part) for part in packets["counts"]]))
     return keys, counts, np.split(places, offsets_of([len(part) for part in sent])[1:-1])
@@ -121,9 +121,9 @@ def _answers(packets: pa.Table, counts: np.ndarray, places: list[np.ndarray], **
 
 def _encode(numbers: np.ndarray) -> bytes:
     """Compress the numbers byte place by byte place, so that the places they hardly use cost next to nothing."""
-    places = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    places = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
     stream = zstandard.ZstdCompressor(level=1).compressobj(places.size)
-    parts = [stream.compress(place.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for place in places]
+    parts = [stream.compress(place) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for place in places]
     return b"".join(parts) + stream.flush()
 
 

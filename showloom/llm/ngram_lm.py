@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showloom.llm.arrays import GOLDEN, mix, row_numbers, row_sums
+from showloom.llm.arrays import GOLDEN, distinct, mix, row_numbers, row_sums, sort_order
 from showloom.llm.blocks import BLOCK_BYTES, Blocks
 from showloom.llm.counts import Tally, corpus_counts, totals
 from showloom.llm.frames import Columns
@@ -28,7 +28,7 @@ _RESULT = "n_tokens long, n_known long, train_tokens long, base_score double, sc
 # The token that ends a text, and is the whole history of the next text's first word.
 _END = GOLDEN
 _ROOT = 0
-_LANE_TOKENS = 256
+_LANE_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def _find_grams(texts: pa.ChunkedArray, order: int) -> tuple[list[_Grams], np.nd
             hashes = mix(np.roll(hashes, 1) * GOLDEN + stream)
             whole = np.append(False, (whole & (stream != _END) if length > 2 else whole)[:-1])
         at = np.full(len(stream), -1, np.int32)
-        keys, at[whole] = np.unique(hashes[whole], return_inverse=True)
+        keys, at[whole] = distinct(hashes[whole])
         where = np.empty(len(keys), np.int32)
         where[at[whole]] = np.flatnonzero(whole)
         grams.append(_Grams(keys, at, where))
@@ -158,7 +158,7 @@ class _Automaton(NamedTuple):
 
             # The sources of longer n-grams have higher numbers, so sorting each length sorts all arcs.
             keys = source.astype(np.int64) * labels + label
-            chosen = np.flatnonzero(has_arc)[np.argsort(keys[has_arc])]
+            chosen = np.flatnonzero(has_arc)[sort_order(keys[has_arc])]
             arcs.append((keys[chosen], target[chosen], np.log10(probability[chosen])))
         return cls(labels, *map(np.concatenate, zip(*arcs)), *map(np.concatenate, zip(*failures)))
 
@@ -172,7 +172,8 @@ class _Automaton(NamedTuple):
         states = np.full(len(lanes), _ROOT, np.int64)
         weights = np.zeros((memory + _LANE_TOKENS, len(lanes)))
         for step, weight in enumerate(weights, -memory):
-            label, waiting = tokens.take(lanes + step, mode="clip"), np.arange(len(lanes))
+            # Taking the lanes in the order of their states keeps the search for arcs in the processor's cache.
+            label, waiting = tokens.take(lanes + step, mode="clip"), sort_order(states)
             while len(waiting):
                 state = states[waiting]
                 wanted = state * self.labels + label[waiting]
