@@ -21,6 +21,9 @@ from showloom.llm.text_statistics import STATISTICS, text_statistics
 
 _ROWS_PER_PARTITION = 25_000
 
+# Up to this many labels are broadcast, so that only their documents are measured. Beyond it, all are.
+_MOST_BROADCAST_LABELS = 1_000_000
+
 # Calibration reads the scores in bins of this width. Ridge scores of labels 0 and 1 beyond these ends share a bin.
 _BIN_WIDTH, _LOWEST_SCORE, _HIGHEST_SCORE = 0.002, -1.0, 2.0
 
@@ -62,13 +65,7 @@ def fit_quality_model(
     `bandwidth` is that of the kernel, in standard deviations. Null ids and labels are ignored, and an id with
     several labels has their mean. Without any labelled document, the model scores every text 0.5.
     """
-    targets = labels.select("doc_id", F.col("label").cast("double")).dropna()
-    targets = targets.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    # Measuring first lets a few numbers per document go through the join, instead of its text.
-    measure = text_function(lambda texts: {"statistics": _rows(text_statistics(texts))}, "statistics array<double>")
-    measured = with_fields(docs.select("doc_id", "text"), measure(F.col("text"))).drop("text")
-    examples = store(measured.join(targets, "doc_id").drop("doc_id"))
-
+    examples = store(_examples(docs, labels))
     columns = [F.col("statistics")[position] for position in range(len(STATISTICS))]
     moments = [F.array(*(F.coalesce(moment(values), F.lit(0.0)) for values in columns)) for moment in (F.avg, F.std)]
     count, centre, deviations = examples.agg(F.count("*"), *moments).first()
@@ -111,6 +108,19 @@ def isotonic(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tupl
     return score_sums / sizes, np.clip(label_sums / sizes, 0, 1)
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `statistics` and `label` of each labelled document. No text goes through a shuffle."""
+    targets = labels.select("doc_id", F.col("label").cast("double")).dropna()
+    targets = store(targets.groupBy("doc_id").agg(F.avg("label").alias("label")))
+    measure = text_function(lambda texts: {"statistics": _rows(text_statistics(texts))}, "statistics array<double>")
+    texts, statistics = docs.select("doc_id", "text"), measure(F.col("text"))
+    if targets.count() <= _MOST_BROADCAST_LABELS:
+        examples = with_fields(texts.join(F.broadcast(targets), "doc_id"), statistics)
+    else:
+        examples = with_fields(texts, statistics).join(targets, "doc_id")
+    return examples.select("statistics", "label")
+
+
 def _normal_equations(examples: DataFrame, features: _FourierFeatures) -> np.ndarray:
     """Z'[Z y] over all examples. Partitions sum their own, and each row of the matrix is then added up by a group."""
     size = len(features.phases) + 1

@@ -51,6 +51,7 @@ def test_pooling_gives_the_isotonic_regression(bins):
 
 def test_summed_equations_give_the_ridge_solution_of_a_gaussian_kernel(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(quality_model, "_ROWS_PER_PARTITION", 50)
+    monkeypatch.setattr(quality_model, "_MOST_BROADCAST_LABELS", 0)
     training = examples(spark, range(200))
     model = fit_quality_model(training, training, bandwidth=5.0, penalty=0.5)
     _, texts, labels = zip(*map(example, range(200)))
