@@ -4,6 +4,8 @@ Each link is a logistic regression on the rates of hashed words and on the proba
 gave (Read, Pfahringer, Holmes and Frank, "Classifier chains for multi-label classification", 2011). In training,
 those probabilities are out-of-fold: they come from models that never saw the document, so a later link learns how
 far an earlier one can be trusted on new text.
+
+The stem of every word counts as a further word, so a link also knows inflected forms that no labelled text has.
 """
 
 import re
@@ -29,6 +31,9 @@ SEED_WORDS = {
 
 _FEATURE_BITS = 22
 
+# Cutting words short stems them in any language that inflects by endings.
+_STEM_CHARACTERS = 4
+
 # A word's rate is its count per this many words; shorter texts count as this long.
 _RATE_WORDS = 100
 
@@ -153,8 +158,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Mapping[str
 
 def _word_rates(texts: pa.Array) -> Sparse:
     words = plain_words(texts)
-    features = (words.hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
-    entries = np.sort(arrays.row_numbers(words.offsets) << _FEATURE_BITS | features)
+    hashes = np.stack([words.hashes, arrays.mix(words.stems(_STEM_CHARACTERS))])
+    features = (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int64)
+    entries = np.sort(arrays.row_numbers(words.offsets) << _FEATURE_BITS | features, axis=None)
     runs = arrays.run_offsets(entries)
     rows, columns = np.divmod(entries[runs[:-1]], 1 << _FEATURE_BITS)
     rates = np.diff(runs) * _RATE_WORDS / np.maximum(np.diff(words.offsets), _RATE_WORDS)[rows]

@@ -23,6 +23,15 @@ class Words(NamedTuple):
     hashes: np.ndarray
     lengths: np.ndarray
     offsets: np.ndarray
+    # The bytes that the words were cut from, and where each word starts in them.
+    data: np.ndarray
+    starts: np.ndarray
+
+    def stems(self, characters: int) -> np.ndarray:
+        """The hash of each word's first so many characters. A shorter word is its own stem."""
+        firsts = np.flatnonzero(self.data & 0xC0 != 0x80)
+        ends = firsts.take(np.searchsorted(firsts, self.starts) + characters, mode="clip")
+        return hash_slices(self.data, self.starts, np.minimum(ends - self.starts, self.lengths))
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE) -> Words:
@@ -33,7 +42,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPA
     edges = np.flatnonzero(np.diff(folded != _SPACE)) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     offsets = np.searchsorted(starts, text_offsets + np.arange(len(text_offsets)))
-    return Words(hash_slices(folded, starts, lengths), lengths, offsets)
+    return Words(hash_slices(folded, starts, lengths), lengths, offsets, folded, starts)
 
 
 def plain_words(texts: pa.Array | pa.ChunkedArray) -> Words:

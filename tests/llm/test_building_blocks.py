@@ -34,6 +34,13 @@ def test_sorting_by_leading_bits_is_exact(numbers):
     assert all(map(np.array_equal, distinct(values), np.unique(values, return_inverse=True)))
 
 
+@pytest.mark.parametrize("texts", [[], [None, ""], [text for _, text in ODD_DOCUMENTS]])
+def test_stems_are_counted_in_characters(texts):
+    cut = [" ".join(word[:4] for word in words_of(text)) for text in texts]
+    stems = split_words(pa.array(texts, pa.string())).stems(4)
+    assert stems.tolist() == split_words(pa.array(cut, pa.string())).hashes.tolist()
+
+
 def test_plain_words_ignore_case_and_punctuation():
     found = plain_words(pa.array(["«Été», dit-il… “Oui”!", "été dit il oui"]))
     assert found.offsets.tolist() == [0, 4, 8]

@@ -10,7 +10,7 @@ from showloom.llm import toxicity
 from showloom.llm.linear import Sparse, fit_logistic
 from showloom.llm.toxicity import fit_chain, score_toxicity, seeded_categories
 from tests.helpers import rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, table
+from tests.llm.corpus import ODD_DOCUMENTS, VOCABULARY, documents, prose, table
 
 COLUMNS = "doc_id long, text string, rude boolean, menacing boolean"
 CATEGORIES = {"rude": "rude", "menacing": "menacing", "severe": "rude AND menacing"}
@@ -51,6 +51,17 @@ def test_every_category_is_predicted_on_held_out_documents(spark):
     assert rows_of(score_toxicity(documents(spark, ODD_DOCUMENTS), chain).select("is_toxic").distinct()) == [(False,)]
 
 
+def test_an_unseen_form_of_an_abusive_word_is_caught_but_a_harmless_word_with_its_stem_is_not(spark):
+    endings = [f"dolt{ending} louts" for ending in VOCABULARY[:60]] + [f"dolt{ending}" for ending in VOCABULARY[60:120]]
+    endings += ["louts"] * 60
+    rows = [(i, f"{prose(i, 40)} {ending}", i < len(endings)) for i, ending in enumerate(endings + ["loutre"] * 400)]
+    training = table(spark, rows, "doc_id long, text string, rude boolean")
+    chain = fit_chain(training, training, {"rude": F.col("rude")})
+    unseen = [(i, f"{prose(i + 1000, 40)} {word}") for i, word in enumerate(["Doltish", "louts", "loutre", "dol"])]
+    found = score_toxicity(documents(spark, unseen), chain)
+    assert rows_of(found.where("is_toxic"), "doc_id") == [(0,), (1,)]
+
+
 def test_later_links_learn_from_probabilities_of_models_that_never_saw_the_row(spark, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
