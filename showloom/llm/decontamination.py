@@ -21,6 +21,7 @@ from showloom.llm import arrays
 from showloom.llm.frames import Columns, keeping_columns, store, text_function, with_fields
 from showloom.llm.wand import InvertedIndex
 from showloom.llm.words import Words, plain_words
+from showloom.operators.counting import stack
 
 # The usual BM25 settings: how soon a repeated term saturates, and how far length counts.
 _K1, _B = 1.2, 0.75
@@ -64,20 +65,22 @@ def find_leaks(
     `is_contaminated` says whether there is any. A null or empty question or answer needs no match and has a null
     overlap; an item without any word matches nothing, nor does a null or empty text. Repeated items count once.
 
-    The index travels to the tasks in shards of about `shard_words` words, with a pass over the documents for each.
-    The result does not depend on that size.
+    The index travels to the tasks in shards of about `shard_words` words. Each further shard costs a scan of the
+    texts, of which only the leaks are stored. The result does not depend on that size.
     """
     items = _split_items(items)
     shards = (items.agg(F.sum(F.array_size("words"))).first()[0] or 0) // shard_words + 1
     items = items.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
     postings = store(bm25_postings(items, criteria.piece_words))
 
-    for shard in range(shards):
+    def leaks_from(shard: int) -> Column:
         own_items, own_postings = (rows.where(F.col("shard") == shard).toArrow() for rows in (items, postings))
-        leaks = _search(_Shard.of(own_items, own_postings), criteria)
-        if shard:
-            docs, leaks = store(docs), F.concat("leaks", leaks)
-        docs = with_fields(docs, F.struct(F.sort_array(leaks).alias("leaks")))
+        return _search(_Shard.of(own_items, own_postings), criteria)
+
+    leaks = leaks_from(0)
+    if shards > 1:
+        docs, leaks = _with_stored_leaks(docs, map(leaks_from, range(1, shards))), F.concat("leaks", leaks)
+    docs = with_fields(docs, F.struct(F.sort_array(leaks).alias("leaks")))
     return docs.withColumn("is_contaminated", F.array_size("leaks") > 0)
 
 
@@ -120,6 +123,15 @@ def _split_items(items: DataFrame) -> DataFrame:
     return numbered.where("size(words) > 0")
 
 
+def _with_stored_leaks(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """Run each search in a scan of its own, and add all their `leaks`. Copies of a text share one stored row."""
+    digest = F.sha2(F.col("text").cast("string"), 256)
+    hits = (store(docs.select(digest.alias("digest"), F.explode(leaks).alias("leak")).distinct()) for leaks in searches)
+    found = store(stack(hits).groupBy("digest").agg(F.collect_list("leak").alias("leaks")))
+    joined = docs.drop("leaks").join(found, digest == found["digest"], "left").drop(found["digest"])
+    return joined.withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
 class _Shard(NamedTuple):
     """Some items, their words as a ragged array, and the index of their pieces."""
 

@@ -5,11 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from showloom.llm.arrays import offsets_of
 from showloom.llm.decontamination import as_continuations, bm25_postings, find_leaks
 from showloom.llm.wand import InvertedIndex
-from tests.helpers import rows_of
+from tests.helpers import in_order, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, table
 
 ITEM_COLUMNS = "item_id long, question string, answer string"
@@ -73,6 +74,16 @@ def test_planted_items_are_found_and_nothing_else(spark, shard_words):
     assert leaks[103][1][2:] == (pytest.approx(70 / 300), None)
 
 
+def test_shards_keep_repeated_rows_and_clashing_columns(spark):
+    leaking = f"{QUESTION} {ANSWER} {LONG} {prose(1004, 15)}"
+    rows = [(1, leaking), (1, leaking), (1, prose(1, 50)), (None, leaking), (None, None)]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["digest", "leak", "leaks"], F.lit("own")))
+    found = find_leaks(docs, table(spark, ITEMS, ITEM_COLUMNS), shard_words=100)
+    assert found.columns == ["doc_id", "text", "digest", "leak", "leaks", "is_contaminated"]
+    expected = [(doc_id, text, "own", "own", 3 * (text == leaking)) for doc_id, text in rows]
+    assert rows_of(found.select(*found.columns[:4], F.array_size("leaks"))) == in_order(expected)
+
+
 def test_an_item_is_found_wherever_the_passages_cut_it(spark):
     rows = [(n, f"{prose(n, n)} {QUESTION} {ANSWER} {prose(-n, n % 3 * 20)}") for n in range(100)]
     found = find_leaks(documents(spark, rows), table(spark, ITEMS, ITEM_COLUMNS))
