@@ -4,9 +4,17 @@ Toxic documents go first, then all but one of each group of near copies. Later c
 what remains, documents that hold benchmark items go, and the rest is packed into sequences of 4,096 tokens.
 """
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showloom.llm import stages
+from showloom.llm.frames import write_table
+from showloom.llm.runs import run_stages
+from showloom.session import build_session
+from showloom.sources.folders import path_exists
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -19,4 +27,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` in a folder of input tables, and return the place of every piece."""
-    return stages.run_stages(spark, STAGES, sf_dir)
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a corpus and write its training sequences, with their token ids, as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--run-dir", help="a folder for each stage's result; give it again to continue a stopped run")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("showloom").setLevel(logging.INFO)
+
+    spark = build_session()
+    if path_exists(spark, args.output):
+        parser.error(f"{args.output} exists already.")
+    cleaned = run_stages(spark, STAGES[:-1], args.data_dir, args.run_dir)
+    write_table(stages.training_sequences(cleaned), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -29,6 +29,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write the rows to a new Parquet folder, with the settings of `store`."""
+    with session_defaults(rows.sparkSession, FREE_SHUFFLE_FILES | ALWAYS_SPLIT_SKEW):
+        rows.write.parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `store`, for large rows that are always read whole.
 

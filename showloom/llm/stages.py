@@ -3,33 +3,20 @@
 A filtering stage returns the columns that it was given, and keeps null and empty texts.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showloom.llm.decontamination import as_continuations, without_leaks
-from showloom.llm.frames import store
 from showloom.llm.jaccard_join import without_near_duplicates
-from showloom.llm.packing import cut_into_pieces, pack
+from showloom.llm.packing import assemble, cut_into_pieces, pack
 from showloom.llm.suffix_dedup import without_repeats
 from showloom.llm.tables import read_table
 from showloom.llm.tokenizing import tokenizer_file
 from showloom.llm.toxicity import ToxicityChain, fit_chain, seeded_categories, without_toxic
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
 SEQUENCE_TOKENS = 4096
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
-    """Apply named stages to `documents`. Each result is written as Parquet and read again by the next stage."""
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in stages:
-        docs = store(stage(spark, docs, data_dir))
-    return docs
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the toxicity chain accepts."""
     return without_toxic(docs, toxicity_chain(spark, data_dir))
@@ -55,9 +42,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per piece of a document, the checksum of its ids and its place in a training sequence."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
-    pieces = cut_into_pieces(docs.select("doc_id", "text"), tokenizer, end_id=1, capacity=SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Like `pack_sequences`, but with one row per sequence, which holds the ids themselves."""
+    return assemble(pack(_pieces(docs), SEQUENCE_TOKENS))
 
 
 def toxicity_chain(spark: SparkSession, data_dir: str) -> ToxicityChain:
@@ -69,3 +59,8 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> ToxicityChain:
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark's texts as questions and answers."""
     return as_continuations(read_table(spark, data_dir, "benchmark"))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    return cut_into_pieces(docs.select("doc_id", "text"), tokenizer, end_id=1, capacity=SEQUENCE_TOKENS)

@@ -1,10 +1,13 @@
 """The pipeline on a corpus with planted cases. The abusive texts are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from showloom.llm.tables import CORPUS_TABLES, read_table
+from showloom.llm.tokenizing import tokenizer_file
 from showloom.sources.scratch import materialize
 from tests.helpers import in_order, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, edited, prose, table
@@ -54,3 +57,26 @@ def test_each_stage_removes_its_cases_and_keeps_clashing_columns(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_makes_nothing_of_no_documents(spark, folder, name, stage):
     assert stage(spark, read_table(spark, folder, "documents").limit(0), folder).collect() == []
+
+
+def test_the_command_writes_the_ids_of_the_cleaned_documents(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, f"{tmp_path}/sequences", "--run-dir", f"{tmp_path}/run"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    written = [
+        (doc_id, piece.tolist())
+        for row in sequences
+        for doc_id, piece in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    ]
+
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+    for row in spark.read.parquet(f"{tmp_path}/run/benchmark_decontamination/*").collect():
+        ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 1]
+        expected += [(row.doc_id, ids[start : start + 4096]) for start in range(0, len(ids), 4096)]
+    assert in_order(written) == in_order(expected)
+    assert max(len(row.ids) for row in sequences) == 4 * 4096
+
+
+def test_the_command_refuses_an_existing_output(spark, folder, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([folder, str(tmp_path)])
+    assert "exists already" in capsys.readouterr().err
