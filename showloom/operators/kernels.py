@@ -5,13 +5,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These travel with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The multiplier of Knuth's 64-bit linear congruential generator.
-_MULTIPLIER = np.uint64(6364136223846793005)
+# So few vectors are multiplied at a time that their products stay in the processor's cache.
+_STRIP_ROWS = 64
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -41,51 +42,58 @@ def lowest_reachable(left: np.ndarray, right: np.ndarray, priorities: np.ndarray
     return by_priority[root[places]]
 
 
-def weighted_minhashes(tokens: pa.ListArray, values: pa.ListArray, count: int) -> np.ndarray:
-    """`count` tokens drawn from each non-empty sparse vector, with chances that follow their squared values.
+def best_matches(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+    """For each asking `item`, the k other offered ones with the highest positive dot product, to six decimals.
 
-    All vectors use the same random numbers, so the more alike two are, the more often they draw the same token.
+    Both tables hold sparse vectors as `tokens` and `values`. Ties go to the smaller `neighbour`.
     """
-    distinct, numbers = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
-    lengths, slowness = tokens.value_lengths().to_numpy(), values.flatten().to_numpy() ** -2.0
-    starts = np.cumsum(lengths) - lengths
-    state, drawn = distinct.astype(np.uint64), np.empty((len(tokens), count), np.int64)
-    for draw in drawn.T:
-        state = (state ^ state >> np.uint64(29)) * _MULTIPLIER + np.uint64(1)
-        arrivals = -np.log(((state >> np.uint64(12)) + 0.5) / 2**52)[numbers] * slowness
-        first = np.flatnonzero(arrivals == np.repeat(np.minimum.reduceat(arrivals, starts), lengths))
-        draw[:] = distinct[numbers[first[np.searchsorted(first, starts)]]]
-    return drawn
-
-
-def best_matches(tokens: pa.ListArray, values: pa.ListArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each sparse vector, the k others with the highest positive dot product, to six decimals.
-
-    Returns the positions of both and the product. Ties go to the lower position.
-    """
-    size, entries = len(tokens), values.flatten().to_numpy().astype(float)
-    rows = np.repeat(np.arange(size), tokens.value_lengths().to_numpy())
-    _, numbers, holders = np.unique(tokens.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    offered = offered.sort_by("item")
+    selves = pc.index_in(asking["item"], offered["item"].combine_chunks()).fill_null(-1).to_numpy()
+    others, best = np.zeros((2, len(asking), k), np.int64)
+    for rows, products in _dot_products(asking, offered) if len(asking) and len(offered) else ():
+        millionths, strip = np.rint(products * 1e6).astype(np.int32), np.arange(len(rows))
+        is_offered = selves[rows] >= 0
+        millionths[is_offered, selves[rows][is_offered]] = 0
+        for place in range(k):
+            others[rows, place] = chosen = millionths.argmax(axis=1)
+            best[rows, place] = millionths[strip, chosen]
+            millionths[strip, chosen] = 0
+    found = best > 0
+    items, neighbours = asking["item"].take(np.nonzero(found)[0]), offered["item"].take(others[found])
+    return pa.table({"item": items, "neighbour": neighbours, "similarity": best[found] / 1e6})
+
+
+def _dot_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A strip of left vectors at a time: their positions, and their products with all right vectors."""
+    columns, tokens, values = _entries(right)
+    order = np.argsort(tokens, kind="stable")
+    columns, values = columns[order], values[order]
+    known, firsts, holders = np.unique(tokens[order], return_index=True, return_counts=True)
 
     # Tokens that many vectors hold are multiplied as a matrix, and the others holder by holder.
-    is_common = holders > size // 40 + 1
-    common = is_common[numbers]
-    matrix = np.zeros((size, is_common.sum()))
-    matrix[rows[common], (np.cumsum(is_common) - 1)[numbers[common]]] = entries[common]
-    products = matrix @ matrix.T
-    rare = np.flatnonzero(~common)[np.argsort(numbers[~common])]
-    rows, entries, numbers = rows[rare], entries[rare], np.append(numbers[rare], -1)
-    ones, gap = np.arange(len(rare)), 1
-    while len(ones := ones[numbers[ones] == numbers[ones + gap]]):
-        for one, other in ((ones, ones + gap), (ones + gap, ones)):
-            np.add.at(products.ravel(), rows[one] * size + rows[other], entries[one] * entries[other])
-        gap += 1
-
-    millionths, found = np.rint(products * 1e6).astype(np.int32), []
-    everyone = others = np.arange(size)
-    for _ in range(k):
-        millionths[everyone, others] = 0
-        others = millionths.argmax(axis=1)
-        found.append((everyone, others, millionths[everyone, others] / 1e6))
-    rows, others, products = map(np.concatenate, zip(*found))
-    return rows[products > 0], others[products > 0], products[products > 0]
+    is_common = holders > len(right) // 40 + 1
+    slots, common = np.cumsum(is_common) - 1, np.repeat(is_common, holders)
+    matrix = np.zeros((is_common.sum(), len(right)))
+    matrix[np.repeat(slots, holders)[common], columns[common]] = values[common]
+
+    for start in range(0, len(left), _STRIP_ROWS):
+        strip = left[start : start + _STRIP_ROWS]
+        rows, tokens, factors = _entries(strip)
+        numbers = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        shared = known[numbers] == tokens
+        common, rare = shared & is_common[numbers], shared & ~is_common[numbers]
+        dense = np.zeros((len(strip), len(matrix)))
+        dense[rows[common], slots[numbers[common]]] = factors[common]
+        products = dense @ matrix
+        counts = holders[numbers[rare]]
+        met = np.repeat(firsts[numbers[rare]] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        cells = np.repeat(rows[rare] * len(right), counts) + columns[met]
+        np.add.at(products.ravel(), cells, np.repeat(factors[rare], counts) * values[met])
+        yield start + np.arange(len(strip)), products
+
+
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, token and value of every entry of the sparse vectors."""
+    tokens, values = (vectors[name].combine_chunks() for name in ("tokens", "values"))
+    rows = np.repeat(np.arange(len(vectors)), tokens.value_lengths().to_numpy())
+    return rows, tokens.flatten().to_numpy(), values.flatten().to_numpy().astype(float)

@@ -61,14 +61,14 @@ def described_titles(rows):
     }
 
 
-@pytest.mark.parametrize(("scale", "least_recall"), [(None, 1), ("sf0.001", 1), ("sf0.01", 0.95)])
+@pytest.mark.parametrize(("scale", "least_recall"), [(None, 1), ("sf0.001", 1), ("sf0.01", 1)])
 def test_similar_titles_are_the_best_of_all_pairs(spark, odd_folder, scale, least_recall):
     folder = data_folder(scale) if scale else odd_folder
     found = rows_of(queries.similar_titles(spark, folder))
     assert recall(found, described_titles(plain.raw_rows(folder)), 5) >= least_recall
 
 
-def test_small_blocks_find_most_neighbours_when_a_third_of_the_items_are_equal(spark, as_if_large):
+def test_small_blocks_find_all_neighbours_when_a_third_of_the_items_are_equal(spark, as_if_large):
     items = described_titles(plain.raw_rows(data_folder("sf0.001")))
     items |= dict.fromkeys(map(str, range(300)), list(items.values())[300])
     rows = [(item, *(sorted(values[aspect]) for aspect in similarity.ASPECTS)) for item, values in items.items()]
@@ -79,10 +79,26 @@ def test_small_blocks_find_most_neighbours_when_a_third_of_the_items_are_equal(s
         return rows_of(neighbours, "item", "rank", "neighbour", "similarity")
 
     found = search(summary_frame(spark, rows, columns))
-    assert recall(found, items, 5) >= 0.9
+    assert recall(found, items, 5) == 1
     assert found == search(summary_frame(spark, rows[::-1], columns).repartition(5))
 
 
+@pytest.mark.parametrize(("size", "block_size"), [(12, 1), (300, 10)])
+def test_the_block_size_does_not_change_the_neighbours(spark, size, block_size):
+    items = dict(list(described_titles(plain.raw_rows(data_folder("sf0.001"))).items())[:size])
+    rows = [(item, *(sorted(values[aspect]) for aspect in similarity.ASPECTS)) for item, values in items.items()]
+    columns = ", ".join(["item string", *(f"{aspect} array<string>" for aspect in similarity.ASPECTS)])
+    table = summary_frame(spark, rows, columns)
+
+    def search(block_size):
+        neighbours = nearest_neighbours(table, similarity.ASPECTS, 5, block_size=block_size)
+        return rows_of(neighbours, "item", "rank", "neighbour", "similarity")
+
+    found = search(block_size)
+    assert recall(found, items, 5) == 1
+    assert found == search(size)
+
+
 def ranked(spark, rows, show_id):
     found = similarity.similar_titles(frame(spark, rows), size=10).where(f"show_id = '{show_id}'")
     return {other: score for _, other, score in rows_of(found, "rank", "similar_show_id", "similarity")}
