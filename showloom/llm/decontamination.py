@@ -5,6 +5,9 @@ queries it. Passages are twice as long as pieces and overlap by half, so a copie
 A piece's scores are scaled so that its own words score 1, and block-max WAND retrieves all pieces from
 `min_score` up. A bag of words can match by chance, so the item's question and answer are then sought, in order,
 in the text around the passage.
+
+A verbatim excerpt may be too small a part of any piece to reach `min_score`. Every run of `verbatim_words` words
+is therefore also looked up among those of the items, and retrieves its item whatever the passage scores.
 """
 
 from collections.abc import Iterator
@@ -37,8 +40,8 @@ class LeakCriteria:
     """When a document holds an item.
 
     The overlap of a question or answer is the share of its words that the text has in runs of `run_words`; a
-    shorter one must be there whole. A retrieved item has leaked if both overlaps reach `min_overlap`, or if the text
-    has `verbatim_words` of its words in a row.
+    shorter one must be there whole. An item has leaked if it scores `min_score` and both overlaps reach `min_overlap`,
+    or, at any score, if the text has `verbatim_words` of its words in a row.
     """
 
     piece_words: int = 32
@@ -75,7 +78,7 @@ def find_leaks(
 
     def leaks_from(shard: int) -> Column:
         own_items, own_postings = (rows.where(F.col("shard") == shard).toArrow() for rows in (items, postings))
-        return _search(_Shard.of(own_items, own_postings), criteria)
+        return _search(_Shard.of(own_items, own_postings, criteria.verbatim_words), criteria)
 
     leaks = leaks_from(0)
     if shards > 1:
@@ -141,16 +144,24 @@ class _Shard(NamedTuple):
     offsets: np.ndarray
     piece_items: np.ndarray
     index: InvertedIndex
+    # The hashes of the items' verbatim runs in ascending order, and the item of each.
+    runs: np.ndarray
+    run_items: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, postings: pa.Table) -> "_Shard":
+    def of(cls, items: pa.Table, postings: pa.Table, verbatim_words: int) -> "_Shard":
         words, offsets = arrays.list_values(items["words"])
         rows = pc.index_in(postings["item"], items["item"].combine_chunks()).to_numpy().astype(np.int64)
         pieces, entries = np.unique(rows << 32 | postings["piece"].to_numpy(), return_inverse=True)
         terms, impacts = postings["term"].to_numpy().view(np.uint64), postings["impact"].to_numpy().astype(np.uint16)
         index = InvertedIndex.of(terms, entries, impacts)
         ids, asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
-        return cls(ids, asked, words.view(np.uint64), offsets, pieces >> 32, index)
+        runs = arrays.hash_windows(words.view(np.uint64), verbatim_words)
+        owners = arrays.row_numbers(offsets)[: len(runs)].astype(np.int32)
+        starts = np.flatnonzero(np.arange(len(runs)) + verbatim_words <= offsets[owners + 1])
+        starts = starts[np.argsort(runs[starts], kind="stable")]
+        starts = starts[np.union1d(arrays.run_offsets(runs[starts]), arrays.run_offsets(owners[starts]))[:-1]]
+        return cls(ids, asked, words.view(np.uint64), offsets, pieces >> 32, index, runs[starts], owners[starts])
 
 
 def _search(shard: _Shard, criteria: LeakCriteria) -> Column:
@@ -171,7 +182,7 @@ def _search(shard: _Shard, criteria: LeakCriteria) -> Column:
 
 
 def _retrieve(shard: _Shard, words: Words, criteria: LeakCriteria) -> Iterator[tuple[int, int, int, float]]:
-    """For each passage and each piece that it retrieves: the text, the passage's first word, the item and the score."""
+    """For each hit of a passage, by score or by a verbatim run: the text, its first word, the item and the score."""
     # A text's words fall into strides, and passage i is made of the strides i and i + 1.
     stride = criteria.piece_words
     passages = np.maximum((np.diff(words.offsets) - 1) // stride, 1)
@@ -186,10 +197,36 @@ def _retrieve(shard: _Shard, words: Words, criteria: LeakCriteria) -> Iterator[t
 
     offsets = np.searchsorted(entries, np.arange(first_passages[-1] + 1) << 32)
     threshold = max(round(criteria.min_score * _FULL_SCORE), 1)
-    passage, piece, score = shard.index.search(entries & 0xFFFFFFFF, offsets, threshold).T
+    queries = entries & 0xFFFFFFFF
+    hits = shard.index.search(queries, offsets, threshold)
+    hits[:, 1] = shard.piece_items[hits[:, 1]]
+
+    rows, places, items = _verbatim_runs(shard, words, criteria.verbatim_words)
+    quoting = first_passages[rows] + np.minimum(places // stride, passages[rows] - 1)
+    missed = np.setdiff1d(quoting << 32 | items, hits[:, 0] << 32 | hits[:, 1])
+    quotes = []
+    for passage, item in zip(missed >> 32, missed & 0xFFFFFFFF):
+        query = queries[offsets[passage] : offsets[passage + 1]]
+        pieces = np.searchsorted(shard.piece_items, [item, item + 1])
+        quotes.append((passage, item, shard.index.scores(query, *pieces).max()))
+
+    passage, item, score = np.vstack([hits, *quotes]).T
     rows = np.searchsorted(first_passages, passage, "right") - 1
     starts, scores = (passage - first_passages[rows]) * stride, np.minimum(score / _FULL_SCORE, 1)
-    return zip(rows.tolist(), starts.tolist(), shard.piece_items[piece].tolist(), scores.tolist())
+    return zip(rows.tolist(), starts.tolist(), item.tolist(), scores.tolist())
+
+
+def _verbatim_runs(shard: _Shard, words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of `length` words and each item that has it too: the text, the run's first word and the item."""
+    runs = arrays.hash_windows(words.hashes, length)
+    firsts = np.searchsorted(shard.runs, runs)
+    starts = np.flatnonzero(firsts < len(shard.runs))
+    starts = starts[shard.runs[firsts[starts]] == runs[starts]]
+    counts = np.searchsorted(shard.runs, runs[starts], "right") - firsts[starts]
+    items, starts = shard.run_items[arrays.ranges(firsts[starts], counts)], np.repeat(starts, counts)
+    rows = np.searchsorted(words.offsets, starts, "right") - 1
+    whole = starts + length <= words.offsets[rows + 1]
+    return rows[whole], (starts - words.offsets[rows])[whole], items[whole]
 
 
 def _verify(item: np.ndarray, asked: int, text: np.ndarray, criteria: LeakCriteria) -> list[float | None] | None:
@@ -205,4 +242,4 @@ def _verify(item: np.ndarray, asked: int, text: np.ndarray, criteria: LeakCriter
     overlaps = [overlap(part) if len(part) else None for part in (item[:asked], item[asked:])]
     if all(share is None or share >= criteria.min_overlap for share in overlaps):
         return overlaps
-    return overlaps if any(overlaps) and runs_found(item, criteria.verbatim_words).any() else None
+    return overlaps if runs_found(item, criteria.verbatim_words).any() else None

@@ -69,6 +69,13 @@ class InvertedIndex(NamedTuple):
                 found.append(hits)
         return np.concatenate(found)
 
+    def scores(self, terms: np.ndarray, first: int, end: int) -> np.ndarray:
+        """One query's score, however low, for each entry from `first` up to `end`."""
+        starts, ends = (np.searchsorted(self.keys, terms << 32 | entry) for entry in (first, end))
+        postings = ranges(starts, ends - starts)
+        entries = (self.keys[postings] & _POSTING_MASK) - first
+        return np.bincount(entries, self.impacts[postings], end - first).astype(np.int64)
+
     def _has_live_block(self, lists: np.ndarray, threshold: int) -> np.ndarray:
         """For each row of term numbers, whether their maxima reach the threshold in any block."""
         bounds = np.zeros((len(lists), self.block_max.shape[1]), np.uint32)

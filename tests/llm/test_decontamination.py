@@ -90,6 +90,31 @@ def test_an_item_is_found_wherever_the_passages_cut_it(spark):
     assert rows_of(found.selectExpr("leaks[0].score").distinct()) == [(1.0,)]
 
 
+@pytest.mark.parametrize("shard_words", [300, 1_000_000])
+def test_thirteen_words_in_a_row_are_a_leak_at_every_offset_of_an_item(spark, shard_words):
+    # The item and the documents that quote it are made up for this test.
+    words = prose(1005, 90).split()
+    items = table(spark, [*ITEMS, (5, " ".join(words[:60]), " ".join(words[60:]))], ITEM_COLUMNS)
+    excerpts = [words[start : start + length] for length in range(12, 21) for start in range(len(words) - length + 1)]
+    texts = [" ".join(["before"] * (n % 70) + excerpt + ["after"] * (n % 3 * 20)) for n, excerpt in enumerate(excerpts)]
+    found = find_leaks(documents(spark, list(enumerate(texts))), items, shard_words=shard_words).collect()
+    leaked = {row.doc_id: [leak.item_id for leak in row.leaks] for row in found if row.is_contaminated}
+    expected = {n: [5] for n, excerpt in enumerate(excerpts) if len(excerpt) >= 13}
+    assert len(leaked) == len(expected) and leaked == expected
+    assert all(0 < leak.score < 1 for row in found for leak in row.leaks)
+
+
+def test_a_verbatim_run_names_all_its_items_and_never_spans_two_texts(spark):
+    # The items and the documents that quote them are made up for this test.
+    run = [f"shared{n}" for n in range(13)]
+    items = [(item, " ".join(run + [f"own{item}x{n}" for n in range(19)]), None) for item in (1, 2)]
+    rows = [(1, " ".join(run)), (2, " ".join(run[:6])), (3, " ".join(run[6:]))]
+    found = find_leaks(documents(spark, rows).coalesce(1), table(spark, items, ITEM_COLUMNS)).collect()
+    score = pytest.approx(13 * math.log(1.2) / (13 * math.log(1.2) + 19 * math.log(2)), abs=1e-3)
+    leaks = {row.doc_id: [tuple(leak) for leak in row.leaks] for row in found}
+    assert leaks == {1: [(1, score, 13 / 32, None), (2, score, 13 / 32, None)], 2: [], 3: []}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_leaks(documents(spark, ODD_DOCUMENTS), table(spark, [], ITEM_COLUMNS))
     assert rows_of(found, "is_contaminated") == [(False,)] * len(ODD_DOCUMENTS)
