@@ -135,6 +135,24 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def executed_metrics(result: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a query, and return a metric of each operator of that name in its final plan."""
+    result.collect()
+    nodes, values = [result._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == operator:
+            values.append(node.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += map(children.apply, range(children.size()))
+    return values
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as bags of rows, but for rounding in floating-point numbers."""
     actual, expected = in_order(actual), in_order(expected)

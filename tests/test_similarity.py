@@ -11,7 +11,7 @@ from showloom.operators.clustering import k_means
 from showloom.operators.neighbours import nearest_neighbours
 from showloom.session import summary_frame
 from tests import plain
-from tests.helpers import data_folder, frame, rows_of, title
+from tests.helpers import data_folder, executed_metrics, frame, rows_of, title
 
 
 def all_similarities(items):
@@ -99,6 +99,15 @@ def test_the_block_size_does_not_change_the_neighbours(spark, size, block_size):
     assert found == search(size)
 
 
+def test_the_shuffled_data_does_not_grow_with_the_number_of_blocks(spark):
+    rows = [(item, ["common", *(f"word{item * step % 50}" for step in range(1, 9))]) for item in range(400)]
+    table = summary_frame(spark, [(item, sorted(set(words))) for item, words in rows], "item long, words array<string>")
+    few, many = (nearest_neighbours(table, {"words": 1.0}, 5, block_size) for block_size in (100, 25))
+    shuffled = [sum(executed_metrics(found, "Exchange", "dataSize")) for found in (few, many)]
+    assert shuffled[1] < 1.2 * shuffled[0]
+    assert rows_of(many) == rows_of(few)
+
+
 def ranked(spark, rows, show_id):
     found = similarity.similar_titles(frame(spark, rows), size=10).where(f"show_id = '{show_id}'")
     return {other: score for _, other, score in rows_of(found, "rank", "similar_show_id", "similarity")}
