@@ -62,12 +62,14 @@ class LandedFiles:
         files = self.paths.join(verdicts, "path", "full")
         loads = F.isnotnull("status") & F.isnull("reason")
         size, refusals = files.agg(total("size_bytes", loads), F.count_if(~loads)).first()
-        refused = files.where(~loads).select("path")
+        refused = files.where(~loads).select("path", F.lit(True).alias("refused"))
         if refusals <= _MOST_BROADCAST_PATHS:
             refused = F.broadcast(refused)
-        records = self.records.where(~F.col("is_header")).join(refused, "path", "left_anti")
+        records = self.records.where(~F.col("is_header"))
         # Spark gives a task only a few files, however tiny, and each task would write a tiny file of its own.
         records = records.coalesce(max(size // _BYTES_PER_TASK, verdicts.sparkSession.sparkContext.defaultParallelism))
+        # Spark would move an anti join below the merging, and charge a task for its hash table once per merged split.
+        records = records.join(refused, "path", "left").where(F.isnull("refused"))
         titles = records.withColumn("fields", parse_record("record", TITLE_COLUMNS)).select("path", "fields.*")
         return titles.withColumn("release_year", F.col("release_year").cast("long")).select("path", *TITLE_COLUMNS)
 

@@ -7,11 +7,12 @@ import pytest
 
 from showloom import schema
 from showloom.errors import DataQualityError, LandingError
-from showloom.plans import loading
+from showloom.plans import loading, refresh
 from showloom.sources.csv_records import WHOLE_FILE_BYTES
 from showloom.sources.datasets import land_deliveries, read_dataset
 from showloom.sources.deliveries import deliver_files
 from showloom.sources.landing import LandedFiles
+from showloom.sources.warehouse import Warehouse
 from tests.helpers import HEADER, assert_meets_spec, csv_text, in_order, rows_of, title, write_files
 
 
@@ -94,3 +95,19 @@ def test_a_failed_load_leaves_the_earlier_table(warehouse, tmp_path):
         load(warehouse, tmp_path / "bare")
     assert rows_of(warehouse.read(schema.RAW_TABLE), "show_id") == [("s1",)]
     assert rows_of(load(warehouse, tmp_path / "mixed"), "show_id") == [("s2",)]
+
+
+def test_a_refresh_looks_up_refused_files_after_merging_its_splits(warehouse, tmp_path, monkeypatch, capsys):
+    replace = Warehouse.replace
+
+    def explaining(self, name, rows, **options):
+        if name == schema.RAW_TABLE:
+            rows.explain()
+        return replace(self, name, rows, **options)
+
+    monkeypatch.setattr(Warehouse, "replace", explaining)
+    write_files(tmp_path, {"a.csv": csv_text([title("s1")]), "b.csv": csv_text([title("s2")]) + "short\n"})
+    refresh.refresh_catalog(warehouse, str(tmp_path))
+    plan = capsys.readouterr().out
+    assert plan.index("BroadcastHashJoin") < plan.index("Coalesce")
+    assert rows_of(warehouse.read(schema.RAW_TABLE), "show_id") == [("s1",)]
