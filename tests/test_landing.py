@@ -111,3 +111,15 @@ def test_a_refresh_looks_up_refused_files_after_merging_its_splits(warehouse, tm
     plan = capsys.readouterr().out
     assert plan.index("BroadcastHashJoin") < plan.index("Coalesce")
     assert rows_of(warehouse.read(schema.RAW_TABLE), "show_id") == [("s1",)]
+
+
+def test_a_task_that_loads_many_splits_joins_the_refused_files_once(spark, set_conf, warehouse, tmp_path, capsys):
+    set_conf({"spark.sql.files.maxPartitionBytes": "1m"})
+    sound = {f"{number}.csv": csv_text([title(f"s{number}")]) for number in range(40)}
+    write_files(tmp_path, {**sound, "bad.csv": csv_text([title("refused")]) + "short\n"})
+    files = LandedFiles.open(spark, str(tmp_path))
+    titles = files.titles(loading.check_landing(warehouse, files).report)
+    titles.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("BroadcastHashJoin") < plan.index("Coalesce")
+    assert rows_of(titles, "show_id") == in_order((f"s{number}",) for number in range(40))
