@@ -3,11 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from showloom.analytics import models
+from showloom.operators import classification
+from showloom.session import summary_frame
 from showloom.sources.datasets import read_raw_titles
 from tests import plain
-from tests.helpers import data_folder, frame, in_order, rows_of, title
+from tests.helpers import data_folder, executed_metrics, frame, in_order, rows_of, title
 
 EARLIER, LATEST = {"date_added": "May 1, 2019"}, {"date_added": "May 1, 2020"}
 
@@ -103,3 +106,15 @@ def test_every_director_counts_however_many_there_are(spark, as_if_large):
     predictions = models.second_season_model(frame(spark, rows)).predictions
     (_, ended), (_, renewed) = rows_of(predictions.select("renewed", "score").distinct())
     assert ended < 0.5 < renewed
+
+
+def predict_among_fifty_labels(spark):
+    rows = [(n, f"label{n % 50}", ["the", f"third{n % 3}", f"sign{n % 50}", f"own{n}"]) for n in range(600)]
+    examples = summary_frame(spark, rows, "number long, label string, words array<string>")
+    return classification.NaiveBayes.fit(examples, "label", [F.col("words")]).predict(examples, "number")
+
+
+def test_the_score_of_every_row_for_every_label_is_not_shuffled(spark, as_if_large):
+    predictions = predict_among_fifty_labels(spark)
+    assert sum(executed_metrics(predictions, "Exchange", "shuffleRecordsWritten")) < 600 * 10
+    assert rows_of(predictions, "number", "prediction") == [(n, f"label{n % 50}") for n in range(600)]
