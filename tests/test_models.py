@@ -118,3 +118,11 @@ def test_the_score_of_every_row_for_every_label_is_not_shuffled(spark, as_if_lar
     predictions = predict_among_fifty_labels(spark)
     assert sum(executed_metrics(predictions, "Exchange", "shuffleRecordsWritten")) < 600 * 10
     assert rows_of(predictions, "number", "prediction") == [(n, f"label{n % 50}") for n in range(600)]
+
+
+def test_a_vocabulary_too_large_to_broadcast_counts_in_full(spark, as_if_large, monkeypatch):
+    expected = rows_of(predict_among_fifty_labels(spark))
+    monkeypatch.setattr(classification, "_MOST_BROADCAST_WEIGHTS", 220, raising=False)
+    predictions = predict_among_fifty_labels(spark)
+    assert sum(executed_metrics(predictions, "Exchange", "shuffleRecordsWritten")) < 600 * 25
+    assert rows_of(predictions) == expected
