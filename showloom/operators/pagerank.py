@@ -1,16 +1,20 @@
-"""PageRank on an undirected graph."""
+"""PageRank on an undirected graph, as repeated products of a sparse block matrix with the scores."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from showloom.functions.numbers import total
+from showloom.operators.bundles import Lane, bundle_edges
 from showloom.operators.components import both_directions
 from showloom.operators.counting import count_by
 from showloom.sources.scratch import materialize
 
-_ITERATIONS_PER_SAVE = 5
-_HASHED_SCORES_PER_TASK = 2_000_000
+_ITERATIONS_PER_SAVE = 20
+_SIDE = "lane int, other int, is_near boolean"
+_SHARES = f"{_SIDE}, shares array<double>"
 
 
 def pagerank(
@@ -22,51 +26,57 @@ def pagerank(
 ) -> DataFrame:
     """The `degree` and `score` of every `node` with a `neighbour` other than itself. Repeated edges count once.
 
-    In each iteration a node divides its score among its neighbours. Scores travel under the nodes' short keys,
-    or under their full names should two of those collide. The neighbours of a node with more than
-    `edges_per_lane` edges are dealt into several lanes, so that a hub neither makes a huge row nor ties up a task.
+    In each iteration a node divides its score among its neighbours. Nodes are dealt into lanes of about
+    `edges_per_lane` edges, and the edges between two lanes are stored once, under the nodes' short keys or, should
+    two of those collide, their full names. An iteration then shuffles only an array of shares for every two lanes.
+    A node with more edges than a lane leaves them to its neighbours' lanes, so that a hub does not tie up a task.
     """
-    edges = both_directions(edges.where(F.col("node") != F.col("neighbour")))
-    nodes = materialize(count_by(edges, "node", name="edges"))
-    size, keys, most_edges = nodes.agg(F.count("*"), F.count_distinct(short_key("node")), F.max("edges")).first()
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration.")
+    edges = edges.where(F.col("node") != F.col("neighbour"))
+    nodes = materialize(count_by(both_directions(edges), "node", name="edges"))
+    size, keys, ends = nodes.agg(F.count("*"), F.count_distinct(short_key("node")), total("edges")).first()
     key = short_key if keys == size else F.col
-    nodes = nodes.select("node", key("node").alias("key"), F.ceil(F.col("edges") / edges_per_lane).alias("lanes"))
-    hubs = materialize(nodes.where(F.col("lanes") > 1).drop("node")) if size and most_edges > edges_per_lane else None
-    lists = _neighbour_lists(edges.select(key("node").alias("key"), key("neighbour").alias("to")), hubs)
+    nodes = nodes.withColumn("key", key("node"))
+    key_type, lanes = dict(nodes.dtypes)["key"], ends // edges_per_lane + 1
 
-    # Hashing a partition's scores saves sorting its lists in every iteration, but cannot spill to disk.
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if size <= partitions * _HASHED_SCORES_PER_TASK else "merge"
+    def by_lane(rows: DataFrame) -> GroupedData:
+        return rows.repartition(lanes, "lane").groupBy("lane")
 
-    shares = lists.withColumn("score", F.lit(1 / max(size, 1)))
-    for done in range(1, iterations + 1):
-        scores = (
-            shares.select(F.explode("neighbours").alias("key"), (F.col("score") / F.col("degree")).alias("share"))
-            .groupBy("key")
-            .agg(F.count("*").alias("degree"), ((1 - damping) / max(size, 1) + damping * F.sum("share")).alias("score"))
-        )
-        carried = scores.drop("degree")
-        if done % _ITERATIONS_PER_SAVE == 0 and done < iterations:
-            carried = materialize(carried)
-        shares = _with_scores(lists, carried, hubs, strategy)
-    return nodes.join(scores, "key").select("node", "degree", "score")
+    def start(sides: pa.Table) -> pa.Table:
+        return Lane(sides).send(1 / size)
+
+    def iterate(sides: pa.Table, shares: pa.Table) -> pa.Table:
+        lane = Lane(sides)
+        return lane.send((1 - damping) / size + damping * lane.receive(shares))
 
+    def finish(sides: pa.Table, shares: pa.Table) -> pa.Table:
+        lane = Lane(sides)
+        scores = (1 - damping) / size + damping * lane.receive(shares)
+        return pa.table({"key": lane.keys, "degree": lane.degrees, "score": scores})
 
-def _neighbour_lists(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
-    """Per node, or per lane of a hub: its distinct `neighbours`, and the `degree` of the whole node."""
-    neighbours = F.collect_set("to").alias("neighbours")
-    if hubs is None:
-        return materialize(edges.groupBy("key").agg(neighbours)).withColumn("degree", F.size("neighbours"))
-    lane = F.pmod(F.xxhash64("to"), F.coalesce("lanes", F.lit(1))).alias("lane")
-    lists = materialize(edges.join(hubs, "key", "left").groupBy("key", lane).agg(neighbours))
-    sizes = lists.join(hubs, "key", "left_semi").groupBy("key").agg(F.sum(F.size("neighbours")).alias("degree"))
-    degree = F.coalesce("degree", F.size("neighbours"))
-    return lists.join(materialize(sizes), "key", "left").withColumn("degree", degree)
+    hubs = nodes.where(F.col("edges") > edges_per_lane).select("key")
+    placed = _in_lanes(edges.select(key("node").alias("node"), key("neighbour").alias("neighbour")), hubs, lanes)
+    bundles = by_lane(placed).applyInArrow(bundle_edges, f"{_SIDE}, keys array<{key_type}>, runs array<int>")
+    sides = by_lane(materialize(bundles))
+    shares = sides.applyInArrow(start, _SHARES)
+    for done in range(1, iterations):
+        shares = sides.cogroup(by_lane(shares)).applyInArrow(iterate, _SHARES)
+        if done % _ITERATIONS_PER_SAVE == 0:
+            shares = materialize(shares)
+    scores = sides.cogroup(by_lane(shares)).applyInArrow(finish, f"key {key_type}, degree long, score double")
+    return nodes.join(scores, "key").select("node", "degree", "score")
 
 
-def _with_scores(lists: DataFrame, scores: DataFrame, hubs: DataFrame | None, strategy: str) -> DataFrame:
-    if hubs is None:
-        return lists.join(scores.hint(strategy), "key")
-    lanes = F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)
-    copies = scores.join(hubs, "key", "left").withColumn("lane", F.explode(lanes))
-    return lists.join(copies.hint(strategy), ["key", "lane"])
+def _in_lanes(edges: DataFrame, hubs: DataFrame, lanes: int) -> DataFrame:
+    """Each edge's `near` end with its `lane`, and its `far` end with the `other` lane, whichever way it was given.
+
+    The far end is a hub if the edge has one.
+    """
+    ordered = edges.select(F.least("node", "neighbour").alias("low"), F.greatest("node", "neighbour").alias("high"))
+    marked = ordered.join(F.broadcast(hubs), F.col("low") == F.col("key"), "left")
+    # An edge between two hubs can be repeated more often than a lane could hold.
+    marked = marked.where(F.isnull("key")).union(marked.where(F.isnotnull("key")).distinct())
+    near, far = F.nvl2("key", "high", "low"), F.nvl2("key", "low", "high")
+    lane, other = (F.pmod(F.xxhash64(end), F.lit(lanes)).cast("int") for end in (near, far))
+    return marked.select(near.alias("near"), lane.alias("lane"), far.alias("far"), other.alias("other"))

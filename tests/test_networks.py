@@ -11,7 +11,7 @@ from showloom.operators.components import connected_components
 from showloom.operators.pagerank import pagerank
 from showloom.session import summary_frame
 from tests import plain
-from tests.helpers import assert_same_rows, data_folder, frame, in_order, rows_of, title
+from tests.helpers import assert_same_rows, data_folder, executed_metrics, frame, in_order, rows_of, title
 
 
 def groups_of(teams):
@@ -76,3 +76,12 @@ def test_lanes_and_colliding_keys_do_not_change_pagerank(spark, as_if_large, opt
     graph = summary_frame(spark, [*edges, ("alone", "alone")], "node string, neighbour string")
     ranked = pagerank(graph, iterations=6, **options).collect()
     assert_same_rows(ranked, [(node, len(partners[node]), score) for node, score in scores.items()])
+
+
+def test_an_iteration_of_pagerank_shuffles_one_number_per_edge_and_direction_at_most(spark, as_if_large):
+    chance = random.Random(7)
+    edges = [(chance.randrange(5000), chance.randrange(5000)) for _ in range(10_000)]
+    graph = summary_frame(spark, edges, "node long, neighbour long")
+    ranks = (pagerank(graph, iterations, edges_per_lane=4000) for iterations in (2, 4))
+    fewer, more = (sum(executed_metrics(ranked, "Exchange", "dataSize")) for ranked in ranks)
+    assert (more - fewer) / 2 <= 8 * 2 * len(edges)
