@@ -52,14 +52,19 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
 def _representatives(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Per chunk and node in it, the node with the smallest hash that it reaches within the chunk."""
 
+    def contract(chunk: pa.Table) -> pa.Table:
+        ends = pa.chunked_array(chunk["node"].chunks + chunk["neighbour"].chunks).dictionary_encode().chunks
+        nodes, numbers = ends[-1].dictionary, np.concatenate([part.indices for part in ends])
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[numbers] = np.concatenate(chunk["node_hash"].chunks + chunk["neighbour_hash"].chunks)
+        # Arrow keeps the memory of its hash table, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
+        lowest = lowest_reachable(*np.split(numbers, 2), hashes)
+        return pa.table({"node": nodes, "representative": nodes.take(lowest)})
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, edges_per_chunk):
-            ends = pa.concat_arrays(chunk["node"].chunks + chunk["neighbour"].chunks).dictionary_encode()
-            nodes, numbers = ends.dictionary, ends.indices.to_numpy()
-            hashes = np.empty(len(nodes), np.int64)
-            hashes[numbers] = np.concatenate([chunk["node_hash"], chunk["neighbour_hash"]])
-            lowest = lowest_reachable(*np.split(numbers, 2), hashes)
-            yield pa.record_batch({"node": nodes, "representative": nodes.take(lowest)})
+            yield from contract(chunk).to_batches()
 
     node_type = dict(edges.dtypes)["node"]
     hashes = [F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("node", "neighbour")]

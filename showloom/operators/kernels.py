@@ -14,13 +14,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # So few vectors are multiplied at a time that their products stay in the processor's cache.
 _STRIP_ROWS = 64
 
+# Working on a chunk takes several times its own size.
+_CHUNK_BYTES = 32 * 1024 * 1024
+
 
 def in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """A task's rows in tables of `size` rows, and a last one with the rest."""
+    """A task's rows in tables of `size` rows, or fewer if they are wide, and a last one with the rest."""
     held = None
     for batch in batches:
         held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
-        while len(held) >= size:
+        while len(held) >= size or held.nbytes >= _CHUNK_BYTES:
             yield held[:size]
             held = held[size:]
     if held is not None and len(held):

@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from showloom.analytics import network, queries
 from showloom.operators.components import connected_components
+from showloom.operators.kernels import in_chunks
 from showloom.operators.pagerank import pagerank
 from showloom.session import summary_frame
 from tests import plain
@@ -85,3 +87,10 @@ def test_an_iteration_of_pagerank_shuffles_one_number_per_edge_and_direction_at_
     ranks = (pagerank(graph, iterations, edges_per_lane=4000) for iterations in (2, 4))
     fewer, more = (sum(executed_metrics(ranked, "Exchange", "dataSize")) for ranked in ranks)
     assert (more - fewer) / 2 <= 8 * 2 * len(edges)
+
+
+def test_long_names_do_not_make_a_chunk_of_edges_larger():
+    batch = pa.record_batch(dict.fromkeys(["node", "neighbour"], ["n" * 500] * 1000))
+    chunks = list(in_chunks(iter([batch] * 200), 1_000_000))
+    assert sum(map(len, chunks)) == 200_000
+    assert max(chunk.nbytes for chunk in chunks) < 35_000_000
