@@ -5,8 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showloom.functions.numbers import total
 from showloom.functions.titles import with_year_added
+from showloom.operators.counting import count_by
 from showloom.operators.ranges import join_year_ranges
+from showloom.sources.scratch import materialize
+
+_COUNTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,11 @@ class Scope:
         tallies = [tally.alias(name) for name, tally in counts.items()]
         if self.ranges is None:
             return rows.groupBy(*keys).agg(*tallies)
-        yearly = rows.groupBy(*dict.fromkeys(["year_added", *keys])).agg(*tallies)
-        ranged = join_year_ranges(yearly, "year_added", self.ranges.select(*self.keys, "year_lo", "year_hi"))
+        yearly = materialize(rows.groupBy(*dict.fromkeys(["year_added", *keys])).agg(*tallies))
+        ranges = self.ranges.select(*self.keys, "year_lo", "year_hi")
+        # Spark sizes tasks by their input, which the ranges multiply. So they are sized here by what they will hold,
+        # and get all years of a key, which spares the multiplied counts a shuffle.
+        sizes = join_year_ranges(count_by(yearly, "year_added", name="counts"), "year_added", ranges)
+        tasks = sizes.agg(total("counts")).first()[0] // _COUNTS_PER_TASK + 1
+        ranged = join_year_ranges(yearly.repartition(tasks, *keys), "year_added", ranges)
         return ranged.groupBy(*self.keys, *keys).agg(*(F.sum(name).alias(name) for name in counts))

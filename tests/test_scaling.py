@@ -15,14 +15,14 @@ from showloom.plans.modelling import build_star
 from showloom.registry import all_queries
 from showloom.reports.star import countries, directors, genres, overview
 from showloom.reports.star.selection import SelectedStar
-from showloom.reports.studies import people
+from showloom.reports.studies import people, scope
 from showloom.reports.view import catalog, series, talent
 from showloom.reports.view.rows import RawView
 from showloom.reports.view.selection import SelectedView
 from showloom.session import summary_frame
 from showloom.sources.datasets import read_raw_titles
 from showloom.specs import has_spec
-from tests.helpers import assert_meets_spec, data_folder, frame, rows_of, title, write_parquet
+from tests.helpers import assert_meets_spec, data_folder, executed_metrics, frame, rows_of, title, write_parquet
 
 QUERIES = all_queries()
 REPORTS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("reports", "model")]
@@ -147,3 +147,14 @@ def test_a_join_in_lanes_is_a_join_whose_crowded_keys_are_spread(spark):
     joined = join_in_lanes(left, right, "key")
     assert rows_of(joined) == rows_of(left.join(right, "key"))
     assert max(rows_per_task(joined)) < 12_000
+
+
+def test_counts_that_ranges_multiply_are_spread_over_tasks_and_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(scope, "_COUNTS_PER_TASK", 2000, raising=False)
+    columns = "selection_id long, year_lo long, year_hi long"
+    ranged = scope.Scope(summary_frame(spark, [(number, 2000 + number, 2030) for number in range(20)], columns))
+    credits = ranged.rows(frame(spark, [title("s1", director=f"D{number}") for number in range(1000)]))
+    counts = ranged.count(credits, "director", titles=F.count("*"))
+    assert sum(executed_metrics(counts, "Exchange", "shuffleRecordsWritten")) <= 1000
+    assert rows_of(counts) == sorted((selection, f"D{n}", 1) for selection in range(20) for n in range(1000))
+    assert max(rows_per_task(counts)) < 3000
