@@ -126,3 +126,19 @@ def test_a_vocabulary_too_large_to_broadcast_counts_in_full(spark, as_if_large,
     predictions = predict_among_fifty_labels(spark)
     assert sum(executed_metrics(predictions, "Exchange", "shuffleRecordsWritten")) < 600 * 25
     assert rows_of(predictions) == expected
+
+
+def test_the_shuffle_does_not_grow_with_the_labels_that_a_word_has_met(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(classification, "_MOST_BROADCAST_WEIGHTS", 50)
+    words = [f"word{n}" for n in range(60)]
+    rows = [(n, [*words[n % 50 : n % 50 + 10], f"own{n}"]) for n in range(2500)]
+    cases = summary_frame(spark, rows, "number long, words array<string>")
+
+    def shuffled_bytes(labels):
+        rows = [(f"label{n}", words) for n in [1, *range(labels)]]
+        examples = summary_frame(spark, rows, "label string, words array<string>")
+        predictions = classification.NaiveBayes.fit(examples, "label", [F.col("words")]).predict(cases, "number")
+        assert rows_of(predictions, "number", "prediction") == [(n, "label1") for n in range(2500)]
+        return sum(executed_metrics(predictions, "Exchange", "dataSize"))
+
+    assert shuffled_bytes(labels=50) < 1.2 * shuffled_bytes(labels=2)
